@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers don't offer, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -11,7 +10,6 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
-    size: int
 
 
 class FileSystem:
@@ -30,39 +28,37 @@ class FileSystem:
         return system.exists(located)
 
     def entry(self, path: str) -> Entry:
-        system, located = self.locate(path)
-        if not system.exists(located):
-            raise FileNotFoundError(path)
+        system, located = self._existing(path)
         return _entry(system.getFileStatus(located))
 
     def entries(self, folder: str) -> list[Entry]:
         """Everything directly inside ``folder`` by name, hidden and empty files included."""
-        system, located = self.locate(folder)
-        if not system.exists(located):
-            raise FileNotFoundError(folder)
+        system, located = self._existing(folder)
         statuses = system.listStatus(located)
         return sorted(_entry(statuses[at]) for at in range(len(statuses)))
 
-    def first_lines(self, path: str, max_bytes: int) -> Iterator[str]:
-        """The lines that lie whole within a file's first ``max_bytes``, without their line feeds."""
+    def first_bytes(self, path: str, count: int) -> bytes:
         system, located = self.locate(path)
-        reader = getattr(self._jvm, "org.apache.hadoop.util.LineReader")(system.open(located), b"\n")
-        line = getattr(self._jvm, "org.apache.hadoop.io.Text")()
+        stream = system.open(located)
         try:
-            while 0 < (consumed := reader.readLine(line, max_bytes, max_bytes)) < max_bytes:
-                max_bytes -= consumed
-                yield line.toString()
+            return bytes(stream.readNBytes(count))
         finally:
-            reader.close()
+            stream.close()
 
     def copy(self, source: str, target: str) -> None:
         utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         utilities.copy(*self.locate(source), *self.locate(target), False, self._conf)
 
+    def _existing(self, path: str):
+        system, located = self.locate(path)
+        if not system.exists(located):
+            raise FileNotFoundError(path)
+        return system, located
+
 
 def _entry(status) -> Entry:
     path = status.getPath().toString()
-    return Entry(path.rpartition("/")[2], path, status.isDirectory(), status.getLen())
+    return Entry(path.rpartition("/")[2], path, status.isDirectory())
 
 
 def is_hidden(name: str) -> bool:

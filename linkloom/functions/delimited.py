@@ -38,42 +38,59 @@ def _unpadded_cell(delimiter: str) -> str:
     return rf'\G *+({_OPEN_QUOTED}"|(?: *+[^{delimiter} ]++)*+) *+[{delimiter}]'
 
 
-def is_blank(text: Column) -> Column:
-    return F.trim(text) == ""
+def first_record(text: str, delimiter: str) -> tuple[str, str] | None:
+    """The well-formed record that ``text`` starts with, and its line break: ``''`` if the text ends there."""
+    found = re.match(rf"({_whole_record(delimiter)})(\r\n|\r|\n|\Z)", text)
+    return (found[1], found[2]) if found else None
 
 
-def is_well_formed(text: Column, delimiter: Delimiter) -> Column:
+def is_blank(text: str) -> Column:
+    return F.expr(f"trim({text}) = ''")
+
+
+def is_well_formed(text: str, delimiter: Delimiter) -> Column:
     """False if a quote stays open, text follows a closing quote, or a line break stands outside quotes."""
-    return _per_delimiter(delimiter, lambda known: matches_whole(text, _whole_record(known)))
+    return _per_delimiter(delimiter, lambda known: F.expr(_well_formed_sql(text, known)))
 
 
-def leaves_quote_open(text: Column, delimiter: str) -> Column:
+def leaves_quote_open(text: Column, delimiter: Delimiter) -> Column:
     """Whether ``text`` is the sound beginning of a record and stops inside a quoted cell."""
-    return text.contains('"') & matches_whole(text, _open_record(delimiter))
+    return _per_delimiter(delimiter, lambda known: matches_whole(text, _open_record(known)))
+
+
+def cells_of(text: str, delimiter: str) -> Column:
+    """The values of the record in column ``text``, which is known to be well formed."""
+    return F.expr(_cells_sql(text, delimiter))
 
 
-def is_unfinished(header: str, delimiter: str) -> bool:
-    """``leaves_quote_open`` for a header that is still being read."""
-    return re.fullmatch(_open_record(delimiter), header) is not None
+def split_record(text: str, delimiter: Delimiter) -> Column:
+    """The values of the record in column ``text``, or null if it is blank or broken."""
 
+    def cells(known: str) -> Column:
+        return F.expr(f"if({_well_formed_sql(text, known)}, {_cells_sql(text, known)}, NULL)")
 
-def cells_of(text: Column, delimiter: Delimiter) -> Column:
-    """The values of a record that is known to be well formed."""
+    return F.when(~is_blank(text), _per_delimiter(delimiter, cells))
 
-    def written_cells(known: str) -> Column:
-        return F.regexp_extract_all(F.concat(text, F.lit(known)), F.lit(_unpadded_cell(known)), 1)
 
-    return F.transform(_per_delimiter(delimiter, written_cells), _unquoted)
+# Most records hold neither quotes nor padding. Both expressions settle those without a pattern.
 
 
-def split_record(text: Column, delimiter: Delimiter) -> Column:
-    """The values of a record, or null if it is blank or broken."""
-    return F.when(~is_blank(text) & is_well_formed(text, delimiter), cells_of(text, delimiter))
+def _well_formed_sql(text: str, delimiter: str) -> str:
+    return rf"""
+        CASE WHEN contains({text}, '"') THEN {text} RLIKE r'\A{_whole_record(delimiter)}\z'
+        ELSE NOT (contains({text}, '\n') OR contains({text}, '\r')) END
+    """
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _cells_sql(text: str, delimiter: str) -> str:
+    return f"""
+        CASE WHEN contains({text}, '"') OR contains({text}, ' {delimiter}') OR contains({text}, '{delimiter} ')
+        THEN transform(
+            regexp_extract_all({text} || '{delimiter}', r'{_unpadded_cell(delimiter)}'),
+            cell -> if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)
+        )
+        ELSE split(trim({text}), r'{re.escape(delimiter)}') END
+    """
 
 
 def _per_delimiter(delimiter: Delimiter, build: Callable[[str], Column]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 DELIMITERS = {".csv": ",", ".tsv": "\t", ".psv": "|"}
 
 # Unicode's white space, and the byte-order mark.
-_SPACE = r"[\p{IsWhite_Space}﻿]"
+_SPACE = r"[\p{IsWhite_Space}\uFEFF]"
 _LEADING_SPACE = rf"\A{_SPACE}++"
 # The look-behind keeps a long run of inner spaces from being scanned once per space.
 _TRAILING_SPACE = rf"(?<!{_SPACE}){_SPACE}++\z"

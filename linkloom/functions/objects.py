@@ -1,4 +1,6 @@
-"""Objects, lists and their JSON text."""
+"""Objects and lists."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,18 +12,18 @@ def struct_of(**fields: str) -> Column:
     return F.expr(f"named_struct({pairs})")
 
 
-def json_text(value: Column | str) -> Column:
-    """Compact JSON in which null fields are written rather than left out."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
-
-
-def sorted_list(element: Column | str, distinct: bool = False) -> Column:
+def sorted_list(element: str, distinct: bool = False) -> Column:
     """Aggregate: the group's elements in ascending order, or null if it has none.
 
     Null elements are skipped. An object of nulls is an element, and null fields sort first.
     """
-    collected = F.collect_set(element) if distinct else F.collect_list(element)
-    return F.when(F.size(collected) > 0, F.sort_array(collected))
+    collected = f"{'collect_set' if distinct else 'collect_list'}({element})"
+    return F.expr(f"if(size({collected}) > 0, sort_array({collected}), NULL)")
+
+
+def list_in_order(element: str, order: str) -> Column:
+    """Aggregate: the group's elements, ascending by ``order``."""
+    return F.expr(f"sort_array(collect_list(struct({order} AS place, {element} AS element))).element")
 
 
 def concat_lists(first: Column | str, second: Column | str) -> Column:
@@ -29,6 +31,6 @@ def concat_lists(first: Column | str, second: Column | str) -> Column:
     return F.coalesce(F.concat(first, second), first, second)
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

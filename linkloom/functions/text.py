@@ -1,8 +1,18 @@
 """Matching and folding of free text."""
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each accented lower-case Latin letter and its base letter, as Unicode's character names give them.
+_BASE_LETTERS = {
+    letter: found[1].lower()
+    for letter in map(chr, range(0xC0, 0x1F00))
+    if (found := re.match("LATIN SMALL LETTER ([A-Z]) WITH ", unicodedata.name(letter, "")))
+}
+
 
 def matches_whole(text: Column, pattern: str) -> Column:
     r"""Whether all of ``text`` matches. Java's ``$`` would let a final line break through; ``\z`` doesn't."""
@@ -14,6 +24,12 @@ def fold(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
 
 
+def without_accents(text: Column | str) -> Column:
+    """Lower case, with the accents and strokes of Latin letters removed."""
+    bare = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_replace(bare, r"\p{InCombiningDiacriticalMarks}", "")
+
+
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in ``text``, in lower case and in any script."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

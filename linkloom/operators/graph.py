@@ -1,0 +1,114 @@
+"""Iterative graph algorithms over edge tables with the columns ``source`` and ``target``.
+
+Every step is saved in the shared folder, so plans stay short and a lost executor costs one step.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.operators.joins import lookup
+from linkloom.scratch import materialize, materialize_with
+
+
+def reachable(edges: DataFrame) -> DataFrame:
+    """Every (source, target) joined by a path, with the fewest ``hops``. A node on a loop reaches itself.
+
+    The length of the known paths doubles with each step, so a chain of n takes log2(n) steps.
+    """
+    known = materialize(edges.selectExpr("source", "target", "1 AS hops").distinct())
+    newest, span, longest = known, 1, 1
+    while longest == span:
+        ends = newest.where(f"hops = {span}").selectExpr("source", "target AS via")
+        onward = known.withColumnRenamed("source", "via")
+        longer = lookup(ends, onward, "via").groupBy("source", "target")
+        found = longer.agg(F.expr(f"min(hops) + {span} AS hops")).join(known, ["source", "target"], "left_anti")
+        newest, longest = materialize_with(found, F.max("hops"))
+        known = known.union(newest)
+        span *= 2
+    return known
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of undirected edges between bigint ids, with a ``component`` id that it shares.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
+    neighbour with the least hash, until no edge is left. That takes a logarithmic number of steps
+    even on chains, and the graph only shrinks. ``xxhash64`` of one bigint is one-to-one, so a hash
+    can serve as the merged node's id.
+    """
+    merges = []
+    remaining = None
+    while remaining != 0:
+        ends = edges.selectExpr(
+            "explode(array(source, target)) AS node", "least(xxhash64(source), xxhash64(target)) AS hashed"
+        )
+        merged = materialize(ends.groupBy("node").agg(F.min("hashed").alias("component")))
+        merges.append(merged)
+        for end in ("source", "target"):
+            edges = lookup(edges, merged.toDF(end, f"new_{end}"), end)
+        contracted = edges.where("new_source != new_target").selectExpr(
+            "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target"
+        )
+        edges, remaining = materialize_with(contracted.distinct(), F.count("*"))
+
+    components = merges.pop()
+    # A component that was complete early is hashed on with the others, which keeps all ids apart.
+    completed = "via"
+    for merged in reversed(merges):
+        completed = f"xxhash64({completed})"
+        followed = lookup(merged.toDF("node", "via"), components.toDF("via", "component"), "via", "left")
+        components = followed.selectExpr("node", f"coalesce(component, {completed}) AS component")
+    return components
+
+
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    relays: DataFrame | None = None,
+    iterations: int = 20,
+    damping: float = 0.85,
+) -> DataFrame:
+    """``nodes`` with their ``in_links`` and PageRank ``score``. Nodes without edges send to all.
+
+    ``nodes`` has the key ``node``. ``edges`` has a third column ``links``: how many links an edge
+    stands for, normally 1. An edge may point at a relay instead of a node. It then stands for a link
+    to each node that ``relays`` (target, node) lists for it, so that many nodes can point at many
+    others without an edge per pair. An edge with ``links`` -1 takes one of those links back.
+    """
+    node_count = max(nodes.count(), 1)
+
+    def received(sent: DataFrame) -> DataFrame:
+        totals = sent.groupBy("target").agg(F.sum("amount").alias("amount"))
+        if relays is None:
+            return totals.toDF("node", "amount")
+        passed_on = lookup(totals, relays, "target", "left")
+        return passed_on.groupBy(F.expr("coalesce(node, target) AS node")).agg(F.sum("amount").alias("amount"))
+
+    shares = materialize(_shares(edges, relays, damping))
+    # A score is what arrives over links plus a base that is the same for all, and makes the sum 1.
+    base = 1 / node_count
+    inflow = nodes.selectExpr("node", "0D AS amount").limit(0)
+    for _ in range(iterations):
+        senders = lookup(shares, inflow, "node", "left")
+        sent = senders.selectExpr("target", f"share * ({base!r}D + coalesce(amount, 0)) AS amount")
+        inflow, total = materialize_with(received(sent), F.sum("amount"))
+        base = (1 - (total or 0)) / node_count
+
+    in_links = received(edges.selectExpr("target", "links AS amount")).toDF("node", "links")
+    return lookup(lookup(nodes, in_links, "node", "left"), inflow, "node", "left").selectExpr(
+        "* EXCEPT (links, amount)",
+        "coalesce(links, 0) AS in_links",
+        f"{base!r}D + coalesce(amount, 0) AS score",
+    )
+
+
+def _shares(edges: DataFrame, relays: DataFrame | None, damping: float) -> DataFrame:
+    """The part of its score that each ``node`` sends to each ``target``."""
+    if relays is None:
+        reach = edges.withColumn("reach", F.lit(1))
+    else:
+        reach = lookup(edges, relays.groupBy("target").agg(F.count("*").alias("reach")), "target", "left")
+    degrees = reach.groupBy("source").agg(F.expr("sum(links * coalesce(reach, 1)) AS degree"))
+    return lookup(edges, degrees.where("degree > 0"), "source").selectExpr(
+        "source AS node", "target", f"{damping!r}D * links / degree AS share"
+    )

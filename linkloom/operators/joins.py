@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,18 +10,29 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 100
 
+# Per key type, a cheap one-to-one function that the optimizer leaves in place.
+_IMAGES = {"string": "CAST(`{}` AS BINARY)", "long": "~`{}`", "integer": "~`{}`", "date": "unix_date(`{}`)"}
 
-def lookup(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a shared text column, in a form that lets adaptive execution split a hot key.
+
+def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on shared columns, in a form that lets adaptive execution split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
     just grouped or joined by the key keeps its partitioning instead, and the hot key then lands in
-    one task. Joining on the key's bytes hides that partitioning from the planner. It costs nothing
-    when Spark finds a side small enough to broadcast.
+    one task. Comparing a one-to-one image of the key hides that partitioning from the planner. It
+    costs nothing when Spark finds a side small enough to broadcast.
+
+    ``how`` is inner, left, left_semi or left_anti. The key columns are those of ``rows``.
     """
-    key_bytes = f"CAST(`{key}` AS BINARY) AS _key_bytes"
-    right = other.selectExpr(f"* EXCEPT (`{key}`)", key_bytes)
-    return rows.selectExpr("*", key_bytes).join(right, "_key_bytes", how).drop("_key_bytes")
+    keys = [on] if isinstance(on, str) else on
+
+    def equal(key: str) -> str:
+        image = _IMAGES.get(other.schema[key].dataType.typeName(), "`{}`")
+        return f"{image.format(key)} = {image.format(f'_other_{key}')}"
+
+    renamed = {key: f"_other_{key}" for key in keys}
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(map(equal, keys))), how)
+    return joined.drop(*renamed.values()) if how in ("inner", "left") else joined
 
 
 def outer_chain(start: DataFrame, steps: Iterable[tuple[DataFrame, str]]) -> DataFrame:
@@ -48,17 +59,21 @@ def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> d
     return {value: math.ceil(count / rows_per_salt) for value, count in hottest if value is not None}
 
 
-def attach(root: DataFrame, lists: DataFrame, key: str, salts: dict[str, int] | None = None) -> DataFrame:
-    """Left-join rows that were just grouped by ``key``, without shuffling them a second time.
+def attach(
+    root: DataFrame, lists: Iterable[DataFrame], key: str, salts: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Left-join frames that were just grouped by ``key``, without shuffling them a second time.
 
-    Use it instead of ``lookup`` when ``lists`` is the heavy side. The root rows of each key in
+    Use it instead of ``lookup`` when ``lists`` are the heavy side. The root rows of each key in
     ``salts`` (see ``hot_keys``) are dealt to that many tasks, each with a copy of the key's lists.
     """
     if not salts:
-        return root.join(lists, key, "left")
+        return reduce(lambda rows, other: rows.join(other, key, "left"), lists, root)
     salt_counts = F.create_map(*(F.lit(value) for pair in salts.items() for value in pair))
     salt_count = F.coalesce(F.try_element_at(salt_counts, F.col(key)), F.lit(1))
     # The partition number parts exact copies. Unlike a random salt, it is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *root.columns), salt_count)
-    copies = lists.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return root.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
+    rows = root.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *root.columns), salt_count))
+    for other in lists:
+        copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        rows = rows.join(copies, [key, "_salt"], "left")
+    return rows.drop("_salt")

@@ -3,49 +3,75 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from linkloom.filesystem import FileSystem, literal_path
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*])?")
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not _SINGLE_MACHINE.fullmatch(context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="linkloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if _SINGLE_MACHINE.fullmatch(context.master):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/linkloom/{purpose}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet. It lasts until the application ends."""
+    parent = _scope.get() or _own_folder(spark, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch paths taken in this block at its end. Jobs that never end need this."""
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, located = FileSystem(spark).locate(folder)
+        system.delete(located, True)
 
 
-def write_out(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet.
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), read_in: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, by writing them as Parquet.
 
-    It takes longer to write. In return, later plans read only the columns they need and choose
-    their joins by the true size instead of an estimate.
+    Unlike after ``checkpoint``, later plans read only the columns they need and choose their joins
+    by the true size instead of an estimate.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = read_in or rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that are computed while ``rows`` are saved, which spares a second pass."""
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and one aggregate of the rows, taken during the write to spare a second pass."""
     observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.observe(observation, *named), observation
+    saved = materialize(rows.observe(observation, aggregate.alias("value")))
+    return saved, observation.get["value"]
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/linkloom-{uuid.uuid4().hex}"
+    system, located = FileSystem(spark).locate(folder)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    return folder
