@@ -26,10 +26,10 @@ def person_profiles(tables: Tables) -> DataFrame:
     is_member_of is the typed-in memberships followed by the groups joined, so a name that is both
     comes twice.
     """
-    institution_names = tables["institutions"].selectExpr(INSTITUTION, "english_name AS is_associated_with")
+    names = tables["institutions"].selectExpr(INSTITUTION, "english_name AS is_associated_with").distinct()
     lists = nest_distinct(
         [
-            affiliations(tables).join(institution_names, INSTITUTION).drop(INSTITUTION),
+            lookup(affiliations(tables), names, INSTITUTION).drop(INSTITUTION),
             tables["individual_member"].selectExpr(PERSON, "institution AS memberships"),
             tables["individual_groupall"].selectExpr(PERSON, "`group` AS groups"),
             tables["individual_group"].selectExpr(PERSON, "group_title AS is_co_chair"),
@@ -77,7 +77,8 @@ def institution_profiles(tables: Tables) -> DataFrame:
     traits = institution_traits(tables)
     # Wrapped in an object, the null of an unresolved link survives being collected.
     wrapped = (rows.selectExpr(INSTITUTION, f"struct({name}) AS {name}") for name, rows in traits.items())
-    profiles = lookup(_institutions(tables), nest_distinct(wrapped, INSTITUTION), INSTITUTION, "left")
+    lists = nest_distinct(wrapped, INSTITUTION)
+    profiles = _institutions(tables).distinct().join(lists, INSTITUTION, "left")
     for name in traits:
         profiles = profiles.selectExpr(f"* EXCEPT ({name})", f"inline_outer({name})")
     return profiles
@@ -87,12 +88,18 @@ def _institutions(tables: Tables) -> DataFrame:
     return tables["institutions"].selectExpr(INSTITUTION, "english_name AS institution", "parent_institution")
 
 
-def through_affiliations(contributions: DataFrame, tables: Tables, institutions: DataFrame) -> DataFrame:
-    """Extend each contribution with the ``institutions`` rows that its person is linked to.
+def institutions_of_people(tables: Tables, institutions: DataFrame) -> DataFrame:
+    """One row per affiliation and ``institutions`` row that it names, after the person's key.
 
-    A person without links, and a link to an unknown institution, give a row whose institution
-    columns are all null, uuid_institution included.
+    A link to an unknown institution gives a row of nulls, uuid_institution included.
     """
     links = affiliations(tables).withColumnRenamed(INSTITUTION, "linked")
-    reached = lookup(links, institutions.withColumn("linked", F.col(INSTITUTION)), "linked", "left")
-    return lookup(contributions, reached.drop("linked"), PERSON, "left")
+    nodes = institutions.withColumn("linked", F.col(INSTITUTION))
+    return lookup(links, nodes, "linked", "left").drop("linked")
+
+
+def countries_of_people(tables: Tables) -> DataFrame:
+    """The countries in which each person's listed institutions are based, each once."""
+    based_in = tables["institution_country"].select(INSTITUTION, "country").distinct()
+    listed = lookup(based_in, tables["institutions"].select(INSTITUTION).distinct(), INSTITUTION, "left_semi")
+    return lookup(affiliations(tables), listed, INSTITUTION).select(PERSON, "country").distinct()

@@ -14,7 +14,8 @@ from linkloom.functions.objects import struct_of
 from linkloom.model import DOCUMENT_ID, SOURCE_TABLES, Tables
 from linkloom.operators.joins import lookup
 from linkloom.operators.nest import nest
-from linkloom.plans.affiliations import PERSON, institution_profiles, person_profiles, through_affiliations
+from linkloom.plans.affiliations import PERSON, institution_profiles, institutions_of_people, person_profiles
+from linkloom.plans.links import contributions, keyword_links, links_of
 
 
 @dataclass(frozen=True)
@@ -28,24 +29,24 @@ class Relation:
     distinct: bool = False
 
     def elements(self, tables: Tables) -> DataFrame:
-        return self.rows(tables).select(DOCUMENT_ID, self._element().alias(self.name))
-
-    def _element(self) -> Column:
-        return F.col(self.fields) if isinstance(self.fields, str) else struct_of(**self.fields)
+        return self.rows(tables).select(DOCUMENT_ID, self.element().alias(self.name))
 
+    def lists(self, tables: Tables) -> DataFrame:
+        """The sorted list of every id that has an element, listed resource or not."""
+        return nest([self.elements(tables)], DOCUMENT_ID, [self.name] if self.distinct else [])
 
-def links_of(tables: Tables, link_table: str, *columns: str) -> DataFrame:
-    """Columns of a link table that starts at a resource, with that end named as the document id."""
-    return tables[link_table].selectExpr(f"uuid_resource AS {DOCUMENT_ID}", *columns)
+    def element(self) -> Column:
+        return F.col(self.fields) if isinstance(self.fields, str) else struct_of(**self.fields)
 
 
-def contributions(tables: Tables) -> DataFrame:
-    """Who contributed to what: uuid_rda, uuid_individual."""
-    return links_of(tables, "individual_resource", PERSON)
+def _contributor_rows(tables: Tables) -> DataFrame:
+    return lookup(contributions(tables), person_profiles(tables), PERSON)
 
 
-def keyword_links(tables: Tables) -> DataFrame:
-    return links_of(tables, "subject_resource", "keyword")
+def _institution_rows(tables: Tables) -> DataFrame:
+    """A contributor without affiliations gives a row of nulls."""
+    reached = institutions_of_people(tables, institution_profiles(tables)).distinct()
+    return lookup(contributions(tables), reached, PERSON, "left")
 
 
 def _one_hop(name: str, link: str, node: str, /, **fields: str) -> Relation:
@@ -112,7 +113,7 @@ _DEFINITIONS = (
             "individual_groupall",
             "individual_group",
         ),
-        lambda tables: lookup(contributions(tables), person_profiles(tables), PERSON),
+        _contributor_rows,
         {
             "uuid_individual": "uuid_individual",
             "fullname": "fullname",
@@ -134,7 +135,7 @@ _DEFINITIONS = (
             "institution_institutionrole",
             "institution_roles",
         ),
-        lambda tables: through_affiliations(contributions(tables), tables, institution_profiles(tables)),
+        _institution_rows,
         {
             "isType": "organisationtype",
             "basedIn": "country",
@@ -161,10 +162,3 @@ _DEFINITIONS = (
 )
 
 RELATIONS = {relation.name: relation for relation in _DEFINITIONS}
-
-
-def nested_lists(tables: Tables, names: Iterable[str] = RELATIONS) -> DataFrame:
-    """The named lists of every id that has an element in one of them, listed resource or not."""
-    chosen = [RELATIONS[name] for name in names]
-    distinct = [relation.name for relation in chosen if relation.distinct]
-    return nest((relation.elements(tables) for relation in chosen), DOCUMENT_ID, distinct)

@@ -1,11 +1,13 @@
 """The stored catalogue: a folder of Parquet data sets, some of which stack several source tables."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.dates import repair_date_column
-from linkloom.model import ROOT, ROOT_COLUMNS, SOURCE_TABLES
+from linkloom.model import ROOT, SOURCE_TABLES, Tables
+from linkloom.operators.joins import stack
 
 # Data sets that hold one source table each.
 _PLAIN = {
@@ -52,13 +54,21 @@ _STORED_AS = {"group": "group_name", "type": "rights_type", "source": "pathway_s
 DATA_SET_OF = _PLAIN | {table: data_set for data_set, tables in _STACKED.items() for table in tables}
 
 
-def stored_name(column: str) -> str:
+def _stored_name(column: str) -> str:
     return _STORED_AS.get(column, column)
 
 
+def _as_delivered(column: str) -> str:
+    """A stored column under its delivered name, with ``''`` for null. Filters on source_table reach the scan."""
+    return column if column == "source_table" else f"coalesce({_stored_name(column)}, '') AS `{column}`"
+
+
+def _columns_of(tables: Iterable[str]) -> list[str]:
+    return list(dict.fromkeys(column for table in tables for column in SOURCE_TABLES[table]))
+
+
 def _text_schema(tables: Iterable[str]) -> str:
-    columns = dict.fromkeys(stored_name(column) for table in tables for column in SOURCE_TABLES[table])
-    return ", ".join(f"{column} string" for column in columns)
+    return ", ".join(f"{_stored_name(column)} string" for column in _columns_of(tables))
 
 
 SCHEMAS = {
@@ -76,16 +86,6 @@ def read_data_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def as_text(rows: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
-    """Stored rows in the form that the plans expect: delivered column names, and ``''`` for null."""
-    return rows.selectExpr(*keep, *(f"coalesce({stored_name(name)}, '') AS `{name}`" for name in columns))
-
-
-def as_updates(rows: DataFrame) -> DataFrame:
-    """Stored resource updates, batch or stream, with ``''`` for null cells."""
-    return as_text(rows, ROOT_COLUMNS, keep=("update_id", "exported_at"))
-
-
 class Catalogue(Mapping[str, DataFrame]):
     """The 25 source tables of a stored catalogue. A data set is opened only when a plan asks for it."""
 
@@ -97,13 +97,10 @@ class Catalogue(Mapping[str, DataFrame]):
 
     def __getitem__(self, table: str) -> DataFrame:
         data_set = DATA_SET_OF[table]
-        if data_set not in self._data_sets:
-            self._data_sets[data_set] = read_data_set(self._spark, self._data_dir, data_set)
-        rows = self._data_sets[data_set]
-        if data_set in _STACKED:
-            rows = rows.where(f"source_table = '{table}'")
-        rows = as_text(rows, SOURCE_TABLES[table])
-        return repair_date_column(rows) if table == ROOT and self._repair_dates else rows
+        rows = self._data_set(data_set)
+        if data_set not in _STACKED:
+            return rows
+        return rows.where(f"source_table = '{table}'").selectExpr(*SOURCE_TABLES[table])
 
     def __contains__(self, table: object) -> bool:
         return table in SOURCE_TABLES
@@ -113,3 +110,35 @@ class Catalogue(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(SOURCE_TABLES)
+
+    def gather(self, values: Mapping[str, str]) -> DataFrame:
+        """``gather`` with one scan per data set, however many of its tables are asked for."""
+        frames = []
+        for data_set, tables in groupby(sorted(values, key=DATA_SET_OF.get), DATA_SET_OF.get):
+            if data_set in _STACKED:
+                chosen = {f"'{table}'": values[table] for table in tables}
+                cases = " ".join(f"WHEN {table} THEN {value}" for table, value in chosen.items())
+                rows = self._data_set(data_set).where(f"source_table IN ({', '.join(chosen)})")
+                frames.append(rows.selectExpr("source_table", f"CASE source_table {cases} END AS value"))
+            else:
+                frames.extend(_tagged(self, table, values[table]) for table in tables)
+        return stack(frames)
+
+    def _data_set(self, name: str) -> DataFrame:
+        if name not in self._data_sets:
+            tables = [table for table, data_set in DATA_SET_OF.items() if data_set == name]
+            columns = _columns_of(tables) + (["source_table"] if name in _STACKED else [])
+            rows = read_data_set(self._spark, self._data_dir, name).selectExpr(*map(_as_delivered, columns))
+            self._data_sets[name] = repair_date_column(rows) if self._repair_dates else rows
+        return self._data_sets[name]
+
+
+def gather(tables: Tables, values: Mapping[str, str]) -> DataFrame:
+    """The rows of several tables as (source_table, value), given a SQL expression of one type for each."""
+    if isinstance(tables, Catalogue):
+        return tables.gather(values)
+    return stack(_tagged(tables, table, value) for table, value in values.items())
+
+
+def _tagged(tables: Tables, table: str, value: str) -> DataFrame:
+    return tables[table].selectExpr(f"'{table}' AS source_table", f"{value} AS value")
