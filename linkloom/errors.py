@@ -7,6 +7,7 @@ class UnusableDelivery(ValueError):
     """The delivered files cannot be used. ``reasons`` has one line per problem."""
 
     def __init__(self, summary: str, reasons: Iterable[str]):
+        self.summary = summary
         self.reasons = list(reasons)
         super().__init__(f"{summary}: {'; '.join(self.reasons)}")
 

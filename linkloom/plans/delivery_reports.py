@@ -32,7 +32,8 @@ def view_input_problems(files: DataFrame) -> DataFrame:
     needs = ", ".join(f"'{table}', {texts(columns)}" for table, columns in needed_columns().items())
     folders = files.select("folder").distinct()
     wanted = folders.selectExpr("folder", f"explode(map({needs})) AS (table_name, needed)")
-    found = file_layouts(files).where("used").selectExpr("folder", "table_name", "columns.name AS present")
+    used = file_layouts(files).where("used")
+    found = used.selectExpr("folder", "table_name", "coalesce(columns.name, array()) AS present")
     clashes = f"array_intersect(present, if(table_name = '{ROOT}', {texts(RELATIONS)}, array()))"
     return wanted.join(found, ["folder", "table_name"], "left").selectExpr(
         "folder",

@@ -71,7 +71,7 @@ def documents_for(roots: DataFrame, tables: Tables, lists: Collection[str] = REL
     narrow(RESOURCE_LINK_TABLES, chosen[ROOT].select(DOCUMENT_ID))
     if "individual_resource" in needed:
         narrow(_PERSON_LINK_TABLES, materialize(chosen["individual_resource"].select(PERSON).distinct()))
-    return documents(chosen, lists, all_root_columns=True)
+    return documents(chosen, lists, all_root_columns=True).select(*roots.columns, *lists)
 
 
 def one_per_id(view: DataFrame) -> DataFrame:

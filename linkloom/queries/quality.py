@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.model import ROOT
 from linkloom.plans import integrity, sizes
-from linkloom.sources.catalogue import Catalogue
+from linkloom.sources.catalogue import DATA_SET_OF, Catalogue
 
 
 def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,8 @@ def repairable_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_node_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node keys with several rows, which repeat nested objects or make documents overwrite others."""
-    return integrity.duplicate_node_keys(Catalogue(spark, data_dir, repair_dates=False))
+    duplicates = integrity.duplicate_node_keys(Catalogue(spark, data_dir, repair_dates=False))
+    return duplicates.replace(ROOT, DATA_SET_OF[ROOT], "node_table")
 
 
 def repeated_edges(spark: SparkSession, data_dir: str) -> DataFrame:

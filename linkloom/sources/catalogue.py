@@ -54,13 +54,13 @@ _STORED_AS = {"group": "group_name", "type": "rights_type", "source": "pathway_s
 DATA_SET_OF = _PLAIN | {table: data_set for data_set, tables in _STACKED.items() for table in tables}
 
 
-def _stored_name(column: str) -> str:
+def stored_name(column: str) -> str:
     return _STORED_AS.get(column, column)
 
 
 def _as_delivered(column: str) -> str:
     """A stored column under its delivered name, with ``''`` for null. Filters on source_table reach the scan."""
-    return column if column == "source_table" else f"coalesce({_stored_name(column)}, '') AS `{column}`"
+    return column if column == "source_table" else f"coalesce({stored_name(column)}, '') AS `{column}`"
 
 
 def _columns_of(tables: Iterable[str]) -> list[str]:
@@ -68,7 +68,7 @@ def _columns_of(tables: Iterable[str]) -> list[str]:
 
 
 def _text_schema(tables: Iterable[str]) -> str:
-    return ", ".join(f"{_stored_name(column)} string" for column in _columns_of(tables))
+    return ", ".join(f"{stored_name(column)} string" for column in _columns_of(tables))
 
 
 SCHEMAS = {

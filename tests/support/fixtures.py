@@ -1,0 +1,62 @@
+"""The Spark session and the catalogues that tests run on."""
+
+import os
+
+import pytest
+
+from linkloom.session import build_session
+from tests.support.catalogues import write_catalogue
+from tests.support.messy import messy_data_sets
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        # Far from UTC, to show that no result depends on the time zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    return write_catalogue(tmp_path_factory.mktemp("messy"), **messy_data_sets(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_catalogue(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
