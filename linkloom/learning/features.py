@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import words
 from linkloom.model import DOCUMENT_ID, ROOT, Tables
 from linkloom.operators.joins import lookup
-from linkloom.plans.links import keyword_links, resource_ids
+from linkloom.plans.links import keyword_links, of_listed_resources, resource_ids
 from linkloom.scratch import materialize
 
 # A model holds one weight per word and class, so this bounds what the driver keeps and broadcasts.
@@ -32,7 +32,8 @@ def word_vectors(tables: Tables, least_resources: int = 1, size: int = VOCABULAR
     All of the text of all of a resource's rows counts. A resource without text gets a vector of zeros.
     """
     texts = tables[ROOT].selectExpr(DOCUMENT_ID, "concat_ws(' ', title, dc_description) AS text")
-    uses = texts.union(keyword_links(tables)).select(DOCUMENT_ID, F.explode(words("text")).alias("word"))
+    texts = texts.union(of_listed_resources(keyword_links(tables), tables)).where(f"{DOCUMENT_ID} != ''")
+    uses = texts.select(DOCUMENT_ID, F.explode(words("text")).alias("word"))
     uses = materialize(uses.where(f"length(word) <= {MAX_WORD_LENGTH}").distinct())
     counts = uses.groupBy("word").count().where(f"count >= {least_resources}")
     common = materialize(counts.orderBy(F.desc("count"), "word").limit(size))

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.features import word_vectors
@@ -35,8 +35,9 @@ def suggest_pathways(tables: Tables, smoothing: float = 0.3) -> DataFrame:
         label = F.array_position(F.lit(pathways), F.col("uuid_pathway")) - 1
         examples = scored.join(training, DOCUMENT_ID).select("features", label.cast("double").alias("label"))
         scored = NaiveBayes(smoothing=smoothing).fit(examples).transform(scored)
+        scored = scored.withColumn("log_scores", vector_to_array(F.col("rawPrediction")))
         suggestion = F.get(F.lit(pathways), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        confidence = _confidence(F.col("log_scores"), F.col("word_count"))
 
     splits = labels.select(DOCUMENT_ID, "split").distinct()
     return scored.join(splits, DOCUMENT_ID, "left").select(
@@ -47,6 +48,16 @@ def suggest_pathways(tables: Tables, smoothing: float = 0.3) -> DataFrame:
     )
 
 
+def _confidence(log_scores: Column, word_count: Column) -> Column:
+    """The probability of the best pathway, tempered by the length of the text.
+
+    Naive Bayes takes each word as independent evidence, so untempered it is all but certain of anything.
+    """
+    temperature = F.sqrt(F.greatest(word_count, F.lit(1)))
+    best = F.array_max(log_scores)
+    return 1 / F.aggregate(log_scores, F.lit(0.0), lambda total, score: total + F.exp((score - best) / temperature))
+
+
 def _labels(tables: Tables) -> DataFrame:
     links = links_of(tables, "resource_pathway", "uuid_pathway").where(f"{DOCUMENT_ID} != ''")
     known = lookup(links, tables["pathway"], "uuid_pathway", "left_semi").distinct()

@@ -20,6 +20,8 @@ from linkloom.plans.links import keyed_contributions
 from linkloom.scratch import materialize
 
 CIRCLE_SLOTS = 32
+# A colleague with this many resources tells half as much about a circle as one with few.
+PROLIFIC = 50
 MATCH_SCORE = 2.0
 
 # What each finding adds to a candidate's score. One country and nothing against it is just enough.
@@ -90,15 +92,18 @@ def _circles(contributions: DataFrame, suspects: DataFrame) -> DataFrame:
 
     Two signatures agree in a slot about as often as the circles overlap. Signatures of resources
     merge into those of people, so co-contributors are never listed. A colleague weighs less the
-    larger the team.
+    larger the team, and less again if they are on a great many resources, as an office account is.
     """
     slots = range(CIRCLE_SLOTS)
     links = contributions.distinct()
-    teams = links.groupBy(DOCUMENT_ID).agg(
-        F.expr("double(count(*)) AS size"),
-        *(F.expr(f"min(shiftrightunsigned(xxhash64(xxhash64({PERSON}), {at}), 1)) AS slot_{at}") for at in slots),
+    handicaps = links.groupBy(PERSON).agg(F.expr(f"1 + count(*) / {PROLIFIC} AS handicap"))
+    draws = (f"shiftrightunsigned(xxhash64(xxhash64({PERSON}), {at}), 1) * handicap" for at in slots)
+    teams = (
+        lookup(links, handicaps, PERSON)
+        .groupBy(DOCUMENT_ID)
+        .agg(F.expr("count(*) AS size"), *(F.expr(f"min({draw}) AS slot_{at}") for at, draw in enumerate(draws)))
     )
-    signature = ", ".join(f"min_by(slot_{at}, slot_{at} * size)" for at in slots)
+    signature = ", ".join(f"min_by(slot_{at}, slot_{at} * size * size)" for at in slots)
     worked_in = lookup(lookup(links, suspects, PERSON), teams, DOCUMENT_ID)
     circles = worked_in.groupBy("node").agg(F.expr(f"CAST(array({signature}) AS array<string>) AS slots"))
     return circles.selectExpr("node", "'circle' AS kind", "explode(slots) AS clue")

@@ -1,6 +1,7 @@
 """Subject clusters in the resources' text, as candidates for new pathways."""
 
 import numpy as np
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -9,41 +10,81 @@ from pyspark.sql import functions as F
 
 from linkloom.learning.features import word_vectors
 from linkloom.model import DOCUMENT_ID, Tables
-from linkloom.operators.joins import lookup, stack
+from linkloom.operators.joins import stack
+from linkloom.scratch import materialize
 from linkloom.sources.literal import literal_rows
 
 TOPIC_COUNT = 16
-_TOPIC_SCHEMA = "prediction int, topic int, topic_resources bigint, topic_words array<string>"
+# On short texts k-means tends to lump subjects together. Starting with more clusters avoids that.
+CLUSTERS_PER_TOPIC = 3
+K_MEANS_ITERATIONS = 8
+
+_TOPIC_SCHEMA = "prediction double, topic int, topic_resources bigint, topic_words array<string>"
 
 
 def resource_topics(tables: Tables, topics: int = TOPIC_COUNT, word_count: int = 8, seed: int = 1) -> DataFrame:
     """Each resource's topic, with the topic's size and the words that set it apart.
 
-    Topics are found by k-means on the cosine distance between TF-IDF vectors, and numbered from 1 by
-    falling size. A resource that shares no word with another has no topic.
+    K-means on TF-IDF vectors finds many small clusters, the closest of these are merged into topics,
+    and a naive Bayes model of the topics' words then gives each resource its final one. Topics are
+    numbered from 1 by falling size. A resource that shares no word with another has no topic.
     """
     rows, vocabulary, resource_counts = word_vectors(tables, least_resources=2)
     worded = rows.where("word_count > 0")
-    total = worded.count()
-    assigned = rows.where("word_count = 0").selectExpr(DOCUMENT_ID, "int(NULL) AS prediction")
+    assigned = rows.where("word_count = 0").selectExpr(DOCUMENT_ID, "double(NULL) AS prediction")
     described = []
-    if total:
-        rarity = np.log((max(total, *resource_counts) + 1) / np.array(resource_counts))
-        weighting = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="features", outputCol="tfidf")
-        weighted = weighting.transform(worded)
-        model = KMeans(k=topics, featuresCol="tfidf", distanceMeasure="cosine", seed=seed).fit(weighted)
-        assigned = stack([assigned, model.transform(weighted).select(DOCUMENT_ID, "prediction")])
-        described = _describe(np.array(model.clusterCenters()), model.summary.clusterSizes, vocabulary, word_count)
+    if total := worded.count():
+        rarity = np.log((total + 1) / np.array(resource_counts))
+        model = NaiveBayes().fit(_clustered(worded, rarity, topics, seed))
+        predicted = materialize(model.transform(worded).select(DOCUMENT_ID, "prediction"))
+        assigned = stack([assigned, predicted])
+        described = _describe(model, dict(predicted.groupBy("prediction").count().collect()), vocabulary, word_count)
     descriptions = literal_rows(rows.sparkSession, described, _TOPIC_SCHEMA)
-    return lookup(assigned, F.broadcast(descriptions), "prediction", "left").drop("prediction")
-
-
-def _describe(centres: np.ndarray, sizes: list[int], vocabulary: list[str], word_count: int) -> list[tuple]:
-    """One row of ``_TOPIC_SCHEMA`` per cluster. Its words weigh most above the average of all clusters."""
-    contrasts = centres - centres.mean(axis=0)
-    by_size = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
-    leading = np.argsort(-contrasts, axis=1, kind="stable")[:, :word_count]
-    return [
-        (cluster, topic, sizes[cluster], [vocabulary[at] for at in leading[cluster] if centres[cluster, at] > 0])
-        for topic, cluster in enumerate(by_size, start=1)
-    ]
+    return assigned.join(descriptions, "prediction", "left").drop("prediction")
+
+
+def _clustered(rows: DataFrame, rarity: np.ndarray, topics: int, seed: int) -> DataFrame:
+    """The ``features`` of the rows, each with a first guess of its topic as ``label``."""
+    weighting = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="features", outputCol="tfidf")
+    weighted = weighting.transform(rows)
+    model = KMeans(
+        featuresCol="tfidf",
+        k=topics * CLUSTERS_PER_TOPIC,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=K_MEANS_ITERATIONS,
+        seed=seed,
+    ).fit(weighted)
+    sums = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
+    label = F.get(F.lit(_merge_closest(sums, topics)), F.col("prediction"))
+    return model.transform(weighted).select("features", label.cast("double").alias("label"))
+
+
+def _merge_closest(sums: np.ndarray, count: int) -> list[int]:
+    """A group number for each cluster, given as the sum of its vectors, so that ``count`` groups remain.
+
+    Each step merges the two groups whose directions agree best: their sum is hardly shorter than both.
+    """
+    group_of = np.arange(len(sums))
+    products = sums @ sums.T
+    while len(groups := np.unique(group_of)) > count:
+        members = groups[:, None] == group_of
+        between = members @ products @ members.T
+        lengths = np.sqrt(between.diagonal())
+        loss = np.add.outer(lengths, lengths) - np.sqrt(np.add.outer(lengths**2, lengths**2) + 2 * between)
+        np.fill_diagonal(loss, np.inf)
+        kept, merged = np.unravel_index(loss.argmin(), loss.shape)
+        group_of[group_of == groups[merged]] = groups[kept]
+    return group_of.tolist()
+
+
+def _describe(model: NaiveBayesModel, sizes: dict[float, int], vocabulary: list[str], word_count: int) -> list[tuple]:
+    """One row of ``_TOPIC_SCHEMA`` per topic. Its words are those most above their average in all topics."""
+    shares = np.exp(model.theta.toArray())
+    excess = shares - shares.mean(axis=0) if len(shares) > 1 else shares
+    described = []
+    for topic, prediction in enumerate(sorted(sizes, key=lambda found: (-sizes[found], found)), start=1):
+        weights = excess[int(prediction)]
+        leading = [vocabulary[at] for at in np.argsort(-weights, kind="stable")[:word_count] if weights[at] > 0]
+        described.append((prediction, topic, sizes[prediction], leading))
+    return described
