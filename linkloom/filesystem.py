@@ -37,6 +37,10 @@ class FileSystem:
         statuses = system.listStatus(located)
         return sorted(_entry(statuses[at]) for at in range(len(statuses)))
 
+    def uri_name(self, path: str) -> str:
+        """The last part of ``path`` as a scan's ``_metadata.file_path`` spells it."""
+        return self._path_class(path).toUri().getRawPath().rpartition("/")[2]
+
     def first_bytes(self, path: str, count: int) -> bytes:
         system, located = self.locate(path)
         stream = system.open(located)

@@ -12,37 +12,45 @@ from linkloom.operators.joins import lookup
 from linkloom.plans.links import keyword_links, of_listed_resources, resource_ids
 from linkloom.scratch import materialize
 
-# A model holds one weight per word and class, so this bounds what the driver keeps and broadcasts.
+# A model holds one weight per word and class, so this bounds the size of every model.
 VOCABULARY_SIZE = 1 << 16
 # Longer runs of letters are identifiers or pasted data.
 MAX_WORD_LENGTH = 64
 
 
 class WordVectors(NamedTuple):
-    """``rows`` has uuid_rda, word_count and features: 1 for each word of ``vocabulary`` that it uses."""
+    """``rows`` has uuid_rda, word_count and features: 1 for each word of ``vocabulary`` that it uses.
+
+    ``uses`` tells for each word how many resource rows and keyword links hold it.
+    """
 
     rows: DataFrame
     vocabulary: list[str]
-    resource_counts: list[int]
+    uses: list[int]
 
 
-def word_vectors(tables: Tables, least_resources: int = 1, size: int = VOCABULARY_SIZE) -> WordVectors:
-    """One vector per non-empty resource id, over the ``size`` words that the most resources use.
+def word_vectors(tables: Tables, shared_only: bool = False, size: int = VOCABULARY_SIZE) -> WordVectors:
+    """One vector per non-empty resource id, over the ``size`` most used words.
 
     All of the text of all of a resource's rows counts. A resource without text gets a vector of zeros.
+    With ``shared_only``, words that only one resource uses are left out.
     """
     texts = tables[ROOT].selectExpr(DOCUMENT_ID, "concat_ws(' ', title, dc_description) AS text")
     texts = texts.union(of_listed_resources(keyword_links(tables), tables)).where(f"{DOCUMENT_ID} != ''")
-    uses = texts.select(DOCUMENT_ID, F.explode(words("text")).alias("word"))
-    uses = materialize(uses.where(f"length(word) <= {MAX_WORD_LENGTH}").distinct())
-    counts = uses.groupBy("word").count().where(f"count >= {least_resources}")
-    common = materialize(counts.orderBy(F.desc("count"), "word").limit(size))
-    ranked = sorted(common.collect(), key=lambda row: (-row["count"], row.word)) or [("", 1)]
-    vocabulary, resource_counts = map(list, zip(*ranked))
-
-    known = lookup(uses, common, "word", "left_semi").groupBy(DOCUMENT_ID)
+    split = materialize(texts.select(DOCUMENT_ID, F.array_distinct(words("text")).alias("words")))
+    occurrences = split.select(DOCUMENT_ID, F.explode("words").alias("word"))
+    counts = occurrences.groupBy("word").agg(
+        F.count("*").alias("uses"), F.expr(f"min(xxhash64({DOCUMENT_ID})) < max(xxhash64({DOCUMENT_ID})) AS shared")
+    )
+    usable = counts.where(f"length(word) <= {MAX_WORD_LENGTH} AND (shared OR NOT {shared_only})")
+    common = materialize(usable.orderBy(F.desc("uses"), "word").limit(size).drop("shared"))
+    ranked = sorted(common.collect(), key=lambda row: (-row.uses, row.word)) or [("", 1)]
+    vocabulary, uses = map(list, zip(*ranked))
+
+    # Only words of the vocabulary are collected, which bounds the set of even the largest resource.
+    known = lookup(occurrences, common, "word", "left_semi").groupBy(DOCUMENT_ID)
     resources = resource_ids(tables).where(f"{DOCUMENT_ID} != ''")
-    worded = resources.join(known.agg(F.collect_list("word").alias("known")), DOCUMENT_ID, "left")
+    worded = resources.join(known.agg(F.collect_set("word").alias("known")), DOCUMENT_ID, "left")
     worded = worded.selectExpr(DOCUMENT_ID, "coalesce(known, array()) AS words", "size(words) AS word_count")
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    return WordVectors(materialize(vectorizer.transform(worded).drop("words")), vocabulary, resource_counts)
+    return WordVectors(materialize(vectorizer.transform(worded).drop("words")), vocabulary, uses)

@@ -29,12 +29,12 @@ def resource_topics(tables: Tables, topics: int = TOPIC_COUNT, word_count: int =
     and a naive Bayes model of the topics' words then gives each resource its final one. Topics are
     numbered from 1 by falling size. A resource that shares no word with another has no topic.
     """
-    rows, vocabulary, resource_counts = word_vectors(tables, least_resources=2)
+    rows, vocabulary, uses = word_vectors(tables, shared_only=True)
     worded = rows.where("word_count > 0")
     assigned = rows.where("word_count = 0").selectExpr(DOCUMENT_ID, "double(NULL) AS prediction")
     described = []
     if total := worded.count():
-        rarity = np.log((total + 1) / np.array(resource_counts))
+        rarity = np.log1p(total / np.array(uses))
         model = NaiveBayes().fit(_clustered(worded, rarity, topics, seed))
         predicted = materialize(model.transform(worded).select(DOCUMENT_ID, "prediction"))
         assigned = stack([assigned, predicted])

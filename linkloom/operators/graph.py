@@ -1,14 +1,22 @@
 """Iterative graph algorithms over edge tables with the columns ``source`` and ``target``.
 
-Every step is saved in the shared folder, so plans stay short and a lost executor costs one step.
+Steps are saved in the shared folder as they go, so plans stay short and a lost executor costs little.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import lookup, stack
 from linkloom.scratch import materialize, materialize_with
 
+REMAINDER_EDGES = 100_000
+STEPS_PER_SAVE = 4
+
 
 def reachable(edges: DataFrame) -> DataFrame:
     """Every (source, target) joined by a path, with the fewest ``hops``. A node on a loop reaches itself.
@@ -28,39 +36,61 @@ def reachable(edges: DataFrame) -> DataFrame:
     return known
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder: int = REMAINDER_EDGES) -> DataFrame:
     """Each ``node`` of undirected edges between bigint ids, with a ``component`` id that it shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour with the least hash, until no edge is left. That takes a logarithmic number of steps
-    even on chains, and the graph only shrinks. ``xxhash64`` of one bigint is one-to-one, so a hash
-    can serve as the merged node's id.
+    neighbour with the least hash. That takes a logarithmic number of steps even on chains, and the
+    graph only shrinks. ``xxhash64`` of one bigint is one-to-one, so a hash can serve as the merged
+    node's id. Once at most ``remainder`` edges are left, further steps would cost more than their
+    work, and one task joins what remains.
     """
     merges = []
-    remaining = None
-    while remaining != 0:
+    while True:
         ends = edges.selectExpr(
             "explode(array(source, target)) AS node", "least(xxhash64(source), xxhash64(target)) AS hashed"
         )
-        merged = materialize(ends.groupBy("node").agg(F.min("hashed").alias("component")))
-        merges.append(merged)
+        merges.append(materialize(ends.groupBy("node").agg(F.min("hashed").alias("via"))))
         for end in ("source", "target"):
-            edges = lookup(edges, merged.toDF(end, f"new_{end}"), end)
+            edges = lookup(edges, merges[-1].toDF(end, f"new_{end}"), end)
         contracted = edges.where("new_source != new_target").selectExpr(
             "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target"
         )
         edges, remaining = materialize_with(contracted.distinct(), F.count("*"))
+        if remaining <= remainder:
+            break
 
-    components = merges.pop()
     # A component that was complete early is hashed on with the others, which keeps all ids apart.
+    components = edges.coalesce(1).mapInArrow(_remainder_joiner(), "via bigint, component bigint")
     completed = "via"
     for merged in reversed(merges):
-        completed = f"xxhash64({completed})"
-        followed = lookup(merged.toDF("node", "via"), components.toDF("via", "component"), "via", "left")
+        followed = lookup(merged, components.toDF("via", "component"), "via", "left")
         components = followed.selectExpr("node", f"coalesce(component, {completed}) AS component")
+        completed = f"xxhash64({completed})"
     return components
 
 
+def _remainder_joiner() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that names each component by one of its nodes. It is local so that it travels whole."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for source, target in zip(*batch.to_pydict().values()):
+                parents[root(source)] = root(target)
+        if parents:
+            yield pa.record_batch([list(parents), list(map(root, parents))], ["via", "component"])
+
+    return join
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -74,7 +104,13 @@ def page_rank(
     stands for, normally 1. An edge may point at a relay instead of a node. It then stands for a link
     to each node that ``relays`` (target, node) lists for it, so that many nodes can point at many
     others without an edge per pair. An edge with ``links`` -1 takes one of those links back.
+
+    An iteration moves scores along the edges and then gives every node the same base. So a score is
+    a sum over walks of each length, weighted by the base of that many iterations ago. The walks don't
+    depend on the bases: they need no global sum between steps, and get fewer as they reach dead ends.
     """
+    if iterations < 1:
+        raise ValueError(f"iterations must be at least 1, not {iterations}")
     node_count = max(nodes.count(), 1)
 
     def received(sent: DataFrame) -> DataFrame:
@@ -85,21 +121,37 @@ def page_rank(
         return passed_on.groupBy(F.expr("coalesce(node, target) AS node")).agg(F.sum("amount").alias("amount"))
 
     shares = materialize(_shares(edges, relays, damping))
-    # A score is what arrives over links plus a base that is the same for all, and makes the sum 1.
-    base = 1 / node_count
-    inflow = nodes.selectExpr("node", "0D AS amount").limit(0)
+
+    def walk_on(amounts: DataFrame) -> DataFrame:
+        return received(lookup(shares, amounts, "node").selectExpr("target", "share * amount AS amount"))
+
+    walks, totals = _walks(nodes.selectExpr("node", "1D AS amount"), walk_on, iterations)
+    # bases[k] is what every node was given k iterations ago: whatever made the scores sum to 1.
+    bases = [1 / node_count]
     for _ in range(iterations):
-        senders = lookup(shares, inflow, "node", "left")
-        sent = senders.selectExpr("target", f"share * ({base!r}D + coalesce(amount, 0)) AS amount")
-        inflow, total = materialize_with(received(sent), F.sum("amount"))
-        base = (1 - (total or 0)) / node_count
-
-    in_links = received(edges.selectExpr("target", "links AS amount")).toDF("node", "links")
-    return lookup(lookup(nodes, in_links, "node", "left"), inflow, "node", "left").selectExpr(
-        "* EXCEPT (links, amount)",
-        "coalesce(links, 0) AS in_links",
-        f"{base!r}D + coalesce(amount, 0) AS score",
-    )
+        bases.insert(0, (1 - math.sumprod(bases, totals[: len(bases)])) / node_count)
+    parts = [
+        walks.select("node", (F.get(F.lit(bases), F.col("length")) * F.col("amount")).alias("score")),
+        received(edges.selectExpr("target", "links AS amount")).toDF("node", "in_links"),
+    ]
+    sums = stack(parts).groupBy("node").agg(F.sum("in_links").alias("in_links"), F.sum("score").alias("score"))
+    return nodes.join(sums, "node", "left").fillna(0).withColumn("score", F.col("score") + bases[0])
+
+
+def _walks(start: DataFrame, walk_on: Callable[[DataFrame], DataFrame], steps: int) -> tuple[DataFrame, list[float]]:
+    """The (node, amount) rows after each ``length`` from 1 to ``steps``, and the total amount of each."""
+    saved, totals, amounts = [], [], start
+    for lengths in batched(range(1, steps + 1), STEPS_PER_SAVE):
+        block = []
+        for length in lengths:
+            amounts = walk_on(amounts)
+            block.append(amounts.selectExpr("*", f"{length} AS length"))
+        sums = (f"coalesce(sum(if(length = {length}, amount, 0)), 0)" for length in lengths)
+        rows, block_totals = materialize_with(stack(block), F.expr(f"array({', '.join(sums)})"))
+        saved.append(rows)
+        totals += block_totals
+        amounts = rows.where(f"length = {lengths[-1]}").drop("length")
+    return stack(saved), totals
 
 
 def _shares(edges: DataFrame, relays: DataFrame | None, damping: float) -> DataFrame:

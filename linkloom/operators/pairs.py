@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.objects import sorted_list
 from linkloom.operators.joins import lookup
-from linkloom.operators.ranking import top_per_key
+from linkloom.operators.ranking import top_per_key, with_codes
 from linkloom.scratch import materialize
 
 BLOCK_SIZE = 200
@@ -55,47 +55,49 @@ def frequent_pairs(links: DataFrame, at_least: int, block_size: int = BLOCK_SIZE
     if at_least < 1:
         raise ValueError(f"at_least must be 1 or more, not {at_least}")
     held_back = min(at_least - 1, MAX_HELD_BACK)
-    if held_back:
-        counted = _count_by_prefixes(links, at_least, held_back, block_size)
-    else:
-        counted = tiled_pairs(links, block_size).groupBy("a", "b").agg(F.count("*").alias("together"))
-    pairs = counted.where(f"together >= {at_least}")
-    totals = links.groupBy("member").count()
-    for side in ("a", "b"):
-        pairs = lookup(pairs, totals.toDF(side, f"groups_{side}"), side)
-    return pairs
-
-
-def _count_by_prefixes(links: DataFrame, at_least: int, held_back: int, block_size: int) -> DataFrame:
-    ranked = lookup(links, _shared_group_sizes(links), "group")
-    largest = top_per_key(ranked, ["member"], [F.desc("group_size"), F.desc("group")], held_back)
-    held = largest.groupBy("member").agg(sorted_list("struct(group_size, group)").alias("held"))
-    prefixes = materialize(
-        lookup(ranked, held, "member")
-        .where("struct(group_size, group) < held[0]")
-        .selectExpr("group", f"struct({_cut_fields(held_back)}, member AS name) AS member")
-    )
+    sized = lookup(links, _shared_group_sizes(links), "group")
+    members = with_codes(_members(links, sized, at_least, held_back), "code")
+    held_groups = [f"held_{at}" for at in range(held_back)]
     # Members compare by where their prefix is cut, so that of ``a`` ends first: every shared group
     # that is not in both prefixes is one that ``a`` held back.
-    held_groups = [f"held_{at}" for at in range(held_back)]
+    cut = ["get(held, 0).group_size AS cut", *(f"get(held, {at}).group AS held_{at}" for at in range(held_back))]
+    coded = materialize(
+        lookup(sized, members, "member").selectExpr(
+            "group",
+            f"struct({', '.join(cut)}, code) AS member",
+            "held IS NULL OR struct(group_size, group) < held[0] AS in_prefix",
+        )
+    )
     pairs = (
-        tiled_pairs(prefixes, block_size)
-        .selectExpr("a.name AS a", "b.name AS b", *(f"a.{group}" for group in held_groups))
+        tiled_pairs(coded.where("in_prefix").drop("in_prefix"), block_size)
+        .selectExpr("a.code AS a", "b.code AS b", *(f"a.{group}" for group in held_groups))
         .groupBy("a", "b", *held_groups)
         .agg(F.count("*").alias("together"))
     )
     for done, group in enumerate(held_groups):
         hopeful = pairs.where(f"together + {held_back - done} >= {at_least}")
-        known = links.selectExpr("member AS b", f"group AS {group}", "1 AS found")
+        known = coded.selectExpr("member.code AS b", f"group AS {group}", "1 AS found")
         pairs = lookup(hopeful, known, ["b", group], "left").selectExpr(
             f"* EXCEPT (together, found, {group})", "together + coalesce(found, 0) AS together"
         )
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "together")
+    return _named(pairs.where(f"together >= {at_least}"), members)
 
 
-def _cut_fields(held_back: int) -> str:
-    groups = (f"held[{at}].group AS held_{at}" for at in range(held_back))
-    return ", ".join(("held[0].group_size AS cut", *groups))
+def _members(links: DataFrame, sized: DataFrame, at_least: int, held_back: int) -> DataFrame:
+    """The members with enough ``groups`` to be in a pair, and the largest of these, ascending, as ``held``."""
+    totals = links.groupBy("member").agg(F.count("*").alias("groups")).where(f"groups >= {at_least}")
+    largest = top_per_key(sized, ["member"], [F.desc("group_size"), F.desc("group")], held_back)
+    held = largest.groupBy("member").agg(sorted_list("struct(group_size, group)").alias("held"))
+    return totals.join(held, "member", "left")
+
+
+def _named(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = lookup(pairs, members.selectExpr(f"code AS {side}", f"struct(member, groups) AS of_{side}"), side)
+    ordered = pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "together")
+    return ordered.selectExpr(
+        "a.member AS a", "b.member AS b", "together", "a.groups AS groups_a", "b.groups AS groups_b"
+    )
 
 
 def _shared_group_sizes(links: DataFrame) -> DataFrame:

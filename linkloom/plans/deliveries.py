@@ -38,7 +38,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
     """
     return (
         name_files(files)
-        .withColumn("header_text", F.regexp_replace("header_text", r"\A﻿", ""))
+        .withColumn("header_text", F.regexp_replace("header_text", r"\A\ufeff", ""))
         .withColumn("header", ranked_cells(split_record("header_text", F.col("delimiter"))))
         .withColumns(
             {

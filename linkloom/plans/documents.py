@@ -10,6 +10,7 @@ from linkloom.functions.bodies import json_object
 from linkloom.model import DOCUMENT_ID, LINK_TABLES, RESOURCE_LINK_TABLES, ROOT, ROOT_COLUMNS, SOURCE_TABLES, Tables
 from linkloom.operators.joins import attach, hot_keys
 from linkloom.operators.ranking import greatest_per_key
+from linkloom.parallel import run_each
 from linkloom.plans.affiliations import PERSON
 from linkloom.plans.relations import RELATIONS
 from linkloom.scratch import materialize
@@ -49,7 +50,7 @@ def documents(tables: Tables, lists: Iterable[str] = RELATIONS, all_root_columns
     root = tables[ROOT]
     if not all_root_columns:
         root = root.selectExpr(*(c if c in root.columns else f"string(NULL) AS {c}" for c in ROOT_COLUMNS))
-    nested = [RELATIONS[name].lists(tables) for name in lists]
+    nested = run_each(root.sparkSession, lambda name: RELATIONS[name].lists(tables), lists)
     return attach(root, nested, DOCUMENT_ID, hot_keys(root, DOCUMENT_ID))
 
 

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.objects import sorted_list
 from linkloom.functions.text import fold
-from linkloom.model import DOCUMENT_ID, LINK_TABLES, NODE_TABLES, REFERENCES, Tables
+from linkloom.model import DOCUMENT_ID, LINK_TABLES, NODE_TABLES, REFERENCES, RESOURCE_LINK_TABLES, Tables
 from linkloom.operators.joins import lookup, stack
 from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations
-from linkloom.plans.links import of_listed_resources, works_of_institutions
+from linkloom.plans.links import of_listed_resources
 from linkloom.sources.catalogue import gather
 
-# The node tables that a resource links to directly, each with that link table and its column.
-_LINKED_BY = {
-    "individual": ("individual_resource", "uuid_individual"),
-    "workflow": ("resource_workflow", "uuid_adoptionstate"),
-    "rights": ("resource_rights", "lod_pid"),
-    "relation": ("resource_relation", "uuid_relationtype"),
-    "pathway": ("resource_pathway", "uuid_pathway"),
-    "workinggroup": ("group_resource", "uuid_group"),
-    "interestgroup": ("group_resource", "uuid_group"),
+# The node tables that documents show, each with the table whose rows are the last step towards it.
+_REACHED_BY = {
+    "individual": "individual_resource",
+    "institutions": "individual_institution",
+    "workflow": "resource_workflow",
+    "rights": "resource_rights",
+    "relation": "relation",
+    "pathway": "resource_pathway",
+    "workinggroup": "group_resource",
+    "interestgroup": "group_resource",
 }
 
 
@@ -62,21 +63,30 @@ def repeated_edges(tables: Tables) -> DataFrame:
 
 def node_change_impact(tables: Tables) -> DataFrame:
     """For every node that documents can show, the number of document ids that reach it."""
-    link_values, node_values = {}, {}
-    for node_table, (link_table, column) in _LINKED_BY.items():
-        linked_column = dict(REFERENCES[link_table][column])[node_table]
-        link_values[link_table] = f"struct(uuid_resource AS {DOCUMENT_ID}, {column} AS key)"
-        node_values[node_table] = _reached_node(link_table, linked_column, NODE_TABLES[node_table][0])
-    node_values["institutions"] = _reached_node("individual_institution", INSTITUTION, INSTITUTION)
-
-    direct = gather(tables, link_values).selectExpr("source_table AS via", "value.*")
-    indirect = works_of_institutions(tables).selectExpr(
-        "'individual_institution' AS via", DOCUMENT_ID, f"{INSTITUTION} AS key"
+    link_values = {
+        table: f"struct(uuid_resource AS {DOCUMENT_ID}, {LINK_TABLES[table][1]} AS node_key)"
+        for table in RESOURCE_LINK_TABLES
+        if table != "subject_resource"
+    }
+    links = of_listed_resources(gather(tables, link_values).selectExpr("source_table AS via", "value.*"), tables)
+    # Two kinds of link lead one step further: a person to their institutions, a type to its relations.
+    onward = gather(
+        tables,
+        {
+            "individual_institution": _step("individual_resource", "uuid_rda_member", INSTITUTION),
+            "relation": _step("resource_relation", "uuid_relationtype", "uuid_relation"),
+        },
     )
+    further = lookup(links, onward.select("source_table", "value.*").distinct(), ["via", "node_key"])
+    reached = stack([links, further.selectExpr("source_table AS via", DOCUMENT_ID, "next_key AS node_key")])
+    counts = reached.groupBy("via", "node_key").agg(F.count_distinct(DOCUMENT_ID).alias("documents"))
+
+    node_values = {
+        table: f"struct('{via}' AS via, {NODE_TABLES[table][0]} AS node_key)" for table, via in _REACHED_BY.items()
+    }
     nodes = gather(tables, node_values).selectExpr("source_table AS node_table", "value.*").distinct()
-    reached = lookup(stack([of_listed_resources(direct, tables), indirect]), nodes, ["via", "key"])
-    per_node = stack([reached, nodes]).groupBy("node_table", "node_key")
-    return per_node.agg(F.count_distinct(DOCUMENT_ID).alias("documents"))
+    counted = nodes.join(counts, ["via", "node_key"], "left")
+    return counted.selectExpr("node_table", "node_key", "coalesce(documents, 0) AS documents")
 
 
 def resolve_member_institutions(tables: Tables) -> DataFrame:
@@ -121,8 +131,8 @@ def _target_name(targets: tuple[tuple[str, str], ...]) -> str:
     return " or ".join(table for table, _ in targets)
 
 
-def _reached_node(link_table: str, linked_column: str, key_column: str) -> str:
-    return f"struct('{link_table}' AS via, {linked_column} AS key, {key_column} AS node_key)"
+def _step(link_table: str, key: str, next_key: str) -> str:
+    return f"struct('{link_table}' AS via, {key} AS node_key, {next_key} AS next_key)"
 
 
 def _whole_row(columns: tuple[str, ...]) -> str:

@@ -1,7 +1,6 @@
 """Ranking resources by the relations between them. A relation names its target by public identifier."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkloom.model import DOCUMENT_ID, ROOT, Tables
 from linkloom.operators.graph import page_rank

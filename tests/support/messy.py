@@ -129,7 +129,8 @@ def _archive(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
             extras = ["", "  ", f"{texts[0]}{delimiter}surplus"] if folder == "current" and table == ROOT else []
             add(folder, _respelled(rng, table) + ending, rng.choice(["", "\ufeff"]) + header, texts + extras)
 
-    add("current", "Notes (é) [1].v2.csv", 'No#,"DC\nDate",dc date,A,a,b!,b?', ["-1,x,45000,1.5,2,3,", "07,,00060,2,,,"])
+    notes = ["-1,x,45000,1.5,2,3,", "07,,00060,2,,,"]
+    add("current", "Notes (é) [1].v2.csv", 'No#,"DC\nDate",dc date,A,a,b!,b?', notes)
     add("current", "_hidden.tsv", "a\tb", ["a\tb", "\t", " 1 \t 2 "])
     add("current", "twin.psv", "new", ["1234567890123456789"])
     add("current", "Twin.csv", '"open', ['"broken'])
@@ -139,7 +140,7 @@ def _archive(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     damaged = ['a,"b', 'c",d', '"a"x,b', "a,b\nc,d", "a\r,b", "one", "", '"",""', 'a"b,c', "a,b,c", ' "a" , "b" ']
     add("external", "damaged.csv", "dc_date,Dc Date", damaged)
     add("external", "nameless.csv", "!!!,dc_date", damaged)
-    for name, header in (("a.CSV", "a"), (".csv", "a"), (" .csv", "a"), ("b.csv", None), ("c.csv", " "), ("d.csv", '"a')):
+    for name, header in {"a.CSV": "a", ".csv": "a", " .csv": "a", "b.csv": None, "c.csv": " ", "d.csv": '"a'}.items():
         add("mailbox", name, header, ["1"])
     add("", "Resource.csv", "id,Keywords,rights", ["1,2,3"])
     add("2024", "\u00a0İnstitutions-X.tsv", "dc_date", DATES)

@@ -26,13 +26,13 @@ def test_clean_name(spark):
     wanted = {
         "UUID-RDA": "uuid_rda",
         " DC Date ": "dc_date",
-        "﻿ \tPid \n": "pid",
+        "\ufeff\u00a0\tPid\u2003\n": "pid",
         "x.y": "xy",
         "No# (total)": "no#_total",
         "a--b": "a__b",
         "a\tb": "ab",
         "Código": "cdigo",
-        "K": "",
+        "\u212a": "",
         "!!!": "",
     }
     assert evaluate(spark, clean_name("text"), wanted) == wanted
@@ -69,7 +69,7 @@ def test_real_dates(spark):
 def test_every_short_record_splits_as_by_hand(spark, delimiter):
     alphabet = ["a", " ", '"', delimiter, "\n", "\\"]
     texts = ["".join(letters) for size in range(7) for letters in itertools.product(alphabet, repeat=size)]
-    texts += ["\ta\t,|\t", "a\rb", '"📚\r\n" ', " a "]
+    texts += ["\ta\t,|\t", "a\rb", '"📚\r\n" ', "\u00a0a\u2028"]
     found = evaluate(
         spark, F.struct(split_record("text", delimiter), leaves_quote_open(F.col("text"), delimiter)), texts
     )
@@ -91,14 +91,14 @@ def test_lists_concatenate_around_nulls(spark):
 
 
 def test_json_is_compact_and_keeps_nulls(spark):
-    texts = [None, "", '"\\/', "\b\f\n\r\t\x01", "é📚 \x7f"]
+    texts = [None, "", '"\\/', "\b\f\n\r\t\x01", "é📚\u2028\x7f"]
     wanted = {text: json.dumps({"text": text}, ensure_ascii=False, separators=(",", ":")) for text in texts}
     assert evaluate(spark, json_object(["text"]), texts) == wanted
 
 
 def test_folding(spark):
     assert evaluate(spark, fold("text"), [" ÉCOLE \t\r\n B\n"]) == {" ÉCOLE \t\r\n B\n": "école b"}
-    assert evaluate(spark, without_accents("text"), ["ØrÉ Łé"]) == {"ØrÉ Łé": "ore le"}
+    assert evaluate(spark, without_accents("text"), ["ØrÉ Łe\u0301"]) == {"ØrÉ Łe\u0301": "ore le"}
 
 
 def test_clean_columns_settles_collisions(spark):

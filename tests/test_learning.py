@@ -124,7 +124,8 @@ def test_planted_duplicates_are_found_among_namesakes(spark, tmp_path):
     countries = [f"C{number}" for number in range(12)]
     people, keys = [], defaultdict(list)
     for number in range(600):
-        given, family, country = rng.choice("ABCD") + rng.choice("xy"), f"Fam{rng.randrange(150)}", rng.choice(countries)
+        given, family = rng.choice("ABCD") + rng.choice("xy"), f"Fam{rng.randrange(150)}"
+        country = rng.choice(countries)
         entries = [(f"{number}", f"{given} {family}", country)]
         if number % 6 == 0:
             variant = rng.choice([f"{family}, {given}", f"{given[0]}. {family}", f"{given} {family}".upper()])

@@ -85,11 +85,12 @@ def test_reachable_follows_chains_shortcuts_and_loops(spark):
     assert tuples_of(found) == sorted((*pair, hops) for pair, hops in models.distances(edges).items())
 
 
-def test_components_of_a_long_chain_a_star_and_scraps(spark):
+@pytest.mark.parametrize("remainder", [0, 300, 100_000])
+def test_components_of_a_long_chain_a_star_and_scraps(spark, remainder):
     rng = random.Random(5)
     edges = [(n, n + 1) for n in range(2000)] + [(-1, n) for n in range(3000, 3500)] + [(4000, 4000)]
     edges += [(rng.randrange(5000, 5400), rng.randrange(5000, 5400)) for _ in range(200)]
     found = defaultdict(list)
-    for node, component in connected_components(literal_rows(spark, edges, EDGES)).collect():
+    for node, component in connected_components(literal_rows(spark, edges, EDGES), remainder).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, models.components(edges)))
