@@ -10,29 +10,35 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 100
 
-# Per key type, a cheap one-to-one function that the optimizer leaves in place.
-_IMAGES = {"string": "CAST(`{}` AS BINARY)", "long": "~`{}`", "integer": "~`{}`", "date": "unix_date(`{}`)"}
+# Per key type, a cheap one-to-one function that the optimizer leaves in place, and its inverse.
+_IMAGES = {
+    "string": ("CAST({} AS BINARY)", "CAST({} AS STRING)"),
+    "date": ("unix_date({})", "date_from_unix_date({})"),
+    "long": ("~{}", "~{}"),
+    "integer": ("~{}", "~{}"),
+}
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared columns, in a form that lets adaptive execution split a hot key.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
-    just grouped or joined by the key keeps its partitioning instead, and the hot key then lands in
-    one task. Comparing a one-to-one image of the key hides that partitioning from the planner. It
-    costs nothing when Spark finds a side small enough to broadcast.
+    Spark splits a skewed partition only if both sides come straight from a shuffle and the next step
+    doesn't rely on the join's partitioning. So next to a grouping or another join on the same key,
+    the hot key lands in one task. Joining on an image of the key, and turning that back afterwards,
+    hides the partitioning on both ends. It costs nothing when a side is small enough to broadcast.
 
-    ``how`` is inner, left, left_semi or left_anti. The key columns are those of ``rows``.
+    ``how`` is inner, left, left_semi or left_anti. The columns of ``rows`` keep their order.
     """
     keys = [on] if isinstance(on, str) else on
-
-    def equal(key: str) -> str:
-        image = _IMAGES.get(other.schema[key].dataType.typeName(), "`{}`")
-        return f"{image.format(key)} = {image.format(f'_other_{key}')}"
-
-    renamed = {key: f"_other_{key}" for key in keys}
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(map(equal, keys))), how)
-    return joined.drop(*renamed.values()) if how in ("inner", "left") else joined
+    columns = {name: f"`{name}`" for name in rows.columns + (other.columns if how in ("inner", "left") else [])}
+    conditions = []
+    for key in keys:
+        image, inverse = _IMAGES.get(rows.schema[key].dataType.typeName(), ("{}", "{}"))
+        own, others = image.format(f"`{key}`"), image.format(f"`_other_{key}`")
+        conditions.append(f"{own} = {others}")
+        columns[key] = f"{inverse.format(own)} AS `{key}`"
+    renamed = other.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    return rows.join(renamed, F.expr(" AND ".join(conditions)), how).selectExpr(*columns.values())
 
 
 def outer_chain(start: DataFrame, steps: Iterable[tuple[DataFrame, str]]) -> DataFrame:

@@ -17,7 +17,7 @@ from linkloom.plans.deliveries import (
     split_records,
 )
 from linkloom.plans.documents import needed_columns
-from linkloom.plans.relations import RELATIONS
+from linkloom.plans.relations import LISTS
 
 
 def view_input_problems(files: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def view_input_problems(files: DataFrame) -> DataFrame:
     wanted = folders.selectExpr("folder", f"explode(map({needs})) AS (table_name, needed)")
     used = file_layouts(files).where("used")
     found = used.selectExpr("folder", "table_name", "coalesce(columns.name, array()) AS present")
-    clashes = f"array_intersect(present, if(table_name = '{ROOT}', {texts(RELATIONS)}, array()))"
+    clashes = f"array_intersect(present, if(table_name = '{ROOT}', {texts(LISTS)}, array()))"
     return wanted.join(found, ["folder", "table_name"], "left").selectExpr(
         "folder",
         "table_name",

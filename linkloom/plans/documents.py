@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame
 from linkloom.errors import ViewInputError
 from linkloom.functions.bodies import json_object
 from linkloom.model import DOCUMENT_ID, LINK_TABLES, RESOURCE_LINK_TABLES, ROOT, ROOT_COLUMNS, SOURCE_TABLES, Tables
-from linkloom.operators.joins import attach, hot_keys
+from linkloom.operators.joins import attach, hot_keys, lookup
 from linkloom.operators.ranking import greatest_per_key
 from linkloom.parallel import run_each
 from linkloom.plans.affiliations import PERSON
-from linkloom.plans.relations import RELATIONS
+from linkloom.plans.relations import CONTRIBUTOR_LISTS, LIST_SOURCES, LISTS, nested_lists
 from linkloom.scratch import materialize
 
 # The link tables that start at a person. That end is their first column.
 _PERSON_LINK_TABLES = ("individual_institution", "individual_member", "individual_groupall", "individual_group")
 
 
-def needed_columns(lists: Iterable[str] = RELATIONS) -> dict[str, tuple[str, ...]]:
+def needed_columns(lists: Iterable[str] = LISTS) -> dict[str, tuple[str, ...]]:
     """The tables, and their columns, without which documents with these lists can't be built."""
-    sources = (table for name in lists for table in RELATIONS[name].sources)
+    sources = (table for name in lists for table in LIST_SOURCES[name])
     return {ROOT: (DOCUMENT_ID,)} | {table: SOURCE_TABLES[table] for table in sources}
 
 
-def require_inputs(tables: Tables, lists: Collection[str] = RELATIONS) -> None:
+def require_inputs(tables: Tables, lists: Collection[str] = LISTS) -> None:
     """Raise ``ViewInputError`` with every missing table, missing column and name clash."""
     problems = []
     for table, needed in needed_columns(lists).items():
@@ -40,21 +40,26 @@ def require_inputs(tables: Tables, lists: Collection[str] = RELATIONS) -> None:
         raise ViewInputError("the documents can't be built", problems)
 
 
-def documents(tables: Tables, lists: Iterable[str] = RELATIONS, all_root_columns: bool = False) -> DataFrame:
+def documents(tables: Tables, lists: Collection[str] = LISTS, all_root_columns: bool = False) -> DataFrame:
     """One document per resource row, repeats included. A list without elements is null.
 
     Documents start with the standard root columns, null where the table lacks one, or with
-    ``all_root_columns`` with just those that it has. Each list is grouped before it is joined, so
-    lists don't multiply each other, and Spark skips those that a reader doesn't select.
+    ``all_root_columns`` with just those that it has. Lists are grouped before they are joined, so they
+    don't multiply each other.
     """
     root = tables[ROOT]
     if not all_root_columns:
         root = root.selectExpr(*(c if c in root.columns else f"string(NULL) AS {c}" for c in ROOT_COLUMNS))
-    nested = run_each(root.sparkSession, lambda name: RELATIONS[name].lists(tables), lists)
-    return attach(root, nested, DOCUMENT_ID, hot_keys(root, DOCUMENT_ID))
+    # Every join holds a sorter's memory until its task ends, so the light lists share one. The heavy
+    # ones stay apart, and Spark skips them for a reader who doesn't select them.
+    light = [name for name in lists if name not in CONTRIBUTOR_LISTS]
+    together = filter(None, [light, *([name] for name in lists if name not in light)])
+    nested = run_each(root.sparkSession, lambda names: nested_lists(tables, *names), together)
+    fields = (f"`{name}`" for name in root.columns if name != DOCUMENT_ID)
+    return attach(root, nested, DOCUMENT_ID, hot_keys(root, DOCUMENT_ID)).selectExpr(DOCUMENT_ID, *fields, *lists)
 
 
-def documents_for(roots: DataFrame, tables: Tables, lists: Collection[str] = RELATIONS) -> DataFrame:
+def documents_for(roots: DataFrame, tables: Tables, lists: Collection[str] = LISTS) -> DataFrame:
     """Attach the lists to some root rows, which keep all their columns.
 
     Links of other resources and other people are dropped as they are read, so the work that follows
@@ -67,9 +72,9 @@ def documents_for(roots: DataFrame, tables: Tables, lists: Collection[str] = REL
         for table in link_tables:
             if table in needed:
                 start = LINK_TABLES[table][0]
-                chosen[table] = tables[table].join(keys.toDF(start), start, "left_semi")
+                chosen[table] = lookup(tables[table], keys.toDF(start), start, "left_semi")
 
-    narrow(RESOURCE_LINK_TABLES, chosen[ROOT].select(DOCUMENT_ID))
+    narrow(RESOURCE_LINK_TABLES, chosen[ROOT].select(DOCUMENT_ID).distinct())
     if "individual_resource" in needed:
         narrow(_PERSON_LINK_TABLES, materialize(chosen["individual_resource"].select(PERSON).distinct()))
     return documents(chosen, lists, all_root_columns=True).select(*roots.columns, *lists)
@@ -80,7 +85,7 @@ def one_per_id(view: DataFrame) -> DataFrame:
 
     They share their lists too, and these come last in a body, so the root columns decide.
     """
-    root_columns = [name for name in view.columns if name not in RELATIONS]
+    root_columns = [name for name in view.columns if name not in LISTS]
     return greatest_per_key(view, [DOCUMENT_ID], json_object(root_columns))
 
 

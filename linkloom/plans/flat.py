@@ -27,9 +27,11 @@ def contributor_institution_rows(tables: Tables) -> DataFrame:
 
 def groups(tables: Tables) -> DataFrame:
     """The rows of both group tables: kind ('working' or 'interest'), uuid_group, title."""
-    fields = "struct('{0}' AS kind, uuid_{0}group AS uuid_group, title)"
-    rows = gather(tables, {f"{kind}group": fields.format(kind) for kind in ("working", "interest")})
-    return rows.select("value.*")
+    selections = {
+        "workinggroup": {"kind": "'working'", "uuid_group": "uuid_workinggroup", "title": "title"},
+        "interestgroup": {"kind": "'interest'", "uuid_group": "uuid_interestgroup", "title": "title"},
+    }
+    return gather(tables, selections).drop("source_table")
 
 
 def split_group_edges(tables: Tables) -> DataFrame:

@@ -40,20 +40,24 @@ def repairable_edges(tables: Tables) -> DataFrame:
 
 def duplicate_node_keys(tables: Tables) -> DataFrame:
     """The node keys with several rows, and how many different rows those are."""
-    rows = gather(tables, {table: _whole_row(columns) for table, columns in NODE_TABLES.items()})
     # Descriptions can be long, so rows are told apart by a digest and stay out of the shuffle.
-    versions = rows.groupBy(
-        F.expr("source_table AS node_table"), F.expr("value[0] AS node_key"), F.expr("sha2(to_json(value), 256)")
-    ).count()
-    per_key = versions.groupBy("node_table", "node_key")
+    selections = {
+        table: {"node_key": columns[0], "digest": f"sha2(to_json(array({', '.join(columns)})), 256)"}
+        for table, columns in NODE_TABLES.items()
+    }
+    versions = gather(tables, selections).groupBy("source_table", "node_key", "digest").count()
+    per_key = versions.groupBy(F.expr("source_table AS node_table"), "node_key")
     return per_key.agg(F.sum("count").alias("row_count"), F.count("*").alias("versions")).where("row_count > 1")
 
 
 def repeated_edges(tables: Tables) -> DataFrame:
     """Per link table: its rows, its different links, those that repeat, and the most copies of one."""
-    rows = gather(tables, {table: _whole_row(columns) for table, columns in LINK_TABLES.items()})
-    links = rows.groupBy(F.expr("source_table AS link_table"), "value").count()
-    return links.groupBy("link_table").agg(
+    selections = {
+        table: {f"cell_{at}": column for at, column in enumerate(columns)} for table, columns in LINK_TABLES.items()
+    }
+    rows = gather(tables, selections)
+    links = rows.groupBy(*rows.columns).count()
+    return links.groupBy(F.expr("source_table AS link_table")).agg(
         F.expr("sum(count) AS row_count"),
         F.expr("count(*) AS distinct_links"),
         F.expr("count_if(count > 1) AS repeated_links"),
@@ -63,30 +67,24 @@ def repeated_edges(tables: Tables) -> DataFrame:
 
 def node_change_impact(tables: Tables) -> DataFrame:
     """For every node that documents can show, the number of document ids that reach it."""
-    link_values = {
-        table: f"struct(uuid_resource AS {DOCUMENT_ID}, {LINK_TABLES[table][1]} AS node_key)"
+    first_steps = {
+        table: {DOCUMENT_ID: "uuid_resource", "node_key": LINK_TABLES[table][1]}
         for table in RESOURCE_LINK_TABLES
         if table != "subject_resource"
     }
-    links = of_listed_resources(gather(tables, link_values).selectExpr("source_table AS via", "value.*"), tables)
     # Two kinds of link lead one step further: a person to their institutions, a type to its relations.
-    onward = gather(
-        tables,
-        {
-            "individual_institution": _step("individual_resource", "uuid_rda_member", INSTITUTION),
-            "relation": _step("resource_relation", "uuid_relationtype", "uuid_relation"),
-        },
-    )
-    further = lookup(links, onward.select("source_table", "value.*").distinct(), ["via", "node_key"])
-    reached = stack([links, further.selectExpr("source_table AS via", DOCUMENT_ID, "next_key AS node_key")])
+    second_steps = {
+        "individual_institution": {"via": "'individual_resource'", "node_key": "uuid_rda_member", "next": INSTITUTION},
+        "relation": {"via": "'resource_relation'", "node_key": "uuid_relationtype", "next": "uuid_relation"},
+    }
+    links = of_listed_resources(gather(tables, first_steps), tables).withColumnRenamed("source_table", "via")
+    further = lookup(links, gather(tables, second_steps).distinct(), ["via", "node_key"])
+    reached = stack([links, further.selectExpr("source_table AS via", DOCUMENT_ID, "next AS node_key")])
     counts = reached.groupBy("via", "node_key").agg(F.count_distinct(DOCUMENT_ID).alias("documents"))
 
-    node_values = {
-        table: f"struct('{via}' AS via, {NODE_TABLES[table][0]} AS node_key)" for table, via in _REACHED_BY.items()
-    }
-    nodes = gather(tables, node_values).selectExpr("source_table AS node_table", "value.*").distinct()
-    counted = nodes.join(counts, ["via", "node_key"], "left")
-    return counted.selectExpr("node_table", "node_key", "coalesce(documents, 0) AS documents")
+    keys = {table: {"via": f"'{via}'", "node_key": NODE_TABLES[table][0]} for table, via in _REACHED_BY.items()}
+    counted = gather(tables, keys).distinct().join(counts, ["via", "node_key"], "left")
+    return counted.selectExpr("source_table AS node_table", "node_key", "coalesce(documents, 0) AS documents")
 
 
 def resolve_member_institutions(tables: Tables) -> DataFrame:
@@ -110,30 +108,22 @@ def _unmatched_keys(tables: Tables) -> DataFrame:
         )
         return f"array({', '.join(ends)})"
 
-    rows = gather(tables, {table: references(columns) for table, columns in REFERENCES.items()})
-    ends = rows.selectExpr("source_table AS link_table", "inline(value)")
+    rows = gather(tables, {table: {"ends": references(columns)} for table, columns in REFERENCES.items()})
+    ends = rows.selectExpr("source_table AS link_table", "inline(ends)")
     used = ends.groupBy(*ends.columns).agg(F.count("*").alias("links"))
     return used.join(_node_keys(tables).distinct(), ["target", "key"], "left_anti")
 
 
 def _node_keys(tables: Tables) -> DataFrame:
     """The values that link columns may hold: ``key``, and the ``target`` that has it."""
-    values = {
-        table: f"struct('{_target_name(targets)}' AS target, {column} AS key)"
+    selections = {
+        table: {"target": f"'{_target_name(targets)}'", "key": column}
         for columns in REFERENCES.values()
         for targets in columns.values()
         for table, column in targets
     }
-    return gather(tables, values).select("value.*")
+    return gather(tables, selections).drop("source_table")
 
 
 def _target_name(targets: tuple[tuple[str, str], ...]) -> str:
     return " or ".join(table for table, _ in targets)
-
-
-def _step(link_table: str, key: str, next_key: str) -> str:
-    return f"struct('{link_table}' AS via, {key} AS node_key, {next_key} AS next_key)"
-
-
-def _whole_row(columns: tuple[str, ...]) -> str:
-    return f"array({', '.join(columns)})"

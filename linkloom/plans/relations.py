@@ -4,161 +4,181 @@ Each is defined by its element rows: the document id and one element, in a colum
 list. The view collects these rows; reports count or search them without building any list.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.objects import struct_of
-from linkloom.model import DOCUMENT_ID, SOURCE_TABLES, Tables
+from linkloom.model import DOCUMENT_ID, Tables
 from linkloom.operators.joins import lookup
 from linkloom.operators.nest import nest
 from linkloom.plans.affiliations import PERSON, institution_profiles, institutions_of_people, person_profiles
-from linkloom.plans.links import contributions, keyword_links, links_of
+from linkloom.plans.links import contributions, links_of
+from linkloom.sources.catalogue import gather
 
 
-@dataclass(frozen=True)
-class Relation:
-    """A nested list. ``rows`` gives one row per element, from which ``fields`` picks an object or a value."""
+class _OneHop(NamedTuple):
+    """A list with one object per pair of a link row and a node row that have the same key."""
 
-    name: str
-    sources: tuple[str, ...]
-    rows: Callable[[Tables], DataFrame]
-    fields: dict[str, str] | str
-    distinct: bool = False
+    link_table: str
+    link_key: str
+    node_table: str
+    node_key: str
+    fields: dict[str, str]
 
-    def elements(self, tables: Tables) -> DataFrame:
-        return self.rows(tables).select(DOCUMENT_ID, self.element().alias(self.name))
 
-    def lists(self, tables: Tables) -> DataFrame:
-        """The sorted list of every id that has an element, listed resource or not."""
-        return nest([self.elements(tables)], DOCUMENT_ID, [self.name] if self.distinct else [])
-
-    def element(self) -> Column:
-        return F.col(self.fields) if isinstance(self.fields, str) else struct_of(**self.fields)
-
-
-def _contributor_rows(tables: Tables) -> DataFrame:
-    return lookup(contributions(tables), person_profiles(tables), PERSON)
-
-
-def _institution_rows(tables: Tables) -> DataFrame:
-    """A contributor without affiliations gives a row of nulls."""
-    reached = institutions_of_people(tables, institution_profiles(tables)).distinct()
-    return lookup(contributions(tables), reached, PERSON, "left")
-
-
-def _one_hop(name: str, link: str, node: str, /, **fields: str) -> Relation:
-    """One object per pair of a link row and a node row. ``link`` and ``node`` are ``table.key``."""
-    link_table, link_key = link.split(".")
-    node_table, node_key = node.split(".")
-
-    def pairs(tables: Tables) -> DataFrame:
-        links = links_of(tables, link_table, *SOURCE_TABLES[link_table]).alias("link")
-        nodes = tables[node_table].selectExpr(*SOURCE_TABLES[node_table]).alias("node")
-        return links.join(nodes, F.expr(f"link.{link_key} = node.{node_key}"))
-
-    return Relation(name, (link_table, node_table), pairs, fields)
-
-
-_GROUP_FIELDS = {
-    "title": "node.title",
-    "description": "node.description",
-    "domain": "node.domains",
-    "url": "node.url",
-}
-
-# The document's lists in column order, with the names and order of their objects' fields.
-_DEFINITIONS = (
-    _one_hop(
-        "workflows",
-        "resource_workflow.uuid_adoptionstate",
-        "workflow.uuid_workflow",
-        uuid_workflow="node.uuid_workflow",
-        status="node.workflowstate",
-        description="node.description",
+# The names and order of the objects' fields, each with the link or node column that it comes from.
+_GROUP_FIELDS = {"title": "node_title", "description": "node_description", "domain": "node_domains", "url": "node_url"}
+_ONE_HOP = {
+    "workflows": _OneHop(
+        "resource_workflow",
+        "uuid_adoptionstate",
+        "workflow",
+        "uuid_workflow",
+        {"uuid_workflow": "node_uuid_workflow", "status": "node_workflowstate", "description": "node_description"},
     ),
-    _one_hop(
+    "rights": _OneHop(
+        "resource_rights",
+        "lod_pid",
         "rights",
-        "resource_rights.lod_pid",
-        "rights.lod_pid",
-        lod_pid="node.lod_pid",
-        name="node.description",
-        idOfType="node.type",
-        status="link.status",
-        lasttouch="link.lasttouch",
-    ),
-    _one_hop(
-        "relations",
-        "resource_relation.uuid_relationtype",
-        "relation.uuid_relationtype",
-        uuid_relation="node.uuid_relation",
-        uuid_relationtype="node.uuid_relationtype",
-        relation="node.relation",
-        lod_pid="link.lod_pid",
-        relation_type="node.relation_type",
-        shortdescription="node.shortdescription",
-        description="node.description",
+        "lod_pid",
+        {
+            "lod_pid": "node_lod_pid",
+            "name": "node_description",
+            "idOfType": "node_type",
+            "status": "link_status",
+            "lasttouch": "link_lasttouch",
+        },
     ),
-    Relation("keywords", ("subject_resource",), keyword_links, "keyword", distinct=True),
-    Relation(
-        "iscontributor",
-        (
-            "individual_resource",
-            "individual",
-            "individual_institution",
-            "institutions",
-            "individual_member",
-            "individual_groupall",
-            "individual_group",
-        ),
-        _contributor_rows,
+    "relations": _OneHop(
+        "resource_relation",
+        "uuid_relationtype",
+        "relation",
+        "uuid_relationtype",
         {
-            "uuid_individual": "uuid_individual",
-            "fullname": "fullname",
-            "country": "country",
-            "isAssociatedWith": "is_associated_with",
-            "isMemberOf": "is_member_of",
-            "isCoChair": "is_co_chair",
+            "uuid_relation": "node_uuid_relation",
+            "uuid_relationtype": "node_uuid_relationtype",
+            "relation": "node_relation",
+            "lod_pid": "link_lod_pid",
+            "relation_type": "node_relation_type",
+            "shortdescription": "node_shortdescription",
+            "description": "node_description",
         },
     ),
-    Relation(
-        "institutions",
-        (
-            "individual_resource",
-            "individual_institution",
-            "institutions",
-            "institution_country",
-            "institution_organisationtype",
-            "orgtype",
-            "institution_institutionrole",
-            "institution_roles",
-        ),
-        _institution_rows,
+    "pathways": _OneHop(
+        "resource_pathway",
+        "uuid_pathway",
+        "pathway",
+        "uuid_pathway",
         {
-            "isType": "organisationtype",
-            "basedIn": "country",
-            "provides": "institutionrole",
-            "institution": "institution",
-            "uuid_institution": "uuid_institution",
-            "parent_institution": "parent_institution",
+            "uuid_pathway": "node_uuid_pathway",
+            "pathway": "node_pathway",
+            "description": "node_description",
+            "source": "node_source",
         },
-        distinct=True,
     ),
-    _one_hop(
-        "pathways",
-        "resource_pathway.uuid_pathway",
-        "pathway.uuid_pathway",
-        uuid_pathway="node.uuid_pathway",
-        pathway="node.pathway",
-        description="node.description",
-        source="node.source",
+    "workinggroups": _OneHop("group_resource", "uuid_group", "workinggroup", "uuid_workinggroup", _GROUP_FIELDS),
+    "interestgroups": _OneHop("group_resource", "uuid_group", "interestgroup", "uuid_interestgroup", _GROUP_FIELDS),
+}
+_CONTRIBUTOR_FIELDS = {
+    "uuid_individual": "uuid_individual",
+    "fullname": "fullname",
+    "country": "country",
+    "isAssociatedWith": "is_associated_with",
+    "isMemberOf": "is_member_of",
+    "isCoChair": "is_co_chair",
+}
+_INSTITUTION_FIELDS = {
+    "isType": "organisationtype",
+    "basedIn": "country",
+    "provides": "institutionrole",
+    "institution": "institution",
+    "uuid_institution": "uuid_institution",
+    "parent_institution": "parent_institution",
+}
+
+# The lists in column order.
+LISTS = (
+    "workflows",
+    "rights",
+    "relations",
+    "keywords",
+    "iscontributor",
+    "institutions",
+    "pathways",
+    "workinggroups",
+    "interestgroups",
+)
+# These hold each element once. The others keep repeats.
+DISTINCT_LISTS = ("keywords", "institutions")
+# These are reached through a resource's contributors, and make up most of a document.
+CONTRIBUTOR_LISTS = ("iscontributor", "institutions")
+
+_AFFILIATION_TABLES = ("individual_resource", "individual_institution", "institutions")
+LIST_SOURCES = {
+    **{name: (hop.link_table, hop.node_table) for name, hop in _ONE_HOP.items()},
+    "keywords": ("subject_resource",),
+    "iscontributor": (
+        *_AFFILIATION_TABLES,
+        "individual",
+        "individual_member",
+        "individual_groupall",
+        "individual_group",
     ),
-    _one_hop("workinggroups", "group_resource.uuid_group", "workinggroup.uuid_workinggroup", **_GROUP_FIELDS),
-    _one_hop(
-        "interestgroups", "group_resource.uuid_group", "interestgroup.uuid_interestgroup", **_GROUP_FIELDS
+    "institutions": (
+        *_AFFILIATION_TABLES,
+        "institution_country",
+        "institution_organisationtype",
+        "orgtype",
+        "institution_institutionrole",
+        "institution_roles",
     ),
-)
+}
+
+
+def nested_lists(tables: Tables, *names: str) -> DataFrame:
+    """The named lists, sorted, of every id that has an element in one of them, listed resource or not."""
+    return nest(element_rows(tables, names), DOCUMENT_ID, DISTINCT_LISTS)
 
-RELATIONS = {relation.name: relation for relation in _DEFINITIONS}
+
+def element_rows(tables: Tables, names: Collection[str]) -> list[DataFrame]:
+    """Frames that together hold the named lists' elements. In each row, one list column isn't null."""
+    frames = []
+    if one_hop := [name for name in names if name in _ONE_HOP]:
+        frames.append(one_hop_elements(tables, one_hop))
+    if "keywords" in names:
+        frames.append(links_of(tables, "subject_resource", "keyword AS keywords"))
+    if "iscontributor" in names:
+        frames.append(lookup(contributions(tables), contributor_objects(tables), PERSON).drop(PERSON))
+    if "institutions" in names:
+        frames.append(_institution_elements(tables))
+    return frames
+
+
+def one_hop_elements(tables: Tables, names: Collection[str]) -> DataFrame:
+    """The element rows of lists that link straight to a node table: one pass and one join for all."""
+    links, nodes, elements = {}, {}, []
+    for name in names:
+        hop = _ONE_HOP[name]
+        via = f"'{hop.link_table}'"
+        link = links.setdefault(hop.link_table, {DOCUMENT_ID: "uuid_resource", "via": via, "key": hop.link_key})
+        node = nodes.setdefault(hop.node_table, {"list": f"'{name}'", "via": via, "key": hop.node_key})
+        for source in hop.fields.values():
+            side, _, column = source.partition("_")
+            (link if side == "link" else node)[source] = column
+        elements.append(F.when(F.expr(f"list = '{name}'"), struct_of(**hop.fields)).alias(name))
+    return gather(tables, links).join(gather(tables, nodes), ["via", "key"]).select(DOCUMENT_ID, *elements)
+
+
+def contributor_objects(tables: Tables) -> DataFrame:
+    """Every individual row as uuid_individual and the object that stands for it in ``iscontributor``."""
+    return person_profiles(tables).select(PERSON, struct_of(**_CONTRIBUTOR_FIELDS).alias("iscontributor"))
+
+
+def _institution_elements(tables: Tables) -> DataFrame:
+    """A contributor without affiliations gives an object of nulls."""
+    reached = institutions_of_people(tables, institution_profiles(tables)).distinct()
+    rows = lookup(contributions(tables), reached, PERSON, "left")
+    return rows.select(DOCUMENT_ID, struct_of(**_INSTITUTION_FIELDS).alias("institutions"))

@@ -12,17 +12,15 @@ from linkloom.operators.paging import PAGE_SIZE, read_page
 from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations, countries_of_people
 from linkloom.plans.documents import documents_for
 from linkloom.plans.links import contributions, keyword_links, of_listed_resources
-from linkloom.plans.relations import RELATIONS
-from linkloom.sources.catalogue import gather
-
-# Facets whose values come from a small node table: the link table and its key, the node table and
-# its key, and the node column that holds the value.
-_VOCABULARY_FACETS = {
-    "status": ("resource_workflow", "uuid_adoptionstate", "workflow", "uuid_workflow", "workflowstate"),
-    "licence": ("resource_rights", "lod_pid", "rights", "lod_pid", "description"),
-    "pathway": ("resource_pathway", "uuid_pathway", "pathway", "uuid_pathway", "pathway"),
-    "working_group": ("group_resource", "uuid_group", "workinggroup", "uuid_workinggroup", "title"),
-    "interest_group": ("group_resource", "uuid_group", "interestgroup", "uuid_interestgroup", "title"),
+from linkloom.plans.relations import one_hop_elements
+
+# Facets whose values lie one link away from a resource, each with its list and field.
+_LINKED_FACETS = {
+    "status": ("workflows", "status"),
+    "licence": ("rights", "name"),
+    "pathway": ("pathways", "pathway"),
+    "working_group": ("workinggroups", "title"),
+    "interest_group": ("interestgroups", "title"),
 }
 
 
@@ -41,13 +39,11 @@ class DocumentFilter:
 def filter_documents(tables: Tables, wanted: DocumentFilter) -> DataFrame:
     """The matching documents' id, title and date, with their whole keywords and rights."""
     date = F.col("dc_date")
-    licence = F.col("rights")
+    is_licensed = (F.col("rights.idOfType") == wanted.rights_type) & (F.col("rights.status") == wanted.rights_status)
     people = countries_of_people(tables).where(F.col("country").isin(*wanted.countries))
     conditions = (
         keyword_links(tables).where(F.col("keyword") == wanted.keyword),
-        RELATIONS["rights"]
-        .elements(tables)
-        .where((licence["idOfType"] == wanted.rights_type) & (licence["status"] == wanted.rights_status)),
+        one_hop_elements(tables, ["rights"]).where(is_licensed),
         lookup(contributions(tables), people, PERSON, "left_semi"),
     )
     roots = tables[ROOT].where(has_date_shape(date) & date.between(wanted.first_date, wanted.last_date))
@@ -63,26 +59,17 @@ def document_page(tables: Tables, page: int, size: int = PAGE_SIZE) -> DataFrame
 
 def facet_counts(tables: Tables) -> DataFrame:
     """The number of distinct document ids behind every non-empty value of nine facets."""
-    keywords = keyword_links(tables).selectExpr(DOCUMENT_ID, "'keyword' AS facet", "keyword AS facet_value")
     types = tables[ROOT].selectExpr(DOCUMENT_ID, "'type' AS facet", "dc_type AS facet_value")
-    values = stack(
-        [types, of_listed_resources(keywords, tables), _vocabulary_facets(tables), _institution_facets(tables)]
-    )
+    values = stack([types, _linked_facets(tables), _institution_facets(tables)])
     per_value = values.where("facet_value != ''").groupBy("facet", "facet_value")
     return per_value.agg(F.count_distinct(DOCUMENT_ID).alias("documents"))
 
 
-def _vocabulary_facets(tables: Tables) -> DataFrame:
-    link_values, node_values = {}, {}
-    for facet, (link_table, link_key, node_table, node_key, value) in _VOCABULARY_FACETS.items():
-        link_values[link_table] = f"struct(uuid_resource AS {DOCUMENT_ID}, {link_key} AS key)"
-        node_values[node_table] = (
-            f"struct('{link_table}' AS source_table, {node_key} AS key, "
-            f"'{facet}' AS facet, {value} AS facet_value)"
-        )
-    links = of_listed_resources(gather(tables, link_values).select("source_table", "value.*"), tables)
-    nodes = gather(tables, node_values).select("value.*").distinct()
-    return lookup(links, nodes, ["source_table", "key"]).drop("source_table", "key")
+def _linked_facets(tables: Tables) -> DataFrame:
+    elements = one_hop_elements(tables, [name for name, _ in _LINKED_FACETS.values()])
+    values = (f"{name}.{field} AS {facet}" for facet, (name, field) in _LINKED_FACETS.items())
+    rows = stack([elements.selectExpr(DOCUMENT_ID, *values), keyword_links(tables)])
+    return of_listed_resources(rows, tables).unpivot(DOCUMENT_ID, None, "facet", "facet_value")
 
 
 def _institution_facets(tables: Tables) -> DataFrame:

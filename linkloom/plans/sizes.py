@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.bodies import json_object, json_text
 from linkloom.model import DOCUMENT_ID, RESOURCE_LINK_TABLES, ROOT, ROOT_COLUMNS, Tables
 from linkloom.operators.joins import stack
-from linkloom.plans.relations import RELATIONS
+from linkloom.plans.relations import DISTINCT_LISTS, LISTS, element_rows
 from linkloom.sources.catalogue import gather
 
 PERMILLES = (500, 900, 990, 999)
@@ -29,7 +29,7 @@ def relation_coverage(tables: Tables) -> DataFrame:
             coalesce(sum(copies * {name}), 0) AS elements,
             coalesce(max({name}), 0) AS longest
         )"""
-        for name in RELATIONS
+        for name in LISTS
     )
     sizes = _with_list_sizes(roots, tables).where("copies > 0")
     return sizes.selectExpr(f"array({', '.join(coverage)}) AS lists").selectExpr("inline(lists)")
@@ -39,16 +39,16 @@ def largest_documents(tables: Tables, count: int = 100) -> DataFrame:
     """The ``count`` ids with the largest bodies, their list elements, and their longest list."""
     root_text = json_object(ROOT_COLUMNS)
     roots = tables[ROOT].groupBy(DOCUMENT_ID).agg(F.octet_length(F.max(root_text)).alias("root_bytes"))
-    null_list_bytes = sum(len(f',"{name}":null') for name in RELATIONS)
-    longest = f"greatest(1, {', '.join(RELATIONS)})"
-    first_longest = " ".join(f"WHEN {name} THEN '{name}'" for name in RELATIONS)
+    openings = (f"""length(',"{name}":' || if({name} > 0, '[', 'null'))""" for name in LISTS)
+    longest = f"greatest(1, {', '.join(LISTS)})"
+    first_longest = " ".join(f"WHEN {name} THEN '{name}'" for name in LISTS)
     sizes = (
         _with_list_sizes(roots, tables)
         .where("root_bytes > 0")
         .selectExpr(
             DOCUMENT_ID,
-            f"root_bytes + {null_list_bytes} + list_bytes AS body_bytes",
-            f"{' + '.join(RELATIONS)} AS elements",
+            f"root_bytes + element_bytes + {' + '.join(openings)} AS body_bytes",
+            f"{' + '.join(LISTS)} AS elements",
             f"CASE {longest} {first_longest} END AS longest_relation",
         )
     )
@@ -59,8 +59,8 @@ def largest_documents(tables: Tables, count: int = 100) -> DataFrame:
 
 def fanout_quantiles(tables: Tables) -> DataFrame:
     """Per link table, estimated quantiles of the number of links that a resource has."""
-    links = gather(tables, dict.fromkeys(RESOURCE_LINK_TABLES, "uuid_resource"))
-    fanouts = links.groupBy("source_table", "value").count()
+    links = gather(tables, {table: {DOCUMENT_ID: "uuid_resource"} for table in RESOURCE_LINK_TABLES})
+    fanouts = links.groupBy("source_table", DOCUMENT_ID).count()
     fractions = [permille / 1000 for permille in PERMILLES]
     per_table = fanouts.groupBy("source_table").agg(
         F.lit(list(PERMILLES)).alias("permille"),
@@ -71,18 +71,18 @@ def fanout_quantiles(tables: Tables) -> DataFrame:
 
 
 def _with_list_sizes(roots: DataFrame, tables: Tables) -> DataFrame:
-    """Per id: the numbers in ``roots``, each list's length under its name, and ``list_bytes``. Absent is 0.
+    """Per id: the numbers in ``roots``, each list's length under its name, and ``element_bytes``. Absent is 0.
 
-    ``list_bytes`` is what the lists add to a body in which all of them are null.
+    ``element_bytes`` counts each element's JSON with the comma or closing bracket that follows it.
     """
     parts = [roots]
-    for name, relation in RELATIONS.items():
-        elements = relation.elements(tables)
-        # An element comes with a comma or the closing bracket. The opening bracket replaces "null".
-        element_bytes = F.octet_length(json_text(F.array(name))) - len("[]") + len(",")
-        added_bytes = F.sum(element_bytes) + len("[") - len("null")
-        per_id = (elements.distinct() if relation.distinct else elements).groupBy(DOCUMENT_ID)
-        parts.append(per_id.agg(F.count("*").alias(name), added_bytes.alias("list_bytes")))
+    for elements in element_rows(tables, LISTS):
+        names = elements.columns[1:]
+        if set(names) <= set(DISTINCT_LISTS):
+            elements = elements.distinct()
+        sizes = (F.when(F.isnotnull(name), F.octet_length(json_text(F.array(name)))) for name in names)
+        element_bytes = F.sum(F.coalesce(*sizes) - len("[]") + len(",")).alias("element_bytes")
+        parts.append(elements.groupBy(DOCUMENT_ID).agg(element_bytes, *(F.count(name).alias(name) for name in names)))
     numbers = stack(parts)
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in numbers.columns[1:])
     return numbers.groupBy(DOCUMENT_ID).agg(*sums)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.dates import has_date_shape, is_year
 from linkloom.functions.objects import list_in_order
 from linkloom.model import DOCUMENT_ID, ROOT, Tables
+from linkloom.operators.counting import count_reached
 from linkloom.operators.joins import attach, lookup, outer_chain
 from linkloom.operators.nest import nest_distinct
 from linkloom.operators.ranking import top_per_key
@@ -18,6 +19,7 @@ from linkloom.plans.links import (
     of_listed_resources,
     works_of_institutions,
 )
+from linkloom.scratch import materialize
 
 
 def newest_resources_of_people(tables: Tables, count: int = 10) -> DataFrame:
@@ -56,13 +58,13 @@ def group_documents(tables: Tables, keyword_count: int = 5) -> DataFrame:
     group = "uuid_group"
     titled = groups(tables).groupBy("kind", group).agg(F.min("title").alias("title"))
     links = lookup(links_of(tables, "group_resource", group), groups(tables), group, "left_semi")
-    works = of_listed_resources(links, tables).distinct()
-    keywords = lookup(keyword_links(tables).where("keyword != ''"), works, DOCUMENT_ID)
-    uses = keywords.groupBy(group, "keyword").agg(F.count_distinct(DOCUMENT_ID).alias("works"))
-    leading = top_per_key(uses, [group], [F.desc("works"), "keyword"], keyword_count)
+    works = materialize(of_listed_resources(links, tables).select(group, DOCUMENT_ID).distinct())
+    keywords = lookup(keyword_links(tables).where("keyword != ''").distinct(), works, DOCUMENT_ID)
+    uses = keywords.groupBy(group, "keyword").count()
+    leading = top_per_key(uses, [group], [F.desc("count"), "keyword"], keyword_count)
     by_key = [
         works.groupBy(group).agg(F.count("*").alias("resources")),
-        _distinct_count(lookup(contributions(tables), works, DOCUMENT_ID), group, PERSON, "contributors"),
+        count_reached(works, contributions(tables)).withColumnRenamed("count", "contributors"),
         leading.groupBy(group).agg(list_in_order("keyword", "_rank").alias("top_keywords")),
     ]
     joined = tables["individual_groupall"].selectExpr("group AS title", PERSON)

@@ -9,7 +9,7 @@ from linkloom.model import DOCUMENT_ID, ROOT
 from linkloom.operators.paging import PAGE_SIZE, assign_pages, count_pages
 from linkloom.plans import flat, search
 from linkloom.plans.affiliations import person_profiles
-from linkloom.plans.relations import RELATIONS
+from linkloom.plans.relations import nested_lists
 from linkloom.plans.search import DocumentFilter
 from linkloom.sources.catalogue import Catalogue
 
@@ -21,47 +21,47 @@ def resource_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's adoption states."""
-    return RELATIONS["workflows"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "workflows")
 
 
 def nest_rights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's licences, with the status and date of each link."""
-    return RELATIONS["rights"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "rights")
 
 
 def nest_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's relations. One link gives every relation of its type."""
-    return RELATIONS["relations"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "relations")
 
 
 def nest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's distinct keywords."""
-    return RELATIONS["keywords"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "keywords")
 
 
 def nest_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's contributors, with their institutions, memberships and chaired groups."""
-    return RELATIONS["iscontributor"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "iscontributor")
 
 
 def nest_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct institutions behind each resource's contributors, with country, type and role."""
-    return RELATIONS["institutions"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "institutions")
 
 
 def nest_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's subject pathways."""
-    return RELATIONS["pathways"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "pathways")
 
 
 def nest_working_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's working groups."""
-    return RELATIONS["workinggroups"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "workinggroups")
 
 
 def nest_interest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's interest groups."""
-    return RELATIONS["interestgroups"].lists(Catalogue(spark, data_dir))
+    return nested_lists(Catalogue(spark, data_dir), "interestgroups")
 
 
 def repair_serial_dates(spark: SparkSession, data_dir: str) -> DataFrame:

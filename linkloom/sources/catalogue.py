@@ -4,11 +4,15 @@ from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.functions.dates import repair_date_column
 from linkloom.model import ROOT, SOURCE_TABLES, Tables
 from linkloom.operators.joins import stack
 
+# Per source table, the names of result columns and the SQL expressions that give them.
+Selections = Mapping[str, Mapping[str, str]]
+
 # Data sets that hold one source table each.
 _PLAIN = {
     ROOT: "resources",
@@ -111,17 +115,15 @@ class Catalogue(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SOURCE_TABLES)
 
-    def gather(self, values: Mapping[str, str]) -> DataFrame:
+    def gather(self, selections: Selections) -> DataFrame:
         """``gather`` with one scan per data set, however many of its tables are asked for."""
         frames = []
-        for data_set, tables in groupby(sorted(values, key=DATA_SET_OF.get), DATA_SET_OF.get):
+        for data_set, tables in groupby(sorted(selections, key=DATA_SET_OF.get), DATA_SET_OF.get):
+            chosen = {table: selections[table] for table in tables}
             if data_set in _STACKED:
-                chosen = {f"'{table}'": values[table] for table in tables}
-                cases = " ".join(f"WHEN {table} THEN {value}" for table, value in chosen.items())
-                rows = self._data_set(data_set).where(f"source_table IN ({', '.join(chosen)})")
-                frames.append(rows.selectExpr("source_table", f"CASE source_table {cases} END AS value"))
+                frames.append(_select_stacked(self._data_set(data_set), chosen))
             else:
-                frames.extend(_tagged(self, table, values[table]) for table in tables)
+                frames.append(_select_each(self, chosen))
         return stack(frames)
 
     def _data_set(self, name: str) -> DataFrame:
@@ -133,12 +135,27 @@ class Catalogue(Mapping[str, DataFrame]):
         return self._data_sets[name]
 
 
-def gather(tables: Tables, values: Mapping[str, str]) -> DataFrame:
-    """The rows of several tables as (source_table, value), given a SQL expression of one type for each."""
-    if isinstance(tables, Catalogue):
-        return tables.gather(values)
-    return stack(_tagged(tables, table, value) for table, value in values.items())
+def gather(tables: Tables, selections: Selections) -> DataFrame:
+    """The rows of several tables in one frame: source_table, then the columns selected from each.
+
+    A column is null in the rows of tables that don't select it.
+    """
+    return tables.gather(selections) if isinstance(tables, Catalogue) else _select_each(tables, selections)
+
+
+def _select_each(tables: Tables, selections: Selections) -> DataFrame:
+    return stack(
+        tables[table].selectExpr(f"'{table}' AS source_table", *(f"{sql} AS {name}" for name, sql in columns.items()))
+        for table, columns in selections.items()
+    )
+
 
+def _select_stacked(rows: DataFrame, selections: Selections) -> DataFrame:
+    def by_table(name: str) -> str:
+        choices = [columns.get(name, "NULL") for columns in selections.values()]
+        cases = " ".join(f"WHEN '{table}' THEN {sql}" for table, sql in zip(selections, choices))
+        return choices[0] if len(set(choices)) == 1 else f"CASE source_table {cases} END"
 
-def _tagged(tables: Tables, table: str, value: str) -> DataFrame:
-    return tables[table].selectExpr(f"'{table}' AS source_table", f"{value} AS value")
+    names = dict.fromkeys(name for columns in selections.values() for name in columns)
+    chosen = rows.where(F.col("source_table").isin(*selections))
+    return chosen.selectExpr("source_table", *(f"{by_table(name)} AS {name}" for name in names))

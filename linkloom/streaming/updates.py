@@ -10,7 +10,7 @@ from linkloom.model import DOCUMENT_ID, ROOT_COLUMNS, Tables
 from linkloom.operators.joins import lookup
 from linkloom.plans.documents import documents_for
 from linkloom.plans.links import resource_ids
-from linkloom.plans.relations import RELATIONS
+from linkloom.plans.relations import LISTS
 from linkloom.plans.updates import UPDATE_ORDER, newer_updates
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.saved import KeyedTable
@@ -27,7 +27,7 @@ def maintain_index(
 
     def write(batch: DataFrame) -> None:
         rebuilt = documents_for(newer_updates(batch, index.read()), tables)
-        body = json_object([*ROOT_COLUMNS, *RELATIONS])
+        body = json_object([*ROOT_COLUMNS, *LISTS])
         index.upsert(rebuilt.select(DOCUMENT_ID, body.alias("body"), *UPDATE_ORDER))
 
     return for_each_batch(updates, write, checkpoint_dir, interval)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from linkloom.operators import paging
+from linkloom.operators.counting import count_reached
 from linkloom.operators.graph import connected_components, reachable
 from linkloom.operators.joins import attach, hot_keys, lookup
 from linkloom.operators.nest import nest
@@ -77,6 +78,15 @@ def test_frequent_pairs_are_exact(spark, links, at_least):
     assert wanted and tuples_of(found.select("a", "b", "together", "groups_a", "groups_b")) == wanted
 
 
+def test_count_reached_beyond_one_word_of_owners(spark, links):
+    owners = [(f"o{number % 150}", f"g{number * 7 % 210}") for number in range(400)] * 2
+    reached = {(owner, member) for owner, via in owners for group, member in links if via == group}
+    found = count_reached(
+        literal_rows(spark, owners, "owner string, via string"), literal_rows(spark, links, "via string, item string")
+    )
+    assert dict(found.collect()) == Counter(owner for owner, _ in reached)
+
+
 def test_reachable_follows_chains_shortcuts_and_loops(spark):
     rng = random.Random(4)
     edges = [(n, n + 1) for n in range(70)] + [(10, 30), (100, 100), (69, 37)]
