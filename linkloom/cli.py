@@ -15,6 +15,7 @@ from linkloom.jobs.run import run
 from linkloom.plans.documents import require_inputs
 from linkloom.queries.listing import all_queries
 from linkloom.session import build_session
+from linkloom.sinks.bulk import write_bulk_files
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.saved import SavedTable, TableStore
 from linkloom.sources.folder import open_folder, read_folder
@@ -82,6 +83,14 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*index.superseded(), sep="\n")
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the index as bulk request files for a search engine."""
+    index = DocumentIndex(spark, options.index)
+    if not index.exists():
+        raise FileNotFoundError(options.index)
+    write_bulk_files(index.read(), options.target)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query on a stored catalogue."""
     result = all_queries()[options.name](spark, options.data_dir)
@@ -99,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         "folder": "a folder of .csv, .tsv and .psv files",
         "store": "the folder of saved tables",
         "index": "the folder of the document index",
+        "target": "a folder that doesn't exist yet",
     }
 
     def add(command, *path_names: str) -> argparse.ArgumentParser:
@@ -121,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_check, "folder")
     add(_compact, "index")
+    add(_export, "index", "target")
     query = add(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder of the catalogue's Parquet data sets")

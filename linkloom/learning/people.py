@@ -43,8 +43,9 @@ def match_individuals(tables: Tables, least_score: float = MATCH_SCORE) -> DataF
     """
     names = materialize(_shared_names(tables))
     suspects = with_codes(names.groupBy(PERSON).agg(F.min("fullname").alias("fullname")), "node")
-    clues = materialize(_clues(tables, suspects.select(PERSON, "node")))
-    coded_names = lookup(names, suspects, PERSON).select("node", "family", "initial", "given").distinct()
+    nodes = suspects.select(PERSON, "node")
+    clues = materialize(_clues(tables, nodes))
+    coded_names = lookup(names, nodes, PERSON).select("node", "family", "initial", "given").distinct()
     scored = _scored(materialize(_candidates(coded_names, clues)), clues)
     matches = materialize(scored.where(F.col("score") >= least_score))
 

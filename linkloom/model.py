@@ -76,7 +76,7 @@ _TARGETS = {
 
 # Per link table, the columns that refer to nodes. The lod_pid of a relation is not among them:
 # it is a public identifier, which may name something outside the catalogue.
-REFERENCES = {
+FOREIGN_KEYS = {
     table: {
         column: _TARGETS[column]
         for column in columns

@@ -1,14 +1,17 @@
 """Collecting related rows into sorted lists.
 
-A list is one value of the result, so it has to fit in one row. Nothing else is held per key.
+A list is one value of the result, so it has to fit in one row. Nothing else is held per key. Where a
+key may have more elements than that allows, ``nest_in_parts`` gives the same list in bounded pieces.
 """
 
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.functions.objects import sorted_list
-from linkloom.operators.joins import stack
+from linkloom.operators.joins import lookup, stack
+from linkloom.operators.ranking import with_positions
 
 
 def nest(elements: Iterable[DataFrame], key: str, distinct: Collection[str] = ()) -> DataFrame:
@@ -27,3 +30,17 @@ def nest_distinct(elements: Iterable[DataFrame], key: str) -> DataFrame:
     """``nest`` with every list distinct."""
     rows = stack(elements)
     return nest([rows], key, distinct=rows.columns)
+
+
+def nest_in_parts(elements: DataFrame, part_size: int) -> DataFrame:
+    """From (key, element) rows, each key's sorted list cut into parts of ``part_size``, numbered from 1.
+
+    The elements are sorted by range, so even a key with most of the rows is spread over many tasks.
+    """
+    if part_size < 1:
+        raise ValueError(f"part_size must be at least 1, not {part_size}")
+    key, name = elements.columns
+    positioned = with_positions(elements, [key, name])
+    starts = positioned.groupBy(key).agg(F.min("position").alias("start"))
+    part = F.expr(f"(position - start) DIV {part_size} + 1 AS part")
+    return lookup(positioned, starts, key).groupBy(key, part).agg(sorted_list(name).alias(name))

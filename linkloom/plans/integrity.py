@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.objects import sorted_list
 from linkloom.functions.text import fold
-from linkloom.model import DOCUMENT_ID, LINK_TABLES, NODE_TABLES, REFERENCES, RESOURCE_LINK_TABLES, Tables
+from linkloom.model import DOCUMENT_ID, LINK_TABLES, NODE_TABLES, FOREIGN_KEYS, RESOURCE_LINK_TABLES, Tables
 from linkloom.operators.joins import lookup, stack
 from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations
 from linkloom.plans.links import of_listed_resources
@@ -101,14 +101,14 @@ def resolve_member_institutions(tables: Tables) -> DataFrame:
 
 
 def _unmatched_keys(tables: Tables) -> DataFrame:
-    def references(columns: dict) -> str:
+    def ends_of(columns: dict) -> str:
         ends = (
             f"struct('{column}' AS column_name, '{_target_name(targets)}' AS target, {column} AS key)"
             for column, targets in columns.items()
         )
         return f"array({', '.join(ends)})"
 
-    rows = gather(tables, {table: {"ends": references(columns)} for table, columns in REFERENCES.items()})
+    rows = gather(tables, {table: {"ends": ends_of(columns)} for table, columns in FOREIGN_KEYS.items()})
     ends = rows.selectExpr("source_table AS link_table", "inline(ends)")
     used = ends.groupBy(*ends.columns).agg(F.count("*").alias("links"))
     return used.join(_node_keys(tables).distinct(), ["target", "key"], "left_anti")
@@ -118,7 +118,7 @@ def _node_keys(tables: Tables) -> DataFrame:
     """The values that link columns may hold: ``key``, and the ``target`` that has it."""
     selections = {
         table: {"target": f"'{_target_name(targets)}'", "key": column}
-        for columns in REFERENCES.values()
+        for columns in FOREIGN_KEYS.values()
         for targets in columns.values()
         for table, column in targets
     }

@@ -68,6 +68,7 @@ def frequent_keywords(tables: Tables, sure_share: float = 0.002, least_share: fl
         .groupBy("task")
         .agg(F.expr(f"approx_top_k_accumulate(keyword, {tracked}) AS sketch"), F.expr("count(*) AS total"))
     )
+    # Grouped by a constant, so that no keywords give no row instead of an empty sketch.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.objects import struct_of
 from linkloom.model import DOCUMENT_ID, Tables
 from linkloom.operators.joins import lookup
-from linkloom.operators.nest import nest
+from linkloom.operators.nest import nest, nest_in_parts
 from linkloom.plans.affiliations import PERSON, institution_profiles, institutions_of_people, person_profiles
 from linkloom.plans.links import contributions, links_of
 from linkloom.sources.catalogue import gather
@@ -143,8 +143,16 @@ def nested_lists(tables: Tables, *names: str) -> DataFrame:
     return nest(element_rows(tables, names), DOCUMENT_ID, DISTINCT_LISTS)
 
 
+def list_parts(tables: Tables, name: str, part_size: int) -> DataFrame:
+    """One of the ``nested_lists`` in numbered parts, for ids whose list is too long for one document."""
+    (elements,) = element_rows(tables, [name])
+    return nest_in_parts(elements.distinct() if name in DISTINCT_LISTS else elements, part_size)
+
+
 def element_rows(tables: Tables, names: Collection[str]) -> list[DataFrame]:
     """Frames that together hold the named lists' elements. In each row, one list column isn't null."""
+    if unknown := [name for name in names if name not in LISTS]:
+        raise ValueError(f"documents have no list named {', '.join(unknown)}")
     frames = []
     if one_hop := [name for name in names if name in _ONE_HOP]:
         frames.append(one_hop_elements(tables, one_hop))

@@ -46,9 +46,10 @@ def filter_documents(tables: Tables, wanted: DocumentFilter) -> DataFrame:
         one_hop_elements(tables, ["rights"]).where(is_licensed),
         lookup(contributions(tables), people, PERSON, "left_semi"),
     )
-    roots = tables[ROOT].where(has_date_shape(date) & date.between(wanted.first_date, wanted.last_date))
-    for links in conditions:
-        roots = lookup(roots, links.select(DOCUMENT_ID).distinct(), DOCUMENT_ID, "left_semi")
+    met = stack(links.selectExpr(DOCUMENT_ID, f"{1 << at} AS bit") for at, links in enumerate(conditions))
+    per_id = met.groupBy(DOCUMENT_ID).agg(F.expr("bit_count(bit_or(bit)) AS met"))
+    dated = tables[ROOT].where(has_date_shape(date) & date.between(wanted.first_date, wanted.last_date))
+    roots = lookup(dated, per_id.where(f"met = {len(conditions)}"), DOCUMENT_ID, "left_semi")
     return documents_for(roots.select(DOCUMENT_ID, "title", "dc_date"), tables, ("keywords", "rights"))
 
 

@@ -9,7 +9,7 @@ from linkloom.model import DOCUMENT_ID, ROOT
 from linkloom.operators.paging import PAGE_SIZE, assign_pages, count_pages
 from linkloom.plans import flat, search
 from linkloom.plans.affiliations import person_profiles
-from linkloom.plans.relations import nested_lists
+from linkloom.plans.relations import list_parts, nested_lists
 from linkloom.plans.search import DocumentFilter
 from linkloom.sources.catalogue import Catalogue
 
@@ -44,6 +44,11 @@ def nest_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_lists(Catalogue(spark, data_dir), "iscontributor")
 
 
+def contributor_list_parts(spark: SparkSession, data_dir: str, part_size: int = 100) -> DataFrame:
+    """The contributor lists in numbered parts of a bounded size, however many people a resource has."""
+    return list_parts(Catalogue(spark, data_dir), "iscontributor", part_size)
+
+
 def nest_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct institutions behind each resource's contributors, with country, type and role."""
     return nested_lists(Catalogue(spark, data_dir), "institutions")

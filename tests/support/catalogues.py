@@ -23,7 +23,8 @@ def write_catalogue(folder: Path, **contents: list[tuple]) -> str:
             rows[name] += [dict(zip(_arrow_schema(name).names, row)) for row in given]
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(pa.Table.from_pylist(rows[name], _arrow_schema(name)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows[name], _arrow_schema(name))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=5_000)
     return str(folder)
 
 

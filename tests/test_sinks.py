@@ -1,5 +1,6 @@
 """Saved tables, upserts and the scratch folder."""
 
+import json
 import os
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from linkloom.scratch import materialize, scratch_scope
+from linkloom.sinks.bulk import write_bulk_files
 from linkloom.sinks.saved import KeyedTable, SavedTable, TableStore
 from linkloom.sources.literal import literal_rows
 from tests.support.compare import tuples_of
@@ -67,9 +69,18 @@ def test_store_keeps_any_table_name_inside_its_folder(spark, rows, tmp_path):
     for name in names:
         store[name].replace(rows((name, 1)))
     assert os.listdir(tmp_path) == ["store"]
-    assert {name: table.first().k for name, table in TableStore(spark, store.path).read().items()} == dict(
-        zip(names, names)
-    )
+    reopened = TableStore(spark, store.path).read()
+    assert list(reopened) == [table.first().k for table in reopened.values()] == names
+
+
+def test_bulk_files_hold_each_document_after_its_id(spark, tmp_path):
+    documents = {key: {"title": f"two\nlines of {key}"} for key in ("a", 'b"', "é")}
+    bodies = [(key, json.dumps(document, indent=1)) for key, document in documents.items()]
+    write_bulk_files(literal_rows(spark, bodies, "uuid_rda string, body string"), str(tmp_path / "bulk"), 2)
+    requests = [path.read_text(encoding="utf-8").splitlines() for path in tmp_path.glob("bulk/part-*")]
+    assert sorted(map(len, requests)) == [2, 4]
+    lines = [json.loads(line) for request in requests for line in request]
+    assert {action["index"]["_id"]: body for action, body in zip(lines[::2], lines[1::2])} == documents
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark, rows):
