@@ -5,12 +5,12 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.errors import UnusableDelivery
-from linkloom.jobs.load import load_with_quarantine
+from linkloom.jobs.load import dump_json, load_tables, load_with_quarantine
 from linkloom.jobs.progress import log
-from linkloom.jobs.publish import index_changes, publish_view
+from linkloom.jobs.publish import index_changes, publish_store
 from linkloom.jobs.run import run
 from linkloom.plans.documents import require_inputs
 from linkloom.queries.listing import all_queries
@@ -61,18 +61,21 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save a folder's files as tables, without building documents."""
+    delivery, store = open_folder(spark, options.folder), TableStore(spark, options.store)
     if options.quarantine:
         quarantine = SavedTable(spark, options.quarantine)
-        tables = load_with_quarantine(open_folder(spark, options.folder), TableStore(spark, options.store), quarantine)
+        tables = load_with_quarantine(delivery, store, quarantine)
         print(f"Set {quarantine.read().count()} damaged records aside")
     else:
-        tables = run(spark, options.folder, options.store, dump_dir=options.dump_json, tables_only=True).tables
+        tables = load_tables(delivery, store)
+    if options.dump_json:
+        dump_json(spark, tables, options.dump_json)
     print(f"Saved {len(tables)} tables")
 
 
 def _reindex(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the documents from saved tables, and write those that the index lacks or has otherwise."""
-    publish_view(TableStore(spark, options.store).read(), all_root_columns=options.all_root_columns)
+    publish_store(TableStore(spark, options.store), options.all_root_columns)
     print(f"Wrote {index_changes(DocumentIndex(spark, options.index)).count()} documents")
 
 
@@ -91,49 +94,58 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     write_bulk_files(index.read(), options.target)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement on the saved tables and view_resource."""
+    publish_store(TableStore(spark, options.store), options.all_root_columns)
+    _deliver(spark.sql(options.statement), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query on a stored catalogue."""
-    result = all_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+    """Run a ready-made query on a stored catalogue."""
+    _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
+_COMMANDS = {
+    "run": (_run, "folder", "store", "index", "--dump-json", "--all-root-columns", "--slices", "--run-id"),
+    "check": (_check, "folder"),
+    "load": (_load, "folder", "store", "--dump-json", "--quarantine"),
+    "reindex": (_reindex, "store", "index", "--all-root-columns"),
+    "compact": (_compact, "index"),
+    "export": (_export, "index", "target"),
+    "sql": (_sql, "store", "statement", "--all-root-columns", "--output"),
+    "query": (_query, "name", "data_dir", "--output"),
+}
+_ARGUMENTS = {
+    "folder": {"help": "a folder of .csv, .tsv and .psv files"},
+    "store": {"help": "the folder of saved tables"},
+    "index": {"help": "the folder of the document index"},
+    "target": {"help": "a folder that doesn't exist yet"},
+    "statement": {"help": "Spark SQL"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "the folder of the catalogue's Parquet data sets"},
+    "--dump-json": {"metavar": "DIR", "help": "also dump each cleaned table as JSON lines"},
+    "--all-root-columns": {"action": "store_true", "help": "give documents every column of the resource table"},
+    "--slices": {"type": int, "default": 1, "help": "index the documents in this many parts"},
+    "--run-id": {"default": "", "help": "name this export, so that a restart skips finished work"},
+    "--quarantine": {"metavar": "DIR", "help": "set damaged records aside instead of refusing the folder"},
+    "--output": {"metavar": "DIR", "help": "write all rows as Parquet instead of showing the first"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("linkloom", description="Nested documents from node and link files.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    paths = {
-        "folder": "a folder of .csv, .tsv and .psv files",
-        "store": "the folder of saved tables",
-        "index": "the folder of the document index",
-        "target": "a folder that doesn't exist yet",
-    }
-
-    def add(command, *path_names: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
-        added.set_defaults(command=command)
-        for name in path_names:
-            added.add_argument(name, help=paths[name])
-        return added
-
-    whole_run, reindex = add(_run, "folder", "store", "index"), add(_reindex, "store", "index")
-    whole_run.add_argument("--slices", type=int, default=1, help="index the documents in this many parts")
-    whole_run.add_argument("--run-id", default="", help="name this export, so that a restart skips finished work")
-    for command in (whole_run, reindex):
-        command.add_argument("--all-root-columns", action="store_true", help="keep every column of resource")
-
-    load_mode = add(_load, "folder", "store").add_mutually_exclusive_group()
-    load_mode.add_argument("--quarantine", metavar="DIR", help="set damaged records aside instead of refusing")
-    for command in (whole_run, load_mode):
-        command.add_argument("--dump-json", metavar="DIR", help="also dump each cleaned table as JSON lines")
-
-    add(_check, "folder")
-    add(_compact, "index")
-    add(_export, "index", "target")
-    query = add(_query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="the folder of the catalogue's Parquet data sets")
-    query.add_argument("--output", metavar="DIR", help="write all rows as Parquet instead of showing the first")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (command, *arguments) in _COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 DELIMITERS = {".csv": ",", ".tsv": "\t", ".psv": "|"}
 
 # Unicode's white space, and the byte-order mark.
-_SPACE = r"[\p{IsWhite_Space}\uFEFF]"
-_LEADING_SPACE = rf"\A{_SPACE}++"
-# The look-behind keeps a long run of inner spaces from being scanned once per space.
-_TRAILING_SPACE = rf"(?<!{_SPACE}){_SPACE}++\z"
+_SPACES = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 _ENDING = r"\.[^.]*\z"
 
 
@@ -19,7 +19,7 @@ def clean_name(text: Column | str) -> Column:
 
     ``No# (total)`` gives ``no#_total``. The result may be empty, and cleaning it again changes nothing.
     """
-    trimmed = F.regexp_replace(text, f"{_LEADING_SPACE}|{_TRAILING_SPACE}", "")
+    trimmed = F.trim(text, F.lit(_SPACES))
     return F.lower(F.regexp_replace(_underscored(trimmed), "[^a-zA-Z0-9_#]+", ""))
 
 
@@ -32,8 +32,8 @@ def file_delimiter(file_name: Column | str) -> Column:
 
 def table_name(file_name: Column | str) -> Column:
     """The table that a file becomes: ``My-Table 1.csv`` gives ``my_table_1``. Punctuation stays."""
-    return F.lower(_underscored(F.regexp_replace(file_name, f"{_LEADING_SPACE}|{_ENDING}", "")))
+    return F.lower(_underscored(F.regexp_replace(F.ltrim(file_name, F.lit(_SPACES)), _ENDING, "")))
 
 
 def _underscored(text: Column) -> Column:
-    return F.regexp_replace(text, "[- ]", "_")
+    return F.replace(F.replace(text, F.lit("-"), F.lit("_")), F.lit(" "), F.lit("_"))

@@ -63,15 +63,15 @@ def _shared_names(tables: Tables) -> DataFrame:
     """
     plain = F.regexp_replace(without_accents("fullname"), r"\([^()]*+\)|['’]", "")
     parts = words(F.regexp_replace(plain, r"(?s)\A([^,]*+),(.*)", "$2 $1"))
-    people = tables["individual"].where(f"{PERSON} != ''").select(PERSON, "fullname", parts.alias("parts"))
-    names = people.where("size(parts) > 1").selectExpr(
+    people = tables["individual"].where(f"{PERSON} != ''").select(PERSON, "fullname").distinct()
+    parsed = materialize(people.withColumn("parts", parts))
+    names = parsed.where("size(parts) > 1").selectExpr(
         PERSON,
         "fullname",
         "element_at(parts, -1) AS family",
         "left(parts[0], 1) AS initial",
         "nullif(parts[0], initial) AS given",
     )
-    names = names.distinct()
     blocks = names.groupBy("family", "initial").agg(F.expr(f"min({PERSON}) < max({PERSON}) AS is_shared"))
     return lookup(names, blocks.where("is_shared"), ["family", "initial"], "left_semi")
 

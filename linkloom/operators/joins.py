@@ -51,9 +51,9 @@ def outer_chain(start: DataFrame, steps: Iterable[tuple[DataFrame, str]]) -> Dat
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
-    first, *rest = parts = list(frames)
-    if not rest:
-        return first
+    parts = list(frames)
+    if len(parts) < 2:
+        return parts[0]
     # By halves, because Spark analyses all that is below a union again.
     middle = len(parts) // 2
     return stack(parts[:middle]).unionByName(stack(parts[middle:]), allowMissingColumns=True)

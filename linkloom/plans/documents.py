@@ -4,12 +4,12 @@ from collections import ChainMap
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.errors import ViewInputError
 from linkloom.functions.bodies import json_object
 from linkloom.model import DOCUMENT_ID, LINK_TABLES, RESOURCE_LINK_TABLES, ROOT, ROOT_COLUMNS, SOURCE_TABLES, Tables
 from linkloom.operators.joins import attach, hot_keys, lookup
-from linkloom.operators.ranking import greatest_per_key
 from linkloom.parallel import run_each
 from linkloom.plans.affiliations import PERSON
 from linkloom.plans.relations import CONTRIBUTOR_LISTS, LIST_SOURCES, LISTS, nested_lists
@@ -80,15 +80,6 @@ def documents_for(roots: DataFrame, tables: Tables, lists: Collection[str] = LIS
     return documents(chosen, lists, all_root_columns=True).select(*roots.columns, *lists)
 
 
-def one_per_id(view: DataFrame) -> DataFrame:
-    """Of the documents that share an id, the one with the greatest body.
-
-    They share their lists too, and these come last in a body, so the root columns decide.
-    """
-    root_columns = [name for name in view.columns if name not in LISTS]
-    return greatest_per_key(view, [DOCUMENT_ID], json_object(root_columns))
-
-
 def bodies(view: DataFrame) -> DataFrame:
-    """What the index stores for these documents: uuid_rda and body, one row per id."""
-    return one_per_id(view).select(DOCUMENT_ID, json_object(view.columns).alias("body"))
+    """What the index stores for these documents: per uuid_rda, the greatest ``body``."""
+    return view.groupBy(DOCUMENT_ID).agg(F.max(json_object(view.columns)).alias("body"))

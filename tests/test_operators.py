@@ -87,11 +87,13 @@ def test_count_reached_beyond_one_word_of_owners(spark, links):
     assert dict(found.collect()) == Counter(owner for owner, _ in reached)
 
 
-def test_reachable_follows_chains_shortcuts_and_loops(spark):
+@pytest.mark.parametrize("cheap_join_rows", [0, 10**9])
+def test_reachable_follows_chains_shortcuts_hubs_and_loops(spark, cheap_join_rows):
     rng = random.Random(4)
     edges = [(n, n + 1) for n in range(70)] + [(10, 30), (100, 100), (69, 37)]
     edges += [(rng.randrange(200, 230), rng.randrange(200, 230)) for _ in range(45)]
-    found = reachable(literal_rows(spark, edges * 2, EDGES))
+    edges += [edge for spoke in range(301, 340) for edge in ((300, spoke), (spoke, 300))]
+    found = reachable(literal_rows(spark, edges * 2, EDGES), cheap_join_rows)
     assert tuples_of(found) == sorted((*pair, hops) for pair, hops in models.distances(edges).items())
 
 

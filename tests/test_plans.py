@@ -37,6 +37,12 @@ def test_view_reads_stacked_links_once_and_skips_unselected_lists(spark, messy_d
     assert "individual_resource" not in scanned(plan_of(view.select("title", "keywords", "rights")))
 
 
+def test_filter_on_the_id_reaches_every_table_of_resource_links(spark, messy_dir, plan_of):
+    plan = plan_of(resource_documents(spark, messy_dir).where("pmod(xxhash64(uuid_rda), 8) = 0"))
+    filtered = "\n".join(re.findall(r"Filter .*xxhash64.*\n(.*FileScan.*)", plan))
+    assert scanned(filtered) == [*["individual_resource"] * 2, "resource_links", "resources", "subject_resource"]
+
+
 def test_joins_on_a_hot_person_are_split(spark, settings, plan_of, tmp_path):
     rng = random.Random(9)
     people = [(f"i{number}", "name") for number in range(500)]
