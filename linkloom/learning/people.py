@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import without_accents, words
 from linkloom.model import DOCUMENT_ID, Tables
-from linkloom.operators.graph import connected_components
+from linkloom.operators.components import connected_components
 from linkloom.operators.joins import lookup, stack
 from linkloom.operators.ranking import with_codes
 from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations

@@ -17,8 +17,10 @@ def tiled_pairs(links: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """From distinct (group, member) rows, the members ``a`` < ``b`` of each group, and its ``group_size``.
 
     For pairs that are all needed. A large group is cut into blocks, and each two blocks meet in a
-    tile of their own, so no task holds the group or makes more than a tile's pairs at a time.
+    tile of their own, so no task holds the group or makes more than a tile's pairs at a time. Further
+    columns must be the same throughout a group, and are kept.
     """
+    kept = ["group_size", *(name for name in links.columns if name not in ("group", "member"))]
     sized = lookup(links, _shared_group_sizes(links), "group")
     blocks = f"((group_size + {block_size} - 1) DIV {block_size})"
     copies = sized.selectExpr(
@@ -28,17 +30,17 @@ def tiled_pairs(links: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         copies.repartition(tasks, "group", "low", "high")
-        .groupBy("group", "low", "high", "group_size")
+        .groupBy("group", "low", "high", *kept)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE block = low) AS lows"),
             F.expr("collect_list(member) FILTER (WHERE block = high) AS highs"),
         )
     )
     return (
-        tiles.selectExpr("group_size", "low < high AS apart", "highs", "explode(lows) AS one")
-        .selectExpr("group_size", "apart", "one", "explode(highs) AS another")
+        tiles.selectExpr(*kept, "low < high AS apart", "highs", "explode(lows) AS one")
+        .selectExpr(*kept, "apart", "one", "explode(highs) AS another")
         .where("apart OR one < another")
-        .selectExpr("least(one, another) AS a", "greatest(one, another) AS b", "group_size")
+        .selectExpr("least(one, another) AS a", "greatest(one, another) AS b", *kept)
     )
 
 

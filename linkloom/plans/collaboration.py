@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.objects import sorted_list
 from linkloom.model import DOCUMENT_ID, Tables
-from linkloom.operators.graph import connected_components
+from linkloom.operators.components import connected_components
 from linkloom.operators.joins import lookup
 from linkloom.operators.pairs import frequent_pairs, tiled_pairs
 from linkloom.operators.ranking import with_codes
@@ -28,10 +29,12 @@ def country_collaboration(tables: Tables) -> DataFrame:
     """Per two countries, the resources they share. Each resource spreads a ``weight`` of 1 over its pairs."""
     works = of_listed_resources(contributions(tables), tables)
     reached = lookup(works, countries_of_people(tables).where("country != ''"), PERSON)
-    links = materialize(reached.selectExpr(f"{DOCUMENT_ID} AS group", "country AS member").distinct())
-    per_pair = tiled_pairs(links).groupBy(F.expr("a AS country_a"), F.expr("b AS country_b"))
-    return per_pair.agg(
-        F.expr("count(*) AS resources"), F.expr("sum(2 / (group_size * (group_size - 1))) AS weight")
+    # Resources are reduced to the different sets of countries that occur, and only those are paired up.
+    of_resources = reached.groupBy(DOCUMENT_ID).agg(sorted_list("country", distinct=True).alias("countries"))
+    sets = with_codes(of_resources.groupBy("countries").count(), "group")
+    pairs = tiled_pairs(sets.selectExpr("group", "explode(countries) AS member", "count"))
+    return pairs.groupBy(F.expr("a AS country_a"), F.expr("b AS country_b")).agg(
+        F.expr("sum(count) AS resources"), F.expr("sum(2 * count / (group_size * (group_size - 1))) AS weight")
     )
 
 

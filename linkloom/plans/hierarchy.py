@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.model import DOCUMENT_ID, Tables
-from linkloom.operators.graph import reachable
 from linkloom.operators.joins import attach, lookup
+from linkloom.operators.paths import reachable
 from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations
 from linkloom.plans.links import contributions, of_listed_resources
 

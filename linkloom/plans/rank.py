@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from linkloom.model import DOCUMENT_ID, ROOT, Tables
-from linkloom.operators.graph import page_rank
 from linkloom.operators.joins import lookup, stack
+from linkloom.operators.pagerank import page_rank
 from linkloom.operators.ranking import greatest_per_key, with_codes
 from linkloom.plans.links import links_of, resource_ids
 from linkloom.scratch import materialize

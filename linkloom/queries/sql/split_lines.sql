@@ -12,7 +12,7 @@ matched AS (
     FROM lines JOIN name_file_tables USING (file_id)
     WHERE delimiter IS NOT NULL
 ),
-judged AS (
+classified AS (
     SELECT *, [trim(cell[:-2], ' ') FOR cell IN written] AS unpadded,
         CASE WHEN trim(line, ' ') = '' THEN 'blank'
             WHEN array_to_string(written, '') = line || delimiter THEN 'ok'
@@ -21,4 +21,4 @@ judged AS (
 )
 SELECT record_id, file_id, status,
     if(status = 'ok', [if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell) FOR cell IN unpadded], NULL) AS cells
-FROM judged
+FROM classified

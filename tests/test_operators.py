@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from linkloom.operators import paging
+from linkloom.operators.components import connected_components
 from linkloom.operators.counting import count_reached
-from linkloom.operators.graph import connected_components, reachable
 from linkloom.operators.joins import attach, hot_keys, lookup
 from linkloom.operators.nest import nest
 from linkloom.operators.pairs import frequent_pairs, tiled_pairs
+from linkloom.operators.paths import reachable
 from linkloom.scratch import materialize
 from linkloom.sources.literal import literal_rows
 from tests.support import models
