@@ -65,14 +65,22 @@ def cells_of(text: str, delimiter: str) -> Column:
 
 def split_record(text: str, delimiter: Delimiter) -> Column:
     """The values of the record in column ``text``, or null if it is blank or broken."""
+    return _if_sound(text, delimiter, _cells_sql)
 
-    def cells(known: str) -> Column:
-        return F.expr(f"if({_well_formed_sql(text, known)}, {_cells_sql(text, known)}, NULL)")
 
-    return F.when(~is_blank(text), _per_delimiter(delimiter, cells))
+def cell_count(text: str, delimiter: Delimiter) -> Column:
+    """The size of ``split_record``, which is found much faster than the values."""
+    return _if_sound(text, delimiter, _count_sql)
 
 
-# Most records hold neither quotes nor padding. Both expressions settle those without a pattern.
+def _if_sound(text: str, delimiter: Delimiter, value_sql: Callable[[str, str], str]) -> Column:
+    def value(known: str) -> Column:
+        return F.expr(f"if({_well_formed_sql(text, known)}, {value_sql(text, known)}, NULL)")
+
+    return F.when(~is_blank(text), _per_delimiter(delimiter, value))
+
+
+# Most records hold neither quotes nor padding. These expressions settle those without a pattern.
 
 
 def _well_formed_sql(text: str, delimiter: str) -> str:
@@ -93,6 +101,13 @@ def _cells_sql(text: str, delimiter: str) -> str:
     """
 
 
+def _count_sql(text: str, delimiter: str) -> str:
+    return f"""
+        CASE WHEN contains({text}, '"') THEN regexp_count({text} || '{delimiter}', r'{_cell(delimiter)}[{delimiter}]')
+        ELSE octet_length({text}) - octet_length(replace({text}, '{delimiter}')) + 1 END
+    """
+
+
 def _per_delimiter(delimiter: Delimiter, build: Callable[[str], Column]) -> Column:
     """One branch per delimiter, which keeps every pattern constant so that it is compiled once."""
     if isinstance(delimiter, str):

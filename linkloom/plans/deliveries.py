@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.dates import repair_date
-from linkloom.functions.delimited import is_blank, split_record
+from linkloom.functions.delimited import cell_count, is_blank, split_record
 from linkloom.functions.headers import kept_cells, ranked_cells
 from linkloom.functions.names import file_delimiter, table_name
 from linkloom.model import DATE_COLUMN
@@ -66,8 +66,7 @@ def header_cells(files: DataFrame) -> DataFrame:
 def split_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """Join each record to its file, and add its ``cells`` and a ``status``: ok, blank or broken."""
     joined = lookup(records, layouts.where("delimiter IS NOT NULL"), "file_id")
-    # Coming from a generator, the cells are made once: a later filter would otherwise repeat the work.
-    cells = F.explode(F.array(split_record("record_text", F.col("delimiter"))))
+    cells = _evaluated_once(split_record("record_text", F.col("delimiter")))
     status = F.when(F.isnotnull("cells"), "ok").when(is_blank("record_text"), "blank").otherwise("broken")
     return joined.withColumn("cells", cells).withColumn("status", status)
 
@@ -77,8 +76,13 @@ def classify_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
     A record is short if it has fewer cells than the header. Surplus cells are no fault.
     """
-    outcome = "CASE WHEN status != 'ok' THEN status WHEN size(cells) < width THEN 'short' ELSE 'stored' END"
-    return split_records(records, loadable(layouts)).withColumn("outcome", F.expr(outcome))
+    return _with_outcome(split_records(records, loadable(layouts)), F.array_size("cells"))
+
+
+def check_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``classify_records`` for callers that don't need the cells."""
+    counted = _evaluated_once(cell_count("record_text", F.col("delimiter")))
+    return _with_outcome(lookup(records, loadable(layouts), "file_id"), counted)
 
 
 def named_cells() -> Column:
@@ -92,15 +96,11 @@ def named_cells() -> Column:
     return F.transform("columns", pair)
 
 
-def damaged_records(classified: DataFrame) -> DataFrame:
-    """The classified records that cannot be stored, each with the reason."""
-    return classified.where(IS_DAMAGED).selectExpr(
-        "record_id",
-        "table_name",
-        "outcome AS reason",
-        "width AS expected_cells",
-        "array_size(cells) AS found_cells",
-        "record_text",
+def damaged_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The records that cannot be stored, each with the reason."""
+    damaged = check_records(records, layouts).where(IS_DAMAGED)
+    return damaged.selectExpr(
+        "record_id", "table_name", "outcome AS reason", "width AS expected_cells", "found_cells", "record_text"
     )
 
 
@@ -109,7 +109,22 @@ def folder_verdicts(records: DataFrame, layouts: DataFrame) -> DataFrame:
     file_faults = layouts.selectExpr(
         "folder", "true AS files", "delimiter IS NULL AS bad_extensions", "used AND bad_header AS bad_headers"
     )
-    record_faults = classify_records(records, layouts).where(IS_DAMAGED)
+    record_faults = check_records(records, layouts).where(IS_DAMAGED)
     faults = stack([file_faults, record_faults.selectExpr("folder", "true AS bad_records")])
     counts = faults.groupBy("folder").agg(*(F.count_if(name).alias(name) for name in faults.columns[1:]))
     return counts.selectExpr("*", "bad_extensions + bad_headers + bad_records = 0 AS accepted")
+
+
+def _with_outcome(records: DataFrame, found_cells: Column) -> DataFrame:
+    outcome = (
+        F.when(F.expr("found_cells >= width"), "stored")
+        .when(F.expr("found_cells < width"), "short")
+        .when(is_blank("record_text"), "blank")
+        .otherwise("broken")
+    )
+    return records.withColumn("found_cells", found_cells).withColumn("outcome", outcome)
+
+
+def _evaluated_once(costly: Column) -> Column:
+    """Spark copies a column's expression into each filter on it, but not if it comes from a generator."""
+    return F.explode(F.array(costly))

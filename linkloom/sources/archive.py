@@ -1,12 +1,14 @@
 """Archived deliveries: the files of many folders, kept as a table of files and a table of records."""
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.scratch import materialize
 from linkloom.sources.catalogue import read_data_set
-from linkloom.sources.delivery import Delivery
+from linkloom.sources.delivery import DeliveredFile, Delivery
 
 
 class Archive(NamedTuple):
@@ -25,7 +27,16 @@ class ArchivedDelivery(Delivery):
 
     def __init__(self, archive: Archive, folder: str):
         super().__init__(folder, archive.files.where(F.col("folder") == folder))
-        self._records = archive.records
+        self._archive = archive
 
     def _unchecked_records(self) -> DataFrame:
-        return self._records.where(F.col("file_id").isin([file.file_id for file in self.loadable]))
+        return self._records
+
+    def _records_of(self, file: DeliveredFile) -> DataFrame:
+        return self._records.where(f"file_id = {file.file_id}")
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        """Saved by file, so that the archive is read once and not once per table."""
+        is_loadable = F.col("file_id").isin([file.file_id for file in self.loadable])
+        return materialize(self._archive.records.where(is_loadable), partition_by=["file_id"])

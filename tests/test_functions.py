@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.bodies import json_object
 from linkloom.functions.dates import is_real_date, repair_date, repair_date_column
-from linkloom.functions.delimited import leaves_quote_open, split_record
+from linkloom.functions.delimited import cell_count, leaves_quote_open, split_record
 from linkloom.functions.names import clean_name, file_delimiter, table_name
 from linkloom.functions.objects import concat_lists
 from linkloom.functions.text import fold, without_accents
@@ -70,12 +70,12 @@ def test_every_short_record_splits_as_by_hand(spark, delimiter):
     alphabet = ["a", " ", '"', delimiter, "\n", "\\"]
     texts = ["".join(letters) for size in range(7) for letters in itertools.product(alphabet, repeat=size)]
     texts += ["\ta\t,|\t", "a\rb", '"📚\r\n" ', "\u00a0a\u2028"]
-    found = evaluate(
-        spark, F.struct(split_record("text", delimiter), leaves_quote_open(F.col("text"), delimiter)), texts
-    )
+    is_open = leaves_quote_open(F.col("text"), delimiter)
+    found = evaluate(spark, F.struct(split_record("text", delimiter), cell_count("text", delimiter), is_open), texts)
     for text in texts:
         status, cells = scan_record(text, delimiter)
-        assert tuple(found[text]) == (cells if status == "ok" and text.strip(" ") else None, status == "open"), text
+        wanted = (cells, len(cells)) if status == "ok" and text.strip(" ") else (None, None)
+        assert tuple(found[text]) == (*wanted, status == "open"), text
 
 
 def test_huge_cells_take_no_stack_and_linear_time(spark):
