@@ -29,7 +29,9 @@ def long_tail_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "long_tail_dir"])
-def data_dir(request):
+def data_dir(request, settings):
+    # Many partitions, so that sketches are merged too.
+    settings({"spark.sql.files.maxPartitionBytes": "300k", "spark.sql.adaptive.coalescePartitions.enabled": False})
     return request.getfixturevalue(request.param)
 
 

@@ -2,14 +2,16 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 
+from linkloom.operators.joins import hot_keys
 from linkloom.plans.relations import LISTS
 from linkloom.queries.analysis import contributor_pairs
 from linkloom.queries.documents import nest_rights, resource_documents
 from tests.support.catalogues import write_catalogue
-from tests.support.compare import tuples_of
+from tests.support.compare import assert_same_rows, expected, tuples_of
 
 
 @pytest.fixture
@@ -70,6 +72,13 @@ def test_joins_on_a_hot_person_are_split(spark, settings, plan_of, tmp_path):
     assert plan_of(view).count("SortMergeJoin(skew=true) [cast(uuid_individual") == 2
 
 
+def test_salted_ids_give_the_same_documents(spark, messy_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("linkloom.plans.documents.hot_keys", partial(hot_keys, rows_per_salt=1))
+    view = resource_documents(spark, messy_dir)
+    assert "_salt" in plan_of(view)
+    assert_same_rows(view, expected(messy_dir, "resource_documents"))
+
+
 def test_a_giant_resource_counts_in_full_without_being_paired_up(spark, tmp_path):
     # Its twenty billion pairs could not be listed in the time of a test.
     links = [("giant", f"i{number}") for number in range(200_000)]
