@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: functions of a text column, spare names and training samples."""
+"""What the operators share on the Spark side: functions of a text column, result columns and training samples."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -47,17 +47,21 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A column name like ``name`` that ``rows`` don't have."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+def unpack_rows(packed: DataFrame) -> DataFrame:
+    """The fields of the structs ``row`` and ``result`` as columns. A result replaces a field of its name.
+
+    Operators carry their input as the struct ``row``, so that none of its names can clash with theirs.
+    """
+    row = F.col("row")
+    for name in packed.schema["result"].dataType.names:
+        row = row.withField(name, F.col("result")[name])
+    return packed.select(row.alias("row")).select("row.*")
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of that name."""
-    name = spare_name(rows, "fields")
+    # Longer than any other name. The columns stay apart, so that Spark can drop those that aren't used later.
+    name = "_" * (1 + max(map(len, rows.columns)))
     packed = rows.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 

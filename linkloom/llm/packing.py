@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from linkloom.llm.arrays import binary_runs, flat_bytes, offsets_of, owners_of, places_of
-from linkloom.llm.frames import map_batches, spare_name, struct_array, valid_text, with_fields
+from linkloom.llm.frames import map_batches, struct_array, unpack_rows, valid_text
 from linkloom.llm.segments import TOKEN_ID, SegmentCache
 
 CAPACITY = 1024
@@ -59,8 +59,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Data
     ordered = rows.repartition(4 * pools, "pool").sortWithinPartitions(
         "pool", F.desc("length"), "row.doc_id", "row.piece"
     )
-    place = spare_name(pieces, "place")
-    schema = StructType([rows.schema["row"]]).add(place, StructType.fromDDL("sequence_id long, offset long"))
+    schema = StructType([rows.schema["row"]]).add("result", StructType.fromDDL("sequence_id long, offset long"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -74,7 +73,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Data
             sequence_ids, offsets = np.array(places, np.int64).reshape(-1, 2).T
             yield pa.record_batch([batch["row"], struct_array(sequence_id=sequence_ids, offset=offsets)], schema.names)
 
-    return with_fields(ordered.mapInArrow(task, schema).select("row.*", place), F.col(place)).drop(place)
+    return unpack_rows(ordered.mapInArrow(task, schema))
 
 
 def pools_for(documents: DataFrame) -> int:

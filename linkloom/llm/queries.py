@@ -7,8 +7,11 @@ The folder holds Parquet data sets: ``documents`` (doc_id, text, ...), ``labels`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, packing, simhash, substrings
+from linkloom.llm import bpe, embeddings, packing, simhash, substrings, toxicity, warc
+from linkloom.llm.quality_classifier import classify_quality, fit_quality_classifier
+from linkloom.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from linkloom.llm.segments import TOKEN_ID, vocabulary_path
+from linkloom.scratch import materialize, scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -36,12 +39,63 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learnt without labels, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    return classify_quality(documents, fit_quality_classifier(documents)).select("doc_id", "score", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences. A fifth of the labels are held out, to measure against."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "offending"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report each one's record as it is read back. A revisit shows its response's payload."""
+    folder = scratch_path(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_warc(spark, folder).selectExpr(
+        "CAST(fields['warc-page-id'] AS long) AS page_id",
+        "CAST(octet_length(payload) AS long) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    followed = warc.follow_revisits(materialize(records), ["page_id", "payload_bytes", "payload_digest"])
+    return followed.selectExpr(
+        "page_id",
+        "if(refers_to IS NULL, payload_bytes, original.payload_bytes) AS payload_bytes",
+        "if(refers_to IS NULL, payload_digest, original.payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the first document of its group of near copies."""
     groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and the trees fitted to the labels keep it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = fit_quality_rules(documents, read_table(spark, data_dir, "labels"))
+    return apply_quality_rules(documents, rules).drop("text")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies, the first vector of its group, and whether it is that one."""
+    return embeddings.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read_table(spark, data_dir, "documents"))

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import owners_of, places_of
 from linkloom.llm.bktree import build_tree, search_tree
-from linkloom.llm.frames import map_texts, spare_name
+from linkloom.llm.frames import map_texts
 from linkloom.llm.groups import smallest_reachable, spanning_links, with_parts
 from linkloom.llm.words import Words
 from linkloom.operators.joins import lookup
+from linkloom.operators.ranking import top_per_key
 from linkloom.scratch import materialize, materialize_with
 
 SHINGLE_WORDS = 3
@@ -72,11 +73,10 @@ def drop_near_duplicates(
     """Keep one row of each SimHash group: that of its least id. Rows with a null id all stay."""
     groups = simhash_groups(documents, shingle_words, max_distance)
     firsts = groups.where("doc_id = component_id").select("doc_id")
-    row = spare_name(documents, "row")
-    survivors = documents.join(firsts, "doc_id", "left_semi").select("doc_id", F.struct(documents["*"]).alias(row))
+    survivors = documents.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
     # A kept id may have come in several rows. The join has already brought them together.
-    single = survivors.groupBy("doc_id").agg(F.min_by(row, F.coalesce(f"{row}.text", F.lit(""))).alias(row))
-    return single.select(f"{row}.*").union(documents.where("doc_id IS NULL"))
+    single = top_per_key(survivors, ["doc_id"], ["row.text"], 1)
+    return single.select("row.*").union(documents.where("doc_id IS NULL"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

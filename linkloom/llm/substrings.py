@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from linkloom.llm.arrays import binary_runs, flat_bytes, offsets_of, owners_of, sum_runs
 from linkloom.llm.countmin import ANSWER_SCHEMA, SKETCH_SCHEMA, CountMin
-from linkloom.llm.frames import spare_name, struct_array, valid_text, with_fields
+from linkloom.llm.frames import struct_array, unpack_rows, valid_text
 from linkloom.llm.postings import key_runs, pack_lists, unpack_lists
 from linkloom.llm.words import Words, word_bounds
 
@@ -47,6 +47,17 @@ def remove_repeated_passages(
     Every row is returned, with ``n_words`` as it came, ``n_removed``, and ``removed_spans``: the
     ``start`` and ``length`` of each cut, counted in words from 0.
     """
+    return unpack_rows(_cut_rows(documents, window, block_bytes, depth))
+
+
+def drop_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows as ``remove_repeated_passages`` leaves them, with their own columns only."""
+    cut = _cut_rows(documents, window, BLOCK_BYTES, SKETCH_DEPTH)
+    return unpack_rows(cut.withColumn("result", F.struct("result.text")))
+
+
+def _cut_rows(documents: DataFrame, window: int, block_bytes: int, depth: int) -> DataFrame:
+    """Each input ``row`` without its text, and its ``result``."""
     spark = documents.sparkSession
     # Each row weighs a little, so that empty texts are spread out as well.
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 1
@@ -73,11 +84,9 @@ def remove_repeated_passages(
     answered = by_block().cogroup(answers.groupBy("block"))
     candidates = answered.applyInArrow(lambda block, own: passes.candidates(block, own), _CANDIDATE_SCHEMA)
     repeats = candidates.groupBy("bucket").applyInArrow(_later_copies, "block long, starts binary")
-    result = spare_name(documents, "result")
-    schema = StructType([rows.schema["row"]]).add(result, StructType.fromDDL(_RESULT_TYPE))
+    schema = StructType([rows.schema["row"]]).add("result", StructType.fromDDL(_RESULT_TYPE))
     judged = by_block().cogroup(repeats.groupBy("block"))
-    cut = judged.applyInArrow(lambda block, own: pa.table(passes.cut(block, own), schema.names), schema)
-    return with_fields(cut.select("row.*", result), F.col(result)).drop(result)
+    return judged.applyInArrow(lambda block, own: passes.cut(block, own), schema)
 
 
 @dataclass(frozen=True)
@@ -123,7 +132,7 @@ class _Passes:
             return pa.concat_tables([found, proven], promote_options="default")
         return found
 
-    def cut(self, block: pa.Table, repeats: pa.Table) -> list[pa.Array]:
+    def cut(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
         """The block's rows, and the result for each."""
         block = _in_order(block)
         data, text_offsets = flat_bytes(block["text"].combine_chunks())
@@ -151,7 +160,7 @@ class _Passes:
             n_removed=sum_runs(ends - firsts, span_offsets),
             removed_spans=pa.ListArray.from_arrays(span_offsets, spans),
         )
-        return [block["row"], result]
+        return pa.table({"row": block["row"], "result": result})
 
     def _windows(self, block: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
         """The block's words, where its windows start, and a polynomial hash of each window."""

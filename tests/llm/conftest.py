@@ -1,4 +1,6 @@
-"""The sample corpus as plain Python values."""
+"""The sample corpora."""
+
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,3 +10,9 @@ import pytest
 def sample_texts(sample_dir) -> dict[int, str]:
     documents = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     return dict(zip(documents["doc_id"], documents["text"]))
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """A corpus with enough labels to measure the classifiers on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
