@@ -1,5 +1,6 @@
 """Matching and folding of free text."""
 
+import codecs
 import re
 import unicodedata
 
@@ -13,6 +14,28 @@ _BASE_LETTERS = {
     if (found := re.match("LATIN SMALL LETTER ([A-Z]) WITH ", unicodedata.name(letter, "")))
 }
 
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def is_utf8(encoding: str) -> bool:
+    return codecs.lookup(encoding).name.startswith("utf-8")
+
+
+def decoded(raw: Column, encoding: str) -> Column:
+    """A line as a scan gave it, read in ``encoding``: UTF-8, or one that adds single bytes to ASCII.
+
+    A byte that the encoding leaves unassigned stands for the character of its number.
+    """
+    if is_utf8(encoding):
+        return raw
+    decoder = codecs.getincrementaldecoder(encoding)
+    characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    if characters[:128] != list(map(chr, range(128))) or set(map(len, characters)) != {1}:
+        raise ValueError(f"{encoding} is neither UTF-8 nor an extension of ASCII with one byte per character")
+    moved = {chr(byte): own for byte, own in enumerate(characters) if own not in (chr(byte), "\ufffd")}
+    return F.translate(F.decode(raw.cast("binary"), "ISO-8859-1"), "".join(moved), "".join(moved.values()))
+
 
 def matches_whole(text: Column, pattern: str) -> Column:
     r"""Whether all of ``text`` matches. Java's ``$`` would let a final line break through; ``\z`` doesn't."""
@@ -33,3 +56,10 @@ def without_accents(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in ``text``, in lower case and in any script."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def terms(text: Column | str) -> Column:
+    """The ``words`` of ``text``, but from scripts without spaces each pair of neighbouring characters."""
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=({_UNSPACED}{{2}}|(?<!{_UNSPACED}){_UNSPACED}))"), 1)
+    mixed = F.concat(words(F.regexp_replace(text, f"{_UNSPACED}+", " ")), pairs)
+    return F.when(F.length(text) == F.octet_length(text), words(text)).otherwise(mixed)

@@ -1,56 +1,60 @@
-"""Resources as vectors of the words in their titles, descriptions and keywords."""
+"""The words of each resource, and a naive Bayes model that is a table of them."""
 
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import words
+from linkloom.functions.text import terms
 from linkloom.model import DOCUMENT_ID, ROOT, Tables
 from linkloom.operators.joins import lookup
-from linkloom.plans.links import keyword_links, of_listed_resources, resource_ids
+from linkloom.plans.links import keyword_links, of_listed_resources
 from linkloom.scratch import materialize
 
-# A model holds one weight per word and class, so this bounds the size of every model.
-VOCABULARY_SIZE = 1 << 16
-# Longer runs of letters are identifiers or pasted data.
-MAX_WORD_LENGTH = 64
+# Logarithms are added as whole numbers of this unit, so that no result depends on the order of the rows.
+_UNIT = 1e-8
 
 
-class WordVectors(NamedTuple):
-    """``rows`` has uuid_rda, word_count and features: 1 for each word of ``vocabulary`` that it uses.
-
-    ``uses`` tells for each word how many resource rows and keyword links hold it.
-    """
-
-    rows: DataFrame
-    vocabulary: list[str]
-    uses: list[int]
+def resource_words(tables: Tables) -> DataFrame:
+    """Each non-empty resource id with each ``word`` in the titles, descriptions and keywords of all its rows."""
+    texts = tables[ROOT].selectExpr(DOCUMENT_ID, "concat_ws(' ', title, dc_description) AS text")
+    texts = texts.union(of_listed_resources(keyword_links(tables), tables)).where(f"{DOCUMENT_ID} != ''")
+    return materialize(texts.select(DOCUMENT_ID, F.explode(terms("text")).alias("word")).distinct())
 
 
-def word_vectors(tables: Tables, shared_only: bool = False, size: int = VOCABULARY_SIZE) -> WordVectors:
-    """One vector per non-empty resource id, over the ``size`` most used words.
+class WordModel(NamedTuple):
+    """Multinomial naive Bayes. It stays in Spark, so it may have any number of words and labels.
 
-    All of the text of all of a resource's rows counts. A resource without text gets a vector of zeros.
-    With ``shared_only``, words that only one resource uses are left out.
+    ``uses`` has word, label and the resources with both; ``labels`` has label, examples and words.
     """
-    texts = tables[ROOT].selectExpr(DOCUMENT_ID, "concat_ws(' ', title, dc_description) AS text")
-    texts = texts.union(of_listed_resources(keyword_links(tables), tables)).where(f"{DOCUMENT_ID} != ''")
-    split = materialize(texts.select(DOCUMENT_ID, F.array_distinct(words("text")).alias("words")))
-    occurrences = split.select(DOCUMENT_ID, F.explode("words").alias("word"))
-    counts = occurrences.groupBy("word").agg(
-        F.count("*").alias("uses"), F.expr(f"min(xxhash64({DOCUMENT_ID})) < max(xxhash64({DOCUMENT_ID})) AS shared")
-    )
-    usable = counts.where(f"length(word) <= {MAX_WORD_LENGTH} AND (shared OR NOT {shared_only})")
-    common = materialize(usable.orderBy(F.desc("uses"), "word").limit(size).drop("shared"))
-    ranked = sorted(common.collect(), key=lambda row: (-row.uses, row.word)) or [("", 1)]
-    vocabulary, uses = map(list, zip(*ranked))
-
-    # Only words of the vocabulary are collected, which bounds the set of even the largest resource.
-    known = lookup(occurrences, common, "word", "left_semi").groupBy(DOCUMENT_ID)
-    resources = resource_ids(tables).where(f"{DOCUMENT_ID} != ''")
-    worded = resources.join(known.agg(F.collect_set("word").alias("known")), DOCUMENT_ID, "left")
-    worded = worded.selectExpr(DOCUMENT_ID, "coalesce(known, array()) AS words", "size(words) AS word_count")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    return WordVectors(materialize(vectorizer.transform(worded).drop("words")), vocabulary, uses)
+
+    uses: DataFrame
+    labels: DataFrame
+
+    def classify(self, words: DataFrame, smoothing: float) -> DataFrame:
+        """For each resource with a known word, the likeliest ``label`` that shares one, and a ``confidence``.
+
+        Naive Bayes takes each word as independent evidence, and so is all but certain of anything. The
+        confidence is its probability, tempered by the length of the text.
+        """
+        vocabulary = self.uses.select("word").distinct().count()
+        weights = self.uses.select("word", "label", F.floor(F.log1p(F.col("uses") / smoothing) / _UNIT).alias("weight"))
+        matched = lookup(words, weights, "word").groupBy(DOCUMENT_ID, "label").agg(F.sum("weight").alias("weight"))
+        lengths = words.groupBy(DOCUMENT_ID).agg(F.count("*").alias("length"))
+        unseen = F.log(smoothing / (F.col("words") + smoothing * vocabulary))
+        score = F.log("examples") + F.col("length") * unseen + F.col("weight") * _UNIT
+        scored = lookup(matched, self.labels, "label").join(lengths, DOCUMENT_ID)
+        tempered = scored.select(DOCUMENT_ID, "label", (score / F.sqrt("length")).alias("score"))
+        behind = tempered.withColumn("behind", F.max("score").over(Window.partitionBy(DOCUMENT_ID)) - F.col("score"))
+        return behind.groupBy(DOCUMENT_ID).agg(
+            F.min(F.struct("behind", "label"))["label"].alias("label"),
+            (round(1 / _UNIT) / F.sum(F.round(F.exp(-F.col("behind")) / _UNIT))).alias("confidence"),
+        )
+
+
+def fit_word_model(words: DataFrame, examples: DataFrame) -> WordModel:
+    """Learn from ``examples`` of uuid_rda and ``label``. A resource with several labels teaches each."""
+    uses = materialize(lookup(words, examples, DOCUMENT_ID).groupBy("word", "label").agg(F.count("*").alias("uses")))
+    sizes = examples.groupBy("label").agg(F.count("*").alias("examples"))
+    totals = uses.groupBy("label").agg(F.sum("uses").alias("words"))
+    return WordModel(uses, materialize(sizes.join(totals, "label", "left")))

@@ -1,63 +1,37 @@
 """Suggesting a subject pathway for every resource, learned from the links that curators have set."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning.features import word_vectors
+from linkloom.learning.features import fit_word_model, resource_words
 from linkloom.model import DOCUMENT_ID, Tables
-from linkloom.operators.joins import lookup
-from linkloom.plans.links import links_of, of_listed_resources
+from linkloom.operators.joins import attach, lookup
+from linkloom.plans.links import links_of, of_listed_resources, resource_ids
 from linkloom.scratch import materialize
 
 # Labelled resources whose id ends in one of these are held out, so that accuracy can be measured.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
-# With a full vocabulary, the model then takes about half a gigabyte.
-MAX_PATHWAYS = 1_000
 
 
 def suggest_pathways(tables: Tables, smoothing: float = 0.3) -> DataFrame:
     """Per resource: its ``split`` (train, test or unlabelled), a suggested pathway and the confidence.
 
-    The model is multinomial naive Bayes: it trains in one pass and scores without a shuffle. A
-    resource with several pathways teaches each. Without training labels there are no suggestions.
+    A resource that shares no word with any training resource gets the commonest pathway, with that
+    pathway's share as confidence. Without training labels there are no suggestions.
     """
-    labels = materialize(_labels(tables))
-    training = labels.where("split = 'train'")
-    pathways = sorted(row[0] for row in training.select("uuid_pathway").distinct().take(MAX_PATHWAYS + 1))
-    if len(pathways) > MAX_PATHWAYS:
-        raise ValueError(f"one model can't tell more than {MAX_PATHWAYS} pathways apart")
-
-    scored = word_vectors(tables).rows
-    suggestion, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if pathways:
-        label = F.array_position(F.lit(pathways), F.col("uuid_pathway")) - 1
-        examples = scored.join(training, DOCUMENT_ID).select("features", label.cast("double").alias("label"))
-        scored = NaiveBayes(smoothing=smoothing).fit(examples).transform(scored)
-        scored = scored.withColumn("log_scores", vector_to_array(F.col("rawPrediction")))
-        suggestion = F.get(F.lit(pathways), F.col("prediction").cast("int"))
-        confidence = _confidence(F.col("log_scores"), F.col("word_count"))
-
-    splits = labels.select(DOCUMENT_ID, "split").distinct()
-    return scored.join(splits, DOCUMENT_ID, "left").select(
+    labels, words = materialize(_labels(tables)), resource_words(tables)
+    model = fit_word_model(words, labels.where("split = 'train'").selectExpr(DOCUMENT_ID, "uuid_pathway AS label"))
+    commonest = model.labels.selectExpr("min_by(label, (-examples, label))", "max(examples) / sum(examples)")
+    fallback, share = commonest.first()
+    found = [labels.select(DOCUMENT_ID, "split").distinct(), model.classify(words, smoothing)]
+    return attach(resource_ids(tables).where(f"{DOCUMENT_ID} != ''"), found, DOCUMENT_ID).select(
         DOCUMENT_ID,
         F.expr("coalesce(split, 'unlabelled') AS split"),
-        suggestion.alias("suggested_pathway"),
-        confidence.alias("confidence"),
+        F.coalesce("label", F.lit(fallback)).alias("suggested_pathway"),
+        F.coalesce("confidence", F.lit(share)).alias("confidence"),
     )
 
 
-def _confidence(log_scores: Column, word_count: Column) -> Column:
-    """The probability of the best pathway, tempered by the length of the text.
-
-    Naive Bayes takes each word as independent evidence, so untempered it is all but certain of anything.
-    """
-    temperature = F.sqrt(F.greatest(word_count, F.lit(1)))
-    best = F.array_max(log_scores)
-    return 1 / F.aggregate(log_scores, F.lit(0.0), lambda total, score: total + F.exp((score - best) / temperature))
-
-
 def _labels(tables: Tables) -> DataFrame:
     links = links_of(tables, "resource_pathway", "uuid_pathway").where(f"{DOCUMENT_ID} != ''")
     known = lookup(links, tables["pathway"], "uuid_pathway", "left_semi").distinct()

@@ -1,25 +1,27 @@
 """Subject clusters in the resources' text, as candidates for new pathways."""
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.learning.features import word_vectors
+from linkloom.functions.objects import list_in_order
+from linkloom.learning.features import WordModel, fit_word_model, resource_words
 from linkloom.model import DOCUMENT_ID, Tables
-from linkloom.operators.joins import stack
-from linkloom.scratch import materialize
-from linkloom.sources.literal import literal_rows
+from linkloom.operators.joins import lookup
+from linkloom.operators.ranking import top_per_key
+from linkloom.plans.links import resource_ids
+from linkloom.scratch import materialize, materialize_with
 
 TOPIC_COUNT = 16
 # On short texts k-means tends to lump subjects together. Starting with more clusters avoids that.
 CLUSTERS_PER_TOPIC = 3
 K_MEANS_ITERATIONS = 8
-
-_TOPIC_SCHEMA = "prediction double, topic int, topic_resources bigint, topic_words array<string>"
+# For k-means alone, whose centres are dense, all words are hashed into at most this many dimensions.
+DIMENSIONS = 1 << 16
 
 
 def resource_topics(tables: Tables, topics: int = TOPIC_COUNT, word_count: int = 8, seed: int = 1) -> DataFrame:
@@ -29,24 +31,28 @@ def resource_topics(tables: Tables, topics: int = TOPIC_COUNT, word_count: int =
     and a naive Bayes model of the topics' words then gives each resource its final one. Topics are
     numbered from 1 by falling size. A resource that shares no word with another has no topic.
     """
-    rows, vocabulary, uses = word_vectors(tables, shared_only=True)
-    worded = rows.where("word_count > 0")
-    assigned = rows.where("word_count = 0").selectExpr(DOCUMENT_ID, "double(NULL) AS prediction")
-    described = []
-    if total := worded.count():
-        rarity = np.log1p(total / np.array(uses))
-        model = NaiveBayes().fit(_clustered(worded, rarity, topics, seed))
-        predicted = materialize(model.transform(worded).select(DOCUMENT_ID, "prediction"))
-        assigned = stack([assigned, predicted])
-        described = _describe(model, dict(predicted.groupBy("prediction").count().collect()), vocabulary, word_count)
-    descriptions = literal_rows(rows.sparkSession, described, _TOPIC_SCHEMA)
-    return assigned.join(descriptions, "prediction", "left").drop("prediction")
+    all_words = resource_words(tables)
+    shared, size = materialize_with(all_words.groupBy("word").count().where("count > 1"), F.count("*"))
+    words = materialize(lookup(all_words, shared, "word", "left_semi"))
+    if size:
+        guesses = materialize(_clustered(words, min(DIMENSIONS, max(1024, 8 * size)), topics, seed))
+    else:
+        guesses = words.selectExpr(DOCUMENT_ID, "0 AS label")
+    model = fit_word_model(words, guesses)
+    assigned = materialize(model.classify(words, smoothing=1.0).drop("confidence"))
+    resources = resource_ids(tables).where(f"{DOCUMENT_ID} != ''").join(assigned, DOCUMENT_ID, "left")
+    return lookup(resources, materialize(_describe(model, assigned, word_count)), "label", "left").drop("label")
 
 
-def _clustered(rows: DataFrame, rarity: np.ndarray, topics: int, seed: int) -> DataFrame:
-    """The ``features`` of the rows, each with a first guess of its topic as ``label``."""
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="features", outputCol="tfidf")
-    weighted = weighting.transform(rows)
+def _clustered(words: DataFrame, dimensions: int, topics: int, seed: int) -> DataFrame:
+    """Each resource with a first guess of its topic as ``label``."""
+    # Hashed before they are collected, which bounds the set of even the largest resource.
+    hashes = words.groupBy(DOCUMENT_ID).agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(1 << 20))).alias("hashes"))
+    hashing = HashingTF(numFeatures=dimensions, binary=True, inputCol="hashes", outputCol="present")
+    vectors = materialize(hashing.transform(hashes).drop("hashes").sortWithinPartitions(DOCUMENT_ID))
+    uses, total = vectors.select(Summarizer.sum(F.col("present")), F.count("*")).first()
+    rarity = Vectors.dense(np.log1p(total / np.maximum(uses.toArray(), 1)))
+    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="tfidf").transform(vectors)
     model = KMeans(
         featuresCol="tfidf",
         k=topics * CLUSTERS_PER_TOPIC,
@@ -57,7 +63,7 @@ def _clustered(rows: DataFrame, rarity: np.ndarray, topics: int, seed: int) -> D
     ).fit(weighted)
     sums = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
     label = F.get(F.lit(_merge_closest(sums, topics)), F.col("prediction"))
-    return model.transform(weighted).select("features", label.cast("double").alias("label"))
+    return model.transform(weighted).select(DOCUMENT_ID, label.alias("label"))
 
 
 def _merge_closest(sums: np.ndarray, count: int) -> list[int]:
@@ -78,13 +84,19 @@ def _merge_closest(sums: np.ndarray, count: int) -> list[int]:
     return group_of.tolist()
 
 
-def _describe(model: NaiveBayesModel, sizes: dict[float, int], vocabulary: list[str], word_count: int) -> list[tuple]:
-    """One row of ``_TOPIC_SCHEMA`` per topic. Its words are those most above their average in all topics."""
-    shares = np.exp(model.theta.toArray())
-    excess = shares - shares.mean(axis=0) if len(shares) > 1 else shares
-    described = []
-    for topic, prediction in enumerate(sorted(sizes, key=lambda found: (-sizes[found], found)), start=1):
-        weights = excess[int(prediction)]
-        leading = [vocabulary[at] for at in np.argsort(-weights, kind="stable")[:word_count] if weights[at] > 0]
-        described.append((prediction, topic, sizes[prediction], leading))
-    return described
+def _describe(model: WordModel, assigned: DataFrame, word_count: int) -> DataFrame:
+    """Per label, its topic's number, size and words: those most above their average share in all topics."""
+    count = model.labels.count()
+    shares = lookup(model.uses, model.labels, "label").selectExpr("word", "label", "uses / words AS share")
+    average = F.sum("share").over(Window.partitionBy("word")) / count if count > 1 else F.lit(0)
+    telling = shares.withColumn("excess", F.round(F.col("share") - average, 12)).where("excess > 0")
+    leading = top_per_key(telling, ["label"], [F.desc("excess"), "word"], word_count)
+    words = leading.groupBy("label").agg(list_in_order("word", "_rank").alias("words"))
+    # One row per topic, so a single task can number them.
+    sizes = assigned.groupBy("label").agg(F.count("*").alias("topic_resources")).join(words, "label", "left")
+    return sizes.selectExpr(
+        "label",
+        "row_number() OVER (ORDER BY topic_resources DESC, label) AS topic",
+        "topic_resources",
+        "coalesce(words, array()) AS topic_words",
+    )

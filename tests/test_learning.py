@@ -84,6 +84,21 @@ def test_suggestions_with_next_to_nothing_to_learn_from(spark, tmp_path, key, wa
     assert tuples_of(suggest_pathways(spark, data_dir)) == [(key, *wanted)]
 
 
+def test_rare_words_and_unspaced_text_decide_among_many_words_and_pathways(spark, tmp_path):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E50)))
+    resources = [(f"{number}x", f"zz{number}") for number in range(1001)] + [(f"f{copy}x", filler) for copy in "abc"]
+    resources += [("cx", unspaced), ("asks in Chinese", unspaced[5:] + "了"), ("asks rarely", "zz777")]
+    links = [(key, f"path {key}") for key, _ in resources if key.endswith("x")]
+    pathways = [link[1:] for link in links]
+    data_dir = write_catalogue(tmp_path, resource=resources, pathway=pathways, resource_pathway=links)
+    suggested = {row.uuid_rda: row.suggested_pathway for row in suggest_pathways(spark, data_dir).collect()}
+    assert (suggested["asks in Chinese"], suggested["asks rarely"]) == ("path cx", "path 777x")
+    topics = {row.uuid_rda: row.topic for row in resource_topics(spark, data_dir).collect()}
+    assert topics["0x"] is None and topics["cx"] is not None
+    assert topics["asks in Chinese"] == topics["cx"] != topics["777x"] == topics["asks rarely"] != topics["0x"]
+
+
 def test_topics_recover_the_curated_pathways(spark, sample_dir):
     rows, labels = resource_topics(spark, sample_dir).collect(), curated_pathways(sample_dir)
     assert sorted(row.uuid_rda for row in rows) == resource_ids(sample_dir)
