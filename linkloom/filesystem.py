@@ -1,10 +1,16 @@
 """The few file operations that Spark's readers don't offer, on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Hadoop's checksum layer for local files can't open a name with a colon. These settings go without it.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_SPARK_OUTPUT = re.compile(r"_SUCCESS|part-\d+-[0-9a-f-]{36}[.-]c\d+.*")
+
 
 class Entry(NamedTuple):
     name: str
@@ -13,10 +19,15 @@ class Entry(NamedTuple):
 
 
 class FileSystem:
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+    """With ``any_name``, for files that others have named and that have no checksum files anyway."""
+
+    def __init__(self, spark: SparkSession, any_name: bool = False):
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        if any_name:
+            self._conf = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")(self._conf)
+            for setting in _NO_CHECKSUMS.items():
+                self._conf.set(*setting)
 
     def locate(self, path: str):
         """Hadoop's file system and path objects for ``path``."""
@@ -37,6 +48,11 @@ class FileSystem:
         statuses = system.listStatus(located)
         return sorted(_entry(statuses[at]) for at in range(len(statuses)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, located = self.locate(path)
+        return system.getContentSummary(located).getLength()
+
     def uri_name(self, path: str) -> str:
         """The last part of ``path`` as a scan's ``_metadata.file_path`` spells it."""
         return self._path_class(path).toUri().getRawPath().rpartition("/")[2]
@@ -49,9 +65,33 @@ class FileSystem:
         finally:
             stream.close()
 
-    def copy(self, source: str, target: str) -> None:
-        utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        utilities.copy(*self.locate(source), *self.locate(target), False, self._conf)
+    def readable_paths(self, entries: Iterable[Entry]) -> tuple[list[str], dict[str, str]]:
+        """Paths and reader options with which Spark reads these very entries, whatever their names.
+
+        Spark passes over a hidden name, so such an entry is mounted under another one. Nothing is copied.
+        """
+        paths, options = [], _NO_CHECKSUMS | {"__globPaths__": "false"}
+        for entry in entries:
+            paths.append(entry.path)
+            if is_hidden(entry.name):
+                alias = f"alias{uuid.uuid4().hex}"
+                options[f"fs.viewfs.mounttable.{alias}.link./{alias}"] = self._path_class(entry.path).toUri().toString()
+                paths[-1] = f"viewfs://{alias}/{alias}"
+        return paths, options
+
+    def remove_output(self, folder: str) -> None:
+        """Remove the files that Spark wrote below ``folder``, and the folders that this leaves empty."""
+        for entry in self.entries(folder):
+            if entry.is_folder and "=" in entry.name:
+                self.remove_output(entry.path)
+            elif _SPARK_OUTPUT.fullmatch(entry.name):
+                self._remove(entry.path)
+        if not self.entries(folder):
+            self._remove(folder)
+
+    def _remove(self, path: str) -> None:
+        system, located = self.locate(path)
+        system.delete(located, False)
 
     def _existing(self, path: str):
         system, located = self.locate(path)

@@ -44,6 +44,11 @@ def first_record(text: str, delimiter: str) -> tuple[str, str] | None:
     return (found[1], found[2]) if found else None
 
 
+def may_go_on(text: str, delimiter: str) -> bool:
+    """Whether all of ``text`` is the sound beginning of one record, or of its line break."""
+    return bool(re.fullmatch(rf"{_whole_record(delimiter)}\r?|{_open_record(delimiter)}", text))
+
+
 def is_blank(text: str) -> Column:
     return F.expr(f"trim({text}) = ''")
 

@@ -14,7 +14,7 @@ from linkloom.functions.names import file_delimiter, table_name
 from linkloom.model import DATE_COLUMN
 from linkloom.operators.joins import lookup, stack
 
-IS_DAMAGED = "outcome IN ('broken', 'short')"
+IS_DAMAGED = "outcome IN ('broken', 'short', 'undecodable')"
 
 
 def name_files(files: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def split_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def classify_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    """``split_records`` for loadable files, with an ``outcome``: stored, blank, broken or short.
+    """``split_records`` for loadable files, with an ``outcome``: stored, blank, or one of three faults.
 
-    A record is short if it has fewer cells than the header. Surplus cells are no fault.
+    A record may be broken, short of the header's cells, or undecodable: not UTF-8. Surplus cells are no fault.
     """
     return _with_outcome(split_records(records, loadable(layouts)), F.array_size("cells"))
 
@@ -117,7 +117,8 @@ def folder_verdicts(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _with_outcome(records: DataFrame, found_cells: Column) -> DataFrame:
     outcome = (
-        F.when(F.expr("found_cells >= width"), "stored")
+        F.when(~F.is_valid_utf8("record_text"), "undecodable")
+        .when(F.expr("found_cells >= width"), "stored")
         .when(F.expr("found_cells < width"), "short")
         .when(is_blank("record_text"), "blank")
         .otherwise("broken")
