@@ -7,7 +7,8 @@ from linkloom.model import DOCUMENT_ID, Tables
 from linkloom.operators.joins import attach, lookup
 from linkloom.operators.paths import reachable
 from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations
-from linkloom.plans.links import contributions, of_listed_resources
+from linkloom.plans.links import works_of_institutions
+from linkloom.scratch import materialize
 
 
 def institution_ancestors(tables: Tables) -> DataFrame:
@@ -27,20 +28,29 @@ def family_output(tables: Tables) -> DataFrame:
     descent = reachable(_steps(tables)).selectExpr("target AS institution", "source AS english_name")
     families = descent.where("institution != english_name").union(names.selectExpr("*", "institution"))
 
-    # Each level is made distinct before it meets the next and larger one.
-    levels = {}
-    reached = families
-    for level, links, key, counted in (
-        ("units", institutions, "english_name", INSTITUTION),
-        ("people", affiliations(tables), INSTITUTION, PERSON),
-        ("resources", of_listed_resources(contributions(tables), tables), PERSON, DOCUMENT_ID),
-    ):
-        reached = lookup(links.select(key, counted), reached, key).select("institution", counted).distinct()
-        levels[level] = reached
-    counts = (rows.groupBy("institution").agg(F.count("*").alias(level)) for level, rows in levels.items())
+    members = lookup(institutions.select("english_name", INSTITUTION), families, "english_name")
+    units = materialize(members.select("institution", INSTITUTION).distinct())
+    counts = [
+        units.groupBy("institution").agg(F.count("*").alias("units")),
+        _count_per_family(affiliations(tables), PERSON, units, "people"),
+        _count_per_family(works_of_institutions(tables), DOCUMENT_ID, units, "resources"),
+    ]
     return attach(names, counts, "institution").fillna(0)
 
 
+def _count_per_family(links: DataFrame, counted: str, units: DataFrame, name: str) -> DataFrame:
+    """Per family, the distinct values of ``counted`` that are linked to any of its units.
+
+    Values with the same set of institutions count for the same families, so only one of them is followed up
+    the hierarchy. A set is known by 128 bits of hash, which spares collecting that of a hub.
+    """
+    pairs = materialize(links.select(counted, INSTITUTION).distinct())
+    digest = F.expr(f"struct(bit_xor(xxhash64({INSTITUTION})), bit_xor(xxhash64(1, {INSTITUTION}))) AS digest")
+    sets = pairs.groupBy(counted).agg(digest).groupBy("digest").agg(F.min(counted), F.count("*")).drop("digest")
+    followed = lookup(lookup(pairs, sets.toDF(counted, "alike"), counted), units, INSTITUTION)
+    return followed.drop(INSTITUTION).distinct().groupBy("institution").agg(F.sum("alike").alias(name))
+
+
 def _steps(tables: Tables) -> DataFrame:
     steps = tables["institutions"].selectExpr("english_name AS source", "parent_institution AS target")
     return steps.where("source != '' AND target != ''")
