@@ -1,3 +1,10 @@
 """Turn delimited node and link files into nested documents, and keep an index of them current."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its job, so executors need the third-party packages but not linkloom itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,17 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.errors import UnusableDelivery
+from linkloom.jobs.catalog import publish_catalog
 from linkloom.jobs.load import dump_json, load_tables, load_with_quarantine
 from linkloom.jobs.progress import log
 from linkloom.jobs.publish import index_changes, publish_store
 from linkloom.jobs.run import run
+from linkloom.model import ROOT
 from linkloom.plans.documents import require_inputs
 from linkloom.queries.listing import all_queries
 from linkloom.session import build_session
-from linkloom.sinks.bulk import write_bulk_files
+from linkloom.sinks.bulk import REQUEST_BYTES, HandOver
 from linkloom.sinks.index import DocumentIndex
+from linkloom.sinks.keyed import BUCKETS
 from linkloom.sinks.saved import SavedTable, TableStore
+from linkloom.sinks.text_index import TextIndex
 from linkloom.sources.folder import open_folder, read_folder
+from linkloom.sources.literal import literal_rows
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,7 +50,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.store,
         options.index,
         dump_dir=options.dump_json,
-        all_root_columns=options.all_root_columns,
+        encoding=options.encoding,
+        database=options.database,
+        buckets=options.buckets,
         slices=options.slices,
         run_id=options.run_id,
     )
@@ -54,14 +61,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tell whether a folder would be accepted and has all that the documents need."""
-    tables = read_folder(spark, options.folder)
+    tables = read_folder(spark, options.folder, options.encoding)
     require_inputs(tables)
     print(f"{options.folder} is sound and complete: {len(tables)} tables")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save a folder's files as tables, without building documents."""
-    delivery, store = open_folder(spark, options.folder), TableStore(spark, options.store)
+    delivery, store = open_folder(spark, options.folder, options.encoding), TableStore(spark, options.store)
     if options.quarantine:
         quarantine = SavedTable(spark, options.quarantine)
         tables = load_with_quarantine(delivery, store, quarantine)
@@ -75,28 +82,55 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reindex(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the documents from saved tables, and write those that the index lacks or has otherwise."""
-    publish_store(TableStore(spark, options.store), options.all_root_columns)
+    publish_store(TableStore(spark, options.store))
     print(f"Wrote {index_changes(DocumentIndex(spark, options.index)).count()} documents")
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the saved tables and view_resource in Spark's catalog, for other sessions and tools."""
+    publish_catalog(TableStore(spark, options.store), options.database)
+
+
+def _get(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the stored document of one id."""
+    answer = _existing(DocumentIndex(spark, options.index)).document(options.id).first()
+    if not answer.found:
+        raise FileNotFoundError(f"the document {options.id!r}")
+    print(answer.body)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold the index's upserts into one version, and list the folders that are no longer needed."""
-    index = DocumentIndex(spark, options.index)
-    index.compact()
-    print(*index.superseded(), sep="\n")
+    """Fold the index's upserts, so that a read meets no replaced document."""
+    _existing(DocumentIndex(spark, options.index)).compact()
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a store, a dump or an index that earlier runs left and that you may remove."""
+    for folder in TableStore(spark, options.path).superseded() + DocumentIndex(spark, options.path).superseded():
+        print(folder)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the index as bulk request files for a search engine."""
-    index = DocumentIndex(spark, options.index)
-    if not index.exists():
-        raise FileNotFoundError(options.index)
-    write_bulk_files(index.read(), options.target)
+    hand_over = HandOver(spark, options.target)
+    hand_over.replace(_existing(DocumentIndex(spark, options.index)).read(), options.request_bytes)
+    print(f"Wrote {hand_over.requests.location()}; {hand_over.unsendable.read().count()} documents can't be sent")
+
+
+def _index_text(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make the titles, descriptions and keywords of saved tables searchable."""
+    TextIndex(spark, options.words).replace(TableStore(spark, options.store).read([ROOT, "subject_resource"]))
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find the ten most relevant resources for each text."""
+    searches = literal_rows(spark, [[text] for text in options.text], "search_text string")
+    _deliver(_existing(TextIndex(spark, options.words)).search(searches), options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement on the saved tables and view_resource."""
-    publish_store(TableStore(spark, options.store), options.all_root_columns)
+    publish_store(TableStore(spark, options.store))
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -105,6 +139,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
 
 
+def _existing[Index: (DocumentIndex, TextIndex)](index: Index) -> Index:
+    if not index.exists():
+        raise FileNotFoundError(index.path)
+    return index
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -112,26 +152,40 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
+_LOAD_OPTIONS = ("--encoding", "--dump-json")
 _COMMANDS = {
-    "run": (_run, "folder", "store", "index", "--dump-json", "--all-root-columns", "--slices", "--run-id"),
-    "check": (_check, "folder"),
-    "load": (_load, "folder", "store", "--dump-json", "--quarantine"),
-    "reindex": (_reindex, "store", "index", "--all-root-columns"),
+    "run": (_run, "folder", "store", "index", *_LOAD_OPTIONS, "--database", "--buckets", "--slices", "--run-id"),
+    "check": (_check, "folder", "--encoding"),
+    "load": (_load, "folder", "store", *_LOAD_OPTIONS, "--quarantine"),
+    "reindex": (_reindex, "store", "index"),
+    "publish": (_publish, "store", "database"),
+    "get": (_get, "index", "id"),
     "compact": (_compact, "index"),
-    "export": (_export, "index", "target"),
-    "sql": (_sql, "store", "statement", "--all-root-columns", "--output"),
+    "superseded": (_superseded, "path"),
+    "export": (_export, "index", "target", "--request-bytes"),
+    "index-text": (_index_text, "store", "words"),
+    "search": (_search, "words", "text", "--output"),
+    "sql": (_sql, "store", "statement", "--output"),
     "query": (_query, "name", "data_dir", "--output"),
 }
 _ARGUMENTS = {
     "folder": {"help": "a folder of .csv, .tsv and .psv files"},
     "store": {"help": "the folder of saved tables"},
     "index": {"help": "the folder of the document index"},
-    "target": {"help": "a folder that doesn't exist yet"},
+    "target": {"help": "the folder for the requests and the report of unsendable documents"},
+    "database": {"help": "a database of Spark's catalog, which is created if it is missing"},
+    "id": {"help": "a uuid_rda"},
+    "path": {"help": "the folder of a store, a dump or an index"},
+    "words": {"help": "the folder of the text index"},
+    "text": {"nargs": "+", "help": "what to search for"},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of the catalogue's Parquet data sets"},
     "--dump-json": {"metavar": "DIR", "help": "also dump each cleaned table as JSON lines"},
-    "--all-root-columns": {"action": "store_true", "help": "give documents every column of the resource table"},
+    "--encoding": {"default": "utf-8", "help": "of the files, if they have one byte per character: cp1252, say"},
+    "--database": {"help": "also publish the tables and the view in this database of Spark's catalog"},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "hash buckets of a new index; take one per expected GB"},
+    "--request-bytes": {"type": int, "default": REQUEST_BYTES, "help": "the most that a request may hold"},
     "--slices": {"type": int, "default": 1, "help": "index the documents in this many parts"},
     "--run-id": {"default": "", "help": "name this export, so that a restart skips finished work"},
     "--quarantine": {"metavar": "DIR", "help": "set damaged records aside instead of refusing the folder"},

@@ -1,11 +1,18 @@
 """Writing and reading the JSON text of documents."""
 
-from collections.abc import Iterable
+import json
+import json.scanner
+import sys
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from linkloom.functions.objects import names_where
 
 
 def json_text(value: Column | str) -> Column:
@@ -18,19 +25,97 @@ def json_object(columns: Iterable[str]) -> Column:
     return json_text(F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})"))
 
 
-def json_members(text: Column | str, keys: Iterable[str], value_type: str = "variant") -> Column:
-    """A struct with the named members of a JSON object, or null if ``text`` is anything else.
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string. Null for numbers, lists and everything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def string_or_none(value: Any) -> str | None:
+    """``json_string`` for what ``parse_object`` gives. Half a surrogate pair becomes '?', as it does in Spark."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
 
-    ``from_json`` doesn't look beyond the first value. So the text is put before a marker, which is
-    reached only if the text is one whole value.
+def parse_bodies(rows: DataFrame, body: str = "body") -> DataFrame:
+    """Add the ``members`` of each body that is exactly one JSON object, as a map of variants.
+
+    Spark's parser also refuses repeated keys, great depth, and very long texts or strings. So a refused body
+    that starts like an object is given as ``undecided``, for ``parse_object`` to settle.
     """
-    members = ", ".join(f"`{key}`: {value_type}" for key in keys)
-    marked = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(marked, f"value struct<{members}>, whole boolean", _STRICT_JSON)
-    # Bound to a lambda variable, the text is parsed once although two fields are read.
-    return F.transform(F.array(parsed), lambda found: F.when(found["whole"], found["value"]))[0]
+    # The parser stops after the first value. In a list, the marker comes second only if the body is one value.
+    marker = uuid.uuid4().hex
+    pair = f"""try_cast(try_parse_json('[' || {body} || ',"{marker}"]') AS array<variant>)"""
+    is_whole = f"size(_pair) = 2 AND try_cast(get(_pair, 1) AS string) = '{marker}'"
+    # Coming from a generator, the pair is parsed once however often it is used.
+    return rows.selectExpr("*", f"explode(array({pair})) AS _pair").selectExpr(
+        "* EXCEPT (_pair)",
+        f"if({is_whole}, try_cast(get(_pair, 0) AS map<string, variant>), NULL) AS members",
+        rf"if(_pair IS NULL AND {body} RLIKE r'\A\s*\{{', {body}, NULL) AS undecided",
+    )
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string. Null for numbers, lists and everything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def parse_object(text: str) -> dict | None:
+    """The one JSON object that ``text`` is, of any size and depth, or None. Of repeated keys, the last counts."""
+    # int refuses NaN and Infinity, which are no JSON, and float takes any number of digits.
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+    limit = sys.getrecursionlimit()
+    try:
+        try:
+            value = decoder.decode(text)
+        except RecursionError:
+            # The scanner that is written in Python keeps its frames on the heap, so only this setting limits it.
+            decoder.scan_once = json.scanner.py_make_scanner(decoder)
+            sys.setrecursionlimit(1 << 30)
+            value = decoder.decode(text)
+    except ValueError:
+        return None
+    finally:
+        sys.setrecursionlimit(limit)
+    return value if isinstance(value, dict) else None
+
+
+def read_objects(
+    rows: DataFrame, kept: Iterable[str], from_members: Column, from_object: Callable[[dict], Any]
+) -> DataFrame:
+    """The ``kept`` columns, and a ``value`` taken from each ``body``, which is null unless that is a JSON object.
+
+    ``from_members`` works it out from the column ``members``. ``from_object`` does the same in Python, for the
+    rare bodies that Spark's parser can't take; no other body leaves the JVM.
+    """
+    both = F.struct(F.when(F.isnotnull("members"), from_members).alias("value"), "undecided")
+    parsed = parse_bodies(rows).select(*kept, F.inline(F.array(both)))
+    value_type = parsed.schema.toNullable()["value"].dataType
+    arrow_type = to_arrow_type(value_type)
+
+    def settle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = (text and parse_object(text) for text in texts.to_pylist())
+            yield pa.array([None if members is None else from_object(members) for members in found], arrow_type)
+
+    # The mark keeps the optimizer from running it again for a filter.
+    settled = F.arrow_udf(settle, value_type).asNondeterministic()("undecided")
+    return parsed.withColumn("value", F.coalesce("value", settled)).drop("undecided")
+
+
+def changed_members(rows: DataFrame, old: str, new: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``changed``: those of the ``keys`` whose values differ between two bodies, or null if ``old`` is null.
+
+    A missing member counts as null, and a body that is no JSON object has none.
+    """
+
+    def compare(old_text: str, new_text: str) -> list[str]:
+        before, after = parse_object(old_text) or {}, parse_object(new_text) or {}
+        return [key for key in keys if before.get(key) != after.get(key)]
+
+    def settle(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
+        pairs = zip(old_texts.to_pylist(), new_texts.to_pylist())
+        return pa.array([None if pair[0] is None else compare(*pair) for pair in pairs], pa.list_(pa.string()))
+
+    def text(members: str, key: str) -> Column:
+        return F.coalesce(F.to_json(F.col(members)[key]), F.lit("null"))
+
+    olds = parse_bodies(rows, old).withColumnsRenamed({"members": "_old_members", "undecided": "_old_undecided"})
+    parsed = parse_bodies(olds, f"if({old} IS NULL, NULL, {new})")
+    is_undecided = F.isnotnull(F.coalesce("_old_undecided", "undecided"))
+    settled = F.arrow_udf(settle, "array<string>")(*(F.when(is_undecided, F.col(body)) for body in (old, new)))
+    differing = names_where({key: text("_old_members", key) != text("members", key) for key in keys})
+    return parsed.select(*rows.columns, F.when(F.isnotnull(old), F.coalesce(settled, differing)).alias("changed"))

@@ -10,6 +10,8 @@ from linkloom.model import DATE_COLUMN
 SERIAL_DAY_ZERO = "1899-12-31"
 PHANTOM_LEAP_DAY = 60
 
+DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 def is_serial(text: Column) -> Column:
     return matches_whole(text, "[0-9]{5}")
@@ -21,7 +23,7 @@ def is_year(text: Column) -> Column:
 
 def has_date_shape(text: Column) -> Column:
     """Whether ``text`` looks like yyyy-mm-dd, real date or not."""
-    return matches_whole(text, "[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return matches_whole(text, DATE_SHAPE)
 
 
 def is_real_date(text: Column) -> Column:

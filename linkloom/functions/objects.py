@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 def struct_of(**fields: str) -> Column:
     """An object whose fields, in the order given, take the values of the named columns."""
+    return F.expr(struct_sql(fields))
+
+
+def struct_sql(fields: Mapping[str, str]) -> str:
     pairs = ", ".join(f"'{field}', {column}" for field, column in fields.items())
-    return F.expr(f"named_struct({pairs})")
+    return f"named_struct({pairs})"
 
 
 def sorted_list(element: str, distinct: bool = False) -> Column:
@@ -17,8 +21,12 @@ def sorted_list(element: str, distinct: bool = False) -> Column:
 
     Null elements are skipped. An object of nulls is an element, and null fields sort first.
     """
+    return F.expr(sorted_list_sql(element, distinct))
+
+
+def sorted_list_sql(element: str, distinct: bool = False) -> str:
     collected = f"{'collect_set' if distinct else 'collect_list'}({element})"
-    return F.expr(f"if(size({collected}) > 0, sort_array({collected}), NULL)")
+    return f"if(size({collected}) > 0, sort_array({collected}), NULL)"
 
 
 def list_in_order(element: str, order: str) -> Column:

@@ -56,6 +56,9 @@ LINK_TABLES = {
     "institution_institutionrole": ("uuid_institution", "institutionroleid"),
 }
 
+# The node tables for which there is a feed of edits.
+EDITABLE_NODES = ("individual", "institutions")
+
 SOURCE_TABLES = NODE_TABLES | LINK_TABLES
 RESOURCE_LINK_TABLES = tuple(name for name, columns in LINK_TABLES.items() if "uuid_resource" in columns)
 

@@ -1,22 +1,24 @@
 """The documents: every resource row with its nine lists, and their JSON bodies."""
 
 from collections import ChainMap
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import ViewInputError
 from linkloom.functions.bodies import json_object
-from linkloom.model import DOCUMENT_ID, LINK_TABLES, RESOURCE_LINK_TABLES, ROOT, ROOT_COLUMNS, SOURCE_TABLES, Tables
+from linkloom.model import DOCUMENT_ID, RESOURCE_LINK_TABLES, ROOT, ROOT_COLUMNS, SOURCE_TABLES, Tables
 from linkloom.operators.joins import attach, hot_keys, lookup
 from linkloom.parallel import run_each
-from linkloom.plans.affiliations import PERSON
+from linkloom.plans.affiliations import INSTITUTION, PERSON
 from linkloom.plans.relations import CONTRIBUTOR_LISTS, LIST_SOURCES, LISTS, nested_lists
 from linkloom.scratch import materialize
+from linkloom.sources.catalogue import rows_with
 
-# The link tables that start at a person. That end is their first column.
-_PERSON_LINK_TABLES = ("individual_institution", "individual_member", "individual_groupall", "individual_group")
+# The tables that describe a person, and those that describe an institution. That key is their first column.
+_PERSON_TABLES = [table for table, (key, *_) in SOURCE_TABLES.items() if key in (PERSON, "uuid_rda_member")]
+_INSTITUTION_TABLES = [table for table, (key, *_) in SOURCE_TABLES.items() if key == INSTITUTION]
 
 
 def needed_columns(lists: Iterable[str] = LISTS) -> dict[str, tuple[str, ...]]:
@@ -40,46 +42,92 @@ def require_inputs(tables: Tables, lists: Collection[str] = LISTS) -> None:
         raise ViewInputError("the documents can't be built", problems)
 
 
-def documents(tables: Tables, lists: Collection[str] = LISTS, all_root_columns: bool = False) -> DataFrame:
-    """One document per resource row, repeats included. A list without elements is null.
+class Lists:
+    """The nested lists of all ids, ready to be attached to root rows. A list without elements is null.
 
-    Documents start with the standard root columns, null where the table lacks one, or with
-    ``all_root_columns`` with just those that it has. Lists are grouped before they are joined, so they
-    don't multiply each other.
+    Lists are grouped before they are joined, so they don't multiply each other.
     """
-    root = tables[ROOT]
-    if not all_root_columns:
-        root = root.selectExpr(*(c if c in root.columns else f"string(NULL) AS {c}" for c in ROOT_COLUMNS))
-    # Every join holds a sorter's memory until its task ends, so the light lists share one. The heavy
-    # ones stay apart, and Spark skips them for a reader who doesn't select them.
-    light = [name for name in lists if name not in CONTRIBUTOR_LISTS]
-    together = filter(None, [light, *([name] for name in lists if name not in light)])
-    nested = run_each(root.sparkSession, lambda names: nested_lists(tables, *names), together)
-    fields = (f"`{name}`" for name in root.columns if name != DOCUMENT_ID)
-    return attach(root, nested, DOCUMENT_ID, hot_keys(root, DOCUMENT_ID)).selectExpr(DOCUMENT_ID, *fields, *lists)
-
-
-def documents_for(roots: DataFrame, tables: Tables, lists: Collection[str] = LISTS) -> DataFrame:
+
+    def __init__(self, tables: Tables, names: Collection[str] = LISTS):
+        # Every join holds a sorter's memory until its task ends, so the light lists share one. The heavy
+        # ones stay apart, and Spark skips them for a reader who doesn't select them.
+        light = [name for name in names if name not in CONTRIBUTOR_LISTS]
+        together = filter(None, [light, *([name] for name in names if name not in light)])
+        self._names = names
+        self._frames = run_each(tables[ROOT].sparkSession, lambda group: nested_lists(tables, *group), together)
+
+    def attach(self, roots: DataFrame, distinct_ids: bool = False) -> DataFrame:
+        """The rows, then the lists. Unless the ids are known to be distinct, hot ones are found and salted."""
+        salts = None if distinct_ids else hot_keys(roots, DOCUMENT_ID)
+        return attach(roots, self._frames, DOCUMENT_ID, salts).selectExpr(*_quoted(roots.columns), *self._names)
+
+
+def root_expressions(present: Sequence[str], columns: Sequence[str] | None = None) -> list[str]:
+    """SQL for the root ``columns`` of a document, null where the table lacks one.
+
+    By default these are the id, all other columns that are ``present``, and then any missing standard ones.
+    """
+    names = dict.fromkeys([DOCUMENT_ID, *(columns or [*present, *ROOT_COLUMNS])])
+    return [f"`{name}`" if name in present else f"string(NULL) AS `{name}`" for name in names]
+
+
+def root_rows(tables: Tables, columns: Sequence[str] | None = None) -> DataFrame:
+    """The resource rows as documents show them. See ``root_expressions``."""
+    return tables[ROOT].selectExpr(*root_expressions(tables[ROOT].columns, columns))
+
+
+def winning_rows(roots: DataFrame) -> DataFrame:
+    """Per id, the row that makes the greatest body. The lists that follow it are the same for all of them."""
+    row = F.expr(f"struct({', '.join(_quoted(roots.columns))})")
+    winners = roots.groupBy(DOCUMENT_ID).agg(F.max_by(row, json_object(roots.columns)).alias("_row"))
+    return winners.selectExpr(*(name if name == DOCUMENT_ID else f"_row.`{name}`" for name in roots.columns))
+
+
+def documents(tables: Tables, lists: Collection[str] = LISTS, root_columns: Sequence[str] | None = None) -> DataFrame:
+    """One document per resource row, repeats included."""
+    return Lists(tables, lists).attach(root_rows(tables, root_columns))
+
+
+def documents_for(
+    roots: DataFrame, tables: Tables, lists: Collection[str] = LISTS, distinct_ids: bool = False
+) -> DataFrame:
     """Attach the lists to some root rows, which keep all their columns.
 
-    Links of other resources and other people are dropped as they are read, so the work that follows
+    Rows of other resources, people and institutions are dropped as they are read, so the work that follows
     grows with ``roots`` and not with the catalogue.
     """
     chosen = ChainMap({ROOT: materialize(roots)}, tables)
     needed = needed_columns(lists)
 
-    def narrow(link_tables: Iterable[str], keys: DataFrame) -> None:
-        for table in link_tables:
+    def narrow(narrowed: Iterable[str], keys: DataFrame) -> None:
+        for table in narrowed:
             if table in needed:
-                start = LINK_TABLES[table][0]
+                start = SOURCE_TABLES[table][0]
                 chosen[table] = lookup(tables[table], keys.toDF(start), start, "left_semi")
 
     narrow(RESOURCE_LINK_TABLES, chosen[ROOT].select(DOCUMENT_ID).distinct())
     if "individual_resource" in needed:
-        narrow(_PERSON_LINK_TABLES, materialize(chosen["individual_resource"].select(PERSON).distinct()))
-    return documents(chosen, lists, all_root_columns=True).select(*roots.columns, *lists)
+        # Saved, since these links are used several times and tell which nodes are needed.
+        for links, key, node_tables in (
+            ("individual_resource", PERSON, _PERSON_TABLES),
+            ("individual_institution", INSTITUTION, _INSTITUTION_TABLES),
+        ):
+            chosen[links] = materialize(chosen[links])
+            narrow(node_tables, chosen[links].select(key).distinct())
+    return Lists(chosen, lists).attach(chosen[ROOT], distinct_ids)
+
+
+def documents_by_id(tables: Tables, ids: Collection[str]) -> DataFrame:
+    """The documents of a few ids. The ids reach the scans, which skip what can't hold them."""
+    links = {table: rows_with(tables, table, uuid_resource=ids) for table in RESOURCE_LINK_TABLES}
+    chosen = ChainMap({ROOT: rows_with(tables, ROOT, uuid_rda=ids)}, links, tables)
+    return documents_for(root_rows(chosen), chosen)
+
+
+def bodies(winners: DataFrame) -> DataFrame:
+    """What the index stores for documents with distinct ids: uuid_rda and ``body``."""
+    return winners.select(DOCUMENT_ID, json_object(winners.columns).alias("body"))
 
 
-def bodies(view: DataFrame) -> DataFrame:
-    """What the index stores for these documents: per uuid_rda, the greatest ``body``."""
-    return view.groupBy(DOCUMENT_ID).agg(F.max(json_object(view.columns)).alias("body"))
+def _quoted(names: Iterable[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

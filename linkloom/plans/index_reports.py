@@ -1,44 +1,58 @@
 """Reports on a document index (uuid_rda, body). Stored bodies may be outdated, or no JSON objects at all."""
 
-import json
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.bodies import json_members, json_string
+from linkloom.functions.bodies import json_string, parse_bodies, parse_object, read_objects, string_or_none
+from linkloom.functions.dates import DATE_SHAPE, has_date_shape
 from linkloom.functions.objects import names_where
 from linkloom.model import DOCUMENT_ID, ROOT_COLUMNS, ROOT_FIELDS
 from linkloom.operators.ranking import greatest_per_key
+from linkloom.scratch import materialize_with
 
-# The lists that keep the key of what they link to, each with the JSON path of that key in an element.
+# The lists that keep the key of what they link to, each with the field of that key. A keyword is its own key.
 _LINK_TARGETS = {
-    "workflows": "$.uuid_workflow",
-    "rights": "$.lod_pid",
-    "relations": "$.uuid_relation",
-    "keywords": "$",
-    "iscontributor": "$.uuid_individual",
-    "institutions": "$.uuid_institution",
-    "pathways": "$.uuid_pathway",
+    "workflows": "uuid_workflow",
+    "rights": "lod_pid",
+    "relations": "uuid_relation",
+    "keywords": None,
+    "iscontributor": "uuid_individual",
+    "institutions": "uuid_institution",
+    "pathways": "uuid_pathway",
 }
 
+# How far Spark follows a body's nesting. The library's own documents have four levels.
+_LEVELS = 5
+_AS_OBJECT, _AS_LIST = "try_cast(value AS map<string, variant>)", "try_cast(value AS array<variant>)"
+_ONE_LEVEL_DOWN = f"""inline(coalesce(
+    transform(map_entries({_AS_OBJECT}), pair -> (field_path || '.' || pair.key AS field_path, pair.value AS value)),
+    transform({_AS_LIST}, element -> struct(field_path, element AS value)),
+    array(struct(field_path, value))
+))"""
+_KINDS_SCHEMA = f"{DOCUMENT_ID} string, field_path string, kind string, count bigint"
+
 
 def index_drift(resources: DataFrame, index: DataFrame) -> DataFrame:
     """Every id as missing, leftover, outdated or current, and the root fields in which it is outdated."""
     rows = greatest_per_key(resources.select(*ROOT_COLUMNS), [DOCUMENT_ID], *ROOT_FIELDS)
     live = rows.select(DOCUMENT_ID, F.struct(*ROOT_FIELDS).alias("live"))
-    members = index.select(DOCUMENT_ID, json_members("body", ROOT_FIELDS).alias("members"))
-    texts = (json_string(F.col(f"members.{name}")).alias(name) for name in ROOT_FIELDS)
-    stored = members.select(DOCUMENT_ID, F.struct(*texts).alias("stored"))
-    differing = names_where({name: F.expr(f"NOT live.{name} <=> stored.{name}") for name in ROOT_FIELDS})
+    stored = read_objects(
+        index,
+        [DOCUMENT_ID],
+        F.struct(*(json_string(F.col("members")[name]).alias(name) for name in ROOT_FIELDS)),
+        lambda members: {name: string_or_none(members.get(name)) for name in ROOT_FIELDS},
+    ).withColumn("indexed", F.lit(True))
+    differing = names_where({name: F.expr(f"NOT live.{name} <=> value.{name}") for name in ROOT_FIELDS})
     compared = live.join(stored, DOCUMENT_ID, "full").withColumn("differing", differing)
     return compared.selectExpr(
         DOCUMENT_ID,
         """CASE
-            WHEN stored IS NULL THEN 'missing'
+            WHEN indexed IS NULL THEN 'missing'
             WHEN live IS NULL THEN 'leftover'
             WHEN size(differing) > 0 THEN 'outdated'
             ELSE 'current'
@@ -50,14 +64,16 @@ def index_drift(resources: DataFrame, index: DataFrame) -> DataFrame:
 def index_edges(index: DataFrame) -> DataFrame:
     """One row per element of the stored lists: the list, the position and the key that it points at."""
 
-    def targets(name: str, path: str) -> Column:
-        elements = F.col(f"members.{name}").try_cast("array<variant>")
+    def targets(name: str, field: str | None) -> Column:
+        path = f"$.{field}" if field else "$"
+        elements = F.col("members")[name].try_cast("array<variant>")
         keys = F.transform(elements, lambda element: json_string(F.try_variant_get(element, path, "variant")))
         return F.struct(F.lit(name).alias("relation"), keys.alias("targets"))
 
+    lists = F.array(*(targets(*target) for target in _LINK_TARGETS.items()))
     return (
-        index.select(DOCUMENT_ID, json_members("body", _LINK_TARGETS).alias("members"))
-        .select(DOCUMENT_ID, F.inline(F.array(*(targets(*target) for target in _LINK_TARGETS.items()))))
+        read_objects(index, [DOCUMENT_ID], lists, _link_targets)
+        .selectExpr(DOCUMENT_ID, "inline(value)")
         .selectExpr(DOCUMENT_ID, "relation", "posexplode(targets) AS (at, target)")
         .selectExpr(DOCUMENT_ID, "relation", "at + 1 AS position", "target")
     )
@@ -65,56 +81,69 @@ def index_edges(index: DataFrame) -> DataFrame:
 
 def field_kinds(index: DataFrame) -> DataFrame:
     """Every field path with the kinds of value that it holds, and whether these conflict."""
-    schema = "field_path string, kind string, occurrences bigint, documents bigint"
-    kinds = (
-        index.select("body")
-        .mapInArrow(_kind_counter(), schema)
-        .groupBy("field_path", "kind")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+    values = parse_bodies(index).selectExpr(DOCUMENT_ID, "undecided", "explode_outer(members) AS (field_path, value)")
+    for _ in range(_LEVELS - 1):
+        values = values.selectExpr(DOCUMENT_ID, "undecided", _ONE_LEVEL_DOWN)
+    is_nested = F.expr(f"{_AS_OBJECT} IS NOT NULL OR {_AS_LIST} IS NOT NULL")
+    # What lies deeper becomes an object of its own, with the path so far as its one key.
+    rest = F.coalesce("undecided", F.when(is_nested, F.expr("to_json(map(field_path, value))")))
+    kinds = values.select(DOCUMENT_ID, "field_path", F.when(~is_nested, _kind()).alias("kind"), rest.alias("rest"))
+    counted, has_rest = materialize_with(kinds.groupBy(*kinds.columns).count(), F.count("rest"))
+
+    found = counted.where("field_path IS NOT NULL AND rest IS NULL").drop("rest")
+    if has_rest:
+        found = found.union(counted.where("rest IS NOT NULL").mapInArrow(_count_kinds, _KINDS_SCHEMA))
+    totals = found.groupBy("field_path", "kind").agg(
+        F.sum("count").alias("occurrences"), F.count_distinct(DOCUMENT_ID).alias("documents")
     )
     typed_kinds = F.count_if(~F.col("kind").isin("null", "empty")).over(Window.partitionBy("field_path"))
-    return kinds.withColumn("conflict", typed_kinds > 1)
-
-
-def _kind_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts the values in its bodies. SQL can't follow nesting of unknown depth in one pass.
-
-    The functions are local, so they travel with the task and executors don't need this package.
-    """
-    date_shape = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
-    other_kinds = {type(None): "null", bool: "boolean", float: "number"}
-
-    def leaves(body: str) -> Iterator[tuple[str, str]]:
-        try:
-            # int refuses NaN and Infinity, which are no JSON.
-            document = json.loads(body, parse_int=float, parse_constant=int)
-        except ValueError:
-            return
-        pending = list(document.items()) if isinstance(document, dict) else []
-        while pending:
-            path, value = pending.pop()
-            if isinstance(value, str):
-                yield path, "empty" if not value else "date" if date_shape.fullmatch(value) else "text"
-            elif isinstance(value, dict):
-                pending += [(f"{path}.{key}", inner) for key, inner in value.items()]
-            elif isinstance(value, list):
-                pending += [(path, inner) for inner in value]
-            else:
-                yield path, other_kinds[type(value)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, documents = Counter(), Counter()
-            for body in batch.column("body").to_pylist():
-                found = list(leaves(body))
-                occurrences.update(found)
-                documents.update(set(found))
-            # A key may hold half a surrogate pair, which UTF-8 can't carry.
-            rows = [
-                (path.encode(errors="replace").decode(), kind, total, documents[path, kind])
-                for (path, kind), total in occurrences.items()
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["field_path", "kind", "occurrences", "documents"])
-
-    return count
+    return totals.withColumn("conflict", typed_kinds > 1)
+
+
+def _kind() -> Column:
+    value_type, text = F.schema_of_variant("value"), F.col("value").cast("string")
+    return (
+        F.when(value_type == "STRING", F.when(text == "", "empty").when(has_date_shape(text), "date").otherwise("text"))
+        .when(value_type == "BOOLEAN", "boolean")
+        .when(value_type != "VOID", "number")
+        .otherwise("null")
+    )
+
+
+# The same for the rare bodies that Spark's parser can't take.
+
+
+def _link_targets(members: dict) -> list[tuple[str, list[str | None]]]:
+    def target(element, field: str | None) -> str | None:
+        return string_or_none(element if field is None else isinstance(element, dict) and element.get(field))
+
+    return [
+        (name, [target(element, field) for element in members[name]])
+        for name, field in _LINK_TARGETS.items()
+        if isinstance(members.get(name), list)
+    ]
+
+
+def _leaf_kinds(members: dict) -> Iterator[tuple[str, str]]:
+    pending = list(members.items())
+    while pending:
+        path, value = pending.pop()
+        if isinstance(value, dict):
+            pending += [(f"{path}.{key}", inner) for key, inner in value.items()]
+        elif isinstance(value, list):
+            pending += [(path, inner) for inner in value]
+        elif isinstance(value, str):
+            yield path, "empty" if not value else "date" if re.fullmatch(DATE_SHAPE, value) else "text"
+        else:
+            yield path, {type(None): "null", bool: "boolean", float: "number"}[type(value)]
+
+
+def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            (row[DOCUMENT_ID], string_or_none(path), kind, count * row["count"])
+            for row in batch.to_pylist()
+            for (path, kind), count in Counter(_leaf_kinds(parse_object(row["rest"]) or {})).items()
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), [DOCUMENT_ID, "field_path", "kind", "count"])

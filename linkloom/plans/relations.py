@@ -14,12 +14,12 @@ from linkloom.functions.objects import struct_of
 from linkloom.model import DOCUMENT_ID, Tables
 from linkloom.operators.joins import lookup
 from linkloom.operators.nest import nest, nest_in_parts
-from linkloom.plans.affiliations import PERSON, institution_profiles, institutions_of_people, person_profiles
+from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations, institution_profiles, person_profiles
 from linkloom.plans.links import contributions, links_of
 from linkloom.sources.catalogue import gather
 
 
-class _OneHop(NamedTuple):
+class OneHop(NamedTuple):
     """A list with one object per pair of a link row and a node row that have the same key."""
 
     link_table: str
@@ -31,15 +31,15 @@ class _OneHop(NamedTuple):
 
 # The names and order of the objects' fields, each with the link or node column that it comes from.
 _GROUP_FIELDS = {"title": "node_title", "description": "node_description", "domain": "node_domains", "url": "node_url"}
-_ONE_HOP = {
-    "workflows": _OneHop(
+ONE_HOP = {
+    "workflows": OneHop(
         "resource_workflow",
         "uuid_adoptionstate",
         "workflow",
         "uuid_workflow",
         {"uuid_workflow": "node_uuid_workflow", "status": "node_workflowstate", "description": "node_description"},
     ),
-    "rights": _OneHop(
+    "rights": OneHop(
         "resource_rights",
         "lod_pid",
         "rights",
@@ -52,7 +52,7 @@ _ONE_HOP = {
             "lasttouch": "link_lasttouch",
         },
     ),
-    "relations": _OneHop(
+    "relations": OneHop(
         "resource_relation",
         "uuid_relationtype",
         "relation",
@@ -67,7 +67,7 @@ _ONE_HOP = {
             "description": "node_description",
         },
     ),
-    "pathways": _OneHop(
+    "pathways": OneHop(
         "resource_pathway",
         "uuid_pathway",
         "pathway",
@@ -79,10 +79,10 @@ _ONE_HOP = {
             "source": "node_source",
         },
     ),
-    "workinggroups": _OneHop("group_resource", "uuid_group", "workinggroup", "uuid_workinggroup", _GROUP_FIELDS),
-    "interestgroups": _OneHop("group_resource", "uuid_group", "interestgroup", "uuid_interestgroup", _GROUP_FIELDS),
+    "workinggroups": OneHop("group_resource", "uuid_group", "workinggroup", "uuid_workinggroup", _GROUP_FIELDS),
+    "interestgroups": OneHop("group_resource", "uuid_group", "interestgroup", "uuid_interestgroup", _GROUP_FIELDS),
 }
-_CONTRIBUTOR_FIELDS = {
+CONTRIBUTOR_FIELDS = {
     "uuid_individual": "uuid_individual",
     "fullname": "fullname",
     "country": "country",
@@ -90,7 +90,7 @@ _CONTRIBUTOR_FIELDS = {
     "isMemberOf": "is_member_of",
     "isCoChair": "is_co_chair",
 }
-_INSTITUTION_FIELDS = {
+INSTITUTION_FIELDS = {
     "isType": "organisationtype",
     "basedIn": "country",
     "provides": "institutionrole",
@@ -116,9 +116,13 @@ DISTINCT_LISTS = ("keywords", "institutions")
 # These are reached through a resource's contributors, and make up most of a document.
 CONTRIBUTOR_LISTS = ("iscontributor", "institutions")
 
+# A job that has saved these objects passes them among its tables. No delivered table has a space in its name.
+CONTRIBUTOR_OBJECTS = "contributor objects"
+INSTITUTION_OBJECTS = "institution objects"
+
 _AFFILIATION_TABLES = ("individual_resource", "individual_institution", "institutions")
 LIST_SOURCES = {
-    **{name: (hop.link_table, hop.node_table) for name, hop in _ONE_HOP.items()},
+    **{name: (hop.link_table, hop.node_table) for name, hop in ONE_HOP.items()},
     "keywords": ("subject_resource",),
     "iscontributor": (
         *_AFFILIATION_TABLES,
@@ -154,7 +158,7 @@ def element_rows(tables: Tables, names: Collection[str]) -> list[DataFrame]:
     if unknown := [name for name in names if name not in LISTS]:
         raise ValueError(f"documents have no list named {', '.join(unknown)}")
     frames = []
-    if one_hop := [name for name in names if name in _ONE_HOP]:
+    if one_hop := [name for name in names if name in ONE_HOP]:
         frames.append(one_hop_elements(tables, one_hop))
     if "keywords" in names:
         frames.append(links_of(tables, "subject_resource", "keyword AS keywords"))
@@ -169,7 +173,7 @@ def one_hop_elements(tables: Tables, names: Collection[str]) -> DataFrame:
     """The element rows of lists that link straight to a node table: one pass and one join for all."""
     links, nodes, elements = {}, {}, []
     for name in names:
-        hop = _ONE_HOP[name]
+        hop = ONE_HOP[name]
         via = f"'{hop.link_table}'"
         link = links.setdefault(hop.link_table, {DOCUMENT_ID: "uuid_resource", "via": via, "key": hop.link_key})
         node = nodes.setdefault(hop.node_table, {"list": f"'{name}'", "via": via, "key": hop.node_key})
@@ -182,11 +186,24 @@ def one_hop_elements(tables: Tables, names: Collection[str]) -> DataFrame:
 
 def contributor_objects(tables: Tables) -> DataFrame:
     """Every individual row as uuid_individual and the object that stands for it in ``iscontributor``."""
-    return person_profiles(tables).select(PERSON, struct_of(**_CONTRIBUTOR_FIELDS).alias("iscontributor"))
+    if CONTRIBUTOR_OBJECTS in tables:
+        return tables[CONTRIBUTOR_OBJECTS]
+    return person_profiles(tables).select(PERSON, struct_of(**CONTRIBUTOR_FIELDS).alias("iscontributor"))
+
+
+def institution_objects(tables: Tables) -> DataFrame:
+    """Every uuid_institution with each of the objects that stand for it in ``institutions``."""
+    if INSTITUTION_OBJECTS in tables:
+        return tables[INSTITUTION_OBJECTS]
+    return institution_profiles(tables).select(INSTITUTION, struct_of(**INSTITUTION_FIELDS).alias("institutions"))
 
 
 def _institution_elements(tables: Tables) -> DataFrame:
-    """A contributor without affiliations gives an object of nulls."""
-    reached = institutions_of_people(tables, institution_profiles(tables)).distinct()
-    rows = lookup(contributions(tables), reached, PERSON, "left")
-    return rows.select(DOCUMENT_ID, struct_of(**_INSTITUTION_FIELDS).alias("institutions"))
+    """A contributor without affiliations, or with an unknown one, gives an object of nulls.
+
+    Colleagues share their institutions, so the keys are made distinct before any text is added to them.
+    """
+    reached = lookup(contributions(tables), affiliations(tables).distinct(), PERSON, "left").drop(PERSON).distinct()
+    unknown = struct_of(**dict.fromkeys(INSTITUTION_FIELDS, "string(NULL)"))
+    rows = lookup(reached, institution_objects(tables), INSTITUTION, "left")
+    return rows.select(DOCUMENT_ID, F.coalesce("institutions", unknown).alias("institutions"))

@@ -1,5 +1,6 @@
 """What a catalogue search asks of the documents, answered from the links without building all lists."""
 
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from linkloom.plans.affiliations import INSTITUTION, PERSON, affiliations, count
 from linkloom.plans.documents import documents_for
 from linkloom.plans.links import contributions, keyword_links, of_listed_resources
 from linkloom.plans.relations import one_hop_elements
+from linkloom.sources.catalogue import rows_with
 
 # Facets whose values lie one link away from a resource, each with its list and field.
 _LINKED_FACETS = {
@@ -38,19 +40,29 @@ class DocumentFilter:
 
 def filter_documents(tables: Tables, wanted: DocumentFilter) -> DataFrame:
     """The matching documents' id, title and date, with their whole keywords and rights."""
+    roots = matching_resources(tables, wanted).select(DOCUMENT_ID, "title", "dc_date")
+    return documents_for(roots, tables, ("keywords", "rights"))
+
+
+def matching_resources(tables: Tables, wanted: DocumentFilter) -> DataFrame:
+    """The resource rows whose documents match."""
     date = F.col("dc_date")
-    is_licensed = (F.col("rights.idOfType") == wanted.rights_type) & (F.col("rights.status") == wanted.rights_status)
-    people = countries_of_people(tables).where(F.col("country").isin(*wanted.countries))
+    wanted_cells = {
+        "subject_resource": {"keyword": [wanted.keyword]},
+        "rights": {"type": [wanted.rights_type]},
+        "resource_rights": {"status": [wanted.rights_status]},
+        "institution_country": {"country": wanted.countries},
+    }
+    matching = ChainMap({table: rows_with(tables, table, **cells) for table, cells in wanted_cells.items()}, tables)
     conditions = (
-        keyword_links(tables).where(F.col("keyword") == wanted.keyword),
-        one_hop_elements(tables, ["rights"]).where(is_licensed),
-        lookup(contributions(tables), people, PERSON, "left_semi"),
+        keyword_links(matching),
+        one_hop_elements(matching, ["rights"]),
+        lookup(contributions(tables), countries_of_people(matching), PERSON, "left_semi"),
     )
     met = stack(links.selectExpr(DOCUMENT_ID, f"{1 << at} AS bit") for at, links in enumerate(conditions))
     per_id = met.groupBy(DOCUMENT_ID).agg(F.expr("bit_count(bit_or(bit)) AS met"))
     dated = tables[ROOT].where(has_date_shape(date) & date.between(wanted.first_date, wanted.last_date))
-    roots = lookup(dated, per_id.where(f"met = {len(conditions)}"), DOCUMENT_ID, "left_semi")
-    return documents_for(roots.select(DOCUMENT_ID, "title", "dc_date"), tables, ("keywords", "rights"))
+    return lookup(dated, per_id.where(f"met = {len(conditions)}"), DOCUMENT_ID, "left_semi")
 
 
 def document_page(tables: Tables, page: int, size: int = PAGE_SIZE) -> DataFrame:

@@ -11,7 +11,7 @@ from linkloom.jobs.load import load_tables
 from linkloom.jobs.progress import INDEXING, SAVING_TABLES, Progress, log, log_progress
 from linkloom.jobs.publish import publish_view
 from linkloom.jobs.run import run
-from linkloom.model import DOCUMENT_ID
+from linkloom.model import DOCUMENT_ID, ROOT_COLUMNS
 from linkloom.scratch import scratch_path
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.saved import TableStore
@@ -46,7 +46,8 @@ def reindex_after_stop(
 
     def index(delivery: Delivery, progress: Progress) -> None:
         slices = 2 if delivery.name == after else 1
-        run(spark, delivery, store_dir, index_dir, slices=slices, run_id=delivery.name, progress=progress)
+        options = {"root_columns": ROOT_COLUMNS, "slices": slices, "run_id": delivery.name, "progress": progress}
+        run(spark, delivery, store_dir, index_dir, **options)
 
     _rehearse(spark, data_dir, index, before, after, INDEXING)
     return DocumentIndex(spark, index_dir).read().selectExpr(DOCUMENT_ID, "run_id AS folder", "body")

@@ -5,13 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from linkloom.queries import analysis, deliveries, documents, drills, indexing, quality
+from linkloom.queries import analysis, deliveries, documents, drills, indexing, publishing, quality
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in (documents, deliveries, indexing, drills, quality, analysis)
+        for module in (documents, deliveries, indexing, publishing, drills, quality, analysis)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

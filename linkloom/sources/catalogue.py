@@ -1,13 +1,13 @@
 """The stored catalogue: a folder of Parquet data sets, some of which stack several source tables."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.dates import repair_date_column
-from linkloom.model import ROOT, SOURCE_TABLES, Tables
+from linkloom.model import EDITABLE_NODES, ROOT, SOURCE_TABLES, Tables
 from linkloom.operators.joins import stack
 
 # Per source table, the names of result columns and the SQL expressions that give them.
@@ -82,6 +82,7 @@ SCHEMAS = {
     "export_records": "record_id bigint, file_id bigint, record_text string",
     "indexed_documents": "uuid_rda string, body string",
     "resource_updates": f"update_id bigint, exported_at timestamp, {_text_schema([ROOT])}",
+    "node_updates": f"update_id bigint, exported_at timestamp, source_table string, {_text_schema(EDITABLE_NODES)}",
 }
 
 
@@ -100,11 +101,7 @@ class Catalogue(Mapping[str, DataFrame]):
         self._data_sets: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        data_set = DATA_SET_OF[table]
-        rows = self._data_set(data_set)
-        if data_set not in _STACKED:
-            return rows
-        return rows.where(f"source_table = '{table}'").selectExpr(*SOURCE_TABLES[table])
+        return _table_of(self._data_set(DATA_SET_OF[table]), table)
 
     def __contains__(self, table: object) -> bool:
         return table in SOURCE_TABLES
@@ -126,14 +123,41 @@ class Catalogue(Mapping[str, DataFrame]):
                 frames.append(_select_each(self, chosen))
         return stack(frames)
 
+    def rows_with(self, table: str, **cells: Collection[str]) -> DataFrame:
+        """``rows_with``, tested before nulls are filled in, since only a test of the stored cell reaches Parquet."""
+        stored = read_data_set(self._spark, self._data_dir, DATA_SET_OF[table])
+        for column, values in cells.items():
+            cell = F.col(stored_name(column))
+            stored = stored.where(cell.isin(*values) | (cell.isNull() & F.lit("" in values)))
+        return _table_of(self._delivered(stored, DATA_SET_OF[table]), table)
+
     def _data_set(self, name: str) -> DataFrame:
         if name not in self._data_sets:
-            tables = [table for table, data_set in DATA_SET_OF.items() if data_set == name]
-            columns = _columns_of(tables) + (["source_table"] if name in _STACKED else [])
-            rows = read_data_set(self._spark, self._data_dir, name).selectExpr(*map(_as_delivered, columns))
-            self._data_sets[name] = repair_date_column(rows) if self._repair_dates else rows
+            self._data_sets[name] = self._delivered(read_data_set(self._spark, self._data_dir, name), name)
         return self._data_sets[name]
 
+    def _delivered(self, stored: DataFrame, name: str) -> DataFrame:
+        tables = [table for table, data_set in DATA_SET_OF.items() if data_set == name]
+        columns = _columns_of(tables) + (["source_table"] if name in _STACKED else [])
+        rows = stored.selectExpr(*map(_as_delivered, columns))
+        return repair_date_column(rows) if self._repair_dates else rows
+
+
+def _table_of(data_set: DataFrame, table: str) -> DataFrame:
+    if table in _PLAIN:
+        return data_set
+    return data_set.where(f"source_table = '{table}'").selectExpr(*SOURCE_TABLES[table])
+
+
+def rows_with(tables: Tables, table: str, **cells: Collection[str]) -> DataFrame:
+    """The rows of a table in which each named key or label has one of the given values. The scan filters them."""
+    if isinstance(tables, Catalogue):
+        return tables.rows_with(table, **cells)
+    rows = tables[table]
+    for column, values in cells.items():
+        rows = rows.where(F.col(column).isin(*values))
+    return rows
+
 
 def gather(tables: Tables, selections: Selections) -> DataFrame:
     """The rows of several tables in one frame: source_table, then the columns selected from each.

@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.bodies import json_object
 from linkloom.functions.dates import is_serial, utc_date
-from linkloom.model import DOCUMENT_ID, ROOT_COLUMNS, Tables
+from linkloom.model import DOCUMENT_ID, Tables
 from linkloom.operators.joins import lookup
-from linkloom.plans.documents import documents_for
+from linkloom.plans.documents import root_expressions, root_rows
 from linkloom.plans.links import resource_ids
-from linkloom.plans.relations import LISTS
 from linkloom.plans.updates import UPDATE_ORDER, newer_updates
 from linkloom.sinks.index import DocumentIndex
-from linkloom.sinks.saved import KeyedTable
+from linkloom.sinks.keyed import KeyedTable, keyed_copy
 from linkloom.streaming.batches import for_each_batch
+from linkloom.streaming.builder import DocumentBuilder
 
 
 def maintain_index(
@@ -22,20 +22,24 @@ def maintain_index(
 ) -> StreamingQuery:
     """Rebuild and upsert a resource's document whenever a newer version of its row arrives.
 
-    The index itself records which update each body came from, so the job keeps no other state.
+    A document has the columns of the resource table, and any more that the feed has. The index itself records
+    which update each body came from, so the job keeps no other state.
     """
+    builder = DocumentBuilder(tables)
+    fed = [name for name in updates.columns if name not in UPDATE_ORDER]
+    root = root_expressions(fed, [*root_rows(tables).columns, *fed])
 
     def write(batch: DataFrame) -> None:
-        rebuilt = documents_for(newer_updates(batch, index.read()), tables)
-        body = json_object([*ROOT_COLUMNS, *LISTS])
-        index.upsert(rebuilt.select(DOCUMENT_ID, body.alias("body"), *UPDATE_ORDER))
+        newer = newer_updates(batch, index.fetch(batch))
+        rebuilt = builder.documents(newer.selectExpr(f"struct({', '.join(UPDATE_ORDER)}) AS _update", *root))
+        index.upsert(rebuilt.select(DOCUMENT_ID, json_object(rebuilt.columns[1:]).alias("body"), "_update.*"))
 
-    return for_each_batch(updates, write, checkpoint_dir, interval)
+    return for_each_batch(updates.fillna(""), write, [index], checkpoint_dir, interval)
 
 
 def activity_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``monitor_updates`` writes: one row per export day and resource."""
-    return KeyedTable(spark, path, ["export_day", DOCUMENT_ID])
+    return KeyedTable(spark, path, [DOCUMENT_ID, "export_day"])
 
 
 def monitor_updates(
@@ -53,12 +57,12 @@ def monitor_updates(
     )
     per_day = marks.dropDuplicates(["update_id"]).groupBy("export_day", DOCUMENT_ID)
     counts = per_day.agg(F.count("*").alias("updates"), F.count_if("is_serial").alias("serial_dates"))
-    listed = resource_ids(tables).withColumn("is_new", F.lit(False))
+    listed = keyed_copy(resource_ids(tables).withColumn("is_new", F.lit(False)), DOCUMENT_ID)
 
     def write(changed: DataFrame) -> None:
-        activity.upsert(lookup(changed, listed, DOCUMENT_ID, "left").fillna(True, ["is_new"]))
+        activity.upsert(lookup(changed, listed.fetch(changed), DOCUMENT_ID, "left").fillna(True, ["is_new"]))
 
-    return for_each_batch(counts, write, checkpoint_dir, interval)
+    return for_each_batch(counts, write, [activity], checkpoint_dir, interval)
 
 
 def daily_updates(activity: DataFrame) -> DataFrame:

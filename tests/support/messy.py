@@ -6,6 +6,7 @@ Keys come from tiny pools, so nulls, empty keys, repeats and unknown keys meet i
 import itertools
 import json
 import random
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from linkloom.model import LINK_TABLES, ROOT, ROOT_COLUMNS, SOURCE_TABLES
@@ -89,7 +90,8 @@ def messy_data_sets(seed: int) -> dict[str, list[tuple]]:
         "export_files": files,
         "export_records": records,
         "indexed_documents": _index(rng, tables[ROOT]),
-        "resource_updates": _updates(rng),
+        "resource_updates": _updates(rng, lambda: _row(rng, ROOT), 80),
+        "node_updates": _updates(rng, lambda: _node_edit(rng), 24),
     }
 
 
@@ -169,8 +171,13 @@ def _index(rng: random.Random, resources: list[tuple]) -> list[tuple]:
     return list((bodies | dict(zip(bodies, ODD_BODIES)) | {"withdrawn": "{}"}).items())
 
 
-def _updates(rng: random.Random) -> list[tuple]:
+def _node_edit(rng: random.Random) -> tuple:
+    table = rng.choice(["individual", "individual", "institutions", "Individual"])
+    return table, *_row(rng, "individual"), *_row(rng, "institutions")
+
+
+def _updates(rng: random.Random, cells: Callable[[], tuple], count: int) -> list[tuple]:
     start = datetime(2024, 3, 1, tzinfo=UTC)
-    times = (start + timedelta(hours=rng.choice([0, 12, 23, 24, 47, 900])) for _ in range(80))
-    updates = [(update_id, time, *_row(rng, ROOT)) for update_id, time in zip(itertools.count(1, 2), times)]
-    return updates + rng.choices(updates, k=20)
+    times = (start + timedelta(hours=rng.choice([0, 12, 23, 24, 47, 900])) for _ in range(count))
+    updates = [(update_id, time, *cells()) for update_id, time in zip(itertools.count(1, 2), times)]
+    return updates + rng.choices(updates, k=count // 4)

@@ -6,10 +6,14 @@ from functools import partial
 
 import pytest
 
+from linkloom.jobs.publish import INDEXED_VIEW
 from linkloom.operators.joins import hot_keys
+from linkloom.plans.documents import documents_by_id
 from linkloom.plans.relations import LISTS
+from linkloom.plans.search import DocumentFilter, matching_resources
 from linkloom.queries.analysis import contributor_pairs
 from linkloom.queries.documents import nest_rights, resource_documents
+from linkloom.sources.catalogue import Catalogue
 from tests.support.catalogues import write_catalogue
 from tests.support.compare import assert_same_rows, expected, tuples_of
 
@@ -45,6 +49,24 @@ def test_filter_on_the_id_reaches_every_table_of_resource_links(spark, messy_dir
     assert scanned(filtered) == [*["individual_resource"] * 2, "resource_links", "resources", "subject_resource"]
 
 
+def test_searched_values_reach_parquet(spark, messy_dir, plan_of):
+    plan = plan_of(matching_resources(Catalogue(spark, messy_dir), DocumentFilter()))
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
+    for condition in ("EqualTo(keyword,open data)", "EqualTo(status,confirmed)", "In(country, "):
+        assert condition in pushed
+
+
+def test_documents_by_id_equal_those_of_the_view(spark, messy_dir):
+    wanted = [row for row in expected(messy_dir, "resource_documents") if row["uuid_rda"] in ("r1", "")]
+    assert_same_rows(documents_by_id(Catalogue(spark, messy_dir), ["r1", "", "absent"]), wanted)
+
+
+def test_an_id_with_many_rows_gets_its_lists_once_for_the_index(spark, tmp_path):
+    resources = [("r", f"title {number:05d}") for number in range(10_000)]
+    resource_documents(spark, write_catalogue(tmp_path, resource=resources, subject_resource=[("r", "k")]))
+    assert tuples_of(spark.table(INDEXED_VIEW).select("title", "keywords")) == [("title 09999", ["k"])]
+
+
 def test_joins_on_a_hot_person_are_split(spark, settings, plan_of, tmp_path):
     rng = random.Random(9)
     people = [(f"i{number}", "name") for number in range(500)]

@@ -24,5 +24,9 @@ def test_empty_catalogue_gives_no_rows_or_zeros(spark, empty_dir, name):
         assert rows == [(0, 0, 0)]
     elif name == "relation_coverage":
         assert [row[1:] for row in rows] == [(0, 0, 0, 0)] * 9
+    elif name == "publish_sql_catalog":
+        assert {row[3:] for row in rows} == {(0, 0, 0)}
+    elif name == "reclaim_replaced_data":
+        assert rows == [("index", "documents", 0, 0, 0)]
     else:
         assert rows == []

@@ -2,14 +2,18 @@
 
 import json
 import os
+import random
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from linkloom.scratch import materialize, scratch_scope
-from linkloom.sinks.bulk import write_bulk_files
-from linkloom.sinks.saved import KeyedTable, SavedTable, TableStore
+from linkloom.sinks.bulk import HandOver
+from linkloom.sinks.index import DocumentIndex
+from linkloom.sinks.keyed import KeyedTable
+from linkloom.sinks.saved import SavedTable, TableStore
 from linkloom.sources.literal import literal_rows
 from tests.support.compare import tuples_of
 
@@ -40,7 +44,7 @@ def test_failed_writes_leave_the_table_as_it_was(spark, rows, tmp_path):
         table.replace(spark.range(8).selectExpr("'b' AS k", "int(1 / (7 - id)) AS v"))
     # What a writer leaves that dies between its last file and the success marker.
     rows(("a", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        str(tmp_path / "00000007-changes")
+        str(tmp_path / "00000007-changes16/_bucket=0-since-0")
     )
     assert tuples_of(table.read()) == [("a", 1)]
     table.upsert(rows(("b", 2)))
@@ -48,7 +52,7 @@ def test_failed_writes_leave_the_table_as_it_was(spark, rows, tmp_path):
 
 
 def test_upserts_replace_by_key_and_delete_nothing(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_changes=3)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
     table.replace(rows(("a", 1), ("a", 2), ("b", 1), ("b", 1), ("", 1)))
     assert {row.action for row in table.read_with_actions().collect()} == {"created"}
     table.upsert(rows(("a", 0), ("A", 3)))
@@ -59,7 +63,57 @@ def test_upserts_replace_by_key_and_delete_nothing(spark, rows, tmp_path):
     for value in (9, 9, 5, 4):
         table.upsert(rows(("", value)))
         assert tuples_of(table.read()) == [("", value), ("A", 3), ("a", 0), ("b", 1), ("b", 1)]
-    assert len(table.labels()) == 3
+
+
+def test_many_upserts_match_a_dictionary_and_keep_few_layers(spark, rows, tmp_path):
+    table, rng = KeyedTable(spark, str(tmp_path), ["k"], buckets=2), random.Random(0)
+    wanted = {f"{rng.random()}": 0 for _ in range(3000)}
+    table.upsert(rows(*wanted.items()))
+    for step in range(1, 13):
+        changes = dict.fromkeys([*rng.sample(sorted(wanted), 1200 if step == 8 else 3), f"new {step}"], step)
+        table.upsert(rows(*changes.items()))
+        table.reclaim()
+        wanted |= changes
+        assert len(table.read().inputFiles()) <= 2 * 7
+    reopened = KeyedTable(spark, table.path, ["k"])
+    assert dict(reopened.read().collect()) == wanted
+    actions = dict(reopened.read_with_actions().groupBy("action").count().collect())
+    assert actions == {"created": 1, "replaced": 3, "kept": len(wanted) - 4}
+
+
+def test_a_small_upsert_and_a_lookup_touch_one_bucket(spark, tmp_path):
+    index = DocumentIndex(spark, str(tmp_path))
+    index.replace(spark.range(20_000).selectExpr("string(id) AS uuid_rda", "sha1(string(id)) AS body"))
+    before = set(index.read().inputFiles())
+    index.upsert(spark.sql("SELECT '7' AS uuid_rda, 'new' AS body"))
+    assert len(set(index.read().inputFiles()) ^ before) == 1 < len(before)
+    found = index.document("7")
+    assert (tuples_of(found), len(found.inputFiles())) == ([("7", True, "new")], 2)
+    assert "EqualTo(uuid_rda,7)" in found._jdf.queryExecution().executedPlan().toString()
+    assert tuples_of(index.document("it's absent")) == [("it's absent", False, None)]
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("linkloom.sinks.keyed.BUCKET_BYTES", 40_000)
+    many = spark.range(2000).selectExpr("md5(string(id)) AS k", "id")
+    KeyedTable(spark, str(tmp_path), ["k"], buckets=1).upsert(many)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.reclaim()
+    assert table.bucket_count() == len(list(tmp_path.glob("**/part-*"))) > 8
+    assert (table.read().count(), table.get("cfcd208495d565ef66e7dff9f98764da").first().id) == (2000, 0)
+
+
+def test_reclaiming_spares_what_this_process_did_not_write(spark, rows, tmp_path):
+    table = SavedTable(spark, str(tmp_path))
+    table.replace(rows(("a", 1)))
+    shutil.copytree(tmp_path / "00000001-whole", tmp_path / "00000002-whole")
+    (tmp_path / "00000001-whole/notes.txt").touch()
+    for value in (3, 4):
+        table.replace(rows(("a", value)))
+    table.reclaim()
+    assert sorted(os.listdir(tmp_path)) == ["00000001-whole", "00000002-whole", "00000004-whole"]
+    assert os.listdir(tmp_path / "00000001-whole") == ["notes.txt"]
+    assert spark.read.parquet(str(tmp_path / "00000002-whole")).count() == 1
 
 
 def test_store_keeps_any_table_name_inside_its_folder(spark, rows, tmp_path):
@@ -76,9 +130,12 @@ def test_store_keeps_any_table_name_inside_its_folder(spark, rows, tmp_path):
 def test_bulk_files_hold_each_document_after_its_id(spark, tmp_path):
     documents = {key: {"title": f"two\nlines of {key}"} for key in ("a", 'b"', "é")}
     bodies = [(key, json.dumps(document, indent=1)) for key, document in documents.items()]
-    write_bulk_files(literal_rows(spark, bodies, "uuid_rda string, body string"), str(tmp_path / "bulk"), 2)
-    requests = [path.read_text(encoding="utf-8").splitlines() for path in tmp_path.glob("bulk/part-*")]
-    assert sorted(map(len, requests)) == [2, 4]
+    hand_over = HandOver(spark, str(tmp_path))
+    for limit in (1, 1000):
+        hand_over.replace(literal_rows(spark, [*bodies, ("", "{}"), ("c", "{")], "uuid_rda string, body string"), limit)
+    assert tuples_of(hand_over.unsendable.read()) == [("", "empty_id", "{}"), ("c", "bad_body", "{")]
+    requests = [path.read_text(encoding="utf-8").splitlines() for path in tmp_path.glob("requests/**/part-*")]
+    assert list(map(len, requests)) == [6]
     lines = [json.loads(line) for request in requests for line in request]
     assert {action["index"]["_id"]: body for action, body in zip(lines[::2], lines[1::2])} == documents
 
