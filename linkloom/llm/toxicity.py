@@ -27,12 +27,10 @@ TRAINING_ROWS = 40_000
 MAX_CUES = 20_000
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 
-# A cue must be in this many toxic documents, and lean to them by this much in a G-test (p is about 0.001).
+# A cue must be in this many toxic documents, and this many times as common in them as in harmless ones.
 _MIN_DOCUMENTS = 2
-_MIN_G = 11.0
-# A sentence that offends rarely stands in harmless documents: a cue is this many times as common in toxic ones.
 _MIN_LIFT = 3.0
-_WEIGHT_COST = 0.3
+_WEIGHT_COST = 0.6
 _RESULT_TYPE = "score double, offending array<struct<start: long, length: long, score: double>>"
 
 
@@ -166,7 +164,8 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> pa.Array:
 
     leaning = counts.where(F.col("toxic") / n_toxic >= _MIN_LIFT * F.col("harmless") / n_harmless)
     ranked = leaning.select("cue", (surprise("toxic", n_toxic) + surprise("harmless", n_harmless)).alias("g"))
-    best = ranked.where(f"g >= {_MIN_G} AND trim(cue) != ''").orderBy(F.desc("g"), "cue").limit(max_cues)
+    # More toxic documents bring more cues that lean to them by chance, so the G-test gets stricter with them.
+    best = ranked.where(f"g >= 2 * ln({n_toxic}) AND trim(cue) != ''").orderBy(F.desc("g"), "cue").limit(max_cues)
     return best.toArrow()["cue"].combine_chunks()
 
 
