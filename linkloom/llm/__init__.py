@@ -4,10 +4,3 @@ All of them follow the same rules for odd input. A null text is an empty text, a
 count as U+FFFD. Texts are always read whole. Repeated rows stay repeated, and an empty table gives an empty
 result. Other columns pass through, but for one named like a result column, which is replaced.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need the third-party packages but not linkloom itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

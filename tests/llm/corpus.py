@@ -11,7 +11,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     " Two  WORDS\n",
-    "no break spaces\x1care\x85not ASCII white space",
+    "no\xa0break\u2003spaces\x1care\x85not ASCII white space",
     "nul\x00byte 🙂 émigré 日本語のテキスト İstanbul ǅ",
     "it's they'll  'quoted' 12,345.6 <|endoftext|> \n\n  trailing   ",
 ]

@@ -35,7 +35,7 @@ def test_query_equals_the_library(spark, sample_dir, sample_texts, rank_file):
 @pytest.mark.parametrize("name", [queries.RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, name):
     generator, rank_file = random.Random(0), vocabulary_path(name)
-    alphabet = [*"   \n\t\r\x1c\x85  'sdtaeé日1٣.!🙂", "'ll", "aa"]
+    alphabet = [*"   \n\t\r\x1c\x85\xa0\u2003'sdtaeé日1٣.!🙂", "'ll", "aa"]
     texts = ["".join(generator.choices(alphabet, k=generator.randint(1, 30))) for _ in range(2000)]
     texts += [*ODD_TEXTS, "a" * 255, "a" * 100_001, " " * 999, "".join(generator.choices("abcdefghij", k=5000))]
     texts.append(prose(0, 150_000))

@@ -31,8 +31,8 @@ def replay(changes, host: str, path: str, time: datetime) -> tuple:
 
 
 def test_verdicts_equal_a_replay_of_long_histories(spark):
-    pick = random.Random(0).choice
-    hosts, paths, hours = ["a.test", "x.a.test", "y.x.a.test", "xa.test", "b.test"], ["", "/p", "/p/q", "/pq"], range(200)
+    pick, hours = random.Random(0).choice, range(200)
+    hosts, paths = ["a.test", "x.a.test", "y.x.a.test", "xa.test", "b.test"], ["", "/p", "/p/q", "/pq"]
     changes = [
         (pick("kl"), pick(["block", "allow"]), pick(hosts) + pick(paths), pick(["add", "remove"]), hour(pick(hours)))
         for _ in range(1500)

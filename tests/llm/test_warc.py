@@ -31,7 +31,8 @@ def plain_report(pages) -> list[tuple]:
 def test_query_reports_every_page_and_its_revisits(spark, sample_dir, tmp_path):
     pages = [tuple(page.values()) for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()]
     bodies = ["é" * 500, "x" * 999, None, "", pages[0][2], f"\r\n\r\n{PLAIN[0].decode()}\0"] * 3 + ["y" * (17 << 20)]
-    pages += [(10_000 + at, [None, "http://a.test/é x\r\nWARC-Type: x"][at % 2], html) for at, html in enumerate(bodies)]
+    urls = [None, "http://a.test/é x\r\nWARC-Type: x"]
+    pages += [(10_000 + at, urls[at % 2], html) for at, html in enumerate(bodies)]
     with_clashing_columns(spark.createDataFrame(pages, PAGE_SCHEMA)).write.parquet(f"{tmp_path}/pages.parquet")
     assert sorted(map(tuple, queries.warc_round_trip(spark, str(tmp_path)).collect())) == plain_report(pages)
 
