@@ -105,7 +105,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of a store, a dump or an index that earlier runs left and that you may remove."""
+    """List the folders of a store, dump, export or index that earlier runs left and that you may remove."""
     for folder in TableStore(spark, options.path).superseded() + DocumentIndex(spark, options.path).superseded():
         print(folder)
 
@@ -175,7 +175,7 @@ _ARGUMENTS = {
     "target": {"help": "the folder for the requests and the report of unsendable documents"},
     "database": {"help": "a database of Spark's catalog, which is created if it is missing"},
     "id": {"help": "a uuid_rda"},
-    "path": {"help": "the folder of a store, a dump or an index"},
+    "path": {"help": "the folder of a store, dump, export or index"},
     "words": {"help": "the folder of the text index"},
     "text": {"nargs": "+", "help": "what to search for"},
     "statement": {"help": "Spark SQL"},

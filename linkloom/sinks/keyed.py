@@ -132,7 +132,9 @@ class KeyedTable(Versioned):
             return []
         live = {layer for layers in self._layers().values() for layer in layers}
         last_write = self._last_write()
-        needed = {layer.version for layer in live} | {version for version in current if version.number >= last_write}
+        # Even without rows, the last write tells which it was, and a whole version hides all before it.
+        marks = {version for version in current if version.number >= last_write or version.kind == WHOLE}
+        needed = marks | {layer.version for layer in live}
         folders = []
         for version in self._begun():
             if version in needed:
@@ -177,10 +179,10 @@ class KeyedTable(Versioned):
         """Every column that any of the current versions has."""
         if self._fixed_schema:
             return self._fixed_schema
-        fields = {}
+        fields, samples = {}, {layer.version: layer.path for layers in self._layers().values() for layer in layers}
         for version in self._required():
-            if version.number not in self._schemas and (layers := self._layers_of(version)):
-                self._schemas[version.number] = self.spark.read.parquet(literal_path(layers[0].path)).schema
+            if version.number not in self._schemas and version in samples:
+                self._schemas[version.number] = self.spark.read.parquet(literal_path(samples[version])).schema
             fields |= {field.name: field for field in self._schemas.get(version.number, [])}
         only_keys = ", ".join(f"`{key}` string" for key in self.keys)
         return StructType(list(fields.values())) if fields else StructType.fromDDL(f"{only_keys}, {_NOTES}")

@@ -116,6 +116,15 @@ def test_reclaiming_spares_what_this_process_did_not_write(spark, rows, tmp_path
     assert spark.read.parquet(str(tmp_path / "00000002-whole")).count() == 1
 
 
+def test_reclaiming_never_uncovers_rows_that_an_earlier_process_left(spark, rows, tmp_path):
+    KeyedTable(spark, str(tmp_path / "first"), ["k"]).replace(rows(*((key, 1) for key in "abcdef")))
+    table = KeyedTable(spark, str(shutil.copytree(tmp_path / "first", tmp_path / "found")), ["k"])
+    table.replace(rows(("a", 2)))
+    table.upsert(rows(("a", 3)))
+    table.reclaim()
+    assert tuples_of(KeyedTable(spark, table.path, ["k"]).read()) == [("a", 3)]
+
+
 def test_store_keeps_any_table_name_inside_its_folder(spark, rows, tmp_path):
     names = sorted(["", "..", "../up", "_x", "a.b", "café (1)", "a*", "a=b", "%41"])
     store = TableStore(spark, str(tmp_path / "store"))
@@ -134,7 +143,7 @@ def test_bulk_files_hold_each_document_after_its_id(spark, tmp_path):
     for limit in (1, 1000):
         hand_over.replace(literal_rows(spark, [*bodies, ("", "{}"), ("c", "{")], "uuid_rda string, body string"), limit)
     assert tuples_of(hand_over.unsendable.read()) == [("", "empty_id", "{}"), ("c", "bad_body", "{")]
-    requests = [path.read_text(encoding="utf-8").splitlines() for path in tmp_path.glob("requests/**/part-*")]
+    requests = [path.read_text(encoding="utf-8").splitlines() for path in tmp_path.glob("requests.table/**/part-*")]
     assert list(map(len, requests)) == [6]
     lines = [json.loads(line) for request in requests for line in request]
     assert {action["index"]["_id"]: body for action, body in zip(lines[::2], lines[1::2])} == documents
