@@ -49,6 +49,11 @@ def may_go_on(text: str, delimiter: str) -> bool:
     return bool(re.fullmatch(rf"{_whole_record(delimiter)}\r?|{_open_record(delimiter)}", text))
 
 
+def has_quoted_line_break(text: str, delimiter: str) -> bool:
+    """Whether a line of ``text``, other than the last, stops inside a quoted cell."""
+    return any(re.fullmatch(_open_record(delimiter), line) for line in text.split("\n")[:-1] if '"' in line)
+
+
 def is_blank(text: str) -> Column:
     return F.expr(f"trim({text}) = ''")
 
