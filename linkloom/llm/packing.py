@@ -1,9 +1,9 @@
 """Pack tokenised documents into training sequences by the sum-of-squares rule (Csirik et al., 2006)."""
 
+import codecs
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,10 @@ from linkloom.llm.segments import TOKEN_ID, SegmentCache
 CAPACITY = 1024
 END_ID = 2
 DOCUMENTS_PER_POOL = 16_384
-_SEGMENTS_PER_CALL = 4096
+
+# A byte-level vocabulary spells each byte as its Latin-1 character, but the invisible ones in turn from U+0100.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 def cut_pieces(
@@ -36,9 +39,7 @@ def cut_pieces(
     definition = documents.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
 
     def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        cache = SegmentCache(partial(_encode_segments, tokenizer))
+        cache = SegmentCache(partial(_encode_segments, Tokenizer.from_str(definition.value)))
         for texts in batches:
             yield _cut(cache.encode(texts), capacity, end_id)
 
@@ -135,12 +136,17 @@ def _read_tokenizer(path: str | Path) -> str:
 
 
 def _encode_segments(tokenizer: Tokenizer, segments: list[str]) -> pa.Array:
-    ids, lengths = [], []
-    for batch in batched(segments, _SEGMENTS_PER_CALL):
-        encoding = tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN_ID))
-        lengths.append(np.bincount(encoding.word_ids, minlength=len(batch)))
-    return binary_runs(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+    """Run just the tokenizer's splitter and model. The offsets and masks of ``encode`` would cost twice as much."""
+    split, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    ids, offsets = [], [0]
+    for segment in segments:
+        # Letters with at most a space before them are one word, and need no splitter.
+        if segment.removeprefix(" ").isalpha():
+            ids += [token.id for token in tokenize(codecs.charmap_decode(segment.encode(), "strict", _SPELLING)[0])]
+        else:
+            ids += [token.id for word, _ in split(segment) for token in tokenize(word)]
+        offsets.append(len(ids))
+    return binary_runs(np.array(ids, TOKEN_ID), np.array(offsets))
 
 
 def _cut(encoded: pa.Array, capacity: int, end_id: int) -> pa.Array:

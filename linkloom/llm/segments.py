@@ -1,8 +1,8 @@
 """Tokenise each distinct stretch of text once per partition.
 
-The split pattern of byte-level BPE always starts a new match at a space that touches a visible character.
-A text may therefore be cut at those spaces, and the ids of its segments put end to end. Segments are mostly
-single words, of which a partition has few distinct ones.
+The split pattern of byte-level BPE always starts a new match at a space that touches a visible character, and
+where anything else follows a letter. A text may therefore be cut there, and the ids of its segments put end to
+end. Segments are mostly single words, of which a partition has few distinct ones.
 
 Ids are kept as training loaders read them: one binary of little-endian unsigned 32-bit integers.
 """
@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,19 +57,22 @@ class SegmentCache:
         distinct = segments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
         if self._size > self._limit:
             self._known, self._size = {}, 0
-        if new := [segment for segment in distinct if segment not in self._known]:
+        known = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        if new := distinct[np.asarray(known.is_null())].tolist():
             encoded = self._encode(new)
             self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
             self._size += sum(map(len, new)) + encoded.nbytes + _ENTRY_BYTES * len(new)
-        known = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+            known = pc.replace_with_mask(known, known.is_null(), encoded.cast(known.type))
         ids, segment_offsets = flat_bytes(known.take(segments.indices))
         return binary_runs(ids, segment_offsets[np.searchsorted(cuts, text_offsets)])
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space next to a visible ASCII character."""
+    """The ends of the texts, and the starts of matches that can be told from ASCII characters alone."""
     visible = (data > 0x20) & (data < 0x7F)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    is_cut[1:-2] |= (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

@@ -61,6 +61,15 @@ def test_sequences_hold_the_ids_of_odd_texts(spark, tokenizer_file):
         assert row.offset in sequences[row.sequence_id].offsets
 
 
+def test_every_letter_and_mixed_texts_tokenise_as_in_the_library(spark, tokenizer_file):
+    generator = random.Random(0)
+    alphabet = [*"   \n\t\r\x1c\x85\xa0\u2003'sdtaZé日1٣.![`@{🙂", "'ll", "aa"]
+    texts = ["".join(generator.choices(alphabet, k=generator.randint(1, 30))) for _ in range(2000)]
+    texts.append("".join(f" a{letter}a" for letter in map(chr, range(0x110000)) if letter.isalpha()))
+    pieces = cut_pieces(documents_of(spark, texts, 1), tokenizer_file)
+    assert sorted(pieces.collect()) == plain_pieces(tokenizer_file, dict(enumerate(texts)), 1024)
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark):
     documents = with_clashing_columns(spark.createDataFrame([(None, None), (1, "hi"), (1, "hi")], SCHEMA).coalesce(1))
     rows = queries.packing_layout(documents).collect()
