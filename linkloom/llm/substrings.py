@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,19 +73,18 @@ def _cut_rows(documents: DataFrame, window: int, block_bytes: int, depth: int) -
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks // 32)
-    blocks = rows.repartition(partitions, "block")
 
-    def by_block():
-        # Fresh column identities, since Spark can't tell the sides of a cogroup apart otherwise.
-        return blocks.toDF(*blocks.columns).groupBy("block")
+    def dealt(items: DataFrame, key: str) -> GroupedData:
+        # The groups are few and equally large, so they are dealt out in turn: a hash would heap them up.
+        return items.withColumn("group", F.col(key).cast("int")).repartitionById(partitions, "group").groupBy("group")
 
-    sketches = by_block().applyInArrow(lambda block: passes.sketch(block), SKETCH_SCHEMA)
-    answers = sketches.groupBy("shard").applyInArrow(lambda shard: passes.counts.merge(shard), ANSWER_SCHEMA)
-    answered = by_block().cogroup(answers.groupBy("block"))
+    sketches = dealt(rows, "block").applyInArrow(lambda block: passes.sketch(block), SKETCH_SCHEMA)
+    answers = dealt(sketches, "shard").applyInArrow(lambda shard: passes.counts.merge(shard), ANSWER_SCHEMA)
+    answered = dealt(rows, "block").cogroup(dealt(answers, "block"))
     candidates = answered.applyInArrow(lambda block, own: passes.candidates(block, own), _CANDIDATE_SCHEMA)
-    repeats = candidates.groupBy("bucket").applyInArrow(_later_copies, "block long, starts binary")
+    repeats = dealt(candidates, "bucket").applyInArrow(_later_copies, "block long, starts binary")
+    judged = dealt(rows, "block").cogroup(dealt(repeats, "block"))
     schema = StructType([rows.schema["row"]]).add("result", StructType.fromDDL(_RESULT_TYPE))
-    judged = by_block().cogroup(repeats.groupBy("block"))
     return judged.applyInArrow(lambda block, own: passes.cut(block, own), schema)
 
 
