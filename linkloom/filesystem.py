@@ -70,9 +70,11 @@ class FileSystem:
 
         Spark passes over a hidden name, so such an entry is mounted under another one. Nothing is copied.
         """
-        paths, options = [], _NO_CHECKSUMS | {"__globPaths__": "false"}
+        paths, options = [], {"__globPaths__": "false"}
         for entry in entries:
             paths.append(entry.path)
+            if ":" in entry.name or entry.is_folder:
+                options |= _NO_CHECKSUMS
             if is_hidden(entry.name):
                 alias = f"alias{uuid.uuid4().hex}"
                 options[f"fs.viewfs.mounttable.{alias}.link./{alias}"] = self._path_class(entry.path).toUri().toString()

@@ -7,6 +7,7 @@ one and a half times the lowest, and a small upsert seldom rewrites a large buck
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from linkloom.operators.ranking import greatest_per_key
 from linkloom.scratch import scratch_path
 from linkloom.sinks.versions import WHOLE, Version, Versioned
 
-BUCKETS = 16
+BUCKETS = 8
 # A table whose buckets outgrow this on average is dealt into buckets of an eighth of it.
 BUCKET_BYTES = 8 << 30
 
@@ -172,8 +173,8 @@ class KeyedTable(Versioned):
                     layers[layer.bucket] = [*below, layer]
         return layers
 
-    def _scan(self, layers: Iterable[_Layer]) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(*(literal_path(layer.path) for layer in layers))
+    def _scan(self, schema: StructType, layers: Iterable[_Layer]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(literal_path(layer.path) for layer in layers))
 
     def _schema(self) -> StructType:
         """Every column that any of the current versions has."""
@@ -190,10 +191,11 @@ class KeyedTable(Versioned):
     def _merged(self, layers: _Layers, note_replaced: bool = False) -> DataFrame:
         """Buckets of one layer are just scanned. In the others, only the upper layers are sorted."""
         layered = [own for own in layers.values() if len(own) > 1]
-        plain = self._scan(own[0] for own in layers.values() if len(own) == 1)
+        scan = partial(self._scan, self._schema())
+        plain = scan(own[0] for own in layers.values() if len(own) == 1)
         if not layered:
             return plain
-        lowest, upper = self._scan(own[0] for own in layered), self._scan(layer for own in layered for layer in own[1:])
+        lowest, upper = scan(own[0] for own in layered), scan(layer for own in layered for layer in own[1:])
         latest = greatest_per_key(upper, self.keys, "_write") if max(map(len, layered)) > 2 else upper
         if note_replaced:
             latest = self._noting_replaced(latest, stack([lowest, upper]).where(f"_write < {self._last_write()}"))

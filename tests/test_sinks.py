@@ -44,7 +44,7 @@ def test_failed_writes_leave_the_table_as_it_was(spark, rows, tmp_path):
         table.replace(spark.range(8).selectExpr("'b' AS k", "int(1 / (7 - id)) AS v"))
     # What a writer leaves that dies between its last file and the success marker.
     rows(("a", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        str(tmp_path / "00000007-changes16/_bucket=0-since-0")
+        str(tmp_path / "00000007-changes8/_bucket=0-since-0")
     )
     assert tuples_of(table.read()) == [("a", 1)]
     table.upsert(rows(("b", 2)))
