@@ -29,6 +29,7 @@ BLOCK_BYTES = 3 << 20
 SKETCH_DEPTH = 2
 
 _LAST_ID = (1 << 63) - 1
+_TIE_BITS = 32
 _DIGEST = np.dtype("V16")
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 _CANDIDATE_SCHEMA = "bucket long, block long, starts binary, digests binary, ids array<long>"
@@ -41,8 +42,8 @@ def remove_repeated_passages(
     """Cut from ``text`` each word in a run of ``window`` words that also starts earlier in the input.
 
     Earlier is a smaller ``doc_id``, or further up in the same text. Null ids come last, and rows with one
-    id are ordered by text, so of repeated rows one keeps its words. White space between words doesn't
-    matter for a match, and stays as it is around the words that are kept. A null text becomes ''.
+    id are ordered by a hash of their text, so of repeated rows one keeps its words. White space between words
+    doesn't matter for a match, and stays as it is around the words that are kept. A null text becomes ''.
 
     Every row is returned, with ``n_words`` as it came, ``n_removed``, and ``removed_spans``: the
     ``start`` and ``length`` of each cut, counted in words from 0.
@@ -65,13 +66,15 @@ def _cut_rows(documents: DataFrame, window: int, block_bytes: int, depth: int) -
     # Per row of the sketch, one counter for each byte of text: about six for each window.
     passes = _Passes(window, CountMin(depth, n_blocks, math.ceil(size / n_blocks)), n_blocks)
 
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     rows = documents.select(
-        F.pmod(F.xxhash64(doc_id), F.lit(n_blocks)).alias("block"),
-        doc_id.alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
         valid_text("text").alias("text"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _TIE_BITS).alias("tie"),
     )
+    # Blocks are ranges of the hash that breaks ties. So the rows of one id, or of none, spread over all
+    # blocks, and a block's number tells their order.
+    rows = rows.withColumn("block", F.shiftright(F.col("tie") * n_blocks, _TIE_BITS))
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks // 32)
 
     def dealt(items: DataFrame, key: str) -> GroupedData:
@@ -163,7 +166,7 @@ class _Passes:
 
     def _windows(self, block: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
         """The block's words, where its windows start, and a polynomial hash of each window."""
-        words = Words(_in_order(block.select(["id", "text"]))["text"].combine_chunks())
+        words = Words(_in_order(block.select(["id", "tie", "text"]))["text"].combine_chunks())
         starts = words.window_starts(self.window)
         powers = np.cumprod(np.full(len(words.codes), _ROLLING_BASE, np.uint64))
         sums = np.cumulative_sum(words.hashes()[words.codes] * powers, include_initial=True)
@@ -173,15 +176,18 @@ class _Passes:
 
 def _in_order(block: pa.Table) -> pa.Table:
     """The rows from earliest to latest, whatever order a shuffle or a retried task delivered them in."""
-    return block.sort_by([("id", "ascending"), ("text", "ascending")])
+    return block.sort_by([("id", "ascending"), ("tie", "ascending"), ("text", "ascending")])
 
 
-def _is_least(digests: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Whether each entry has the least rank among those with its digest."""
+def _is_least(digests: np.ndarray, *ranks: np.ndarray) -> np.ndarray:
+    """Whether each entry comes first among those with its digest. Each rank breaks the ties of the one before."""
     groups = binary_runs(digests, np.arange(len(digests) + 1)).dictionary_encode().indices.to_numpy()
-    least = np.full(len(digests), _LAST_ID)
-    np.minimum.at(least, groups, ranks)
-    return ranks == least[groups]
+    leads = np.ones(len(digests), bool)
+    for rank in ranks:
+        least = np.full(len(digests), _LAST_ID)
+        np.minimum.at(least, groups[leads], rank[leads])
+        leads &= rank == least[groups]
+    return leads
 
 
 def _later_copies(bucket: pa.Table) -> pa.Table:
@@ -189,7 +195,8 @@ def _later_copies(bucket: pa.Table) -> pa.Table:
     proven, rivals = bucket.filter(bucket["digests"].is_null()), bucket.filter(bucket["digests"].is_valid())
     starts, lengths = unpack_lists(rivals["starts"])
     digests = flat_bytes(rivals["digests"].combine_chunks())[0].view(_DIGEST)
-    later = ~_is_least(digests, rivals["ids"].combine_chunks().flatten().to_numpy())
+    ids = rivals["ids"].combine_chunks().flatten().to_numpy()
+    later = ~_is_least(digests, ids, np.repeat(rivals["block"].to_numpy(), lengths))
     senders, offsets = key_runs(owners_of(lengths)[later])
     lost = pa.table({"block": rivals["block"].take(senders), "starts": pack_lists(starts[later], offsets)})
     return pa.concat_tables([proven.select(["block", "starts"]), lost])

@@ -68,6 +68,18 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert {(row.block, row.result, row["a.b"]) for row in rows} == {("extra",) * 3}
 
 
+def test_rows_of_one_hot_id_keep_one_copy_of_a_passage_however_they_are_dealt(spark):
+    passage = prose(4, 55)
+    rows = [(doc_id, f"{seed} {passage} end{seed}") for seed, doc_id in enumerate([7, None, 9] * 20)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    keepers = []
+    for block_bytes in (1500, 1 << 20):
+        cut = remove_repeated_passages(documents, block_bytes=block_bytes).collect()
+        assert sorted(row.n_removed for row in cut) == [0] + [55] * 59
+        keepers += [row for row in cut if not row.n_removed]
+    assert keepers[0] == keepers[1] and keepers[0].doc_id == 7
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents_of(spark, [])).collect() == []
 
