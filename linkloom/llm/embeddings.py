@@ -1,10 +1,11 @@
 """Near-duplicate embeddings: k-means cells, and exact cosines within them (as in Abbas et al., 2023).
 
-Equal vectors are merged first. Each distinct one goes to its few nearest cells, so that a pair is seldom
-parted by a border, and a pair counts only in the first cell that it shares. A crowded cell is compared
-block against block in many tasks. Each gives counts and a spanning forest, never the pairs themselves.
+Equal vectors are merged first. Each distinct one goes to its cell and, if it lies near a border, to the cells
+beyond, so that a pair is seldom parted. A pair counts only in the first cell that it shares. A crowded cell is
+compared block against block in many tasks. Each gives counts and a spanning forest, never the pairs themselves.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import owners_of, places_of
+from linkloom.llm.arrays import offsets_of, owners_of, places_of
 from linkloom.llm.groups import smallest_reachable, spanning_links, with_parts
 from linkloom.llm.kmeans import BRANCHING, Cells, fit_cells, unit
 from linkloom.operators.joins import lookup
@@ -96,11 +97,12 @@ def _compare_within_cells(
     distinct: DataFrame, cells: Cells, probes: int, block_vectors: int, min_cosine: float
 ) -> DataFrame:
     """Per pair of blocks and linked vector: its ``id``, the rows that it ``links`` to, and a ``root`` it reaches."""
+    reach = math.sqrt(2 * max(0, 1 - min_cosine))
 
     def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for embeddings in batches:
-            nearest = cells.nearest(_folded(embeddings, cells.levels.shape[2]), probes)
-            yield pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
+            numbers, counts = cells.nearest(_folded(embeddings, cells.levels.shape[2]), probes, reach)
+            yield pa.ListArray.from_arrays(offsets_of(counts), numbers)
 
     # The mark keeps the optimizer from running it again for a filter.
     nearest = F.arrow_udf(nearest_cells, "array<long>").asNondeterministic()
@@ -120,10 +122,8 @@ def _compare_within_cells(
 def _compare_blocks(tile: pa.Table, min_cosine: float) -> pa.Table:
     cell, left_part, right_part = (tile[name][0].as_py() for name in ("cell", "left_part", "right_part"))
     ids, copies, parts = (tile[name].to_numpy() for name in ("id", "copies", "part"))
-    vectors, cells = (
-        tile[name].combine_chunks().flatten().to_numpy().reshape(len(tile), -1) for name in ("embedding", "cells")
-    )
-    vectors = unit(vectors.astype(np.float64))
+    vectors = unit(tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).astype(np.float64))
+    cells = _padded(tile["cells"].combine_chunks(), cell)
     lefts, rights = np.flatnonzero(parts == left_part), np.flatnonzero(parts == right_part)
     right_block = vectors[rights].T
     links, forest = np.zeros(len(tile), np.int64), np.empty((2, 0), np.int64)
@@ -142,6 +142,13 @@ def _compare_blocks(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
+def _padded(lists: pa.Array, filler: int) -> np.ndarray:
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.full((len(lengths), lengths.max()), filler)
+    matrix[owners_of(lengths), places_of(lengths)] = lists.flatten().to_numpy()
+    return matrix
+
+
 def _first_meetings(left: np.ndarray, right: np.ndarray, cells: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that share no cell with a smaller number than ``cell``."""
     for choice in cells.T:

@@ -13,6 +13,9 @@ import numpy as np
 BRANCHING = 1024
 _ITERATIONS = 8
 _SCORES_AT_ONCE = 1 << 22
+# Both vectors of a pair look this many drifts across a border, so it takes twice as many to part them.
+_MARGIN_DRIFTS = 2
+_DRIFT_DIRECTIONS = 1024
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -24,26 +27,44 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Cells:
-    """``levels`` holds one matrix of centroids each."""
+    """``levels`` holds one matrix of centroids each.
+
+    ``drift`` is how much a vector's scores with the centroids typically change against each other, per unit
+    of distance that the vector moves in a direction in which the data varies.
+    """
 
     levels: np.ndarray
+    drift: float
 
-    def nearest(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """The numbers of each unit vector's nearest cells: ``probes`` choices at each level, combined."""
-        step = max(1, _SCORES_AT_ONCE // (max(self.levels.shape[1:]) * probes ** len(self.levels)))
-        return np.concatenate([self._nearest(vectors[at : at + step], probes) for at in range(0, len(vectors), step)])
+    def nearest(self, vectors: np.ndarray, probes: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of each unit vector, laid end to end, and how many each has.
 
-    def _nearest(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        rests, cells = vectors.astype(np.float32), np.zeros(len(vectors), np.int64)
+        These are its own, and those that a vector at the distance ``reach`` from it may well be in: of the
+        ``probes`` best centroids of each level, the choices that fall short of the best by little in all.
+        So only vectors near a border are copied, and the choices of the levels don't multiply in full.
+        """
+        step = max(1, _SCORES_AT_ONCE // (max(self.levels.shape[1:]) * probes ** len(self.levels)))
+        margin = _MARGIN_DRIFTS * self.drift * reach
+        found = [self._nearest(vectors[at : at + step], probes, margin) for at in range(0, len(vectors), step)]
+        cells, counts = map(np.concatenate, zip(*found))
+        return cells, counts
+
+    def _nearest(self, vectors: np.ndarray, probes: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        rests, owners = vectors.astype(np.float32), np.arange(len(vectors))
+        cells, shortfall = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
         for centroids in self.levels:
-            chosen = np.argpartition(rests @ centroids.T, -min(probes, len(centroids)), axis=1)[:, -probes:]
-            cells = (cells[:, None] * len(centroids) + chosen).ravel()
-            rests = _without(rests[:, None], centroids[chosen]).reshape(len(cells), -1)
-        return cells.reshape(len(vectors), -1)
+            scores = rests @ centroids.T
+            best = np.argpartition(scores, -min(probes, len(centroids)), axis=1)[:, -probes:]
+            scores = np.take_along_axis(scores, best, axis=1)
+            shortfalls = shortfall[:, None] + (scores.max(axis=1, keepdims=True) - scores)
+            paths, choices = np.nonzero(shortfalls <= margin)
+            chosen, shortfall, owners = best[paths, choices], shortfalls[paths, choices], owners[paths]
+            cells, rests = cells[paths] * len(centroids) + chosen, _without(rests[paths], centroids[chosen])
+        return cells, np.bincount(owners, minlength=len(vectors))
 
 
 def fit_cells(sample: np.ndarray, wanted: float, probes: int, branching: int = BRANCHING) -> Cells:
-    """Fit to unit vectors so that a cell gets about 1/``wanted`` of them, if each goes to all its nearest cells."""
+    """Fit to unit vectors so that a cell gets up to about 1/``wanted`` of them, copies near borders included."""
     if branching <= probes:
         raise ValueError("there must be more centroids in a level than probes")
     depth = max(1, math.ceil(math.log(max(wanted, 1), branching / probes)))
@@ -57,7 +78,8 @@ def fit_cells(sample: np.ndarray, wanted: float, probes: int, branching: int = B
             centroids = np.where(sums.any(axis=1, keepdims=True), unit(sums), centroids).astype(np.float32)
         levels.append(centroids)
         rests = unit(_without(rests, centroids[_closest(rests, centroids)]))
-    return Cells(np.stack(levels))
+    directions = unit(np.subtract(*generator.choice(sample, (2, _DRIFT_DIRECTIONS))))
+    return Cells(np.stack(levels), math.sqrt((directions @ levels[0].T).var(axis=1).mean()))
 
 
 def _closest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:

@@ -82,3 +82,18 @@ def test_empty_table(spark):
 def test_centroids_stay_few_however_many_cells_are_wanted():
     sample = unit(np.random.default_rng(2).normal(size=(2000, 8)))
     assert fit_cells(sample, wanted=1e7, probes=4).levels.shape == (3, 862, 8)
+
+
+@pytest.mark.parametrize(("wanted", "most_copies"), [(50, 3.5), (4000, 10), (1e6, 25)])
+def test_only_vectors_near_a_border_are_copied_at_any_number_of_levels(wanted, most_copies):
+    generator = np.random.default_rng(3)
+    sample, base = (unit(generator.normal(size=(count, 64))) for count in (8000, 1000))
+    cells = fit_cells(sample, wanted, probes=4)
+
+    def homes(vectors: np.ndarray) -> list[set]:
+        numbers, counts = cells.nearest(vectors, probes=4, reach=np.sqrt(2 * (1 - 0.95)))
+        assert counts.min() >= 1 and counts.mean() < most_copies
+        return list(map(set, np.split(numbers, np.cumsum(counts)[:-1])))
+
+    meet = [bool(own & other) for own, other in zip(homes(base), homes(turned(base, 0.9501, generator)))]
+    assert np.mean(meet) > 0.95
