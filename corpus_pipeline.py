@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's Parquet data sets. All
-but the last return documents with the columns that they came with. Null and empty texts go in the first stage;
-for other odd rows, see each operator. An empty corpus gives an empty result.
+but the last return documents with the columns that they came with, whatever their names, nulls included. A stage
+reads whole texts, however long, and relies on no earlier one. An empty corpus gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +17,43 @@ from linkloom.scratch import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules, or the trees fitted to the corpus's labels, reject."""
+    """Drop what the fixed rules, or the trees fitted to the corpus's labels, reject.
+
+    Null and empty texts go. Only the text counts, so repeated rows share a verdict, and a null id may stay.
+    """
     return filter_by_rules(docs, fit_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learnt from weak labels of these very documents."""
+    """Drop what a classifier rejects that has learnt from weak labels of these very documents.
+
+    Null and empty texts go. Only the text counts, so repeated rows share a verdict, and a null id may stay.
+    """
     return filter_by_classifier(docs, fit_quality_classifier(docs))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts form one group. Of repeated rows one stays, and rows with a null id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that occurred earlier. Every document stays, with ``n_chars`` counted anew."""
+    """Cut the passages that occurred earlier. Every document stays, with ``n_chars`` counted anew.
+
+    A null text becomes empty. Null ids count as the latest, and of repeated rows one keeps its words.
+    """
     cut = drop_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a sequence."""
+    """Tokenise the documents, and give each piece its place in a sequence.
+
+    A null or empty text is one end token. Every row is placed, also with a null or repeated id.
+    """
     return packing_layout(docs)
 
 
