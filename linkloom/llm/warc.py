@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkloom.filesystem import literal_path
 from linkloom.llm.frames import unpack_rows
+from linkloom.llm.raw_files import raw_streams, read_raw
 from linkloom.llm.warc_records import Gap, Record, format_record, gzip_member, salvage, sha1_label
 from linkloom.operators.joins import lookup
 from linkloom.scratch import materialize
@@ -84,10 +84,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     A row has the ``file``, the ``offset`` and ``length`` there, the ``record_type``, ``record_id``,
     ``refers_to`` and ``url``, all header ``fields`` by lower-case name, and the ``payload``. Damage never
     stops the read: bytes that fail their checks (see ``salvage``) become a row of the type 'quarantined',
-    with the reason as ``damage``. Empty files give no rows. A task holds one whole file, of under 2 GB.
+    with the reason as ``damage``. Empty files give no rows.
+
+    Files of any size are streamed, each by one task, which holds one record or gzip member at a time. A wrong
+    length makes it read that far ahead.
     """
-    files = spark.read.format("binaryFile").load(literal_path(path)).select("path", "content")
-    return files.mapInArrow(_read_archives, from_arrow_schema(_RECORD_SCHEMA))
+    return read_raw(spark, path).mapInArrow(_read_archives, from_arrow_schema(_RECORD_SCHEMA))
 
 
 def quarantine_log(records: DataFrame) -> DataFrame:
@@ -159,11 +161,10 @@ def _archive_chunks(batches: Iterator[pa.RecordBatch], date: str, level: int) ->
 
 
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows = (_record_row(path, item) for item in salvage(content.as_py()))
-            for chunk in _in_chunks(rows, lambda row: max(row["length"], len(row.get("payload", b"")))):
-                yield pa.RecordBatch.from_pylist(chunk, _RECORD_SCHEMA)
+    for path, content in raw_streams(batches):
+        rows = (_record_row(path, item) for item in salvage(content))
+        for chunk in _in_chunks(rows, lambda row: max(row["length"], len(row.get("payload", b"")))):
+            yield pa.RecordBatch.from_pylist(chunk, _RECORD_SCHEMA)
 
 
 def _record_row(path: str, item: Record | Gap) -> dict:

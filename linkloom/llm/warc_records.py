@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -12,6 +12,7 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _INFLATE_STEP = 1 << 14
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "content-length")
@@ -44,6 +45,39 @@ class _Damaged(Exception):
     pass
 
 
+class _Window:
+    """The bytes of an archive from ``offset`` on, as far as they have been needed."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.data, self.offset, self._chunks = bytearray(), 0, iter(chunks)
+
+    def reach(self, length: int) -> bool:
+        """Read on until ``data`` has this length, and say whether the archive has that much."""
+        while len(self.data) < length and (chunk := next(self._chunks, None)) is not None:
+            self.data += chunk
+        return len(self.data) >= length
+
+    def reach_blank_line(self) -> None:
+        searched = 0
+        while self.data.find(_BLANK_LINE, searched) < 0:
+            searched = max(0, len(self.data) - len(_BLANK_LINE))
+            if not self.reach(len(self.data) + 1):
+                return
+
+    def skip(self, count: int) -> None:
+        del self.data[:count]
+        self.offset += count
+
+    def skip_to_next_start(self) -> None:
+        """Go on to the next gzip header or version line, or else to the end."""
+        self.skip(1)
+        while not (found := _RECORD_START.search(self.data)):
+            self.skip(max(0, len(self.data) - _VERSION_BYTES))
+            if not self.reach(len(self.data) + 1):
+                break
+        self.skip(found.start() if found else len(self.data))
+
+
 def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A record with these fields, and with the length and digest of its block."""
     complete = {**fields, "WARC-Block-Digest": sha1_label(block), "Content-Length": len(block)}
@@ -59,68 +93,78 @@ def gzip_member(data: bytes, level: int) -> bytes:
     return zlib.compress(data, level, _GZIP_FORMAT)
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
+def salvage(archive: bytes | Iterable[bytes]) -> Iterator[Record | Gap]:
     """Every sound record of an archive, compressed or not, and the gaps between them.
 
     A record is sound if its gzip checksum, version line, fields, length, closing blank lines and block
     digest are right. After a failed check, the scan goes on from the next gzip header or version line
     that starts a sound record. If a sound member holds damaged records, the whole member is named as a gap
     and its sound records are still given.
+
+    The archive may come in chunks that are cut anywhere. Only the record or member being checked is held.
     """
-    return _scan(data, in_member=False)
+    return _scan(_Window([archive] if isinstance(archive, bytes) else archive), in_member=False)
 
 
-def _scan(data: bytes, in_member: bool) -> Iterator[Record | Gap]:
-    at, gap = 0, None
-    while at < len(data):
+def _scan(window: _Window, in_member: bool) -> Iterator[Record | Gap]:
+    gap = None
+    while window.reach(1):
+        is_member = window.data[0] == _GZIP_MAGIC[0] and not in_member
         try:
-            found, end = _read_member(data, at) if data[at] == _GZIP_MAGIC[0] and not in_member else _read(data, at)
+            found, length = _read_member(window) if is_member else _read(window)
         except _Damaged as damage:
-            following = _RECORD_START.search(data, at + 1)
-            gap, at = gap or Gap(at, at, str(damage)), following.start() if following else len(data)
+            gap = gap or Gap(window.offset, window.offset, str(damage))
+            window.skip_to_next_start()
             continue
         if gap:
-            yield gap._replace(end=at)
+            yield gap._replace(end=window.offset)
         yield from found
-        at, gap = end, None
+        window.skip(length)
+        gap = None
     if gap:
-        yield gap._replace(end=at)
+        yield gap._replace(end=window.offset)
 
 
-def _read_member(data: bytes, start: int) -> tuple[Iterator[Record | Gap], int]:
-    inflater, parts, at = zlib.decompressobj(_GZIP_FORMAT), [], start
+def _read_member(window: _Window) -> tuple[Iterator[Record | Gap], int]:
+    """What the gzip member at the start of the window holds, and its length."""
+    inflater, parts, at = zlib.decompressobj(_GZIP_FORMAT), [], 0
     while not inflater.eof:
-        if not (step := data[at : at + _INFLATE_STEP]):
+        window.reach(at + _INFLATE_STEP)
+        if not (step := window.data[at : at + _INFLATE_STEP]):
             raise _Damaged("truncated gzip member")
         try:
             parts.append(inflater.decompress(step))
         except zlib.error as error:
             raise _Damaged("corrupt gzip member") from error
         at += len(step)
-    end = at - len(inflater.unused_data)
-    return (item._replace(start=start, end=end) for item in _scan(b"".join(parts), in_member=True)), end
+    start, length = window.offset, at - len(inflater.unused_data)
+    return (item._replace(start=start, end=start + length) for item in _scan(_Window(parts), in_member=True)), length
 
 
-def _read(data: bytes, start: int) -> tuple[list[Record], int]:
-    if not (version := _VERSION_LINE.match(data, start)):
+def _read(window: _Window) -> tuple[list[Record], int]:
+    """The uncompressed record at the start of the window, and its length."""
+    window.reach(_VERSION_BYTES)
+    if not _VERSION_LINE.match(window.data):
         raise _Damaged("no version line")
-    fields, at = {}, version.end()
-    while field := _FIELD.match(data, at):
+    window.reach_blank_line()
+    fields, at = {}, _VERSION_BYTES
+    while field := _FIELD.match(window.data, at):
         name, at = field[1].decode().lower(), field.end()
         # A header that was cut off runs on into the next record's.
         if name in fields and name in _REQUIRED_FIELDS:
             raise _Damaged("malformed header")
         fields[name] = b" ".join(field[2].split()).decode(errors="replace")
-    length = re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""))
-    if not (data.startswith(b"\r\n", at) and length and fields.keys() >= set(_REQUIRED_FIELDS)):
+    claimed = re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""))
+    if not (window.data.startswith(b"\r\n", at) and claimed and fields.keys() >= set(_REQUIRED_FIELDS)):
         raise _Damaged("malformed header")
-    block_end = at + 2 + int(length[0])
-    if not data.startswith(_BLANK_LINE, block_end):
+    block_end = at + 2 + int(claimed[0])
+    length = block_end + len(_BLANK_LINE)
+    if not (window.reach(length) and window.data.startswith(_BLANK_LINE, block_end)):
         raise _Damaged("wrong content length")
-    record = Record(start, block_end + len(_BLANK_LINE), fields, data[at + 2 : block_end])
+    record = Record(window.offset, window.offset + length, fields, bytes(window.data[at + 2 : block_end]))
     if not _digest_fits(record):
         raise _Damaged("wrong block digest")
-    return [record], record.end
+    return [record], length
 
 
 def _digest_fits(record: Record) -> bool:

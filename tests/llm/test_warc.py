@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+from itertools import islice
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,3 +97,18 @@ def test_a_flipped_byte_never_gives_a_wrong_block_or_hides_bytes(records):
 def test_one_member_may_hold_many_records():
     data = gzip.compress(PLAIN[0] + b"junk" + PLAIN[1])
     assert [item[-1] for item in salvage(data)] == [BLOCKS[0], "no version line", BLOCKS[1]]
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 100])
+def test_a_damaged_archive_reads_alike_in_chunks_of_any_size(size):
+    parts = [ZIPPED[0], b"junk" * 9, PLAIN[1], PLAIN[2][:60], ZIPPED[2], ZIPPED[3][:70], PLAIN[4], PLAIN[0][:-9]]
+    data = b"".join(parts)
+    found = list(salvage(data[at : at + size] for at in range(0, len(data), size)))
+    assert found == list(salvage(data))
+    assert [item.block for item in found if isinstance(item, Record)] == [*BLOCKS[:3], BLOCKS[4]]
+
+
+def test_records_come_before_the_rest_of_the_archive_is_read():
+    chunks = iter([PLAIN[0], b"junk", ZIPPED[1]] * 1000)
+    assert [item[-1] for item in islice(salvage(chunks), 3)] == [BLOCKS[0], "no version line", BLOCKS[1]]
+    assert len(list(chunks)) > 2900
