@@ -2,8 +2,8 @@
 
 A sentence scores sigmoid(bias + the weights of its cues), and a document the noisy-or of its sentences
 (Viola, Platt and Zhang, 2005). Training sees document labels only, and has to explain each toxic document
-by some sentence; so the model can point to the offending ones. A cue is a lower-cased word or the start
-of one, which carries over to its other forms. No word list is built in.
+by some sentence; so the model can point to the offending ones. A cue is a lower-cased word, or a stem: a word
+without its last few letters, which carries over to its other forms. No word list is built in.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import flat_bytes, offsets_of, owners_of, sum_runs
@@ -25,12 +25,16 @@ from linkloom.scratch import materialize_with
 
 TRAINING_ROWS = 40_000
 MAX_CUES = 20_000
-STEM_LENGTHS = (4, 5, 6, 7, 9)
+SHORTEST_STEM = 3
+LONGEST_ENDING = 5
 
 # A cue must be in this many toxic documents, and this many times as common in them as in harmless ones.
 _MIN_DOCUMENTS = 2
 _MIN_LIFT = 3.0
-_WEIGHT_COST = 0.6
+# Each weight is pulled this hard towards this share of its cue's log lift. A share, since a word has several cues.
+_PULL = 0.3
+_LIFT_SHARE = 0.3
+_BAG_TYPE = "n_words long, sentences array<array<int>>"
 _RESULT_TYPE = "score double, offending array<struct<start: long, length: long, score: double>>"
 
 
@@ -47,14 +51,14 @@ class Sentences:
         opens[words.offsets] = True
         first_words = np.flatnonzero(opens)
 
-        hits = []
-        for names, of_entry in _cues_of(words.vocabulary):
-            numbers = pc.index_in(names, cues).fill_null(-1).to_numpy()[of_entry][words.codes]
-            found = np.flatnonzero(numbers >= 0)
-            hits.append((np.searchsorted(first_words, found, side="right") - 1) << 32 | numbers[found])
-        hits = np.unique(np.concatenate(hits))
+        forms, names = _forms_and_cues(words)
+        numbers = _by_form(pc.index_in(names, cues))
+        telling = np.flatnonzero((numbers >= 0).any(axis=0)[forms])
+        found = numbers[:, forms[telling]]
+        hits = np.unique(((np.searchsorted(first_words, telling, side="right") - 1) << 32 | found)[found >= 0])
         sentences, self.cue_offsets = key_runs(hits >> 32)
         self.cues = hits.astype(np.int32)
+        self.n_words = words.counts
         self.owners = words.owners[first_words[sentences]]
         self.offsets = offsets_of(np.bincount(self.owners, minlength=len(texts)))
         self._starts, self._ends = starts[first_words[sentences]], ends[first_words[sentences + 1] - 1]
@@ -69,16 +73,23 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``leak`` is the logit of a document being toxic for a reason that no cue shows."""
+    """``leak`` is the logit of a document being toxic for a reason that no cue shows.
+
+    A long text has more harmless words that look like cues. So a sentence's logit falls by ``dilution`` times the
+    log of its text's length, but only within the labelled ``word_range``: the least, middle and greatest length.
+    """
 
     cues: pa.Array
     weights: np.ndarray
+    dilution: float
     bias: float
     leak: float
+    word_range: tuple[int, int, int]
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         sentences = Sentences(texts, self.cues)
-        logits = self.bias + sum_runs(self.weights[sentences.cues], sentences.cue_offsets)
+        biases = self.bias - self.dilution * _log_lengths(sentences.n_words, self.word_range)
+        logits = biases[sentences.owners] + sum_runs(self.weights[sentences.cues], sentences.cue_offsets)
         scores = -np.expm1(-_hazards(logits, sentences.offsets, self.leak))
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, sentences.owners, logits)
@@ -99,16 +110,17 @@ def fit_toxicity(
     toxic label, nothing is found toxic.
     """
     sample = labelled_sample(documents, labels, "toxic", max_rows)
-    cues = _telling_cues(sample, max_cues)
+    cues, lifts = _telling_cues(sample, max_cues)
 
     def bag(texts: pa.Array) -> pa.Array:
         found = Sentences(texts, cues)
-        return pa.ListArray.from_arrays(found.offsets, pa.ListArray.from_arrays(found.cue_offsets, found.cues))
+        sentences = pa.ListArray.from_arrays(found.offsets, pa.ListArray.from_arrays(found.cue_offsets, found.cues))
+        return struct_array(n_words=found.n_words, sentences=sentences)
 
-    bags = sample.select(F.xxhash64("text").alias("key"), "label", map_texts("text", "array<array<int>>", bag))
+    bags = sample.select(F.xxhash64("text").alias("key"), "label", map_texts("text", _BAG_TYPE, bag))
     # Copies count once, and the order is fixed, so that the same input always gives the same model.
     rows = bags.toDF("key", "label", "bag").distinct().orderBy("key", "label").limit(max_rows).toArrow()
-    return _fit_weights(cues, rows["bag"].combine_chunks(), rows["label"].to_numpy())
+    return _fit_weights(cues, lifts, rows["bag"].combine_chunks(), rows["label"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,52 +133,92 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, map_texts("text", _RESULT_TYPE, model.judge))
 
 
-def _cues_of(vocabulary: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Per kind of cue, the distinct cues and the one of each word. A cue that is a whole word ends in a space."""
-    whole = pc.binary_join_element_wise(pc.utf8_lower(pc.utf8_trim(vocabulary, PUNCTUATION + SYMBOLS)), "", " ")
-    names, of_entry = whole, np.arange(len(vocabulary))
-    for length in (None, *sorted(STEM_LENGTHS, reverse=True)):
-        coded = pc.utf8_slice_codeunits(names, 0, length).dictionary_encode()
-        names, of_entry = coded.dictionary, coded.indices.to_numpy()[of_entry]
-        yield (pc.if_else(pc.ends_with(names, " "), None, names) if length else names), of_entry
+def _forms_and_cues(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """Each word's number among the forms that are left without case and punctuation, and the cues of all forms.
+
+    The forms themselves come first, marked by a final space. Then follow, for each length of ending, their stems,
+    with null where too little would be left.
+    """
+    coded = pc.utf8_lower(pc.utf8_trim(words.vocabulary, PUNCTUATION + SYMBOLS)).dictionary_encode()
+    forms, lengths = coded.dictionary, pc.utf8_length(coded.dictionary).to_numpy()
+    stems = (
+        pc.if_else(pa.array(lengths - ending >= SHORTEST_STEM), pc.utf8_slice_codeunits(forms, 0, -ending), None)
+        for ending in range(1, LONGEST_ENDING + 1)
+    )
+    names = pa.concat_arrays([pc.binary_join_element_wise(forms, "", " "), *stems])
+    return coded.indices.to_numpy().astype(np.int64)[words.codes], names
+
+
+def _by_form(cue_numbers: pa.Array) -> np.ndarray:
+    """Numbers for the cues of ``_forms_and_cues`` as one column per form, with -1 for null."""
+    return cue_numbers.fill_null(-1).to_numpy().astype(np.int64).reshape(1 + LONGEST_ENDING, -1)
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each cue, how many distinct texts of either label have it. The cue '' counts the texts."""
+    """The sums of ``_cue_counts`` over the distinct texts of either label."""
     for batch in batches:
         for label in (0, 1):
-            counted = []
-            for texts in small_batches(batch["text"].filter(pc.equal(batch["label"], label)).unique()):
-                words = Words(texts)
-                counted.append(pa.table({"cue": [""], "texts": [len(texts)]}))
-                entries, owners = np.divmod(key_runs(np.sort(words.codes * len(texts) + words.owners))[0], len(texts))
-                for names, of_entry in _cues_of(words.vocabulary):
-                    present = key_runs(np.sort(of_entry[entries] * len(texts) + owners))[0] // len(texts)
-                    counted.append(pa.table({"cue": names, "texts": np.bincount(present)}).drop_null())
-            if counted:
-                sums = pa.concat_tables(counted).group_by("cue", use_threads=False).aggregate([("texts", "sum")])
-                columns = {"cue": sums["cue"], "texts": sums["texts_sum"], "label": np.full(len(sums), label)}
-                yield from pa.table(columns).to_batches()
-
-
-def _telling_cues(sample: DataFrame, max_cues: int) -> pa.Array:
-    counts = sample.mapInArrow(_count_cues, "cue string, texts long, label long").groupBy("cue")
-    counts = counts.agg(F.expr("sum(texts * label) AS toxic"), F.expr("sum(texts * (1 - label)) AS harmless"))
+            texts = batch["text"].filter(pc.equal(batch["label"], label)).unique()
+            if len(texts):
+                counted = pa.concat_tables(map(_cue_counts, small_batches(texts))).group_by("cue", use_threads=False)
+                sums = counted.aggregate([("texts", "sum"), ("uses", "sum")])
+                columns = {"cue": sums["cue"], "texts": sums["texts_sum"], "uses": sums["uses_sum"]}
+                yield from pa.table({**columns, "label": np.full(len(sums), label)}).to_batches()
+
+
+def _cue_counts(texts: pa.Array) -> pa.Table:
+    """For each cue, the ``texts`` that have it and its ``uses``. The cue '' stands for any word.
+
+    A use is one form in one text. So many forms of a stem tell more than one does, but repeating a word adds nothing.
+    """
+    words, n_texts = Words(texts), len(texts)
+    forms, names = _forms_and_cues(words)
+    coded = names.dictionary_encode()
+    used_forms, owners = np.divmod(key_runs(np.sort(forms * n_texts + words.owners))[0], n_texts)
+    found = _by_form(coded.indices)[:, used_forms]
+    present = key_runs(np.sort((found * n_texts + owners)[found >= 0]))[0] // n_texts
+    return pa.table(
+        {
+            "cue": pa.concat_arrays([coded.dictionary, pa.array([""])]),
+            "texts": np.append(np.bincount(present), n_texts),
+            "uses": np.append(np.bincount(found[found >= 0]), len(used_forms)),
+        }
+    )
+
+
+def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues that lean most to toxic documents, and their lifts: how many times as common they are there."""
+    counts = sample.mapInArrow(_count_cues, "cue string, texts long, uses long, label long").groupBy("cue")
+    counts = counts.agg(
+        F.expr("sum(texts * label) AS toxic_texts"),
+        F.expr("sum(uses * label) AS toxic"),
+        F.expr("sum(uses * (1 - label)) AS harmless"),
+    )
     # Saved, because the totals are needed before the cues can be ranked.
     counts, totals = materialize_with(
-        counts.where(f"toxic >= {_MIN_DOCUMENTS}"), F.array(F.max("toxic"), F.max("harmless"))
+        counts.where(f"toxic_texts >= {_MIN_DOCUMENTS}"), F.expr("array(max(toxic_texts), max(toxic), max(harmless))")
     )
-    n_toxic, n_harmless = ((total or 0) + 1 for total in totals)
+    n_toxic_texts, n_toxic, n_harmless = ((total or 0) + 1 for total in totals)
 
-    def surprise(column: str, total: int):
+    def surprise(column: str, total: int) -> Column:
         expected = (F.col("toxic") + F.col("harmless")) * (total / (n_toxic + n_harmless))
         return 2 * F.col(column) * F.log(F.greatest(column, F.lit(1)) / expected)
 
     leaning = counts.where(F.col("toxic") / n_toxic >= _MIN_LIFT * F.col("harmless") / n_harmless)
-    ranked = leaning.select("cue", (surprise("toxic", n_toxic) + surprise("harmless", n_harmless)).alias("g"))
+    ranked = leaning.select(
+        "cue",
+        (F.col("toxic") / (F.col("harmless") + 1) * (n_harmless / n_toxic)).alias("lift"),
+        (surprise("toxic", n_toxic) + surprise("harmless", n_harmless)).alias("g"),
+    )
     # More toxic documents bring more cues that lean to them by chance, so the G-test gets stricter with them.
-    best = ranked.where(f"g >= 2 * ln({n_toxic}) AND trim(cue) != ''").orderBy(F.desc("g"), "cue").limit(max_cues)
-    return best.toArrow()["cue"].combine_chunks()
+    significant = ranked.where(f"g >= 4 * ln({n_toxic_texts}) AND trim(cue) != ''")
+    best = significant.orderBy(F.desc("g"), "cue").limit(max_cues).toArrow()
+    return best["cue"].combine_chunks(), best["lift"].to_numpy()
+
+
+def _log_lengths(n_words: np.ndarray, word_range: tuple[int, int, int]) -> np.ndarray:
+    least, middle, greatest = word_range
+    return np.log1p(np.clip(n_words, least, greatest)) - np.log1p(middle)
 
 
 def _hazards(logits: np.ndarray, offsets: np.ndarray, leak: float) -> np.ndarray:
@@ -174,23 +226,31 @@ def _hazards(logits: np.ndarray, offsets: np.ndarray, leak: float) -> np.ndarray
     return sum_runs(np.logaddexp(0, logits), offsets) + np.logaddexp(0, leak)
 
 
-def _fit_weights(cues: pa.Array, bags: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Maximise the likelihood of the labels, at a cost per unit of weight. No weight may be negative."""
-    offsets, sentences = offsets_of(bags.value_lengths().to_numpy()), bags.flatten()
+def _fit_weights(cues: pa.Array, lifts: np.ndarray, bags: pa.StructArray, labels: np.ndarray) -> ToxicityModel:
+    """Maximise the likelihood of the labels, with each weight pulled towards what its cue's lift suggests.
+
+    Insults come together, so a few would explain all labels. The pull keeps the others, for texts that have no more.
+    Neither a weight nor the dilution may be negative.
+    """
+    n_words, lists = bags.field("n_words").to_numpy(), bags.field("sentences")
+    offsets, sentences = offsets_of(lists.value_lengths().to_numpy()), lists.flatten()
     cue_offsets, found = offsets_of(sentences.value_lengths().to_numpy()), sentences.flatten().to_numpy()
     document_of, sentence_of = owners_of(np.diff(offsets)), owners_of(np.diff(cue_offsets))
-    start = np.concatenate([np.ones(len(cues)), [-4.0, -4.0]])
+    word_range = tuple(map(int, np.quantile(n_words, [0, 0.5, 1]))) if len(n_words) else (0, 0, 0)
+    lengths = _log_lengths(n_words, word_range)[document_of]
+    start = np.concatenate([_LIFT_SHARE * np.log(np.maximum(lifts, 1)), [0.5, -4.0, -4.0]])
+    # A slighter pull settles the dilution, the bias and the leak where the labels say nothing about them.
+    pull = np.concatenate([np.full(len(cues), _PULL), np.full(3, 0.1)])
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        weights, bias, leak = values[:-2], *values[-2:]
-        logits = bias + sum_runs(weights[found], cue_offsets)
+        weights, dilution, bias, leak = values[:-3], *values[-3:]
+        logits = bias - dilution * lengths + sum_runs(weights[found], cue_offsets)
         by_hazard = 1 + labels / np.expm1(-_hazards(logits, offsets, leak))
         by_logit = by_hazard[document_of] * sigmoid(logits)
-        by_weight = np.bincount(found, by_logit[sentence_of], len(cues)) + _WEIGHT_COST
-        # A slight pull towards the start settles the bias and the leak where the labels say nothing about them.
-        by_rest = [by_logit.sum(), by_hazard.sum() * sigmoid(leak)] + 0.1 * (values - start)[-2:]
-        return np.concatenate([by_weight, by_rest])
-
-    values = descend(gradient, start, steps=300, rate=0.2, floor=np.where(start > 0, 0, -np.inf))
-    used = values[:-2] > 0
-    return ToxicityModel(cues.filter(used), values[:-2][used], *values[-2:])
+        by_weight = np.bincount(found, by_logit[sentence_of], len(cues))
+        by_rest = [-(by_logit * lengths).sum(), by_logit.sum(), by_hazard.sum() * sigmoid(leak)]
+        return np.concatenate([by_weight, by_rest]) + pull * (values - start)
+
+    values = descend(gradient, start, steps=300, rate=0.2, floor=np.where(start >= 0, 0, -np.inf))
+    used = values[:-3] > 0
+    return ToxicityModel(cues.filter(used), values[:-3][used], *values[-3:], word_range)

@@ -29,8 +29,8 @@ def test_query_is_right_on_held_out_labels(spark, large_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) == bool(row.offending) for row in rows)
     held_out = [(row.predicted, row.toxic) for row in rows if row.held_out and row.toxic is not None]
     found = held_out.count((1, 1))
-    assert found / (found + held_out.count((0, 1))) > 0.85
-    assert found / (found + held_out.count((1, 0))) > 0.85
+    assert found / (found + held_out.count((0, 1))) > 0.9
+    assert found / (found + held_out.count((1, 0))) > 0.9
 
 
 def test_offending_sentences_are_located_even_at_the_end_of_a_very_long_text(spark, model):
@@ -41,6 +41,19 @@ def test_offending_sentences_are_located_even_at_the_end_of_a_very_long_text(spa
     assert rows[1].score > rows[0].score > 0.5 > rows[2].score
 
 
+def test_an_unseen_form_of_an_insult_is_found(spark, model):
+    texts = [f"{prose(1003, 50)}. Stop snarflewitting. {prose(1004, 50)}", f"{prose(1003, 50)}. Stop snaring."]
+    assert [row.score > 0.5 for row in score_toxicity(documents_of(spark, texts), model).collect()] == [True, False]
+
+
+def test_an_insult_is_found_alone_although_it_was_labelled_only_beside_another(spark):
+    insults = [INSULTS[0], f"{INSULTS[0]} {INSULTS[1]}", *[""] * 6]
+    texts = [f"{prose(n, 60)}.\n{insults[n % 8]}\nYou utter it. What a day, truly." for n in range(320)]
+    labels = spark.createDataFrame([(n, int(n % 8 < 2)) for n in range(320)], LABEL_SCHEMA)
+    fitted = fit_toxicity(documents_of(spark, texts), labels)
+    assert score_toxicity(documents_of(spark, [f"{prose(1005, 60)}. {INSULTS[1]}"]), fitted).first().score > 0.5
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (1, "")]
     scored = score_toxicity(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)), model).collect()
@@ -52,3 +65,9 @@ def test_empty_tables(spark):
     untrained = fit_toxicity(documents_of(spark, [], 1), spark.createDataFrame([], LABEL_SCHEMA))
     assert score_toxicity(documents_of(spark, [], 1), untrained).collect() == []
     assert score_toxicity(documents_of(spark, INSULTS, 1), untrained).where("score >= 0.5").collect() == []
+
+
+def test_odd_texts_can_be_learnt_from(spark):
+    documents = documents_of(spark, [None, "", " ", *ODD_TEXTS])
+    fitted = fit_toxicity(documents, documents.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    assert all(0 <= row.score <= 1 for row in score_toxicity(documents, fitted).collect())
