@@ -21,7 +21,7 @@ from linkloom.llm.frames import labelled_sample, map_texts, small_batches, struc
 from linkloom.llm.postings import key_runs
 from linkloom.llm.statistics import PUNCTUATION, SYMBOLS
 from linkloom.llm.words import Words, word_bounds
-from linkloom.scratch import materialize_with
+from linkloom.scratch import materialize, materialize_with
 
 TRAINING_ROWS = 40_000
 MAX_CUES = 20_000
@@ -109,7 +109,8 @@ def fit_toxicity(
     with such a cue are collected, as numbers, to fit the weights. Null labels are passed over; without any
     toxic label, nothing is found toxic.
     """
-    sample = labelled_sample(documents, labels, "toxic", max_rows)
+    # Copies count once, or every word of one much-copied toxic text would be a cue. Saved, to read the corpus once.
+    sample = materialize(labelled_sample(documents, labels, "toxic", max_rows).distinct())
     cues, lifts = _telling_cues(sample, max_cues)
 
     def bag(texts: pa.Array) -> pa.Array:
@@ -118,8 +119,8 @@ def fit_toxicity(
         return struct_array(n_words=found.n_words, sentences=sentences)
 
     bags = sample.select(F.xxhash64("text").alias("key"), "label", map_texts("text", _BAG_TYPE, bag))
-    # Copies count once, and the order is fixed, so that the same input always gives the same model.
-    rows = bags.toDF("key", "label", "bag").distinct().orderBy("key", "label").limit(max_rows).toArrow()
+    # The order is fixed, so that the same input always gives the same model.
+    rows = bags.toDF("key", "label", "bag").orderBy("key", "label").limit(max_rows).toArrow()
     return _fit_weights(cues, lifts, rows["bag"].combine_chunks(), rows["label"].to_numpy())
 
 
@@ -155,10 +156,10 @@ def _by_form(cue_numbers: pa.Array) -> np.ndarray:
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of ``_cue_counts`` over the distinct texts of either label."""
+    """The sums of ``_cue_counts`` over the texts of either label."""
     for batch in batches:
         for label in (0, 1):
-            texts = batch["text"].filter(pc.equal(batch["label"], label)).unique()
+            texts = batch["text"].filter(pc.equal(batch["label"], label))
             if len(texts):
                 counted = pa.concat_tables(map(_cue_counts, small_batches(texts))).group_by("cue", use_threads=False)
                 sums = counted.aggregate([("texts", "sum"), ("uses", "sum")])

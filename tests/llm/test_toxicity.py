@@ -54,6 +54,13 @@ def test_an_insult_is_found_alone_although_it_was_labelled_only_beside_another(s
     assert score_toxicity(documents_of(spark, [f"{prose(1005, 60)}. {INSULTS[1]}"]), fitted).first().score > 0.5
 
 
+def test_copies_of_a_labelled_text_change_nothing(spark):
+    texts = [f"{prose(n, 60)}. {INSULTS[n % 3] if n % 4 == 0 else ''}" for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0 or n >= 200)) for n in range(300)], LABEL_SCHEMA)
+    plain, copied = (fit_toxicity(documents_of(spark, texts + texts[:1] * copies, 8), labels) for copies in (0, 100))
+    assert (copied.cues, list(copied.weights)) == (plain.cues, list(plain.weights))
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (1, "")]
     scored = score_toxicity(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)), model).collect()
