@@ -50,15 +50,16 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece the ``sequence_id`` that it goes into, and its ``offset`` there, without gaps from 0.
 
-    Pieces are dealt by a hash of ``doc_id`` and ``piece`` into ``pools``, which are packed side by side;
-    see ``pools_for``. Each takes its pieces from the longest ``length`` down, then by id, so a retried task
-    decides alike. Other columns go through the shuffle: leave ``ids`` out if only the layout is wanted.
+    Pieces are dealt by a hash of all their columns into ``pools``, which are packed side by side; see
+    ``pools_for``. So those of one id, or of none, spread out too. A pool takes its pieces from the longest
+    ``length`` down, then by id and by that hash, so a retried task decides alike. Other columns go through
+    the shuffle: leave ``ids`` out if only the layout is wanted.
     """
-    rows = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).alias("pool"), "length", F.struct("*").alias("row")
-    )
+    # As text, since Spark hashes no maps.
+    tie = F.xxhash64(F.col("row").cast("string"))
+    rows = pieces.select("length", F.struct("*").alias("row")).withColumn("pool", F.pmod(tie, F.lit(pools)))
     ordered = rows.repartition(4 * pools, "pool").sortWithinPartitions(
-        "pool", F.desc("length"), "row.doc_id", "row.piece"
+        "pool", F.desc("length"), "row.doc_id", "row.piece", tie
     )
     schema = StructType([rows.schema["row"]]).add("result", StructType.fromDDL("sequence_id long, offset long"))
 

@@ -77,6 +77,17 @@ def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark):
     assert queries.packing_layout(documents_of(spark, [], 1)).collect() == []
 
 
+def test_pieces_without_an_id_spread_over_the_pools_and_get_their_places_in_any_order(spark):
+    pieces = [(None, 0, 1, number.to_bytes(4, "little"), {"a": "b"}) for number in range(128, 328)]
+    schema = "doc_id long, piece int, length long, ids binary, extra map<string, string>"
+    layouts = [
+        {bytes(row.ids): row[-2:] for row in pack_pieces(spark.createDataFrame(rows, schema), 4, 8).collect()}
+        for rows in (pieces, pieces[::-1])
+    ]
+    assert layouts[0] == layouts[1]
+    assert {sequence_id % 4 for sequence_id, _ in layouts[0].values()} == {0, 1, 2, 3}
+
+
 def test_each_item_goes_where_the_sum_of_squares_is_least():
     def squares(gaps):
         return sum(count**2 for gap, count in Counter(gaps).items() if gap)
