@@ -14,6 +14,7 @@ from linkloom.llm.fitting import descend, sigmoid
 from linkloom.llm.frames import map_texts, small_batches, valid_text
 from linkloom.llm.weak_labels import LABELLERS, Labeller, LabelModel, cast_votes, fit_label_model
 from linkloom.llm.words import Words
+from linkloom.scratch import materialize
 
 HASH_BITS = 16
 TRAINING_ROWS = 10_000
@@ -52,8 +53,11 @@ def fit_quality_classifier(
     The scorer learns from a sample of whole, distinct texts, chosen by their hash: at most ``max_rows``
     and ``max_bytes``. With nothing to learn from, it rejects only texts without words.
     """
-    label_model = fit_label_model(*_count_votes(documents, labellers))
-    batches = list(small_batches(_sample_texts(documents, max_rows, max_bytes)))
+    texts = documents.select(F.xxhash64("text").alias("key"), F.octet_length("text").alias("size"), "text")
+    # Saved without the texts, so that one pass over them serves both to count the votes and to choose the sample.
+    voted = materialize(texts.select("key", "size", _packed_votes(labellers).alias("votes")))
+    label_model = fit_label_model(*_count_votes(voted, len(labellers)))
+    batches = list(small_batches(_sample_texts(texts, voted, max_rows, max_bytes)))
     if not batches:
         return QualityClassifier(label_model, np.zeros(_BUCKETS), 0.0)
     targets = np.concatenate([label_model.posterior(cast_votes(texts, labellers)) for texts in batches])
@@ -85,28 +89,29 @@ def _score(classifier: QualityClassifier) -> Column:
     return map_texts("text", "double", classifier.score)
 
 
-def _count_votes(documents: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of votes and their counts. However large the corpus, n labellers make at most 3^n."""
-
-    def packed_votes(texts: pa.Array) -> pa.Array:
+def _packed_votes(labellers: Sequence[Labeller]) -> Column:
+    def pack(texts: pa.Array) -> pa.Array:
         return binary_runs(cast_votes(texts, labellers).ravel(), np.arange(len(texts) + 1) * len(labellers))
 
-    counted = documents.select(map_texts("text", "binary", packed_votes).alias("votes")).groupBy("votes").count()
-    patterns = sorted(counted.collect())
-    votes = np.frombuffer(b"".join(votes for votes, _ in patterns), np.int8).reshape(-1, len(labellers))
+    return map_texts("text", "binary", pack)
+
+
+def _count_votes(voted: DataFrame, n_labellers: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of votes and their counts. However large the corpus, n labellers make at most 3^n."""
+    patterns = sorted(voted.groupBy("votes").count().collect())
+    votes = np.frombuffer(b"".join(votes for votes, _ in patterns), np.int8).reshape(-1, n_labellers)
     return votes, np.array([count for _, count in patterns])
 
 
-def _sample_texts(documents: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
-    texts = documents.select(F.xxhash64("text").alias("key"), F.octet_length("text").alias("size"), "text")
-    candidates = texts.where("size > 0").select("key", "size").distinct().orderBy("key", "size").limit(max_rows)
+def _sample_texts(texts: DataFrame, voted: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
+    candidates = voted.where("size > 0").select("key", "size").distinct().orderBy("key", "size").limit(max_rows)
     chosen, room = [], max_bytes
     for key, size in candidates.collect():
         if size <= room:
             chosen.append({"key": key, "size": size})
             room -= size
     keys = pa.Table.from_pylist(chosen, pa.schema({"key": pa.int64(), "size": pa.int32()}))
-    sample = texts.join(F.broadcast(documents.sparkSession.createDataFrame(keys)), ["key", "size"])
+    sample = texts.join(F.broadcast(texts.sparkSession.createDataFrame(keys)), ["key", "size"])
     return sample.select(valid_text("text").alias("text")).distinct().toArrow()["text"].combine_chunks().sort()
 
 
