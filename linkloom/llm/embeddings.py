@@ -21,6 +21,7 @@ from linkloom.operators.joins import lookup
 from linkloom.scratch import materialize, materialize_with
 
 MIN_COSINE = 0.95
+# The cells are sized for vectors that join this many a level. It is no limit on how many they do join.
 PROBES = 4
 BLOCK_VECTORS = 2048
 TRAINING_VALUES = 1 << 22
@@ -36,7 +37,7 @@ _USABLE = """vec_id IS NOT NULL AND NOT exists(embedding, value -> value IS NULL
 def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
-    probes: int = PROBES,
+    probes: int | None = None,
     block_vectors: int = BLOCK_VECTORS,
     training_values: int = TRAINING_VALUES,
     branching: int = BRANCHING,
@@ -44,7 +45,8 @@ def embedding_groups(
     """For each row of ``vec_id`` and ``embedding``: its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Two rows link if they share a cell and their cosine, in double precision, is at least ``min_cosine``.
-    More ``probes`` miss fewer pairs. The component is the least id that links lead to, and that row is kept.
+    A vector joins every cell that it lies near, unless ``probes`` is given to limit them, which misses more pairs.
+    The component is the least id that links lead to, and that row is kept.
     The cells are fitted to a sample of at most ``training_values`` numbers; every vector is then placed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
@@ -62,7 +64,7 @@ def embedding_groups(
     dimensions = min(longest or 1, _CELL_DIMENSIONS)
     sample = _sample(distinct, count, dimensions, max(1, training_values // (longest or 1)))
     # Half full on average, so that few cells need more than one block.
-    cells = fit_cells(sample, 2 * count / block_vectors, probes, branching)
+    cells = fit_cells(sample, 2 * count / block_vectors, probes or PROBES, branching, _reach(min_cosine))
 
     found = materialize(_compare_within_cells(distinct, cells, probes, block_vectors, min_cosine))
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -76,6 +78,11 @@ def embedding_groups(
     )
 
 
+def _reach(min_cosine: float) -> float:
+    """The greatest distance at which two unit vectors link."""
+    return math.sqrt(2 * max(0, 1 - min_cosine))
+
+
 def _folded(embeddings: pa.Array, dimensions: int) -> np.ndarray:
     """Unit vectors of one length: shorter ones are padded, and longer ones wrap around and add up."""
     lengths = embeddings.value_lengths().to_numpy()
@@ -94,10 +101,10 @@ def _sample(distinct: DataFrame, count: int, dimensions: int, max_rows: int) ->
 
 
 def _compare_within_cells(
-    distinct: DataFrame, cells: Cells, probes: int, block_vectors: int, min_cosine: float
+    distinct: DataFrame, cells: Cells, probes: int | None, block_vectors: int, min_cosine: float
 ) -> DataFrame:
     """Per pair of blocks and linked vector: its ``id``, the rows that it ``links`` to, and a ``root`` it reaches."""
-    reach = math.sqrt(2 * max(0, 1 - min_cosine))
+    reach = _reach(min_cosine)
 
     def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for embeddings in batches:
@@ -123,7 +130,7 @@ def _compare_blocks(tile: pa.Table, min_cosine: float) -> pa.Table:
     cell, left_part, right_part = (tile[name][0].as_py() for name in ("cell", "left_part", "right_part"))
     ids, copies, parts = (tile[name].to_numpy() for name in ("id", "copies", "part"))
     vectors = unit(tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).astype(np.float64))
-    cells = _padded(tile["cells"].combine_chunks(), cell)
+    earlier = _EarlierCells(tile["cells"].combine_chunks(), cell)
     lefts, rights = np.flatnonzero(parts == left_part), np.flatnonzero(parts == right_part)
     right_block = vectors[rights].T
     links, forest = np.zeros(len(tile), np.int64), np.empty((2, 0), np.int64)
@@ -133,7 +140,7 @@ def _compare_blocks(tile: pa.Table, min_cosine: float) -> pa.Table:
         if left_part == right_part:
             near &= ids[rows, None] < ids[rights]
         left, right = np.nonzero(near)
-        left, right = _first_meetings(rows[left], rights[right], cells, cell)
+        left, right = earlier.first_meetings(rows[left], rights[right])
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         forest = np.stack(spanning_links(len(tile), *np.concatenate([forest, [left, right]], axis=1)))
@@ -142,17 +149,23 @@ def _compare_blocks(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
-def _padded(lists: pa.Array, filler: int) -> np.ndarray:
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.full((len(lengths), lengths.max()), filler)
-    matrix[owners_of(lengths), places_of(lengths)] = lists.flatten().to_numpy()
-    return matrix
-
-
-def _first_meetings(left: np.ndarray, right: np.ndarray, cells: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no cell with a smaller number than ``cell``."""
-    for choice in cells.T:
-        own = choice[left]
-        met_before = (own < cell) & (own[:, None] == cells[right]).any(axis=1)
-        left, right = left[~met_before], right[~met_before]
-    return left, right
+class _EarlierCells:
+    """Each vector's cells with a smaller number than ``cell``. One vector with very many costs the others nothing."""
+
+    def __init__(self, rising_lists: pa.Array, cell: int):
+        cells = rising_lists.flatten().to_numpy()
+        owners = owners_of(rising_lists.value_lengths().to_numpy())[cells < cell]
+        self._ranks = np.unique(cells[cells < cell], return_inverse=True)[1]
+        self._counts = np.bincount(owners, minlength=len(rising_lists))
+        self._offsets = offsets_of(self._counts)
+        self._memberships = owners * len(self._ranks) + self._ranks
+
+    def first_meetings(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that share none of these cells."""
+        first, undecided, place = np.ones(len(left), bool), np.arange(len(left)), 0
+        while len(undecided := undecided[self._counts[left[undecided]] > place]):
+            wanted = right[undecided] * len(self._ranks) + self._ranks[self._offsets[left[undecided]] + place]
+            met_before = self._memberships.take(np.searchsorted(self._memberships, wanted), mode="clip") == wanted
+            first[undecided[met_before]] = False
+            undecided, place = undecided[~met_before], place + 1
+        return left[first], right[first]

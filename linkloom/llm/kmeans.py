@@ -3,9 +3,13 @@
 One set of centroids can't grow with the data, since every task holds it and compares every vector with all
 of it. Beyond ``branching`` cells, a further set is therefore fitted to what the earlier ones leave
 unexplained, and a cell is one centroid of each.
+
+A crowd of near copies draws many centroids that are almost equal. These are merged into one cell, and later
+levels leave it whole, since any border would run between vectors that belong together.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +20,8 @@ _SCORES_AT_ONCE = 1 << 22
 # Both vectors of a pair look this many drifts across a border, so it takes twice as many to part them.
 _MARGIN_DRIFTS = 2
 _DRIFT_DIRECTIONS = 1024
+# More than single precision gets a score or the length of a rest wrong by.
+_ROUNDING = 1e-5
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -27,49 +33,80 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Cells:
-    """``levels`` holds one matrix of centroids each.
+    """``levels`` holds one matrix of centroids each, and ``leaders`` the centroid that each is merged into.
 
-    ``drift`` is how much a vector's scores with the centroids typically change against each other, per unit
+    A level's drift is how much a vector's scores with its centroids typically change against each other, per unit
     of distance that the vector moves in a direction in which the data varies.
     """
 
     levels: np.ndarray
-    drift: float
+    leaders: np.ndarray
+    drifts: np.ndarray
 
-    def nearest(self, vectors: np.ndarray, probes: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """The cells of each unit vector, laid end to end, and how many each has.
+    def nearest(self, vectors: np.ndarray, probes: int | None, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of each unit vector in rising order, laid end to end, and how many each has.
 
-        These are its own, and those that a vector at the distance ``reach`` from it may well be in: of the
-        ``probes`` best centroids of each level, the choices that fall short of the best by little in all.
-        So only vectors near a border are copied, and the choices of the levels don't multiply in full.
+        These are its own, and those that a vector at the distance ``reach`` from it may well be in: all choices
+        of centroids that fall short of the best by little in all. So only vectors near a border are copied, and
+        the choices of the levels don't multiply in full. ``probes``, if given, allows only so many per level.
         """
-        step = max(1, _SCORES_AT_ONCE // (max(self.levels.shape[1:]) * probes ** len(self.levels)))
-        margin = _MARGIN_DRIFTS * self.drift * reach
-        found = [self._nearest(vectors[at : at + step], probes, margin) for at in range(0, len(vectors), step)]
-        cells, counts = map(np.concatenate, zip(*found))
-        return cells, counts
-
-    def _nearest(self, vectors: np.ndarray, probes: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        rests, owners = vectors.astype(np.float32), np.arange(len(vectors))
-        cells, shortfall = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        for centroids in self.levels:
-            scores = rests @ centroids.T
-            best = np.argpartition(scores, -min(probes, len(centroids)), axis=1)[:, -probes:]
-            scores = np.take_along_axis(scores, best, axis=1)
-            shortfalls = shortfall[:, None] + (scores.max(axis=1, keepdims=True) - scores)
-            paths, choices = np.nonzero(shortfalls <= margin)
-            chosen, shortfall, owners = best[paths, choices], shortfalls[paths, choices], owners[paths]
-            cells, rests = cells[paths] * len(centroids) + chosen, _without(rests[paths], centroids[chosen])
-        return cells, np.bincount(owners, minlength=len(vectors))
-
-
-def fit_cells(sample: np.ndarray, wanted: float, probes: int, branching: int = BRANCHING) -> Cells:
-    """Fit to unit vectors so that a cell gets up to about 1/``wanted`` of them, copies near borders included."""
+        count = len(vectors)
+        start = vectors.astype(np.float32), np.arange(count), np.zeros(count, np.int64), np.zeros(count)
+        found = [
+            placed
+            for piece in self._pieces(count)
+            for placed in self._descend(0, *(values[piece] for values in start), probes, reach)
+        ]
+        owners, cells = map(np.concatenate, zip(*found))
+        return cells[np.lexsort((cells, owners))], np.bincount(owners, minlength=count)
+
+    def _descend(
+        self,
+        level: int,
+        rests: np.ndarray,
+        owners: np.ndarray,
+        cells: np.ndarray,
+        shortfall: np.ndarray,
+        probes: int | None,
+        reach: float,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Owners and final cells that follow from the ``cells`` chosen so far, whose numbers have a digit a level."""
+        centroids = self.levels[level]
+        heads, scores = _merged_scores(rests, centroids, self.leaders[level], reach)
+        shortfalls = shortfall[:, None] + (scores.max(axis=1, keepdims=True) - scores) / self.drifts[level]
+        if probes and probes < len(heads):
+            np.put_along_axis(shortfalls, np.argpartition(scores, -probes, axis=1)[:, :-probes], np.inf, axis=1)
+        within = np.argwhere(shortfalls <= _MARGIN_DRIFTS * reach)
+        for piece in self._pieces(len(within)):
+            paths, choices = within[piece].T
+            whose, chosen = owners[paths], cells[paths] * (len(centroids) + 1) + heads[choices] + 1
+            if level + 1 == len(self.levels):
+                yield whose, chosen
+                continue
+            # A rest shorter than the reach is near almost every border of the next level, so its vector stays in
+            # the undivided cell. Its partners' rests are within twice the reach, so those vectors join that too.
+            left = _without(rests[paths], centroids[heads[choices]])
+            lengths = np.linalg.norm(left, axis=1)
+            stays, goes = lengths <= 2 * (reach + _ROUNDING), lengths > reach + _ROUNDING
+            yield whose[stays], chosen[stays]
+            onward = left, whose, chosen, shortfalls[paths, choices]
+            yield from self._descend(level + 1, *(values[goes] for values in onward), probes, reach)
+
+    def _pieces(self, count: int) -> Iterator[slice]:
+        step = max(1, _SCORES_AT_ONCE // max(self.levels.shape[1:]) // len(self.levels))
+        return (slice(at, at + step) for at in range(0, count, step))
+
+
+def fit_cells(sample: np.ndarray, wanted: float, probes: int, branching: int = BRANCHING, reach: float = 0) -> Cells:
+    """Fit to unit vectors so that a cell gets about 1/``wanted`` of them, if each joins ``probes`` cells a level.
+
+    Centroids within the distance ``reach`` of an earlier one that leads a cell are merged into that cell.
+    """
     if branching <= probes:
         raise ValueError("there must be more centroids in a level than probes")
     depth = max(1, math.ceil(math.log(max(wanted, 1), branching / probes)))
     count = min(math.ceil(probes * wanted ** (1 / depth)) if wanted > 1 else 1, len(sample))
-    generator, rests, levels = np.random.default_rng(0), sample.astype(np.float32), []
+    generator, rests, levels, leaders = np.random.default_rng(0), sample.astype(np.float32), [], []
     for _ in range(depth):
         centroids = rests[generator.choice(len(rests), count, replace=False)]
         for _ in range(_ITERATIONS):
@@ -77,9 +114,37 @@ def fit_cells(sample: np.ndarray, wanted: float, probes: int, branching: int = B
             sums = np.stack([np.bincount(homes, column, count) for column in rests.T], axis=1)
             centroids = np.where(sums.any(axis=1, keepdims=True), unit(sums), centroids).astype(np.float32)
         levels.append(centroids)
-        rests = unit(_without(rests, centroids[_closest(rests, centroids)]))
+        leaders.append(_leaders(centroids, reach))
+        rests = unit(_without(rests, centroids[leaders[-1][_closest(rests, centroids)]]))
     directions = unit(np.subtract(*generator.choice(sample, (2, _DRIFT_DIRECTIONS))))
-    return Cells(np.stack(levels), math.sqrt((directions @ levels[0].T).var(axis=1).mean()))
+    # A crowd's centroids move as one, and would distort the margin for all other vectors if each counted.
+    spreads = [(directions @ own[np.unique(heads)].T).var(axis=1).mean() for own, heads in zip(levels, leaders)]
+    return Cells(np.stack(levels), np.stack(leaders), np.maximum(np.sqrt(spreads), _ROUNDING))
+
+
+def _leaders(centroids: np.ndarray, reach: float) -> np.ndarray:
+    """Merging doesn't go on along chains, which would make one cell of all data that has few dimensions."""
+    close, leaders = centroids @ centroids.T >= _cosine_at(reach), np.full(len(centroids), -1)
+    for at, near in enumerate(close):
+        if leaders[at] < 0:
+            leaders[near & (leaders < 0)] = leaders[at] = at
+    return leaders
+
+
+def _merged_scores(
+    vectors: np.ndarray, centroids: np.ndarray, leaders: np.ndarray, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct leaders, and each vector's best score with their centroids. All within ``reach`` of it tie."""
+    order = np.argsort(leaders)
+    heads, starts = np.unique(leaders[order], return_index=True)
+    scores = vectors @ centroids[order].T
+    if len(heads) < len(centroids):
+        scores = np.maximum.reduceat(scores, starts, axis=1)
+    return heads, np.minimum(scores, np.float32(_cosine_at(reach)))
+
+
+def _cosine_at(distance: float) -> float:
+    return 1 - distance**2 / 2
 
 
 def _closest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:

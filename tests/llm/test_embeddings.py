@@ -52,6 +52,37 @@ def test_recall_of_pairs_right_at_the_threshold(spark, branching):
     assert found.sum() / expected.sum() > 0.95
 
 
+@pytest.mark.parametrize(
+    ("size", "options"),
+    [(10_000, {}), (1500, {"block_vectors": 256, "branching": 48})],
+    ids=["default settings", "two levels"],
+)
+def test_a_crowd_of_near_copies_in_a_third_of_the_rows_keeps_every_link(spark, size, options):
+    generator = np.random.default_rng(4)
+    others = unit(generator.normal(size=(2 * size, 64)))
+    vectors = np.concatenate([turned(np.repeat(others[:1], size, axis=0), 0.99, generator), others])
+    links = np.concatenate([(rows @ vectors.T >= 0.95).sum(axis=1) - 1 for rows in np.array_split(vectors, 60)])
+    assert (links[: size + 1] == size).all() and not links[size + 1 :].any()
+    found = np.array(sorted(embedding_groups(frame_of(spark, vectors), **options).collect()))
+    np.testing.assert_array_equal(found[:, 1], links)
+    np.testing.assert_array_equal(found[:, 2], np.where(links > 0, 0, np.arange(len(vectors))))
+
+
+def test_a_vector_joins_every_cell_that_it_borders_on():
+    cells = fit_cells(np.eye(16), wanted=4, probes=4)
+    assert cells.nearest(unit(np.ones((1, 16))), probes=None, reach=0.3)[1].tolist() == [16]
+
+
+@pytest.mark.parametrize("wanted", [50, 4000, 1e6], ids=["one level", "two levels", "three levels"])
+def test_a_crowd_stays_in_one_cell_and_meets_its_fringe_there(wanted):
+    generator, reach = np.random.default_rng(5), np.sqrt(2 * (1 - 0.95))
+    others = unit(generator.normal(size=(4000, 64)))
+    crowd = turned(np.repeat(others[:1], 2000, axis=0), 0.99, generator)
+    cells = fit_cells(np.concatenate([crowd, others]), wanted, probes=4, reach=reach)
+    (home,) = set(cells.nearest(crowd, None, reach)[0])
+    assert (cells.nearest(turned(crowd, 0.9501, generator), None, reach)[0] == home).sum() == len(crowd)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [-float("inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
