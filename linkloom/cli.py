@@ -100,8 +100,8 @@ def _get(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold the index's upserts, so that a read meets no replaced document."""
-    _existing(DocumentIndex(spark, options.index)).compact()
+    """Deal the index into more buckets if it has outgrown its own. Writes leave no replaced document in them."""
+    _existing(DocumentIndex(spark, options.index)).grow()
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,13 +1,11 @@
 """Tables that take upserts by key, and that are read by key without a scan of everything.
 
-Rows lie in hash buckets of their first key, sorted by key. An upsert adds a layer to just the buckets that it
-touches. A bucket's layers are folded once they are large beside the one below, so all layers together stay under
-one and a half times the lowest, and a small upsert seldom rewrites a large bucket.
+Rows lie in hash buckets of their first key, sorted by key. Each bucket is one Parquet folder, that of the newest
+version which has it. An upsert writes just the buckets that it touches anew, so a read is a plain scan.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import partial
+import re
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,33 +14,29 @@ from pyspark.sql.types import StructType
 
 from linkloom.filesystem import literal_path
 from linkloom.operators.joins import lookup, stack
-from linkloom.operators.ranking import greatest_per_key
-from linkloom.scratch import scratch_path
+from linkloom.scratch import materialize_with, scratch_path, scratch_scope
 from linkloom.sinks.versions import WHOLE, Version, Versioned
 
 BUCKETS = 8
 # A table whose buckets outgrow this on average is dealt into buckets of an eighth of it.
 BUCKET_BYTES = 8 << 30
 
-_CHANGES, _FOLD = "changes", "fold"
-# Layers above the lowest are left alone until this many lie on one of them.
-_THIN_LAYERS = 4
+_CHANGES, _GROWN = "changes", "fold"
+_BUCKET_NAME = re.compile(r"_bucket=(\d+)")
+# Earlier releases wrote such folders, which may hold only the latest changes to a bucket.
+_PARTIAL_BUCKET = re.compile(r"-since-[1-9]\d*$")
 # Beside its own columns, a row notes the write that gave it, and whether that write is known to have replaced a row.
 _NOTES = "_write bigint, _replaced boolean"
 
 
-class _Layer(NamedTuple):
-    """One version's rows of one bucket. It stands in for the bucket's layers from the version ``since`` on."""
+class _Folder(NamedTuple):
+    """One version's rows of one bucket."""
 
-    bucket: int
-    since: int
     version: Version
+    bucket: int
     path: str
 
 
-_Layers = Mapping[int, Sequence[_Layer]]
-
-
 class KeyedTable(Versioned):
     """Keys are never null. ``buckets`` applies to a new table; an existing one knows its own number."""
 
@@ -54,7 +48,7 @@ class KeyedTable(Versioned):
         self._fixed_schema = schema and StructType.fromDDL(f"{schema}, {_NOTES}")
         self._first_buckets = buckets
         self._schemas: dict[int, StructType] = {}
-        self._listed: dict[Version, list[_Layer]] = {}
+        self._listed: dict[Version, list[_Folder]] = {}
 
     def bucket_count(self) -> int:
         current = self._current()
@@ -66,7 +60,7 @@ class KeyedTable(Versioned):
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets. A missing table reads as empty if its schema was given."""
-        return self._merged(self._layers(buckets)).drop("_write", "_replaced")
+        return self._scan(buckets).drop("_write", "_replaced")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The rows whose first key is among ``wanted``, which is evaluated twice. Other buckets aren't read."""
@@ -81,14 +75,14 @@ class KeyedTable(Versioned):
 
     def read_with_actions(self) -> DataFrame:
         """The table, and what the last write did to each row: ``action`` is created, replaced or kept."""
-        rows, last = self._merged(self._layers(), note_replaced=True), self._last_write()
+        rows, last = self._scan(), self._last_write()
         action = f"CASE WHEN _write < {last} THEN 'kept' WHEN _replaced THEN 'replaced' ELSE 'created' END"
         return rows.selectExpr("* EXCEPT (_write, _replaced)", f"{action} AS action")
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table. Here a key may come in several rows."""
         number = self._next_number()
-        self._write(_noted(rows, number), number, WHOLE, label, since=F.lit(0))
+        self._write(_noted(rows, number), number, WHOLE, label)
         self.grow()
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
@@ -96,50 +90,45 @@ class KeyedTable(Versioned):
 
         Other keys stay. A missing table is created. Repeating an upsert changes nothing.
         """
-        number = self._next_number()
-        self._write(_noted(rows, number), number, _CHANGES, label, since=F.lit(number))
-        self._fold({bucket: due for bucket, layers in self._layers().items() if (due := self._due(layers))})
+        with scratch_scope(self.spark):
+            changes, touched = materialize_with(rows, F.collect_set(self.bucket()))
+            self.rewrite(changes, touched, label)
         self.grow()
 
     def rewrite(self, rows: DataFrame, buckets: Collection[int], label: str = "") -> None:
-        """``upsert`` for rows that replace most of what some ``buckets`` hold.
+        """``upsert`` without a scratch copy, for rows that are known to lie in ``buckets``. It fails if one doesn't.
 
-        Those buckets are written anew in the same pass, so no row is stored twice. The keys of ``rows`` are
-        evaluated once more.
+        The keys of ``rows`` are evaluated once more.
         """
-        number, layers = self._next_number(), self._layers(buckets)
-        written = _noted(rows, number)
-        if layers:
-            stored = self._merged(layers)
-            written = stack([self._without(stored, rows), self._noting_replaced(written, stored)])
-        self._write(written, number, _CHANGES, label, since=F.when(self.bucket().isin(*buckets), 0).otherwise(number))
-
-    def compact(self) -> None:
-        """Fold every bucket into one layer, so that no replaced row is left in them."""
-        self._fold({bucket: layers for bucket, layers in self._layers().items() if len(layers) > 1})
-        self.grow()
+        number = self._next_number()
+        # A stray row would take the place of all that its bucket holds.
+        inside = F.assert_true(self.bucket().isin(*buckets), "a row lies outside the buckets to rewrite").isNull()
+        written = _noted(rows, number).withColumn("_write", F.when(inside, F.col("_write")))
+        # Even an empty table passes on its columns, if they are known.
+        if self._folders() or any(version.number in self._schemas for version in self._current()[-1:]):
+            stored = self._scan(buckets)
+            kept = lookup(stored, rows.select(*self.keys), self.keys, "left_anti")
+            written = stack([kept, self._noting_replaced(written, stored)])
+        self._write(written, number, _CHANGES, label)
 
     def grow(self) -> None:
         """Deal the table into more buckets if it has outgrown its own. Every write but ``rewrite`` ends with this."""
         room = self.bucket_count() * BUCKET_BYTES
         if self._files.size(self.path) > room:
-            layers = self._layers()
-            if (size := sum(self._files.size(layer.path) for own in layers.values() for layer in own)) > room:
-                rows = self._merged(layers, note_replaced=True)
-                self._write(rows, self._next_number(), _FOLD, "", F.lit(0), count=8 * size // BUCKET_BYTES)
+            if (size := sum(self._files.size(folder.path) for folder in self._folders())) > room:
+                self._write(self._scan(), self._next_number(), _GROWN, "", count=8 * size // BUCKET_BYTES)
 
     def superseded(self) -> list[str]:
         if not (current := self._current()):
             return []
-        live = {layer for layers in self._layers().values() for layer in layers}
-        last_write = self._last_write()
+        live, last_write = set(self._folders()), self._last_write()
         # Even without rows, the last write tells which it was, and a whole version hides all before it.
         marks = {version for version in current if version.number >= last_write or version.kind == WHOLE}
-        needed = marks | {layer.version for layer in live}
+        needed = marks | {folder.version for folder in live}
         folders = []
         for version in self._begun():
             if version in needed:
-                replaced = (layer.path for layer in self._layers_of(version) if layer not in live)
+                replaced = (folder.path for folder in self._folders_of(version) if folder not in live)
                 folders += filter(self._files.exists, replaced)
             elif version.number < current[-1].number:
                 folders.append(version.path)
@@ -152,81 +141,50 @@ class KeyedTable(Versioned):
         return current
 
     def _last_write(self) -> int:
-        return max(version.number for version in self._required() if version.kind != _FOLD)
+        return max(version.number for version in self._required() if version.kind != _GROWN)
 
-    def _layers_of(self, version: Version) -> list[_Layer]:
+    def _folders_of(self, version: Version) -> list[_Folder]:
         if version not in self._listed:
-            folders = (entry for entry in self._files.entries(version.path) if entry.name.startswith("_bucket="))
             self._listed[version] = [
-                _Layer(*map(int, entry.name.removeprefix("_bucket=").split("-since-")), version, entry.path)
-                for entry in folders
+                _Folder(version, int(name[1]), entry.path)
+                for entry in self._files.entries(version.path)
+                if (name := _BUCKET_NAME.match(entry.name))
             ]
         return self._listed[version]
 
-    def _layers(self, buckets: Collection[int] | None = None) -> _Layers:
-        """The layers that count, per bucket and from the lowest up."""
-        current, layers = self._current(), defaultdict(list)
-        for version in current:
-            for layer in self._layers_of(version) if version.buckets == current[-1].buckets else ():
-                if buckets is None or layer.bucket in buckets:
-                    below = [lower for lower in layers[layer.bucket] if lower.version.number < layer.since]
-                    layers[layer.bucket] = [*below, layer]
-        return layers
-
-    def _scan(self, schema: StructType, layers: Iterable[_Layer]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(literal_path(layer.path) for layer in layers))
-
-    def _schema(self) -> StructType:
-        """Every column that any of the current versions has."""
-        if self._fixed_schema:
-            return self._fixed_schema
-        fields, samples = {}, {layer.version: layer.path for layers in self._layers().values() for layer in layers}
-        for version in self._required():
-            if version.number not in self._schemas and version in samples:
-                self._schemas[version.number] = self.spark.read.parquet(literal_path(samples[version])).schema
-            fields |= {field.name: field for field in self._schemas.get(version.number, [])}
+    def _folders(self) -> list[_Folder]:
+        """The newest folder of each bucket that has rows."""
+        current = self._current()
+        versions = (version for version in current if version.buckets == current[-1].buckets)
+        newest = {folder.bucket: folder for version in versions for folder in self._folders_of(version)}
+        if any(_PARTIAL_BUCKET.search(folder.path) for folder in newest.values()):
+            raise ValueError(
+                f"the table at {self.path} has layered buckets; "
+                "call table.replace(table.read()) with the release that wrote it"
+            )
+        return list(newest.values())
+
+    def _scan(self, buckets: Collection[int] | None = None) -> DataFrame:
+        folders = self._folders()
+        paths = (literal_path(folder.path) for folder in folders if buckets is None or folder.bucket in buckets)
+        return self.spark.read.schema(self._fixed_schema or self._schema(folders)).parquet(*paths)
+
+    def _schema(self, folders: Sequence[_Folder]) -> StructType:
+        """That of the newest write, which has all columns of the table so far."""
+        number = self._required()[-1].number
+        if number not in self._schemas and folders:
+            self._schemas[number] = self.spark.read.parquet(literal_path(max(folders).path)).schema
         only_keys = ", ".join(f"`{key}` string" for key in self.keys)
-        return StructType(list(fields.values())) if fields else StructType.fromDDL(f"{only_keys}, {_NOTES}")
-
-    def _merged(self, layers: _Layers, note_replaced: bool = False) -> DataFrame:
-        """Buckets of one layer are just scanned. In the others, only the upper layers are sorted."""
-        layered = [own for own in layers.values() if len(own) > 1]
-        scan = partial(self._scan, self._schema())
-        plain = scan(own[0] for own in layers.values() if len(own) == 1)
-        if not layered:
-            return plain
-        lowest, upper = scan(own[0] for own in layered), scan(layer for own in layered for layer in own[1:])
-        latest = greatest_per_key(upper, self.keys, "_write") if max(map(len, layered)) > 2 else upper
-        if note_replaced:
-            latest = self._noting_replaced(latest, stack([lowest, upper]).where(f"_write < {self._last_write()}"))
-        return stack([plain, self._without(lowest, upper), latest])
-
-    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup(rows, changes.select(*self.keys), self.keys, "left_anti")
+        return self._schemas.get(number) or StructType.fromDDL(f"{only_keys}, {_NOTES}")
 
     def _noting_replaced(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         known = earlier.select(*self.keys).distinct().withColumn("_known", F.lit(True))
         noted = rows.join(known, self.keys, "left").withColumn("_replaced", F.expr("_replaced OR _known IS NOT NULL"))
         return noted.selectExpr(*(f"`{name}`" for name in rows.columns))
 
-    def _due(self, layers: Sequence[_Layer]) -> Sequence[_Layer]:
-        """The top layers of a bucket that are worth folding: down to the lowest that has half its size above it."""
-        sizes = [self._files.size(layer.path) for layer in layers] if len(layers) > 1 else []
-        for at, size in enumerate(sizes[:-1]):
-            above = sizes[at + 1 :]
-            if 2 * sum(above) >= size and (at == 0 or len(above) >= _THIN_LAYERS):
-                return layers[at:]
-        return []
-
-    def _fold(self, layers: _Layers) -> None:
-        if layers:
-            firsts = [layers[bucket][0].since if bucket in layers else 0 for bucket in range(self.bucket_count())]
-            since = F.get(F.expr(f"array({', '.join(map(str, firsts))})"), self.bucket().cast("int"))
-            self._write(self._merged(layers, note_replaced=True), self._next_number(), _FOLD, "", since)
-
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str, since: Column, count: int = 0) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str, label: str, count: int = 0) -> None:
         count = count or self.bucket_count()
-        placed = rows.withColumn("_bucket", F.concat_ws("-since-", self.bucket(count), since))
+        placed = rows.withColumn("_bucket", self.bucket(count))
         # Rebalancing gives a small bucket one file, and splits a large or hot one between tasks.
         ordered = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.keys)
         self._save(ordered.write.format("parquet").partitionBy("_bucket"), number, f"{kind}{count}", label)

@@ -65,7 +65,7 @@ def test_upserts_replace_by_key_and_delete_nothing(spark, rows, tmp_path):
         assert tuples_of(table.read()) == [("", value), ("A", 3), ("a", 0), ("b", 1), ("b", 1)]
 
 
-def test_many_upserts_match_a_dictionary_and_keep_few_layers(spark, rows, tmp_path):
+def test_many_upserts_match_a_dictionary_and_keep_one_file_a_bucket(spark, rows, tmp_path):
     table, rng = KeyedTable(spark, str(tmp_path), ["k"], buckets=2), random.Random(0)
     wanted = {f"{rng.random()}": 0 for _ in range(3000)}
     table.upsert(rows(*wanted.items()))
@@ -74,7 +74,7 @@ def test_many_upserts_match_a_dictionary_and_keep_few_layers(spark, rows, tmp_pa
         table.upsert(rows(*changes.items()))
         table.reclaim()
         wanted |= changes
-        assert len(table.read().inputFiles()) <= 2 * 7
+        assert len(table.read().inputFiles()) == 2
     reopened = KeyedTable(spark, table.path, ["k"])
     assert dict(reopened.read().collect()) == wanted
     actions = dict(reopened.read_with_actions().groupBy("action").count().collect())
@@ -86,13 +86,45 @@ def test_a_small_upsert_and_a_lookup_touch_one_bucket(spark, tmp_path):
     index.replace(spark.range(20_000).selectExpr("string(id) AS uuid_rda", "sha1(string(id)) AS body"))
     before = set(index.read().inputFiles())
     index.upsert(spark.sql("SELECT '7' AS uuid_rda, 'new' AS body"))
-    assert len(set(index.read().inputFiles()) ^ before) == 1 < len(before)
+    after = set(index.read().inputFiles())
+    assert len(after - before) == len(before - after) == 1 < len(before)
     found = index.document("7")
-    assert (tuples_of(found), len(found.inputFiles())) == ([("7", True, "new")], 2)
+    assert (tuples_of(found), len(found.inputFiles())) == ([("7", True, "new")], 1)
     assert "EqualTo(uuid_rda,7)" in found._jdf.queryExecution().executedPlan().toString()
     assert tuples_of(index.document("it's absent")) == [("it's absent", False, None)]
 
 
+def test_the_files_of_an_upserted_table_hold_just_its_rows(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], buckets=2)
+    table.replace(spark.range(5000).selectExpr("string(id) AS k", "0 AS v"))
+    table.upsert(rows(("7", 1)))
+    table.reclaim()
+    stored = spark.read.parquet(table.path, recursiveFileLookup=True).select("k", "v")
+    assert (stored.count(), tuples_of(stored.where("k = '7'"))) == (5000, [("7", 1)])
+
+
+def test_a_column_outlasts_upserts_to_other_buckets_that_lack_it(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], buckets=64)
+    for changes in (rows(("a", 1)).selectExpr("*", "'x' AS w"), rows(("b", 2)), rows()):
+        table.upsert(changes)
+    stored = KeyedTable(spark, table.path, ["k"]).read()
+    assert (tuples_of(stored), len(stored.inputFiles())) == ([("a", 1, "x"), ("b", 2, None)], 2)
+
+
+def test_part_of_a_bucket_is_never_taken_for_all_of_it(spark, rows, tmp_path):
+    def save_layer(row, version, bucket):
+        rows(row).selectExpr("*", f"'{bucket}' AS _bucket").write.partitionBy("_bucket").save(str(tmp_path / version))
+
+    table = KeyedTable(spark, str(tmp_path), ["k"], "k string, v int")
+    save_layer(("a", 1), "00000001-whole1", "0-since-0")
+    with pytest.raises(PySparkException, match="outside the buckets"):
+        table.rewrite(rows(("b", 2)), [])
+    assert tuples_of(table.read()) == [("a", 1)]
+    save_layer(("b", 2), "00000009-changes1", "0-since-9")
+    with pytest.raises(ValueError, match="layered buckets"):
+        table.read()
+
+
 def test_a_table_that_outgrows_its_buckets_gets_more(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("linkloom.sinks.keyed.BUCKET_BYTES", 40_000)
     many = spark.range(2000).selectExpr("md5(string(id)) AS k", "id")
