@@ -8,24 +8,32 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import terms
 from linkloom.model import DOCUMENT_ID, ROOT, Tables
 from linkloom.operators.joins import lookup
-from linkloom.plans.links import keyword_links, of_listed_resources
+from linkloom.operators.ranking import with_codes
+from linkloom.plans.links import keyword_links, resource_ids
 from linkloom.scratch import materialize
 
+RESOURCE = "resource"
+
 # Logarithms are added as whole numbers of this unit, so that no result depends on the order of the rows.
 _UNIT = 1e-8
 
 
-def resource_words(tables: Tables) -> DataFrame:
-    """Each non-empty resource id with each ``word`` in the titles, descriptions and keywords of all its rows."""
+def coded_resources(tables: Tables) -> DataFrame:
+    """Each non-empty resource id with a number, ``resource``, that stands for it beside each of its many words."""
+    return with_codes(resource_ids(tables).where(f"{DOCUMENT_ID} != ''").sortWithinPartitions(DOCUMENT_ID), RESOURCE)
+
+
+def resource_words(tables: Tables, resources: DataFrame) -> DataFrame:
+    """Each of the ``coded_resources`` with each ``word`` in the titles, descriptions and keywords of all its rows."""
     texts = tables[ROOT].selectExpr(DOCUMENT_ID, "concat_ws(' ', title, dc_description) AS text")
-    texts = texts.union(of_listed_resources(keyword_links(tables), tables)).where(f"{DOCUMENT_ID} != ''")
-    return materialize(texts.select(DOCUMENT_ID, F.explode(terms("text")).alias("word")).distinct())
+    coded = lookup(texts.union(keyword_links(tables)), resources, DOCUMENT_ID)
+    return materialize(coded.select(RESOURCE, F.explode(terms("text")).alias("word")).distinct(), compact=True)
 
 
 class WordModel(NamedTuple):
     """Multinomial naive Bayes. It stays in Spark, so it may have any number of words and labels.
 
-    ``uses`` has word, label and the resources with both; ``labels`` has label, examples and words.
+    ``uses`` has word, label and the resources with both; ``labels`` has label, examples, words and a code.
     """
 
     uses: DataFrame
@@ -38,23 +46,30 @@ class WordModel(NamedTuple):
         confidence is its probability, tempered by the length of the text.
         """
         vocabulary = self.uses.select("word").distinct().count()
-        weights = self.uses.select("word", "label", F.floor(F.log1p(F.col("uses") / smoothing) / _UNIT).alias("weight"))
-        matched = lookup(words, weights, "word").groupBy(DOCUMENT_ID, "label").agg(F.sum("weight").alias("weight"))
-        lengths = words.groupBy(DOCUMENT_ID).agg(F.count("*").alias("length"))
+        weight = F.floor(F.log1p(F.col("uses") / smoothing) / _UNIT).alias("weight")
+        per_word = lookup(self.uses, self.labels, "label").groupBy("word")
+        weights = per_word.agg(F.collect_list(F.struct("code", weight)).alias("known"))
+        # A word's weights travel to its resource in one row, and are taken apart only there. A merge join leaves
+        # the rows of a word side by side, so that its weights compress to next to nothing on the way.
+        weighted = lookup(words, weights.select("word", "known.code", "known.weight").hint("merge"), "word")
+        lengths = words.groupBy(RESOURCE).agg(F.count("*").alias("length"))
+        gathered = weighted.repartition(RESOURCE)
+        votes = gathered.select(RESOURCE, F.inline(F.arrays_zip("code", "weight")))
+        matched = votes.groupBy(RESOURCE, "code").agg(F.sum("weight").alias("weight"))
         unseen = F.log(smoothing / (F.col("words") + smoothing * vocabulary))
         score = F.log("examples") + F.col("length") * unseen + F.col("weight") * _UNIT
-        scored = lookup(matched, self.labels, "label").join(lengths, DOCUMENT_ID)
-        tempered = scored.select(DOCUMENT_ID, "label", (score / F.sqrt("length")).alias("score"))
-        behind = tempered.withColumn("behind", F.max("score").over(Window.partitionBy(DOCUMENT_ID)) - F.col("score"))
-        return behind.groupBy(DOCUMENT_ID).agg(
+        scored = lookup(matched, self.labels, "code").join(lengths, RESOURCE)
+        tempered = scored.select(RESOURCE, "label", (score / F.sqrt("length")).alias("score"))
+        behind = tempered.withColumn("behind", F.max("score").over(Window.partitionBy(RESOURCE)) - F.col("score"))
+        return behind.groupBy(RESOURCE).agg(
             F.min(F.struct("behind", "label"))["label"].alias("label"),
             (round(1 / _UNIT) / F.sum(F.round(F.exp(-F.col("behind")) / _UNIT))).alias("confidence"),
         )
 
 
 def fit_word_model(words: DataFrame, examples: DataFrame) -> WordModel:
-    """Learn from ``examples`` of uuid_rda and ``label``. A resource with several labels teaches each."""
-    uses = materialize(lookup(words, examples, DOCUMENT_ID).groupBy("word", "label").agg(F.count("*").alias("uses")))
+    """Learn from ``examples`` of ``resource`` and ``label``. A resource with several labels teaches each."""
+    uses = materialize(lookup(words, examples, RESOURCE).groupBy("word", "label").agg(F.count("*").alias("uses")))
     sizes = examples.groupBy("label").agg(F.count("*").alias("examples"))
     totals = uses.groupBy("label").agg(F.sum("uses").alias("words"))
-    return WordModel(uses, materialize(sizes.join(totals, "label", "left")))
+    return WordModel(uses, with_codes(sizes.join(totals, "label", "left"), "code"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning.features import fit_word_model, resource_words
+from linkloom.learning.features import RESOURCE, coded_resources, fit_word_model, resource_words
 from linkloom.model import DOCUMENT_ID, Tables
 from linkloom.operators.joins import attach, lookup
-from linkloom.plans.links import links_of, of_listed_resources, resource_ids
+from linkloom.plans.links import links_of
 from linkloom.scratch import materialize
 
 # Labelled resources whose id ends in one of these are held out, so that accuracy can be measured.
@@ -19,12 +19,13 @@ def suggest_pathways(tables: Tables, smoothing: float = 0.3) -> DataFrame:
     A resource that shares no word with any training resource gets the commonest pathway, with that
     pathway's share as confidence. Without training labels there are no suggestions.
     """
-    labels, words = materialize(_labels(tables)), resource_words(tables)
-    model = fit_word_model(words, labels.where("split = 'train'").selectExpr(DOCUMENT_ID, "uuid_pathway AS label"))
+    resources = coded_resources(tables)
+    labels, words = materialize(_labels(tables, resources)), resource_words(tables, resources)
+    model = fit_word_model(words, labels.where("split = 'train'").selectExpr(RESOURCE, "uuid_pathway AS label"))
     commonest = model.labels.selectExpr("min_by(label, (-examples, label))", "max(examples) / sum(examples)")
     fallback, share = commonest.first()
-    found = [labels.select(DOCUMENT_ID, "split").distinct(), model.classify(words, smoothing)]
-    return attach(resource_ids(tables).where(f"{DOCUMENT_ID} != ''"), found, DOCUMENT_ID).select(
+    found = [labels.select(RESOURCE, "split").distinct(), model.classify(words, smoothing)]
+    return attach(resources, found, RESOURCE).select(
         DOCUMENT_ID,
         F.expr("coalesce(split, 'unlabelled') AS split"),
         F.coalesce("label", F.lit(fallback)).alias("suggested_pathway"),
@@ -32,8 +33,8 @@ def suggest_pathways(tables: Tables, smoothing: float = 0.3) -> DataFrame:
     )
 
 
-def _labels(tables: Tables) -> DataFrame:
+def _labels(tables: Tables, resources: DataFrame) -> DataFrame:
     links = links_of(tables, "resource_pathway", "uuid_pathway").where(f"{DOCUMENT_ID} != ''")
     known = lookup(links, tables["pathway"], "uuid_pathway", "left_semi").distinct()
     is_held_out = F.right(DOCUMENT_ID, F.lit(1)).isin(*HELD_OUT_ENDINGS)
-    return of_listed_resources(known, tables).withColumn("split", F.when(is_held_out, "test").otherwise("train"))
+    return lookup(known, resources, DOCUMENT_ID).withColumn("split", F.when(is_held_out, "test").otherwise("train"))

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.objects import list_in_order
-from linkloom.learning.features import WordModel, fit_word_model, resource_words
-from linkloom.model import DOCUMENT_ID, Tables
+from linkloom.learning.features import RESOURCE, WordModel, coded_resources, fit_word_model, resource_words
+from linkloom.model import Tables
 from linkloom.operators.joins import lookup
 from linkloom.operators.ranking import top_per_key
-from linkloom.plans.links import resource_ids
 from linkloom.scratch import materialize, materialize_with
 
 TOPIC_COUNT = 16
@@ -31,25 +30,26 @@ def resource_topics(tables: Tables, topics: int = TOPIC_COUNT, word_count: int =
     and a naive Bayes model of the topics' words then gives each resource its final one. Topics are
     numbered from 1 by falling size. A resource that shares no word with another has no topic.
     """
-    all_words = resource_words(tables)
+    coded = coded_resources(tables)
+    all_words = resource_words(tables, coded)
     shared, size = materialize_with(all_words.groupBy("word").count().where("count > 1"), F.count("*"))
-    words = materialize(lookup(all_words, shared, "word", "left_semi"))
+    words = materialize(lookup(all_words, shared, "word", "left_semi"), compact=True)
     if size:
         guesses = materialize(_clustered(words, min(DIMENSIONS, max(1024, 8 * size)), topics, seed))
     else:
-        guesses = words.selectExpr(DOCUMENT_ID, "0 AS label")
+        guesses = words.selectExpr(RESOURCE, "0 AS label")
     model = fit_word_model(words, guesses)
     assigned = materialize(model.classify(words, smoothing=1.0).drop("confidence"))
-    resources = resource_ids(tables).where(f"{DOCUMENT_ID} != ''").join(assigned, DOCUMENT_ID, "left")
+    resources = coded.join(assigned, RESOURCE, "left").drop(RESOURCE)
     return lookup(resources, materialize(_describe(model, assigned, word_count)), "label", "left").drop("label")
 
 
 def _clustered(words: DataFrame, dimensions: int, topics: int, seed: int) -> DataFrame:
     """Each resource with a first guess of its topic as ``label``."""
     # Hashed before they are collected, which bounds the set of even the largest resource.
-    hashes = words.groupBy(DOCUMENT_ID).agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(1 << 20))).alias("hashes"))
+    hashes = words.groupBy(RESOURCE).agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(1 << 20))).alias("hashes"))
     hashing = HashingTF(numFeatures=dimensions, binary=True, inputCol="hashes", outputCol="present")
-    vectors = materialize(hashing.transform(hashes).drop("hashes").sortWithinPartitions(DOCUMENT_ID))
+    vectors = materialize(hashing.transform(hashes).drop("hashes").sortWithinPartitions(RESOURCE))
     uses, total = vectors.select(Summarizer.sum(F.col("present")), F.count("*")).first()
     rarity = Vectors.dense(np.log1p(total / np.maximum(uses.toArray(), 1)))
     weighted = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="tfidf").transform(vectors)
@@ -63,7 +63,7 @@ def _clustered(words: DataFrame, dimensions: int, topics: int, seed: int) -> Dat
     ).fit(weighted)
     sums = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
     label = F.get(F.lit(_merge_closest(sums, topics)), F.col("prediction"))
-    return model.transform(weighted).select(DOCUMENT_ID, label.alias("label"))
+    return model.transform(weighted).select(RESOURCE, label.alias("label"))
 
 
 def _merge_closest(sums: np.ndarray, count: int) -> list[int]:

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from linkloom.queries.analysis import resource_topics
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sources.literal import literal_rows
+from tests.support.catalogues import write_catalogue
 from tests.support.compare import tuples_of
 from tests.support.traffic import noise, shuffled_by
 
@@ -29,3 +31,21 @@ def test_a_large_upsert_writes_bodies_from_the_tasks_that_hold_them(spark, monke
     assert tuples_of(index.read().select(*rows.columns)) == tuples_of(rows)
     assert size < 200 * BODY / 10
     assert sum(path.stat().st_size for path in tmp_path.glob("**/part-*")) < 200 * BODY * 0.75
+
+
+@pytest.fixture
+def wordy_dir(tmp_path):
+    """Sixty resources with long ids, each with the forty words of one of twelve subjects."""
+    ids = [noise(number, BODY) for number in range(60)]
+    return write_catalogue(
+        tmp_path / "wordy",
+        resource=[(key, " ".join(f"s{at % 12}w{word}" for word in range(40))) for at, key in enumerate(ids)],
+        pathway=[(f"p{subject}",) for subject in range(12)],
+        resource_pathway=[(key, f"p{at % 12}") for at, key in enumerate(ids)],
+    )
+
+
+def test_topics_do_not_move_an_id_with_each_word(spark, no_broadcasts, wordy_dir):
+    rows, size = shuffled_by(spark, lambda: resource_topics(spark, wordy_dir).collect())
+    assert len({row.uuid_rda for row in rows if row.topic}) == 60
+    assert size < 6 * 60 * BODY
