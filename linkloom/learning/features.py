@@ -9,8 +9,9 @@ from linkloom.functions.text import terms
 from linkloom.model import DOCUMENT_ID, ROOT, Tables
 from linkloom.operators.joins import lookup
 from linkloom.operators.ranking import with_codes
+from linkloom.operators.spreading import spread
 from linkloom.plans.links import keyword_links, resource_ids
-from linkloom.scratch import materialize
+from linkloom.scratch import materialize, materialize_with
 
 RESOURCE = "resource"
 
@@ -52,8 +53,8 @@ class WordModel(NamedTuple):
         # A word's weights travel to its resource in one row, and are taken apart only there. A merge join leaves
         # the rows of a word side by side, so that its weights compress to next to nothing on the way.
         weighted = lookup(words, weights.select("word", "known.code", "known.weight").hint("merge"), "word")
-        lengths = words.groupBy(RESOURCE).agg(F.count("*").alias("length"))
-        gathered = weighted.repartition(RESOURCE)
+        lengths, count = materialize_with(words.groupBy(RESOURCE).agg(F.count("*").alias("length")), F.count("*"))
+        gathered = spread(weighted, RESOURCE, count * self.labels.count())
         votes = gathered.select(RESOURCE, F.inline(F.arrays_zip("code", "weight")))
         matched = votes.groupBy(RESOURCE, "code").agg(F.sum("weight").alias("weight"))
         unseen = F.log(smoothing / (F.col("words") + smoothing * vocabulary))

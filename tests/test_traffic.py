@@ -1,10 +1,11 @@
 """Long texts and multiplied rows stay out of the shuffles. All rows are made up for these tests."""
 
 import json
+import re
 
 import pytest
 
-from linkloom.queries.analysis import resource_topics
+from linkloom.queries.analysis import resource_topics, suggest_pathways
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sources.literal import literal_rows
 from tests.support.catalogues import write_catalogue
@@ -49,3 +50,17 @@ def test_topics_do_not_move_an_id_with_each_word(spark, no_broadcasts, wordy_dir
     rows, size = shuffled_by(spark, lambda: resource_topics(spark, wordy_dir).collect())
     assert len({row.uuid_rda for row in rows if row.topic}) == 60
     assert size < 6 * 60 * BODY
+
+
+def final_plan(rows):
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+def test_pathways_are_scored_in_tasks_of_bounded_size(spark, monkeypatch, wordy_dir):
+    monkeypatch.setattr("linkloom.operators.spreading.ROWS_PER_TASK", 20)
+    suggested = suggest_pathways(spark, wordy_dir).select("uuid_rda", "suggested_pathway")
+    plan, tasks = final_plan(suggested), max(60 * 12 // 20, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"Exchange hashpartitioning\(resource#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"Exchange hashpartitioning\(resource#\d+L, code", plan)
+    assert dict(suggested.collect()) == {noise(number, BODY): f"p{number % 12}" for number in range(60)}
