@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from linkloom.model import DOCUMENT_ID, Tables
 from linkloom.operators.joins import lookup
-from linkloom.operators.ranking import top_per_key
+from linkloom.operators.ranking import top_per_key, with_codes
+from linkloom.operators.spreading import spread
 from linkloom.plans.documents import root_rows
-from linkloom.plans.links import keyword_links, of_listed_resources, resource_ids
+from linkloom.plans.links import keyword_links, resource_ids
 from linkloom.scratch import materialize, materialize_with
 from linkloom.sinks.keyed import KeyedTable
 
@@ -16,6 +17,7 @@ HITS = 10
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+_SEARCHES_PER_ROW = 1024
 _SCHEMA = f"word string, {DOCUMENT_ID} string, weight double"
 
 
@@ -32,18 +34,21 @@ class TextIndex:
     def replace(self, tables: Tables) -> None:
         """Index every resource id by its distinct titles, distinct descriptions and distinct keywords."""
         own = root_rows(tables).unpivot(DOCUMENT_ID, ["title", "dc_description"], "field", "text")
-        keywords = of_listed_resources(keyword_links(tables), tables).selectExpr(DOCUMENT_ID, "'keyword'", "keyword")
-        words = own.union(keywords).distinct().select(DOCUMENT_ID, F.explode(_words("text")).alias("word"))
-        counted = words.groupBy(DOCUMENT_ID, "word").agg(F.count("*").alias("uses"))
+        keywords = keyword_links(tables).selectExpr(DOCUMENT_ID, "'keyword'", "keyword")
+        # An id is longer than most words, so a number stands for it until the last step.
+        documents = with_codes(resource_ids(tables), "document")
+        texts = lookup(own.union(keywords), documents, DOCUMENT_ID).drop(DOCUMENT_ID).distinct()
+        words = texts.select("document", F.explode(_words("text")).alias("word"))
+        counted = words.groupBy("document", "word").agg(F.count("*").alias("uses"))
         uses, total = materialize_with(counted, F.sum("uses"))
-        count = resource_ids(tables).count()
+        count = documents.count()
 
-        lengths = uses.groupBy(DOCUMENT_ID).agg(F.sum("uses").alias("length"))
+        lengths = uses.groupBy("document").agg(F.sum("uses").alias("length")).join(documents, "document")
         holders = uses.groupBy("word").agg(F.count("*").alias("holders"))
         rarity = F.log1p((count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") * (count / (total or 1)))
         weight = rarity * (SATURATION + 1) * F.col("uses") / (F.col("uses") + damping)
-        weighted = lookup(lookup(uses, lengths, DOCUMENT_ID), holders, "word")
+        weighted = lookup(lookup(uses, holders, "word"), lengths, "document")
         self._postings.replace(weighted.select("word", DOCUMENT_ID, weight.alias("weight")))
         self._postings.reclaim()
 
@@ -52,12 +57,17 @@ class TextIndex:
 
         Scores that agree to six decimals are ordered by id.
         """
-        texts = searches.select("search_text").distinct()
-        wanted = materialize(texts.withColumn("word", F.explode(F.array_distinct(_words("search_text")))))
-        matches = lookup(self._postings.fetch(wanted), wanted, "word")
-        scored = matches.groupBy("search_text", DOCUMENT_ID).agg(F.sum("weight").alias("score"))
-        best = top_per_key(scored, ["search_text"], [F.round("score", 6).desc(), DOCUMENT_ID], hits)
-        return best.selectExpr("search_text", "_rank AS hit_rank", DOCUMENT_ID, "score")
+        texts = with_codes(searches.select("search_text").distinct(), "search")
+        words = texts.select("search", F.explode(F.array_distinct(_words("search_text"))).alias("word"))
+        per_word = words.groupBy("word", F.expr(f"search DIV {_SEARCHES_PER_ROW} AS part"))
+        wanted = materialize(per_word.agg(F.collect_list("search").alias("searches")).drop("part"))
+        postings = lookup(self._postings.fetch(wanted), wanted, "word")
+        (count,) = postings.select(F.sum(F.size("searches"))).first()
+        # A posting travels to its document once for all searches. Only a task's best scores travel on from there.
+        matches = spread(postings, DOCUMENT_ID, count or 0).withColumn("search", F.explode("searches"))
+        scored = matches.groupBy("search", DOCUMENT_ID).agg(F.sum("weight").alias("score"))
+        best = top_per_key(scored, ["search"], [F.round("score", 6).desc(), DOCUMENT_ID], hits)
+        return best.join(texts, "search").selectExpr("search_text", "_rank AS hit_rank", DOCUMENT_ID, "score")
 
 
 def _words(text: str) -> Column:

@@ -7,6 +7,8 @@ import pytest
 
 from linkloom.queries.analysis import resource_topics, suggest_pathways
 from linkloom.sinks.index import DocumentIndex
+from linkloom.sinks.text_index import TextIndex
+from linkloom.sources.catalogue import Catalogue
 from linkloom.sources.literal import literal_rows
 from tests.support.catalogues import write_catalogue
 from tests.support.compare import tuples_of
@@ -64,3 +66,13 @@ def test_pathways_are_scored_in_tasks_of_bounded_size(spark, monkeypatch, wordy_
     assert re.search(rf"Exchange hashpartitioning\(resource#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
     assert not re.search(r"Exchange hashpartitioning\(resource#\d+L, code", plan)
     assert dict(suggested.collect()) == {noise(number, BODY): f"p{number % 12}" for number in range(60)}
+
+
+def test_a_posting_is_not_moved_once_per_search(spark, tmp_path):
+    ids, texts = sorted(noise(number, 36) for number in range(5000)), [(f"data {number}",) for number in range(200)]
+    index = TextIndex(spark, str(tmp_path / "words"))
+    index.replace(Catalogue(spark, write_catalogue(tmp_path, resource=[(key, "data") for key in ids])))
+    searches = literal_rows(spark, texts, "search_text string")
+    hits, size = shuffled_by(spark, lambda: tuples_of(index.search(searches, hits=2).drop("score")))
+    assert hits == sorted((text, rank + 1, ids[rank]) for (text,) in texts for rank in range(2))
+    assert size < 2 * len(ids) * len(texts)
