@@ -7,6 +7,7 @@ import pytest
 
 from linkloom.queries.analysis import resource_topics, suggest_pathways
 from linkloom.sinks.index import DocumentIndex
+from linkloom.sinks.keyed import KeyedTable
 from linkloom.sinks.text_index import TextIndex
 from linkloom.sources.catalogue import Catalogue
 from linkloom.sources.literal import literal_rows
@@ -76,3 +77,25 @@ def test_a_posting_is_not_moved_once_per_search(spark, tmp_path):
     hits, size = shuffled_by(spark, lambda: tuples_of(index.search(searches, hits=2).drop("score")))
     assert hits == sorted((text, rank + 1, ids[rank]) for (text,) in texts for rank in range(2))
     assert size < 2 * len(ids) * len(texts)
+
+
+def test_stored_bodies_are_kept_or_dropped_where_they_are_read(spark, settings, tmp_path):
+    index = DocumentIndex(spark, str(tmp_path))
+    index.replace(documents(spark, range(400), 1))
+    changes = spark.range(200, 10_000).selectExpr("'r' || id AS uuid_rda", "'{}' AS body")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "30k"})
+    _, size = shuffled_by(spark, lambda: index.rewrite(changes, range(index.bucket_count())))
+    rows = index.read_with_actions()
+    assert dict(rows.groupBy("action").count().collect()) == {"kept": 200, "replaced": 200, "created": 9600}
+    kept = rows.where("action = 'kept'").select(changes.columns)
+    assert tuples_of(kept) == tuples_of(documents(spark, range(200), 1))
+    assert size < 400 * BODY / 4
+
+
+def test_a_rewrite_finds_its_rows_throughout_a_long_file(spark, settings, no_broadcasts, tmp_path):
+    settings({"parquet.block.size": 50_000, "spark.sql.files.maxPartitionBytes": "30k"})
+    table = KeyedTable(spark, str(tmp_path / "a b%"), ["k"], buckets=1)
+    table.replace(spark.range(80_000).selectExpr("id DIV 2 AS k", "0 AS v"))
+    table.rewrite(spark.range(0, 40_000, 3).selectExpr("id AS k", "1 AS v"), [0])
+    wanted = [row for key in range(40_000) for row in ([(key, 0)] * 2 if key % 3 else [(key, 1)])]
+    assert tuples_of(table.read()) == wanted
