@@ -9,8 +9,9 @@ from linkloom.queries.analysis import resource_topics, suggest_pathways
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.keyed import KeyedTable
 from linkloom.sinks.text_index import TextIndex
-from linkloom.sources.catalogue import Catalogue
+from linkloom.sources.catalogue import SCHEMAS, Catalogue
 from linkloom.sources.literal import literal_rows
+from linkloom.streaming.lists import list_table, maintain_contributor_lists
 from tests.support.catalogues import write_catalogue
 from tests.support.compare import tuples_of
 from tests.support.traffic import noise, shuffled_by
@@ -99,3 +100,31 @@ def test_a_rewrite_finds_its_rows_throughout_a_long_file(spark, settings, no_bro
     table.rewrite(spark.range(0, 40_000, 3).selectExpr("id AS k", "1 AS v"), [0])
     wanted = [row for key in range(40_000) for row in ([(key, 0)] * 2 if key % 3 else [(key, 1)])]
     assert tuples_of(table.read()) == wanted
+
+
+def test_a_fetch_from_a_large_table_moves_only_keys(spark, monkeypatch, settings, tmp_path):
+    monkeypatch.setattr("linkloom.sinks.keyed.SMALL_BYTES", 1000)
+    index = DocumentIndex(spark, str(tmp_path))
+    index.replace(documents(spark, range(400), 1))
+    wanted = spark.range(200, 10_000).selectExpr("'r' || id AS uuid_rda")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "30k"})
+    found, size = shuffled_by(spark, lambda: tuples_of(index.fetch(wanted).select("uuid_rda", "body")))
+    assert found == tuples_of(documents(spark, range(200, 400), 1))
+    assert size < 400 * BODY / 4
+
+
+def test_a_stream_moves_each_contributor_to_its_list_once(spark, monkeypatch, no_broadcasts, tmp_path):
+    for limit in ("SMALL_ROWS", "SMALL_BYTES"):
+        monkeypatch.setattr(f"linkloom.sinks.keyed.{limit}", 10)
+    people = [(f"i{number:03d}", noise(number, BODY)) for number in range(200)]
+    tables = Catalogue(spark, write_catalogue(tmp_path, individual=people))
+    table, inbox, schema = list_table(spark, f"{tmp_path}/out"), f"{tmp_path}/inbox", SCHEMAS["individual_resource"]
+    for wave in (people[:150], people[150:]):
+        arrived = [(f"r{at}", key) for at, (key, _) in enumerate(wave)]
+        literal_rows(spark, arrived, schema).write.parquet(inbox, "append")
+        links = spark.readStream.schema(schema).parquet(inbox)
+        query = maintain_contributor_lists(links, tables, table, f"{tmp_path}/state")
+        _, size = shuffled_by(spark, query.awaitTermination)
+        assert size < 2 * len(people) * BODY
+    names = dict(table.read().select("uuid_rda", "iscontributor.fullname").collect())
+    assert names == {f"r{at}": [name for _, name in people[at::150]] for at in range(150)}
