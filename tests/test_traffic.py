@@ -6,6 +6,7 @@ import re
 import pytest
 
 from linkloom.queries.analysis import resource_topics, suggest_pathways
+from linkloom.sinks.bulk import HandOver
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.keyed import KeyedTable
 from linkloom.sinks.text_index import TextIndex
@@ -128,3 +129,14 @@ def test_a_stream_moves_each_contributor_to_its_list_once(spark, monkeypatch, no
         assert size < 2 * len(people) * BODY
     names = dict(table.read().select("uuid_rda", "iscontributor.fullname").collect())
     assert names == {f"r{at}": [name for _, name in people[at::150]] for at in range(150)}
+
+
+def test_bulk_files_are_filled_without_a_shuffle(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    index, hand_over = DocumentIndex(spark, str(tmp_path / "index")), HandOver(spark, str(tmp_path / "bulk"))
+    index.replace(documents(spark, range(200), 1))
+    _, size = shuffled_by(spark, lambda: hand_over.replace(index.read(), 6 * BODY))
+    files = [path.stat().st_size for path in tmp_path.glob("bulk/requests.table/**/part-*")]
+    assert sorted(row.uuid_rda for row in hand_over.manifest().collect()) == sorted(f"r{at}" for at in range(200))
+    assert max(files) <= 6 * BODY and len(files) <= 200 / 5 + 4
+    assert size == 0
