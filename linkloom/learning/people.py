@@ -44,9 +44,10 @@ def match_individuals(tables: Tables, least_score: float = MATCH_SCORE) -> DataF
     names = materialize(_shared_names(tables))
     suspects = with_codes(names.groupBy(PERSON).agg(F.min("fullname").alias("fullname")), "node")
     nodes = suspects.select(PERSON, "node")
-    clues = materialize(_clues(tables, nodes))
-    coded_names = lookup(names, nodes, PERSON).select("node", "family", "initial", "given").distinct()
-    scored = _scored(materialize(_candidates(coded_names, clues)), clues)
+    facts, circles = materialize(_facts(tables, nodes)), materialize(_circles(keyed_contributions(tables), nodes))
+    coded_names = materialize(lookup(names, nodes, PERSON).select("node", "family", "initial", "given").distinct())
+    clues = stack([facts, materialize(_circle_clues(circles, coded_names))])
+    scored = _scored(materialize(_candidates(coded_names, clues)), facts, circles)
     matches = materialize(scored.where(F.col("score") >= least_score))
 
     ends = matches.selectExpr("explode(array(source, target)) AS node", "score")
@@ -76,38 +77,56 @@ def _shared_names(tables: Tables) -> DataFrame:
     return lookup(names, blocks.where("is_shared"), ["family", "initial"], "left_semi")
 
 
-def _clues(tables: Tables, suspects: DataFrame) -> DataFrame:
-    """What is known of each suspect, as distinct rows of node, kind and clue."""
+def _facts(tables: Tables, suspects: DataFrame) -> DataFrame:
+    """The countries and institutions of each suspect, as distinct rows of node, kind and clue."""
     facts = stack(
         [
             tables["individual"].selectExpr(PERSON, "'country' AS kind", "upper(trim(country)) AS clue"),
             affiliations(tables).selectExpr(PERSON, "'institution' AS kind", f"{INSTITUTION} AS clue"),
         ]
     )
-    known = lookup(facts.where("clue != ''"), suspects, PERSON).drop(PERSON).distinct()
-    return stack([known, _circles(keyed_contributions(tables), suspects)])
+    return lookup(facts.where("clue != ''"), suspects, PERSON).drop(PERSON).distinct()
 
 
 def _circles(contributions: DataFrame, suspects: DataFrame) -> DataFrame:
-    """A weighted MinHash signature of everyone whom each suspect worked with, one clue per slot.
+    """A weighted MinHash signature of everyone whom each suspect worked with: node and ``slots``.
 
     Two signatures agree in a slot about as often as the circles overlap. Signatures of resources
     merge into those of people, so co-contributors are never listed. A colleague weighs less the
     larger the team, and less again if they are on a great many resources, as an office account is.
+    Within this estimate, people and resources go by the 64-bit hashes of their keys.
     """
-    slots = range(CIRCLE_SLOTS)
-    links = contributions.distinct()
-    handicaps = links.groupBy(PERSON).agg(F.expr(f"1 + count(*) / {PROLIFIC} AS handicap"))
-    draws = (f"shiftrightunsigned(xxhash64(xxhash64({PERSON}), {at}), 1) * handicap" for at in slots)
-    teams = (
-        lookup(links, handicaps, PERSON)
-        .groupBy(DOCUMENT_ID)
-        .agg(F.expr("count(*) AS size"), *(F.expr(f"min({draw}) AS slot_{at}") for at, draw in enumerate(draws)))
+    hashed = contributions.selectExpr(f"xxhash64({DOCUMENT_ID}) AS team", f"xxhash64({PERSON}) AS seed")
+    links = materialize(hashed.distinct())
+    handicaps = links.groupBy("seed").agg(F.expr(f"1 + count(*) / {PROLIFIC} AS handicap"))
+    sizes = links.groupBy("team").agg(F.count("*").alias("size"))
+    members = lookup(lookup(links, handicaps, "seed"), sizes, "team")
+    draws = [f"shiftrightunsigned(xxhash64(seed, {at}), 1) * handicap" for at in range(CIRCLE_SLOTS)]
+
+    # Most teams have far fewer members than a signature has slots. So a team travels as those who can win a slot.
+    winners = ", ".join(f"min_by(struct(seed, handicap), {draw})" for draw in draws)
+    teams = stack(
+        members.where(condition).groupBy("team", "size").agg(F.expr(f"{contenders} AS contenders"))
+        for condition, contenders in (
+            (f"size <= {CIRCLE_SLOTS}", "collect_list(struct(seed, handicap))"),
+            (f"size > {CIRCLE_SLOTS}", f"array_distinct(array({winners}))"),
+        )
     )
-    signature = ", ".join(f"min_by(slot_{at}, slot_{at} * size * size)" for at in slots)
-    worked_in = lookup(lookup(links, suspects, PERSON), teams, DOCUMENT_ID)
-    circles = worked_in.groupBy("node").agg(F.expr(f"CAST(array({signature}) AS array<string>) AS slots"))
-    return circles.selectExpr("node", "'circle' AS kind", "explode(slots) AS clue")
+    seeds = suspects.selectExpr(f"xxhash64({PERSON}) AS seed", "node")
+    worked_in = lookup(lookup(links, seeds, "seed"), teams, "team").select("node", "size", "contenders")
+    colleagues = worked_in.hint("rebalance", "node").selectExpr("node", "size", "inline(contenders)")
+    drawn = colleagues.selectExpr("node", "size", *(f"{draw} AS slot_{at}" for at, draw in enumerate(draws)))
+    signature = ", ".join(f"min_by(slot_{at}, slot_{at} * size * size)" for at in range(CIRCLE_SLOTS))
+    return drawn.groupBy("node").agg(F.expr(f"array({signature}) AS slots"))
+
+
+def _circle_clues(circles: DataFrame, names: DataFrame) -> DataFrame:
+    """The slots that a namesake may share, as rows of node, kind and clue. The many others make no candidate."""
+    blocks = names.selectExpr("node", "xxhash64(family, initial) AS block").distinct()
+    slots = lookup(circles, blocks, "node").selectExpr("node", "block", "explode(slots) AS slot")
+    marked = slots.selectExpr("node", "slot", "xxhash64(block, slot) AS mark")
+    shared = lookup(marked, marked.groupBy("mark").count().where("count > 1"), "mark", "left_semi")
+    return shared.selectExpr("node", "'circle' AS kind", "string(slot) AS clue")
 
 
 def _candidates(names: DataFrame, clues: DataFrame) -> DataFrame:
@@ -132,13 +151,18 @@ def _candidates(names: DataFrame, clues: DataFrame) -> DataFrame:
     return pairs.where("node != first").selectExpr("node AS source", "first AS target").distinct()
 
 
-def _scored(candidates: DataFrame, clues: DataFrame) -> DataFrame:
+def _scored(candidates: DataFrame, facts: DataFrame, circles: DataFrame) -> DataFrame:
     """Each candidate with its ``score``. A kind of clue says nothing unless both keys have some."""
-    of_source = lookup(candidates, clues.withColumnRenamed("node", "source"), "source")
-    of_target = clues.selectExpr("node AS target", "kind", "clue", "1 AS shared")
+    of_source = lookup(candidates, facts.withColumnRenamed("node", "source"), "source")
+    of_target = facts.selectExpr("node AS target", "kind", "clue", "1 AS shared")
     comparable = lookup(of_source, of_target.select("target", "kind").distinct(), ["target", "kind"], "left_semi")
+    both = candidates
+    for end in ("source", "target"):
+        both = lookup(both, circles.toDF(end, f"{end}_slots"), end)
+    agreeing = "size(array_intersect(source_slots, target_slots)) AS shared"
+    of_circles = both.selectExpr("source", "target", "'circle' AS kind", agreeing)
     shared = (
-        lookup(comparable, of_target, ["target", "kind", "clue"], "left")
+        stack([lookup(comparable, of_target, ["target", "kind", "clue"], "left"), of_circles])
         .groupBy("source", "target")
         .pivot("kind", ["country", "institution", "circle"])
         .agg(F.expr("sum(coalesce(shared, 0))"))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from linkloom.queries.analysis import resource_topics, suggest_pathways
+from linkloom.queries.analysis import match_individuals, resource_topics, suggest_pathways
 from linkloom.sinks.bulk import HandOver
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.keyed import KeyedTable
@@ -140,3 +140,14 @@ def test_bulk_files_are_filled_without_a_shuffle(spark, settings, tmp_path):
     assert sorted(row.uuid_rda for row in hand_over.manifest().collect()) == sorted(f"r{at}" for at in range(200))
     assert max(files) <= 6 * BODY and len(files) <= 200 / 5 + 4
     assert size == 0
+
+
+def test_namesakes_are_compared_without_moving_every_slot_many_times(spark, no_broadcasts, tmp_path):
+    people = [(f"i{number}", f"Ana Fam{number // 2}", f"C{number}") for number in range(4000)]
+    links = [(f"r{key}", key) for key, *_ in people]
+    links += [(f"large {twin}", key) for twin in "ab" for key in (twin, *(f"colleague {at}" for at in range(100)))]
+    people += [("a", "Ivo Brun"), ("b", "Brun, Ivo")]
+    data_dir = write_catalogue(tmp_path, individual=people, individual_resource=links)
+    matched, size = shuffled_by(spark, lambda: tuples_of(match_individuals(spark, data_dir).drop("fullname")))
+    assert matched == [("a", "a", 2, 4.0), ("b", "a", 2, 4.0)]
+    assert size < 3000 * len(people)
