@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from linkloom.jobs.publish import INDEXED_VIEW, publish_view
+from linkloom.plans.documents import bodies
 from linkloom.queries.analysis import match_individuals, resource_topics, suggest_pathways
 from linkloom.sinks.bulk import HandOver
 from linkloom.sinks.index import DocumentIndex
@@ -14,7 +16,7 @@ from linkloom.sources.catalogue import SCHEMAS, Catalogue
 from linkloom.sources.literal import literal_rows
 from linkloom.streaming.lists import list_table, maintain_contributor_lists
 from tests.support.catalogues import write_catalogue
-from tests.support.compare import tuples_of
+from tests.support.compare import assert_same_rows, expected, tuples_of
 from tests.support.traffic import noise, shuffled_by
 
 BODY = 5_000
@@ -151,3 +153,11 @@ def test_namesakes_are_compared_without_moving_every_slot_many_times(spark, no_b
     matched, size = shuffled_by(spark, lambda: tuples_of(match_individuals(spark, data_dir).drop("fullname")))
     assert matched == [("a", "a", 2, 4.0), ("b", "a", 2, 4.0)]
     assert size < 3000 * len(people)
+
+
+def test_indexed_documents_join_the_contributions_once(spark, settings, no_broadcasts, messy_dir):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    publish_view(Catalogue(spark, messy_dir))
+    indexed = bodies(spark.table(INDEXED_VIEW))
+    assert indexed._jdf.queryExecution().executedPlan().toString().count("/individual_resource.parquet") == 1
+    assert_same_rows(indexed, expected(messy_dir, "index_first_load"))
