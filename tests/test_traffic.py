@@ -8,6 +8,7 @@ import pytest
 from linkloom.jobs.publish import INDEXED_VIEW, publish_view
 from linkloom.plans.documents import bodies
 from linkloom.queries.analysis import match_individuals, resource_topics, suggest_pathways
+from linkloom.queries.indexing import index_first_load
 from linkloom.sinks.bulk import HandOver
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.keyed import KeyedTable
@@ -161,3 +162,13 @@ def test_indexed_documents_join_the_contributions_once(spark, settings, no_broad
     indexed = bodies(spark.table(INDEXED_VIEW))
     assert indexed._jdf.queryExecution().executedPlan().toString().count("/individual_resource.parquet") == 1
     assert_same_rows(indexed, expected(messy_dir, "index_first_load"))
+
+
+def test_the_text_of_a_vocabulary_is_not_moved_with_each_link(spark, tmp_path):
+    pathways = [(f"p{number}", "name", noise(number, BODY)) for number in range(100)]
+    links = [(f"r{number}", f"p{number % 100}") for number in range(1000)]
+    contents = {"resource": [link[:1] for link in links], "pathway": pathways, "resource_pathway": links}
+    index, size = shuffled_by(spark, lambda: index_first_load(spark, write_catalogue(tmp_path, **contents)))
+    shown = {key: [own["description"] for own in json.loads(body)["pathways"]] for key, body in index.collect()}
+    assert shown == {f"r{number}": [noise(number % 100, BODY)] for number in range(1000)}
+    assert size < len(links) * BODY / 10
