@@ -30,17 +30,16 @@ class DocumentBuilder:
         self._links, self._people, self._institutions = saved
 
     def documents(self, roots: DataFrame) -> DataFrame:
-        """Attach the nine lists to root rows with distinct ids, which keep all their columns."""
-        roots = materialize(roots)
-        links = materialize(self._links.fetch(roots.selectExpr(f"{DOCUMENT_ID} AS uuid_resource")))
+        """Attach the nine lists to saved root rows with distinct ids, which keep all their columns."""
+        links = materialize(self._links.fetch(roots.selectExpr(f"{DOCUMENT_ID} AS uuid_resource")), compact=True)
         near = {
             name: links.where(f"source_table = '{name}'").select(*LINK_TABLES[name]) for name in RESOURCE_LINK_TABLES
         }
-        people = materialize(self._people.fetch(near["individual_resource"]))
+        people = materialize(self._people.fetch(near["individual_resource"]), compact=True)
         affiliated = people.where(f"{INSTITUTION} IS NOT NULL").selectExpr(f"{PERSON} AS uuid_rda_member", INSTITUTION)
         near |= {
             "individual_institution": affiliated,
             CONTRIBUTOR_OBJECTS: people.where(f"{INSTITUTION} IS NULL").drop(INSTITUTION),
             INSTITUTION_OBJECTS: self._institutions.fetch(affiliated),
         }
-        return Lists(ChainMap(near, self._tables)).attach(roots, distinct_ids=True)
+        return Lists(ChainMap(near, self._tables), whole=True).attach(roots, distinct_ids=True)

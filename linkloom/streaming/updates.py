@@ -11,6 +11,7 @@ from linkloom.operators.joins import lookup
 from linkloom.plans.documents import root_expressions, root_rows
 from linkloom.plans.links import resource_ids
 from linkloom.plans.updates import UPDATE_ORDER, newer_updates
+from linkloom.scratch import materialize
 from linkloom.sinks.index import DocumentIndex
 from linkloom.sinks.keyed import KeyedTable, keyed_copy
 from linkloom.streaming.batches import for_each_batch
@@ -31,8 +32,10 @@ def maintain_index(
 
     def write(batch: DataFrame) -> None:
         newer = newer_updates(batch, index.fetch(batch))
-        rebuilt = builder.documents(newer.selectExpr(f"struct({', '.join(UPDATE_ORDER)}) AS _update", *root))
-        index.upsert(rebuilt.select(DOCUMENT_ID, json_object(rebuilt.columns[1:]).alias("body"), "_update.*"))
+        roots = materialize(newer.selectExpr(f"struct({', '.join(UPDATE_ORDER)}) AS _update", *root), compact=True)
+        rebuilt = builder.documents(roots)
+        body = json_object(rebuilt.columns[1:]).alias("body")
+        index.upsert(rebuilt.select(DOCUMENT_ID, body, "_update.*"), keys=roots)
 
     return for_each_batch(updates.fillna(""), write, [index], checkpoint_dir, interval)
 

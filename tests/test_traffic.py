@@ -4,6 +4,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linkloom.jobs.publish import INDEXED_VIEW, publish_view
 from linkloom.plans.documents import bodies
@@ -16,6 +17,7 @@ from linkloom.sinks.text_index import TextIndex
 from linkloom.sources.catalogue import SCHEMAS, Catalogue
 from linkloom.sources.literal import literal_rows
 from linkloom.streaming.lists import list_table, maintain_contributor_lists
+from linkloom.streaming.updates import maintain_index
 from tests.support.catalogues import write_catalogue
 from tests.support.compare import assert_same_rows, expected, tuples_of
 from tests.support.traffic import noise, shuffled_by
@@ -172,3 +174,20 @@ def test_the_text_of_a_vocabulary_is_not_moved_with_each_link(spark, tmp_path):
     shown = {key: [own["description"] for own in json.loads(body)["pathways"]] for key, body in index.collect()}
     assert shown == {f"r{number}": [noise(number % 100, BODY)] for number in range(1000)}
     assert size < len(links) * BODY / 10
+
+
+def test_updated_bodies_go_straight_into_the_index(spark, monkeypatch, tmp_path):
+    data_dir = write_catalogue(tmp_path, subject_resource=[("r1", "k")])
+    index, inbox, schema = DocumentIndex(spark, f"{tmp_path}/out"), f"{tmp_path}/inbox", SCHEMAS["resource_updates"]
+    literal_rows(spark, [(1, "2024-03-09T00:00:00Z", "r1", "new")], schema).write.parquet(inbox)
+    copied, write = set(), DataFrameWriter.parquet
+
+    def noting_columns(writer, *arguments, **options):
+        copied.update(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_columns)
+    updates = spark.readStream.schema(schema).parquet(inbox)
+    maintain_index(updates, Catalogue(spark, data_dir), index, f"{tmp_path}/state").awaitTermination()
+    assert [json.loads(row.body)["keywords"] for row in index.read().collect()] == [["k"]]
+    assert "title" in copied and "body" not in copied
