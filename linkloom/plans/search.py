@@ -73,7 +73,13 @@ def document_page(tables: Tables, page: int, size: int = PAGE_SIZE) -> DataFrame
 def facet_counts(tables: Tables) -> DataFrame:
     """The number of distinct document ids behind every non-empty value of nine facets."""
     types = tables[ROOT].selectExpr(DOCUMENT_ID, "'type' AS facet", "dc_type AS facet_value")
-    values = stack([types, _linked_facets(tables), _institution_facets(tables)])
+    # The join gives several rows for each contribution, few of them alike within a task. They are dealt out before
+    # they are made distinct, so that the tasks which hold them are sized by these rows and not by the join's input.
+    reached = _institution_facets(tables).repartition(DOCUMENT_ID, "facet_value")
+    return stack(map(_documents_per_value, [stack([types, _linked_facets(tables)]), reached]))
+
+
+def _documents_per_value(values: DataFrame) -> DataFrame:
     per_value = values.where("facet_value != ''").groupBy("facet", "facet_value")
     return per_value.agg(F.count_distinct(DOCUMENT_ID).alias("documents"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from linkloom.jobs.publish import INDEXED_VIEW, publish_view
 from linkloom.plans.documents import bodies
 from linkloom.queries.analysis import match_individuals, resource_topics, suggest_pathways
+from linkloom.queries.documents import facet_counts
 from linkloom.queries.indexing import index_first_load
 from linkloom.sinks.bulk import HandOver
 from linkloom.sinks.index import DocumentIndex
@@ -191,3 +192,10 @@ def test_updated_bodies_go_straight_into_the_index(spark, monkeypatch, tmp_path)
     maintain_index(updates, Catalogue(spark, data_dir), index, f"{tmp_path}/state").awaitTermination()
     assert [json.loads(row.body)["keywords"] for row in index.read().collect()] == [["k"]]
     assert "title" in copied and "body" not in copied
+
+
+def test_facets_reached_through_people_are_dealt_out_before_they_are_held(spark, no_broadcasts, messy_dir):
+    counts = facet_counts(spark, messy_dir)
+    steps = re.findall(r"HashAggregate|REPARTITION|SortMergeJoin \[cast\(uuid_individual", final_plan(counts))
+    assert [above for above, step in zip(steps, steps[1:]) if step.startswith("SortMergeJoin")] == ["REPARTITION"]
+    assert_same_rows(counts, expected(messy_dir, "facet_counts"))
