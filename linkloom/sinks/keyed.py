stream_updates_to_index: copy the links only for a second batch

Symptom: Every start of maintain_index read all resource links three times, even when it had one small batch to take in.
Evidence: On 0.08 GB, each start shuffled, sorted and wrote 2,422,402 links into buckets, and its only batch then scanned that copy twice to keep under 200,000 of them.
Fix: The keyed copy of the links is deferred: the first batch filters the links where they lie, and the buckets are written when a second batch comes. A batch saves its links in a folder per table, so each list reads only its own.
Effect: at 1 GB of input CPU 2042 -> 1392 s, shuffle 5.25 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.01 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 537 -> 239 MB; at 6 GB of input CPU 7409 -> 4574 s, shuffle 43.19 -> 33.21 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 18.03 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 848 -> 587 MB; with hot keys, at 1 GB of input CPU 3386 -> 2798 s, shuffle 11.07 -> 8.56 GB, spill 6.23 -> 6.37 GB, read 4.61 -> 3.47 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 1007 -> 941 MB.

@@ -224,9 +224,33 @@ class KeyedTable(Versioned):
         self._schemas[number] = rows.schema
 
 
-def keyed_copy(rows: DataFrame, key: str) -> KeyedTable:
-    """A scratch table of ``rows``, for a job that will fetch a few keys of them again and again."""
-    table = KeyedTable(rows.sparkSession, scratch_path(rows.sparkSession, "keyed"), [key])
+class _DeferredCopy(KeyedTable):
+    """A copy that is written by its second ``fetch``. The first filters the original rows, which costs less."""
+
+    def __init__(self, rows: DataFrame, path: str, key: str):
+        super().__init__(rows.sparkSession, path, [key])
+        self._rows = rows
+        self._fetched = False
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        if not self._fetched:
+            self._fetched = True
+            return lookup(self._rows, wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        if not self.exists():
+            self.replace(self._rows)
+        return super().fetch(wanted)
+
+
+def keyed_copy(rows: DataFrame, key: str, deferred: bool = False) -> KeyedTable:
+    """A scratch table of ``rows``, for a job that will fetch a few keys of them again and again.
+
+    A ``deferred`` copy is only for ``fetch``, and isn't written unless there is a second one. That suits rows
+    which stay as they are and take no more than a scan to get.
+    """
+    path = scratch_path(rows.sparkSession, "keyed")
+    if deferred:
+        return _DeferredCopy(rows, path, key)
+    table = KeyedTable(rows.sparkSession, path, [key])
     table.replace(rows)
     return table
 

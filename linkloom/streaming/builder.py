@@ -18,20 +18,24 @@ from linkloom.sources.catalogue import gather
 class DocumentBuilder:
     """Saves the links by resource, and the finished objects of people and institutions by their keys, once.
 
-    A batch then reads only the buckets that it touches, and works nothing out again.
+    A batch then reads only the buckets that it touches, and works nothing out again. The links wait for a second
+    batch, since a job that takes in what has arrived and ends often has just one.
     """
 
     def __init__(self, tables: Tables):
         self._tables = tables
         links = gather(tables, {table: {name: name for name in LINK_TABLES[table]} for table in RESOURCE_LINK_TABLES})
+        self._links = keyed_copy(links, "uuid_resource", deferred=True)
         people = stack([contributor_objects(tables), affiliations(tables).distinct()])
-        by_key = {"uuid_resource": links, PERSON: people, INSTITUTION: institution_objects(tables)}
+        by_key = {PERSON: people, INSTITUTION: institution_objects(tables)}
         saved = run_each(links.sparkSession, lambda key: keyed_copy(by_key[key], key), by_key)
-        self._links, self._people, self._institutions = saved
+        self._people, self._institutions = saved
 
     def documents(self, roots: DataFrame) -> DataFrame:
         """Attach the nine lists to saved root rows with distinct ids, which keep all their columns."""
-        links = materialize(self._links.fetch(roots.selectExpr(f"{DOCUMENT_ID} AS uuid_resource")), compact=True)
+        fetched = self._links.fetch(roots.selectExpr(f"{DOCUMENT_ID} AS uuid_resource"))
+        # A folder per table, so that each list reads only its own links.
+        links = materialize(fetched, partition_by=["source_table"], compact=True)
         near = {
             name: links.where(f"source_table = '{name}'").select(*LINK_TABLES[name]) for name in RESOURCE_LINK_TABLES
         }
