contributor_pairs: size each resource once and keep the result

Symptom: Finding pairs read about nine times as many rows as there are contributions.
Evidence: On 0.04 GB, frequent_pairs counted the people of every resource and joined that count back to a million links three times: for the held-back resources, for the prefixes and for the tiles.
Fix: The links are saved after they are sized instead of before, with an integer for the resource, and every later step starts from there. Tiles take that size, less the people who hold the resource back. keyword_pairs uses the same operator.
Effect: at 1 GB of input CPU 1034 -> 728 s, shuffle 8.95 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 1.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 306 -> 236 MB; at 6 GB of input CPU 4521 -> 3461 s, shuffle 57.18 -> 26.93 GB, spill 0.00 -> 0.00 GB, read 24.56 -> 9.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1074 -> 806 MB; with hot keys, at 1 GB of input CPU 931 -> 917 s, shuffle 7.80 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.37 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 306 -> 236 MB.

@@ -18,10 +18,11 @@ def tiled_pairs(links: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
     For pairs that are all needed. A large group is cut into blocks, and each two blocks meet in a
     tile of their own, so no task holds the group or makes more than a tile's pairs at a time. Further
-    columns must be the same throughout a group, and are kept.
+    columns must be the same throughout a group, and are kept. If ``group_size`` is among them, groups
+    aren't counted again. It may be too high, which only gives more tiles.
     """
-    kept = ["group_size", *(name for name in links.columns if name not in ("group", "member"))]
-    sized = lookup(links, _shared_group_sizes(links), "group")
+    kept = ["group_size", *(name for name in links.columns if name not in ("group", "member", "group_size"))]
+    sized = links if "group_size" in links.columns else lookup(links, _shared_group_sizes(links), "group")
     blocks = f"((group_size + {block_size} - 1) DIV {block_size})"
     copies = sized.selectExpr(
         "*", f"pmod(xxhash64(member), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS other"
@@ -48,7 +49,7 @@ def frequent_pairs(links: DataFrame, at_least: int, block_size: int = BLOCK_SIZE
     """The members ``a`` < ``b`` that share ``at_least`` groups, from distinct (group, member) rows.
 
     Columns: a, b, together, and each member's number of groups as groups_a and groups_b. ``links``
-    is read several times, so it should be saved.
+    is used twice by one plan, so it should be saved or end in a shuffle, as after ``distinct``.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each member holds back its
     ``at_least - 1`` largest groups. Two members that share enough groups still meet in the smallest
@@ -57,40 +58,58 @@ def frequent_pairs(links: DataFrame, at_least: int, block_size: int = BLOCK_SIZE
     if at_least < 1:
         raise ValueError(f"at_least must be 1 or more, not {at_least}")
     held_back = min(at_least - 1, MAX_HELD_BACK)
-    sized = lookup(links, _shared_group_sizes(links), "group")
-    members = with_codes(_members(links, sized, at_least, held_back), "code")
+    sized = materialize(_sized_links(links))
+    shared = sized.where("group IS NOT NULL")
+    members = with_codes(_members(sized, shared, held_back), "code")
+    eligible = members.where(f"groups >= {at_least}")
     held_groups = [f"held_{at}" for at in range(held_back)]
     # Members compare by where their prefix is cut, so that of ``a`` ends first: every shared group
-    # that is not in both prefixes is one that ``a`` held back.
+    # that is not in both prefixes is one that ``a`` held back. So did ``b``, or it is in the prefix of ``b``.
     cut = ["get(held, 0).group_size AS cut", *(f"get(held, {at}).group AS held_{at}" for at in range(held_back))]
-    coded = materialize(
-        lookup(sized, members, "member").selectExpr(
-            "group",
-            f"struct({', '.join(cut)}, code) AS member",
-            "held IS NULL OR struct(group_size, group) < held[0] AS in_prefix",
-        )
+    prefixes = (
+        lookup(shared, eligible, "member")
+        .where("held IS NULL OR struct(group_size, group) < held[0]")
+        .selectExpr("group", f"struct({', '.join(cut)}, code) AS member", "group_size")
     )
+    both_held = " + ".join(f"int(a.{one} = b.{other})" for one in held_groups for other in held_groups) or "0"
     pairs = (
-        tiled_pairs(coded.where("in_prefix").drop("in_prefix"), block_size)
-        .selectExpr("a.code AS a", "b.code AS b", *(f"a.{group}" for group in held_groups))
+        tiled_pairs(_without_holders(prefixes, members, block_size), block_size)
+        .selectExpr("a.code AS a", "b.code AS b", *(f"a.{group}" for group in held_groups), f"{both_held} AS both_held")
         .groupBy("a", "b", *held_groups)
-        .agg(F.count("*").alias("together"))
+        .agg(F.expr("count(*) + max(both_held) AS together"))
     )
     for done, group in enumerate(held_groups):
         hopeful = pairs.where(f"together + {held_back - done} >= {at_least}")
-        known = coded.selectExpr("member.code AS b", f"group AS {group}", "1 AS found")
+        known = prefixes.selectExpr("member.code AS b", f"group AS {group}", "1 AS found")
         pairs = lookup(hopeful, known, ["b", group], "left").selectExpr(
             f"* EXCEPT (together, found, {group})", "together + coalesce(found, 0) AS together"
         )
-    return _named(pairs.where(f"together >= {at_least}"), members)
+    return _named(pairs.where(f"together >= {at_least}"), eligible)
+
+
+def _sized_links(links: DataFrame) -> DataFrame:
+    """Every link with its ``group_size``, and an integer for its group. Both are null if it is alone there."""
+    # Sorted, so that a task which is retried gives out the same integers.
+    sizes = _shared_group_sizes(links).sortWithinPartitions("group")
+    groups = sizes.withColumn("code", F.monotonically_increasing_id())
+    return lookup(links, groups, "group", "left").selectExpr("code AS group", "member", "group_size")
 
 
-def _members(links: DataFrame, sized: DataFrame, at_least: int, held_back: int) -> DataFrame:
-    """The members with enough ``groups`` to be in a pair, and the largest of these, ascending, as ``held``."""
-    totals = links.groupBy("member").agg(F.count("*").alias("groups")).where(f"groups >= {at_least}")
-    largest = top_per_key(sized, ["member"], [F.desc("group_size"), F.desc("group")], held_back)
-    held = largest.groupBy("member").agg(sorted_list("struct(group_size, group)").alias("held"))
-    return totals.join(held, "member", "left")
+def _members(links: DataFrame, shared: DataFrame, held_back: int) -> DataFrame:
+    """Each member's number of ``groups``, and the largest of its ``shared`` ones, ascending, as ``held``."""
+    totals = links.groupBy("member").agg(F.count("*").alias("groups"))
+    largest = top_per_key(shared, ["member"], [F.desc("group_size"), F.desc("group")], held_back)
+    held = totals.join(largest.selectExpr("member", "struct(group_size, group) AS held"), "member", "left")
+    return held.groupBy("member", "groups").agg(sorted_list("held").alias("held"))
+
+
+def _without_holders(prefixes: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """Take the members that hold a group back off its ``group_size``, where that can spare it blocks."""
+    large = members.selectExpr("inline(held)").where(f"group_size > {block_size}")
+    holders = materialize(large.groupBy("group").agg(F.count("*").alias("holders")))
+    return lookup(prefixes, holders, "group", "left").selectExpr(
+        "group", "member", "group_size - coalesce(holders, 0) AS group_size"
+    )
 
 
 def _named(pairs: DataFrame, members: DataFrame) -> DataFrame:

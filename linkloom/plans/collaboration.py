@@ -16,7 +16,7 @@ from linkloom.scratch import materialize
 
 def contributor_pairs(tables: Tables, at_least: int = 2) -> DataFrame:
     """People who share ``at_least`` resources. ``overlap`` is their share of those that either has."""
-    links = materialize(keyed_contributions(tables).toDF("group", "member").distinct())
+    links = keyed_contributions(tables).toDF("group", "member").distinct()
     return frequent_pairs(links, at_least).selectExpr(
         "a AS individual_a",
         "b AS individual_b",

@@ -107,3 +107,14 @@ def test_a_giant_resource_counts_in_full_without_being_paired_up(spark, tmp_path
     links += [("small", "i1"), ("small", "i2"), ("small", "outsider")]
     pairs = contributor_pairs(spark, write_catalogue(tmp_path, individual_resource=links))
     assert tuples_of(pairs) == [("i1", "i2", 2, 1.0)]
+
+
+@pytest.mark.parametrize(
+    ("at_least", "wanted"),
+    [(1, [("i1", "i2", 2, 0.5), ("i1", "i3", 1, 0.25), ("i2", "i3", 1, 0.5)]), (2, [("i1", "i2", 2, 0.5)]), (3, [])],
+)
+def test_pairs_skip_empty_keys_and_repeats_but_count_work_done_alone(spark, tmp_path, at_least, wanted):
+    links = [(resource, person) for resource in ("r1", "r2", "", None) for person in ("i1", "i2", "", None)] * 2
+    links += [("r1", "i3"), ("alone", "i1"), ("with nobody", "i1"), ("with nobody", None)]
+    pairs = contributor_pairs(spark, write_catalogue(tmp_path, individual_resource=links), at_least)
+    assert tuples_of(pairs) == wanted

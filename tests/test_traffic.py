@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from linkloom.jobs.publish import INDEXED_VIEW, publish_view
 from linkloom.plans.documents import bodies
-from linkloom.queries.analysis import match_individuals, resource_topics, suggest_pathways
+from linkloom.queries.analysis import contributor_pairs, match_individuals, resource_topics, suggest_pathways
 from linkloom.queries.documents import facet_counts
 from linkloom.queries.indexing import index_first_load
 from linkloom.sinks.bulk import HandOver
@@ -199,3 +199,18 @@ def test_facets_reached_through_people_are_dealt_out_before_they_are_held(spark,
     steps = re.findall(r"HashAggregate|REPARTITION|SortMergeJoin \[cast\(uuid_individual", final_plan(counts))
     assert [above for above, step in zip(steps, steps[1:]) if step.startswith("SortMergeJoin")] == ["REPARTITION"]
     assert_same_rows(counts, expected(messy_dir, "facet_counts"))
+
+
+def test_pairs_count_the_contributors_of_each_resource_once(spark, monkeypatch, no_broadcasts, messy_dir):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    pairs = contributor_pairs(spark, messy_dir)
+    steps = "".join([*plans, final_plan(pairs)])
+    assert len(re.findall(r"keys=\[group#\w+\], functions=\[count", steps)) <= 2, "once by links, once by holders"
+    assert steps.count("FileScan") <= 9
+    assert_same_rows(pairs, expected(messy_dir, "contributor_pairs"))
